@@ -293,7 +293,7 @@ LATE_CALL_ARRIVALS_SQL = f"""
 select line_id, caller, end_ts, arrived_at,
        trunc((epoch_us(arrived_at) - epoch_us(end_ts)) / 1000000)::bigint as delay_seconds
 from ({CALL_RECORDS_SQL})
-where end_ts is not null and epoch_us(arrived_at) - epoch_us(end_ts) > {LATENESS_SECONDS} * 1000000
+where end_ts is not null and epoch_us(arrived_at) - epoch_us(end_ts) > {LATENESS_SECONDS}::bigint * 1000000
 """
 
 DISTINCT_CALLEES_PER_CALLER_SQL = f"""

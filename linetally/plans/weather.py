@@ -87,7 +87,7 @@ def hot_cold_day_counts(readings: DataFrame) -> DataFrame:
 def calendar_date(obs_date: Column | str = "obs_date") -> Column:
     """The date of ``yyyyMMdd`` text when it is a real calendar date, else null."""
     d = F.col(obs_date) if isinstance(obs_date, str) else obs_date
-    return F.when(d.rlike(r"^[0-9]{8}\z"), F.try_to_date(d, F.lit("yyyyMMdd")))
+    return F.when(d.rlike(r"^[0-9]{8}\z"), F.try_to_date(d, "yyyyMMdd"))
 
 
 def hot_streaks(readings: DataFrame) -> DataFrame:
