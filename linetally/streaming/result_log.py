@@ -1,0 +1,47 @@
+"""A keyed result table kept as an append-only log of per-batch updates.
+
+Streaming aggregations run in update mode: each micro-batch hands
+``foreachBatch`` the new full value of every key it changed. ``append_updates``
+writes those rows into the batch's own partition (``batch_id=<id>``) with
+dynamic partition overwrite, so replaying a batch after a failure rewrites
+exactly that partition and never duplicates it. ``read_current`` merges on
+read: for every key, the row from the latest batch wins, and rows marked as
+deleted are dropped.
+
+Writing costs only the changed keys per batch, never a rewrite of the whole
+table; reading costs one aggregation keyed by the result key.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BATCH_COLUMN = "batch_id"
+PRESENT_COLUMN = "_present"
+
+
+def append_updates(updates: DataFrame, path: str, batch_id: int,
+                   present: Column | None = None) -> None:
+    """Record one micro-batch's updated rows (idempotent per ``batch_id``).
+
+    ``present`` marks rows that belong in the table; rows where it is false
+    are deletions of their key.
+    """
+    flagged = updates.withColumn(PRESENT_COLUMN, present if present is not None else F.lit(True))
+    (flagged.withColumn(BATCH_COLUMN, F.lit(int(batch_id)).cast("long"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BATCH_COLUMN).parquet(path))
+
+
+def read_current(spark: SparkSession, path: str, keys: Sequence[str],
+                 values: Sequence[str]) -> DataFrame:
+    """The table as of the latest recorded batch: one row per present key."""
+    log = spark.read.parquet(path)
+    latest = log.groupBy(*keys).agg(
+        F.max_by(F.struct(*[F.col(v) for v in values], F.col(PRESENT_COLUMN)),
+                 F.col(BATCH_COLUMN)).alias("_row"))
+    return (latest.where(F.col(f"_row.{PRESENT_COLUMN}"))
+            .select(*keys, *[F.col(f"_row.{v}").alias(v) for v in values]))
