@@ -52,8 +52,7 @@ def test_no_python_in_the_row_path(spark, query):
 
 @pytest.mark.parametrize("query", [weather.run_hot_cold_days, patients.run_deidentify_patients,
                                    patients.run_deidentify_patients_reference_layout,
-                                   words.run_token_occurrences, calls.run_late_call_arrivals
-                                   if False else words.run_read_text_lines])
+                                   words.run_token_occurrences, words.run_read_text_lines])
 def test_row_jobs_do_not_shuffle(spark, query):
     assert exchanges(plan_text(query(spark, sf_dir("sf0.001")))) == 0
 
