@@ -17,7 +17,9 @@ def parse_utc_datetime(text: Column | str) -> Column:
     Impossible dates such as 30 February and unpadded fields give null.
     """
     c = as_col(text)
-    part = [F.regexp_extract(c, DATETIME_REGEX, i).cast("int") for i in range(1, 7)]
+    # The shape check fixes every field's position: yyyy-MM-dd HH:mm:ss.
+    part = [F.substring(c, pos, size).cast("int")
+            for pos, size in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))]
     return F.when(c.rlike(DATETIME_REGEX),
                   F.try_make_timestamp(*part, timezone=F.lit("UTC")))
 

@@ -4,12 +4,20 @@ Every parser returns a ``Parsed`` pair. ``rows`` holds one typed row per
 well-formed line (or per pair for the pair landings); ``rejects`` holds one row
 per malformed line with its ``line_id``, the raw ``line`` (null where the
 content is private) and a short ``reason``. A line is in exactly one of the
-two. Both frames are lazy and share one projection over the scan, so a filter
-or column choice downstream still reaches the Parquet reader.
-
-Landings that can deliver a line twice (listening and calls) are reduced to
-one row per ``line_id`` after parsing, when rows are small. The reduction is
-an aggregation keyed by ``line_id`` with map-side partial aggregation.
+two. Both frames are lazy and share one projection over the scan, so column
+choices downstream still reach the Parquet reader.
+
+Each parser splits a line once and types its fields once: both results are
+bound to columns through a one-element generator, which Catalyst never
+inlines into later filters. (Left to itself, the optimizer would copy the
+split and every parsed field into each filter it pushes down and evaluate
+them again there.)
+
+Landings that can deliver a line twice (listening and calls) promise that
+rows sharing a ``line_id`` are identical copies, so they are reduced with a
+``distinct`` over the raw lines before parsing. That is a hash
+aggregation with map-side partial aggregation, and parsing then runs after
+the shuffle, spread over all of its partitions.
 """
 
 from __future__ import annotations
@@ -52,13 +60,13 @@ class Parsed:
                 f"{table_name}: malformed line {first[0]['line_id']}: {first[0]['reason']}")
 
 
-def _split(parsed: DataFrame, row_cols: list[Column | str], keep_line: bool = True) -> Parsed:
-    """Split a frame carrying a ``_reason`` column into rows and rejects."""
-    rows = parsed.filter(F.col("_reason").isNull()).select(*row_cols)
-    line = F.col("line") if keep_line else F.lit(None).cast("string")
-    rejects = parsed.filter(F.col("_reason").isNotNull()).select(
-        "line_id", line.alias("line"), F.col("_reason").alias("reason"))
-    return Parsed(rows, rejects)
+def bind(df: DataFrame, name: str, expr: Column) -> DataFrame:
+    """Add ``expr`` as column ``name``, evaluated once per row.
+
+    The value passes through a one-element ``explode``; later filters and
+    projections read the generated column rather than repeating ``expr``.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))
 
 
 def _first_reason(*checks: tuple[Column, str]) -> Column:
@@ -69,10 +77,34 @@ def _first_reason(*checks: tuple[Column, str]) -> Column:
     return expr
 
 
-def _once_per_line(parsed: Parsed) -> Parsed:
-    """Keep one row per ``line_id`` on both sides (copies are identical)."""
-    return Parsed(parsed.rows.dropDuplicates(["line_id"]),
-                  parsed.rejects.dropDuplicates(["line_id"]))
+def _typed(df: DataFrame, fields: dict[str, Column], checks) -> DataFrame:
+    """Bind the typed fields and the first failing check's reason as ``_p``."""
+    struct = F.struct(*[c.alias(n) for n, c in fields.items()])
+    df = bind(df, "_p", struct)
+    p = {n: F.col(f"_p.{n}") for n in fields}
+    return bind(df, "_r", _first_reason(*checks(p)).cast("string"))
+
+
+def _split(parsed: DataFrame, row_cols: list[Column | str], keep_line: bool = True) -> Parsed:
+    """Split a frame carrying a ``_r`` reason column into rows and rejects."""
+    rows = parsed.filter(F.col("_r").isNull()).select(*row_cols)
+    line = F.col("line") if keep_line else F.lit(None).cast("string")
+    rejects = parsed.filter(F.col("_r").isNotNull()).select(
+        "line_id", line.alias("line"), F.col("_r").alias("reason"))
+    return Parsed(rows, rejects)
+
+
+def _once_per_line(landing: DataFrame) -> DataFrame:
+    """One row per delivered line: copies sharing a ``line_id`` are identical.
+
+    The arrival time rides along as an aggregate rather than a key, so a job
+    that never reads it does not scan or shuffle it. A stream uses Spark's
+    streaming de-duplication instead, whose state remembers every ``line_id``
+    across batches and restarts.
+    """
+    if landing.isStreaming:
+        return landing.select("line_id", "line", "arrived_at").dropDuplicates(["line_id"])
+    return landing.groupBy("line_id", "line").agg(F.max("arrived_at").alias("arrived_at"))
 
 
 def text_lines(landing: DataFrame) -> DataFrame:
@@ -91,45 +123,45 @@ def station_readings(landing: DataFrame, keep_line: bool = False) -> Parsed:
     number (sign, exponent and NaN allowed). ``keep_line`` adds the raw line
     to the rows.
     """
-    f = whitespace_fields("line")
-    parsed = landing.select(
-        "line_id", "line",
-        F.get(f, 0).alias("station"),
-        F.get(f, 1).alias("obs_date"),
-        decimal_or_nan(F.get(f, 6)).alias("t_max"),
-        decimal_or_nan(F.get(f, 7)).alias("t_min"),
-        F.size(f).alias("_n"),
-    ).withColumn("_reason", _first_reason(
+    df = bind(landing.select("line_id", "line"), "_f", whitespace_fields("line"))
+    f = F.col("_f")
+    df = _typed(df, {
+        "station": F.get(f, 0),
+        "obs_date": F.get(f, 1),
+        "t_max": decimal_or_nan(F.get(f, 6)),
+        "t_min": decimal_or_nan(F.get(f, 7)),
+        "n": F.size(f),
+    }, lambda p: [
         (F.col("line").isNull(), "null line"),
-        (F.col("_n") < 8, "fewer than eight fields"),
-        (F.length("obs_date") < 8, "date shorter than eight characters"),
-        (F.col("t_max").isNull(), "maximum temperature is not a number"),
-        (F.col("t_min").isNull(), "minimum temperature is not a number"),
-    ))
-    cols = ["line_id", "station", "obs_date", "t_max", "t_min"]
-    return _split(parsed, cols + (["line"] if keep_line else []))
-
-
-def _pair_lines(landing: DataFrame, second_parser=None, second_name: str = "second",
-                bad_second: str = "") -> DataFrame:
-    """Tokens of each line read two at a time, with a ``_reason`` column."""
-    toks = tokens("line")
-    parsed = landing.select("line_id", "line", pairs(toks).alias("_pairs"),
-                            (F.size(toks) % 2 == 1).alias("_odd"))
-    checks = [(F.col("_odd"), "odd number of tokens")]
+        (p["n"] < 8, "fewer than eight fields"),
+        (F.length(p["obs_date"]) < 8, "date shorter than eight characters"),
+        (p["t_max"].isNull(), "maximum temperature is not a number"),
+        (p["t_min"].isNull(), "minimum temperature is not a number"),
+    ])
+    cols = ["line_id"] + [F.col(f"_p.{n}").alias(n) for n in ("station", "obs_date", "t_max",
+                                                               "t_min")]
+    return _split(df, cols + (["line"] if keep_line else []))
+
+
+def _pair_lines(landing: DataFrame, second_parser=None, bad_second: str = "") -> DataFrame:
+    """Tokens of each line read two at a time, with a ``_r`` reason column."""
+    df = bind(landing.select("line_id", "line"), "_t", tokens("line"))
+    toks = F.col("_t")
+    read = pairs(toks)
     if second_parser is not None:
-        parsed = parsed.withColumn("_pairs", F.transform(
-            "_pairs", lambda p: F.struct(p["first"].alias("first"), p["second"].alias("raw"),
-                                         second_parser(p["second"]).alias("second"))))
-        checks.append((F.exists("_pairs", lambda p: p["second"].isNull()), bad_second))
-    return parsed.withColumn("_reason", _first_reason(*checks))
+        read = F.transform(read, lambda p: F.struct(
+            p["first"].alias("first"), second_parser(p["second"]).alias("second")))
+    checks = [(F.size(toks) % 2 == 1, "odd number of tokens")]
+    if second_parser is not None:
+        checks.append((F.exists(F.col("_p.pairs"), lambda p: p["second"].isNull()), bad_second))
+    return _typed(df, {"pairs": read}, lambda p: checks)
 
 
 def _explode_pairs(parsed: DataFrame, first_name: str, second_name: str) -> Parsed:
-    split = _split(parsed, ["line_id", "_pairs"])
-    rows = (split.rows.select("line_id", F.posexplode("_pairs").alias("pos", "_p"))
+    split = _split(parsed, ["line_id", F.col("_p.pairs").alias("_pairs")])
+    rows = (split.rows.select("line_id", F.posexplode("_pairs").alias("pos", "_q"))
             .select("line_id", F.col("pos").cast("int").alias("pos"),
-                    F.col("_p.first").alias(first_name), F.col("_p.second").alias(second_name)))
+                    F.col("_q.first").alias(first_name), F.col("_q.second").alias(second_name)))
     return Parsed(rows, split.rejects)
 
 
@@ -155,16 +187,14 @@ def patient_rows(landing: DataFrame) -> Parsed:
 
     Rejects never carry the line, whose content is private.
     """
-    f = comma_fields("line")
-    parsed = landing.select(
-        "line_id", "line",
-        *[F.get(f, i).alias(name) for i, name in enumerate(PATIENT_FIELDS)],
-        F.size(f).alias("_n"),
-    ).withColumn("_reason", _first_reason(
+    df = bind(landing.select("line_id", "line"), "_f", comma_fields("line"))
+    f = F.col("_f")
+    df = bind(df, "_r", _first_reason(
         (F.col("line").isNull(), "null line"),
-        (F.col("_n") != 9, "not nine comma-separated fields"),
-    ))
-    return _split(parsed, ["line_id", *PATIENT_FIELDS], keep_line=False)
+        (F.size(f) != 9, "not nine comma-separated fields"),
+    ).cast("string"))
+    fields = [F.get(f, i).alias(name) for i, name in enumerate(PATIENT_FIELDS)]
+    return _split(df, ["line_id", *fields], keep_line=False)
 
 
 def listen_events(landing: DataFrame) -> Parsed:
@@ -174,24 +204,24 @@ def listen_events(landing: DataFrame) -> Parsed:
     1 track id, 2 shared, 3 radio, 4 skipped; further fields are ignored. The
     user id and flags must be 32-bit decimal integers.
     """
-    f = delimited_fields("line", "|")
-    parsed = landing.select(
-        "line_id", "line", "arrived_at",
-        int32(F.get(f, 0)).alias("user_id"),
-        F.get(f, 1).alias("track_id"),
-        int32(F.get(f, 2)).alias("shared"),
-        int32(F.get(f, 3)).alias("radio"),
-        int32(F.get(f, 4)).alias("skipped"),
-        F.size(f).alias("_n"),
-    ).withColumn("_reason", _first_reason(
+    df = bind(_once_per_line(landing), "_f", delimited_fields("line", "|"))
+    f = F.col("_f")
+    names = ("user_id", "track_id", "shared", "radio", "skipped")
+    df = _typed(df, {
+        "user_id": int32(F.get(f, 0)),
+        "track_id": F.get(f, 1),
+        "shared": int32(F.get(f, 2)),
+        "radio": int32(F.get(f, 3)),
+        "skipped": int32(F.get(f, 4)),
+        "n": F.size(f),
+    }, lambda p: [
         (F.col("line").isNull(), "null line"),
-        (F.col("_n") < 5, "fewer than five fields"),
-        (F.col("user_id").isNull(), "user id is not a 32-bit integer"),
-        (F.col("shared").isNull() | F.col("radio").isNull() | F.col("skipped").isNull(),
+        (p["n"] < 5, "fewer than five fields"),
+        (p["user_id"].isNull(), "user id is not a 32-bit integer"),
+        (p["shared"].isNull() | p["radio"].isNull() | p["skipped"].isNull(),
          "flag is not a 32-bit integer"),
-    ))
-    return _once_per_line(_split(parsed, [
-        "line_id", "user_id", "track_id", "shared", "radio", "skipped", "arrived_at"]))
+    ])
+    return _split(df, ["line_id", *[F.col(f"_p.{n}").alias(n) for n in names], "arrived_at"])
 
 
 def call_records(landing: DataFrame) -> Parsed:
@@ -202,21 +232,21 @@ def call_records(landing: DataFrame) -> Parsed:
     needs real UTC times written ``yyyy-MM-dd HH:mm:ss``; other calls keep
     null times when they do not parse.
     """
-    f = delimited_fields("line", "|")
-    parsed = landing.select(
-        "line_id", "line", "arrived_at",
-        F.get(f, 0).alias("caller"),
-        F.get(f, 1).alias("callee"),
-        parse_utc_datetime(F.get(f, 2)).alias("start_ts"),
-        parse_utc_datetime(F.get(f, 3)).alias("end_ts"),
-        F.get(f, 4).alias("flag"),
-        F.size(f).alias("_n"),
-    ).withColumn("std", F.coalesce(F.col("flag") == F.lit("1"), F.lit(False))
-                 ).withColumn("_reason", _first_reason(
-                     (F.col("line").isNull(), "null line"),
-                     (F.col("_n") < 5, "fewer than five fields"),
-                     (F.col("std") & F.col("start_ts").isNull(), "STD call start is not a valid time"),
-                     (F.col("std") & F.col("end_ts").isNull(), "STD call end is not a valid time"),
-                 ))
-    return _once_per_line(_split(parsed, [
-        "line_id", "caller", "callee", "start_ts", "end_ts", "flag", "std", "arrived_at"]))
+    df = bind(_once_per_line(landing), "_f", delimited_fields("line", "|"))
+    f = F.col("_f")
+    names = ("caller", "callee", "start_ts", "end_ts", "flag", "std")
+    df = _typed(df, {
+        "caller": F.get(f, 0),
+        "callee": F.get(f, 1),
+        "start_ts": parse_utc_datetime(F.get(f, 2)),
+        "end_ts": parse_utc_datetime(F.get(f, 3)),
+        "flag": F.get(f, 4),
+        "std": F.coalesce(F.get(f, 4) == F.lit("1"), F.lit(False)),
+        "n": F.size(f),
+    }, lambda p: [
+        (F.col("line").isNull(), "null line"),
+        (p["n"] < 5, "fewer than five fields"),
+        (p["std"] & p["start_ts"].isNull(), "STD call start is not a valid time"),
+        (p["std"] & p["end_ts"].isNull(), "STD call end is not a valid time"),
+    ])
+    return _split(df, ["line_id", *[F.col(f"_p.{n}").alias(n) for n in names], "arrived_at"])
