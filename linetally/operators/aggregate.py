@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Keys = str | Sequence[str]
@@ -62,20 +62,18 @@ def exact_median_by(df: DataFrame, key: str, value: str,
                     count_name: str = "n", median_name: str = "median") -> DataFrame:
     """Exact median per key, with the number of values.
 
-    Values are first reduced to (key, value, multiplicity), so a key with many
-    repeated values costs one row per distinct value. A running sum over each
-    key's distinct values then locates the middle one or two values: the
-    median is the middle value for an odd count and the mean of the two middle
-    values for an even count. Null values are ignored.
+    Values are first reduced to (key, value, multiplicity), so repeated values
+    cost one row. A running count over each key's sorted distinct values then
+    locates the middle one or two values: the median is the middle value for
+    an odd count and the mean of the two middle values for an even count.
+    The running count is computed without gathering any key into one task
+    (see ``running_total_within``). Null values are ignored.
     """
+    from linetally.operators.rank import running_total_within
+
     counted = (df.filter(F.col(value).isNotNull())
                .groupBy(key, value).agg(F.count(F.lit(1)).alias("_m")))
-    w_run = Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding,
-                                                                Window.currentRow)
-    w_all = Window.partitionBy(key)
-    ranked = (counted
-              .withColumn("_upto", F.sum("_m").over(w_run))
-              .withColumn("_total", F.sum("_m").over(w_all))
+    ranked = (running_total_within(counted, key, value, "_m", "_upto", "_total")
               .withColumn("_from", F.col("_upto") - F.col("_m") + 1))
     lo = F.floor((F.col("_total") + 1) / 2)
     hi = F.floor(F.col("_total") / 2) + 1

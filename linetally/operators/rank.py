@@ -45,6 +45,37 @@ def global_rank(df: DataFrame, order: Sequence[Column | str], name: str = "rank"
     ).drop("_part", "_mid", "_offset", "_first")
 
 
+def running_total_within(df: DataFrame, key: str, order: str, weight: str,
+                         name: str = "running_total", total_name: str = "group_total"
+                         ) -> DataFrame:
+    """Add each row's running sum of ``weight`` within its ``key``, in ``order``.
+
+    Also adds the key's ``total_name``. No key is ever handled by one task:
+    rows are range-partitioned on (key, order), so a key holding a large share
+    of the rows spans many partitions. Each partition computes local running
+    sums for its slice of a key; a table with one row per (partition, key)
+    turns slice sizes into offsets, and a key has at most one such row per
+    partition. ``order`` must be unique within a key (pre-aggregate repeats
+    into ``weight``).
+    """
+    checkpoint_dir(df.sparkSession)
+    tagged = (df.repartitionByRange(key, order).sortWithinPartitions(key, order)
+              .withColumn("_part", F.spark_partition_id())
+              .checkpoint(eager=True))
+    local = tagged.withColumn("_local", F.sum(weight).over(
+        Window.partitionBy("_part", key).orderBy(order)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    slices = tagged.groupBy("_part", key).agg(F.sum(weight).alias("_size"))
+    offsets = (slices
+               .withColumn("_offset", F.coalesce(F.sum("_size").over(
+                   Window.partitionBy(key).orderBy("_part")
+                   .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+               .withColumn(total_name, F.sum("_size").over(Window.partitionBy(key))))
+    return (local.join(offsets.select("_part", key, "_offset", total_name), ["_part", key])
+            .withColumn(name, F.col("_offset") + F.col("_local"))
+            .drop("_part", "_local", "_offset"))
+
+
 def top_k(df: DataFrame, k: int, order: Sequence[Column], name: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order`` with a 1-based rank.
 

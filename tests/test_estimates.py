@@ -225,3 +225,19 @@ def test_forecast_matches_brute_force_smoothing(spark):
         assert got[caller]["forecast_day"] == dt.date(2026, 3, 5)
         assert abs(got[caller]["forecast_minutes"] - smooth(series[caller], best)) < 1e-9
     assert got["b"]["history_days"] == 3
+
+
+def test_running_total_spreads_a_hot_key(spark):
+    from linetally.operators.rank import running_total_within
+
+    # One key holds most rows; values are distinct within a key.
+    rows = [("hot", v, 1 + v % 3) for v in range(6000)] + [(f"k{i}", v, 2) for i in range(30)
+                                                          for v in range(5)]
+    df = spark.createDataFrame(rows, "k string, v long, w long").repartition(6)
+    got = {(r["k"], r["v"]): (r["running_total"], r["group_total"])
+           for r in running_total_within(df, "k", "v", "w").collect()}
+    expected, totals = {}, Counter()
+    for k, v, w in sorted(rows):
+        totals[k] += w
+        expected[(k, v)] = totals[k]
+    assert got == {kv: (run, totals[kv[0]]) for kv, run in expected.items()}
