@@ -1,11 +1,16 @@
 """Iterative graph operators on edge tables: connected components and PageRank.
 
-Both iterate joins and aggregations until a fixpoint. Each round's result is
-checkpointed to the session's checkpoint folder, which cuts the lineage (so a
-lost executor recomputes one round, not all of them) and keeps plans small.
+Both iterate joins and aggregations until a fixpoint. The edge side is
+hash-partitioned by its source node once and kept; the per-node state is kept
+in the same partitioning, so a round shuffles node-sized data, never the
+edges again. Each round's state, which has one row per node, is checkpointed
+to the session's checkpoint folder: that cuts the lineage, so a lost executor
+recomputes at most one round, and keeps plans from growing with the rounds.
+
 Aggregations combine map-side, so a hub with a large share of the edges costs
-one partial row per task; joins keyed by a hub are split by adaptive skew-join
-handling. A lookup table is broadcast only after its row count is checked.
+one partial row per task; joins keyed by a hub are split by adaptive
+skew-join handling. A lookup table is broadcast only after its row count is
+checked.
 """
 
 from __future__ import annotations
@@ -13,17 +18,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linetally.operators.joins import join_lookup
 from linetally.session import checkpoint_dir
 
-# Largest lookup table (rows) that is broadcast instead of shuffled.
-BROADCAST_ROW_LIMIT = 2_000_000
+def _partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
 
+def _next_round(df: DataFrame) -> DataFrame:
+    """Materialise a round's state in the checkpoint folder.
 
-def _join_lookup(big: DataFrame, lookup: DataFrame, on: str, how: str = "inner") -> DataFrame:
-    """Join with ``lookup``, broadcasting it only when its size is known to be small."""
-    if lookup.count() <= BROADCAST_ROW_LIMIT:
-        return big.join(F.broadcast(lookup), on, how)
-    return big.join(lookup, on, how)
+    Checkpointing every round truncates the logical plan, which would
+    otherwise grow with each round, and keeps the state's partitioning.
+    """
+    return df.checkpoint(eager=True)
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
@@ -38,27 +46,32 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     fixpoint is the component's minimum.
     """
     checkpoint_dir(nodes.sparkSession)
+    parts = _partitions(nodes)
     undirected = (edges.where(F.col("src") != F.col("dst"))
                   .select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
                   .distinct())
     adjacency = (undirected.select(F.col("a").alias("node"), F.col("b").alias("nbr"))
                  .union(undirected.select(F.col("b").alias("node"), F.col("a").alias("nbr")))
+                 .repartition(parts, "node")
                  .checkpoint(eager=True))
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint(eager=True)
+    labels = _next_round(nodes.select("node").distinct()
+                           .select("node", F.col("node").alias("label"))
+                           .repartition(parts, "node"))
     for _ in range(max_rounds):
         offered = (adjacency.join(labels, "node")
                    .select(F.col("nbr").alias("node"), "label"))
-        spread = (labels.union(offered).groupBy("node")
+        spread = (labels.unionByName(offered).groupBy("node")
                   .agg(F.min("label").alias("label")))
         roots = spread.select(F.col("label").alias("node")).distinct()
         hop = (roots.join(spread, "node")
                .select(F.col("node").alias("label"), F.col("label").alias("hop")))
-        jumped = (_join_lookup(spread, hop, "label", "left")
+        jumped = (join_lookup(spread, hop, "label", "left")
                   .select("node", F.least("label", F.coalesce("hop", "label")).alias("label"))
-                  .checkpoint(eager=True))
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
+                  .join(labels.withColumnRenamed("label", "old"), "node")
+                  .repartition(parts, "node"))
+        jumped = _next_round(jumped)
+        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = jumped.drop("old")
         if changed == 0:
             break
     else:
@@ -79,40 +92,39 @@ def pagerank(nodes: DataFrame, weighted_edges: DataFrame, damping: float = 0.85,
     """
     spark = nodes.sparkSession
     checkpoint_dir(spark)
-    node_set = nodes.select("node").distinct().checkpoint(eager=True)
-    n = node_set.count()
-    if n == 0:
-        return node_set.select("node", F.lit(None).cast("double").alias("rank"))
+    parts = _partitions(nodes)
     edges = (weighted_edges.where(F.col("src") != F.col("dst"))
              .groupBy("src", "dst").agg(F.sum("weight").cast("double").alias("w")))
     out_weight = edges.groupBy("src").agg(F.sum("w").alias("total"))
     transitions = (edges.join(out_weight, "src")
                    .select(F.col("src").alias("node"), "dst",
                            (F.col("w") / F.col("total")).alias("p"))
+                   .repartition(parts, "node")
                    .checkpoint(eager=True))
     has_out = out_weight.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
-    ranks = (node_set.join(has_out, "node", "left")
-             .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"),
-                     F.lit(1.0 / n).alias("rank"))
-             .checkpoint(eager=True))
+    node_set = (nodes.select("node").distinct().join(has_out, "node", "left")
+                .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"))
+                .repartition(parts, "node")
+                .checkpoint(eager=True))
+    n = node_set.count()
+    if n == 0:
+        return node_set.select("node", F.lit(None).cast("double").alias("rank"))
+    ranks = _next_round(node_set.withColumn("rank", F.lit(1.0 / n)))
     dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
     for _ in range(max_rounds):
         flow = (transitions.join(ranks.select("node", "rank"), "node")
                 .groupBy(F.col("dst").alias("node"))
                 .agg(F.sum(F.col("rank") * F.col("p")).alias("inflow")))
         base = (1.0 - damping) / n + damping * dangling / n
-        new_ranks = (ranks.join(flow, "node", "left")
-                     .select("node", "has_out",
-                             (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))
-                              ).alias("rank"),
-                             F.abs(F.col("rank") - (F.lit(base) + F.lit(damping) *
-                                                    F.coalesce("inflow", F.lit(0.0))))
-                             .alias("_delta"))
-                     .checkpoint(eager=True))
-        stats = new_ranks.agg(
+        new_rank = F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))
+        step = (ranks.join(flow, "node", "left")
+                .select("node", "has_out", new_rank.alias("rank"),
+                        (F.abs(F.col("rank") - new_rank) / new_rank).alias("_moved")))
+        step = _next_round(step)
+        stats = step.agg(
             F.sum(F.when(~F.col("has_out"), F.col("rank")).otherwise(0.0)).alias("dangling"),
-            F.max(F.col("_delta") / F.col("rank")).alias("moved")).first()
-        ranks = new_ranks.drop("_delta")
+            F.max("_moved").alias("moved")).first()
+        ranks = step.drop("_moved")
         dangling = stats["dangling"] or 0.0
         if stats["moved"] is not None and stats["moved"] < tolerance:
             break

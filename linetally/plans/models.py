@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.functions.times import utc_date
+from linetally.operators.joins import join_lookup
 from linetally.plans.calls import calls_of, std_calls, with_durations
 from linetally.plans.listening import events_of
 
@@ -87,8 +88,8 @@ def skip_propensity(events: DataFrame) -> DataFrame:
     logit_mean = math.log(mean / (1.0 - mean))
     prior = F.lit(1.0) / (F.lit(1.0) + F.exp(-(
         _logit(_clip(F.col("p_user"))) + _logit(_clip(F.col("p_track"))) - F.lit(logit_mean))))
-    with_prior = (pairs.join(user_rate, "user_id").join(track_rate, "track_id")
-                  .withColumn("prior", prior))
+    with_prior = join_lookup(join_lookup(pairs, user_rate, "user_id"), track_rate, "track_id")
+    with_prior = with_prior.withColumn("prior", prior)
     s_pair = min(s_user, s_track)
     scored = with_prior.withColumn(
         "skip_probability", (F.col("k") + s_pair * F.col("prior")) / (F.col("n") + s_pair))

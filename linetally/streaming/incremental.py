@@ -25,11 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from linetally.functions.times import elapsed_seconds, whole_minutes
+from linetally.operators.joins import join_lookup
 from linetally.sources import parsers
 
-# Largest number of new line_ids broadcast when looking them up among merged ones.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 @dataclass(frozen=True)
 class RunInfo:
@@ -83,9 +81,7 @@ def merge_new_calls(spark: SparkSession, landing: DataFrame, table_dir: str,
              .cache())
     if previous:
         merged = spark.read.parquet(f"{table_dir}/seen").where(F.col("run") < run)
-        new_ids = calls.select("line_id")
-        lookup = F.broadcast(new_ids) if new_ids.count() <= BROADCAST_ROW_LIMIT else new_ids
-        already = merged.join(lookup, "line_id", "left_semi").select("line_id")
+        already = join_lookup(merged, calls.select("line_id"), "line_id", "left_semi")
         fresh = calls.join(already, "line_id", "left_anti")
     else:
         fresh = calls
