@@ -34,8 +34,9 @@ LATENESS_SECONDS = 3_600
 DAY_SECONDS = 86_400
 
 
-def calls_of(spark: SparkSession, base_dir: str) -> DataFrame:
-    return call_records(read_table(spark, base_dir, "call_lines")).rows
+def calls_of(spark: SparkSession, base_dir: str, std_only: bool = False) -> DataFrame:
+    """Valid calls of the landing; ``std_only`` drops other calls before any shuffle."""
+    return call_records(read_table(spark, base_dir, "call_lines"), std_only=std_only).rows
 
 
 def std_calls(calls: DataFrame) -> DataFrame:
@@ -154,19 +155,19 @@ def run_parse_call_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_std_calls(spark: SparkSession, base_dir: str) -> DataFrame:
-    return std_calls(calls_of(spark, base_dir))
+    return std_calls(calls_of(spark, base_dir, std_only=True))
 
 
 def run_call_durations(spark: SparkSession, base_dir: str) -> DataFrame:
-    return call_durations(calls_of(spark, base_dir))
+    return call_durations(calls_of(spark, base_dir, std_only=True))
 
 
 def run_std_minutes_per_caller(spark: SparkSession, base_dir: str) -> DataFrame:
-    return std_minutes_per_caller(calls_of(spark, base_dir))
+    return std_minutes_per_caller(calls_of(spark, base_dir, std_only=True))
 
 
 def run_heavy_callers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return heavy_callers(calls_of(spark, base_dir))
+    return heavy_callers(calls_of(spark, base_dir, std_only=True))
 
 
 def run_calls_per_caller(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -174,11 +175,11 @@ def run_calls_per_caller(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_daily_std_minutes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return daily_std_minutes(calls_of(spark, base_dir))
+    return daily_std_minutes(calls_of(spark, base_dir, std_only=True))
 
 
 def run_callee_minutes_received(spark: SparkSession, base_dir: str) -> DataFrame:
-    return callee_minutes_received(calls_of(spark, base_dir))
+    return callee_minutes_received(calls_of(spark, base_dir, std_only=True))
 
 
 def run_caller_callee_pair_minutes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -190,7 +191,7 @@ def run_call_hour_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_call_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
-    return call_anomalies(calls_of(spark, base_dir))
+    return call_anomalies(calls_of(spark, base_dir, std_only=True))
 
 
 def run_late_call_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -206,11 +207,11 @@ def run_approx_distinct_callees_per_caller(spark: SparkSession, base_dir: str) -
 
 
 def run_approx_std_call_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return approx_std_call_quantiles(calls_of(spark, base_dir))
+    return approx_std_call_quantiles(calls_of(spark, base_dir, std_only=True))
 
 
 def run_top_std_callers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return top_std_callers(calls_of(spark, base_dir))
+    return top_std_callers(calls_of(spark, base_dir, std_only=True))
 
 
 # Reference SQL (DuckDB) over the landing tables, used by the tests.

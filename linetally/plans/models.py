@@ -154,4 +154,4 @@ def run_skip_propensity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_call_volume_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
-    return call_volume_forecast(calls_of(spark, base_dir))
+    return call_volume_forecast(calls_of(spark, base_dir, std_only=True))

@@ -224,14 +224,20 @@ def listen_events(landing: DataFrame) -> Parsed:
     return _split(df, ["line_id", *[F.col(f"_p.{n}").alias(n) for n in names], "arrived_at"])
 
 
-def call_records(landing: DataFrame) -> Parsed:
+def call_records(landing: DataFrame, std_only: bool = False) -> Parsed:
     """Typed call detail records, one per ``line_id``.
 
     Fields split on every ``|`` with trailing empty fields dropped: caller,
     callee, start, end, flag. A long-distance (STD) call, flag exactly ``1``,
     needs real UTC times written ``yyyy-MM-dd HH:mm:ss``; other calls keep
     null times when they do not parse.
+
+    ``std_only`` keeps only lines whose flag field is exactly ``1``, tested on
+    the raw line before de-duplication, so jobs about STD calls never shuffle
+    the other lines. Rows and rejects then cover STD lines only.
     """
+    if std_only:
+        landing = landing.where(F.get(delimited_fields("line", "|"), 4) == F.lit("1"))
     df = bind(_once_per_line(landing), "_f", delimited_fields("line", "|"))
     f = F.col("_f")
     names = ("caller", "callee", "start_ts", "end_ts", "flag", "std")
