@@ -1,99 +1,46 @@
-"""Parsers that split each landing into typed rows and quarantined lines.
+"""One parser per landing, built on the generic record readers.
 
 Every parser returns a ``Parsed`` pair. ``rows`` holds one typed row per
 well-formed line (or per pair for the pair landings); ``rejects`` holds one row
 per malformed line with its ``line_id``, the raw ``line`` (null where the
 content is private) and a short ``reason``. A line is in exactly one of the
-two. Both frames are lazy and share one projection over the scan, so column
-choices downstream still reach the Parquet reader.
-
-Each parser splits a line once and types its fields once: both results are
-bound to columns through a one-element generator, which Catalyst never
-inlines into later filters. (Left to itself, the optimizer would copy the
-split and every parsed field into each filter it pushes down and evaluate
-them again there.)
+two. Both frames are lazy, so column choices downstream still reach the
+Parquet reader, and each line is split and typed once.
 
 Landings that can deliver a line twice (listening and calls) promise that
 rows sharing a ``line_id`` are identical copies, so they are reduced with a
-``distinct`` over the raw lines before parsing. That is a hash
-aggregation with map-side partial aggregation, and parsing then runs after
-the shuffle, spread over all of its partitions.
+hash aggregation over the raw lines before parsing. It aggregates map-side,
+and parsing then runs after the shuffle, spread over all of its partitions.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linetally.functions.numbers import decimal, decimal_or_nan, int32
-from linetally.functions.text import (
-    comma_fields,
-    delimited_fields,
-    pairs,
-    strip_bom,
-    strip_line_end,
-    tokens,
-    whitespace_fields,
-)
+from linetally.functions.text import delimited_fields, strip_bom, strip_line_end
 from linetally.functions.times import parse_utc_datetime
+from linetally.sources.records import (
+    MalformedInputError,
+    Parsed,
+    bind,
+    comma_records,
+    delimited_records,
+    pair_records,
+    whitespace_records,
+)
+
+__all__ = [
+    "MalformedInputError", "PATIENT_FIELDS", "Parsed", "bind", "call_records",
+    "listen_events", "patent_pairs", "patient_rows", "salary_pairs", "station_readings",
+    "text_lines", "year_temperatures",
+]
 
 PATIENT_FIELDS = ("patient_id", "name", "dob", "phone", "email", "ssn", "gender",
                   "disease", "weight")
 
 
-class MalformedInputError(RuntimeError):
-    """Raised in strict mode when a landing holds malformed lines."""
-
-
-@dataclass(frozen=True)
-class Parsed:
-    rows: DataFrame
-    rejects: DataFrame
-
-    def require_clean(self, table_name: str = "input") -> None:
-        """Fail if any line is malformed (strict mode)."""
-        first = self.rejects.select("line_id", "reason").limit(1).collect()
-        if first:
-            raise MalformedInputError(
-                f"{table_name}: malformed line {first[0]['line_id']}: {first[0]['reason']}")
-
-
-def bind(df: DataFrame, name: str, expr: Column) -> DataFrame:
-    """Add ``expr`` as column ``name``, evaluated once per row.
-
-    The value passes through a one-element ``explode``; later filters and
-    projections read the generated column rather than repeating ``expr``.
-    """
-    return df.select("*", F.explode(F.array(expr)).alias(name))
-
-
-def _first_reason(*checks: tuple[Column, str]) -> Column:
-    """The message of the first failing check, or null if all pass."""
-    expr = None
-    for failed, message in checks:
-        expr = F.when(failed, F.lit(message)) if expr is None else expr.when(failed, F.lit(message))
-    return expr
-
-
-def _typed(df: DataFrame, fields: dict[str, Column], checks) -> DataFrame:
-    """Bind the typed fields and the first failing check's reason as ``_p``."""
-    struct = F.struct(*[c.alias(n) for n, c in fields.items()])
-    df = bind(df, "_p", struct)
-    p = {n: F.col(f"_p.{n}") for n in fields}
-    return bind(df, "_r", _first_reason(*checks(p)).cast("string"))
-
-
-def _split(parsed: DataFrame, row_cols: list[Column | str], keep_line: bool = True) -> Parsed:
-    """Split a frame carrying a ``_r`` reason column into rows and rejects."""
-    rows = parsed.filter(F.col("_r").isNull()).select(*row_cols)
-    line = F.col("line") if keep_line else F.lit(None).cast("string")
-    rejects = parsed.filter(F.col("_r").isNotNull()).select(
-        "line_id", line.alias("line"), F.col("_r").alias("reason"))
-    return Parsed(rows, rejects)
-
-
 def _once_per_line(landing: DataFrame) -> DataFrame:
     """One row per delivered line: copies sharing a ``line_id`` are identical.
 
@@ -123,63 +70,28 @@ def station_readings(landing: DataFrame, keep_line: bool = False) -> Parsed:
     number (sign, exponent and NaN allowed). ``keep_line`` adds the raw line
     to the rows.
     """
-    df = bind(landing.select("line_id", "line"), "_f", whitespace_fields("line"))
-    f = F.col("_f")
-    df = _typed(df, {
-        "station": F.get(f, 0),
-        "obs_date": F.get(f, 1),
-        "t_max": decimal_or_nan(F.get(f, 6)),
-        "t_min": decimal_or_nan(F.get(f, 7)),
-        "n": F.size(f),
-    }, lambda p: [
-        (F.col("line").isNull(), "null line"),
-        (p["n"] < 8, "fewer than eight fields"),
-        (F.length(p["obs_date"]) < 8, "date shorter than eight characters"),
-        (p["t_max"].isNull(), "maximum temperature is not a number"),
-        (p["t_min"].isNull(), "minimum temperature is not a number"),
-    ])
-    cols = ["line_id"] + [F.col(f"_p.{n}").alias(n) for n in ("station", "obs_date", "t_max",
-                                                               "t_min")]
-    return _split(df, cols + (["line"] if keep_line else []))
-
-
-def _pair_lines(landing: DataFrame, second_parser=None, bad_second: str = "") -> DataFrame:
-    """Tokens of each line read two at a time, with a ``_r`` reason column."""
-    df = bind(landing.select("line_id", "line"), "_t", tokens("line"))
-    toks = F.col("_t")
-    read = pairs(toks)
-    if second_parser is not None:
-        read = F.transform(read, lambda p: F.struct(
-            p["first"].alias("first"), second_parser(p["second"]).alias("second")))
-    checks = [(F.size(toks) % 2 == 1, "odd number of tokens")]
-    if second_parser is not None:
-        checks.append((F.exists(F.col("_p.pairs"), lambda p: p["second"].isNull()), bad_second))
-    return _typed(df, {"pairs": read}, lambda p: checks)
-
-
-def _explode_pairs(parsed: DataFrame, first_name: str, second_name: str) -> Parsed:
-    split = _split(parsed, ["line_id", F.col("_p.pairs").alias("_pairs")])
-    rows = (split.rows.select("line_id", F.posexplode("_pairs").alias("pos", "_q"))
-            .select("line_id", F.col("pos").cast("int").alias("pos"),
-                    F.col("_q.first").alias(first_name), F.col("_q.second").alias(second_name)))
-    return Parsed(rows, split.rejects)
+    return whitespace_records(
+        landing.select("line_id", "line"),
+        {"station": (0, None), "obs_date": (1, None),
+         "t_max": (6, decimal_or_nan), "t_min": (7, decimal_or_nan)},
+        min_fields=8,
+        checks=[lambda p: (F.length(p["obs_date"]) < 8, "date shorter than eight characters")],
+        keep_line=keep_line)
 
 
 def patent_pairs(landing: DataFrame) -> Parsed:
     """Patent and sub-patent pairs, many per line; an odd token count is malformed."""
-    return _explode_pairs(_pair_lines(landing), "patent", "sub_patent")
+    return pair_records(landing, "patent", "sub_patent")
 
 
 def year_temperatures(landing: DataFrame) -> Parsed:
     """Year and integer temperature pairs; a non-integer reading spoils the line."""
-    parsed = _pair_lines(landing, int32, bad_second="temperature is not a 32-bit integer")
-    return _explode_pairs(parsed, "year", "temp")
+    return pair_records(landing, "year", "temp", int32)
 
 
 def salary_pairs(landing: DataFrame) -> Parsed:
     """Name and salary pairs; an unreadable amount spoils the line."""
-    parsed = _pair_lines(landing, decimal, bad_second="salary is not a decimal number")
-    return _explode_pairs(parsed, "name", "salary")
+    return pair_records(landing, "name", "salary", decimal)
 
 
 def patient_rows(landing: DataFrame) -> Parsed:
@@ -187,14 +99,7 @@ def patient_rows(landing: DataFrame) -> Parsed:
 
     Rejects never carry the line, whose content is private.
     """
-    df = bind(landing.select("line_id", "line"), "_f", comma_fields("line"))
-    f = F.col("_f")
-    df = bind(df, "_r", _first_reason(
-        (F.col("line").isNull(), "null line"),
-        (F.size(f) != 9, "not nine comma-separated fields"),
-    ).cast("string"))
-    fields = [F.get(f, i).alias(name) for i, name in enumerate(PATIENT_FIELDS)]
-    return _split(df, ["line_id", *fields], keep_line=False)
+    return comma_records(landing, PATIENT_FIELDS, keep_line=False)
 
 
 def listen_events(landing: DataFrame) -> Parsed:
@@ -204,24 +109,14 @@ def listen_events(landing: DataFrame) -> Parsed:
     1 track id, 2 shared, 3 radio, 4 skipped; further fields are ignored. The
     user id and flags must be 32-bit decimal integers.
     """
-    df = bind(_once_per_line(landing), "_f", delimited_fields("line", "|"))
-    f = F.col("_f")
-    names = ("user_id", "track_id", "shared", "radio", "skipped")
-    df = _typed(df, {
-        "user_id": int32(F.get(f, 0)),
-        "track_id": F.get(f, 1),
-        "shared": int32(F.get(f, 2)),
-        "radio": int32(F.get(f, 3)),
-        "skipped": int32(F.get(f, 4)),
-        "n": F.size(f),
-    }, lambda p: [
-        (F.col("line").isNull(), "null line"),
-        (p["n"] < 5, "fewer than five fields"),
-        (p["user_id"].isNull(), "user id is not a 32-bit integer"),
-        (p["shared"].isNull() | p["radio"].isNull() | p["skipped"].isNull(),
-         "flag is not a 32-bit integer"),
-    ])
-    return _split(df, ["line_id", *[F.col(f"_p.{n}").alias(n) for n in names], "arrived_at"])
+    parsed = delimited_records(
+        _once_per_line(landing), "|",
+        {"user_id": (0, int32), "track_id": (1, None), "shared": (2, int32),
+         "radio": (3, int32), "skipped": (4, int32)},
+        keep=("line_id", "arrived_at"))
+    rows = parsed.rows.select("line_id", "user_id", "track_id", "shared", "radio", "skipped",
+                              "arrived_at")
+    return Parsed(rows, parsed.rejects)
 
 
 def call_records(landing: DataFrame, std_only: bool = False) -> Parsed:
@@ -238,21 +133,19 @@ def call_records(landing: DataFrame, std_only: bool = False) -> Parsed:
     """
     if std_only:
         landing = landing.where(F.get(delimited_fields("line", "|"), 4) == F.lit("1"))
-    df = bind(_once_per_line(landing), "_f", delimited_fields("line", "|"))
-    f = F.col("_f")
-    names = ("caller", "callee", "start_ts", "end_ts", "flag", "std")
-    df = _typed(df, {
-        "caller": F.get(f, 0),
-        "callee": F.get(f, 1),
-        "start_ts": parse_utc_datetime(F.get(f, 2)),
-        "end_ts": parse_utc_datetime(F.get(f, 3)),
-        "flag": F.get(f, 4),
-        "std": F.coalesce(F.get(f, 4) == F.lit("1"), F.lit(False)),
-        "n": F.size(f),
-    }, lambda p: [
-        (F.col("line").isNull(), "null line"),
-        (p["n"] < 5, "fewer than five fields"),
-        (p["std"] & p["start_ts"].isNull(), "STD call start is not a valid time"),
-        (p["std"] & p["end_ts"].isNull(), "STD call end is not a valid time"),
-    ])
-    return _split(df, ["line_id", *[F.col(f"_p.{n}").alias(n) for n in names], "arrived_at"])
+
+    def is_std(p):
+        return F.coalesce(p["flag"] == F.lit("1"), F.lit(False))
+
+    parsed = delimited_records(
+        _once_per_line(landing), "|",
+        {"caller": (0, None), "callee": (1, None), "start_ts": (2, parse_utc_datetime),
+         "end_ts": (3, parse_utc_datetime), "flag": (4, None)},
+        optional=("start_ts", "end_ts"),
+        checks=[lambda p: (is_std(p) & p["start_ts"].isNull(), "STD call start is not a valid time"),
+                lambda p: (is_std(p) & p["end_ts"].isNull(), "STD call end is not a valid time")],
+        keep=("line_id", "arrived_at"))
+    rows = parsed.rows.select(
+        "line_id", "caller", "callee", "start_ts", "end_ts", "flag",
+        F.coalesce(F.col("flag") == F.lit("1"), F.lit(False)).alias("std"), "arrived_at")
+    return Parsed(rows, parsed.rejects)
