@@ -24,6 +24,7 @@ from linetally.functions.times import (
 )
 from linetally.operators.aggregate import having_at_least
 from linetally.operators.rank import top_k
+from linetally.operators.rows import filter_flag, with_elapsed_minutes
 from linetally.operators.sketch import approx_distinct, approx_quantiles_by
 from linetally.sources.landing import read_table
 from linetally.sources.parsers import call_records
@@ -41,13 +42,13 @@ def calls_of(spark: SparkSession, base_dir: str, std_only: bool = False) -> Data
 
 def std_calls(calls: DataFrame) -> DataFrame:
     """Valid calls whose flag is exactly ``1``."""
-    return calls.where(F.col("std")).select("line_id", "caller", "callee", "start_ts", "end_ts")
+    return filter_flag(calls, "flag", "1").select("line_id", "caller", "callee", "start_ts",
+                                                  "end_ts")
 
 
 def with_durations(calls: DataFrame) -> DataFrame:
     """Add ``seconds`` (end minus start) and truncated ``minutes``."""
-    seconds = elapsed_seconds("start_ts", "end_ts")
-    return calls.withColumn("seconds", seconds).withColumn("minutes", whole_minutes("seconds"))
+    return with_elapsed_minutes(calls, "start_ts", "end_ts")
 
 
 def call_durations(calls: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from linetally.functions.crypto import decrypt_text, encrypt_text, protect_key
 from linetally.functions.text import comma_fields, nonempty_comma_fields
+from linetally.operators.rows import encrypt_columns
 from linetally.sources.landing import read_table
 from linetally.sources.parsers import PATIENT_FIELDS, patient_rows
 
@@ -34,10 +35,9 @@ def patients_of(spark: SparkSession, base_dir: str) -> DataFrame:
 def deidentify(rows: DataFrame, key: bytes | str,
                positions: tuple[int, ...] = SENSITIVE_POSITIONS) -> DataFrame:
     """``line_id`` and the comma-joined record with sensitive fields encrypted."""
-    protect_key(rows.sparkSession, key)
-    fields = [encrypt_text(name, key) if i + 1 in positions else F.col(name)
-              for i, name in enumerate(PATIENT_FIELDS)]
-    return rows.select("line_id", F.concat_ws(",", *fields).alias("record"))
+    sensitive = [name for i, name in enumerate(PATIENT_FIELDS) if i + 1 in positions]
+    encrypted = encrypt_columns(rows.select("line_id", *PATIENT_FIELDS), sensitive, key)
+    return encrypted.select("line_id", F.concat_ws(",", *PATIENT_FIELDS).alias("record"))
 
 
 def deidentify_reference_layout(landing: DataFrame, key: bytes | str,

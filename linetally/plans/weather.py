@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.functions.numbers import is_missing_reading
+from linetally.operators.rows import label_rows
 from linetally.operators.runs import longest_day_runs
 from linetally.sources.landing import read_table
 from linetally.sources.parsers import station_readings
@@ -41,13 +42,6 @@ def us_day(obs_date: Column | str = "obs_date") -> Column:
     return F.concat_ws("-", F.substring(d, 5, 2), F.substring(d, 7, 2), F.substring(d, 1, 4))
 
 
-def label_rows(df: DataFrame, labels: list[tuple[Column, str]], keep: list[str],
-               name: str = "label") -> DataFrame:
-    """One row per matching label; rows that match none vanish. One scan."""
-    options = F.array(*[F.when(cond, F.lit(text)) for cond, text in labels])
-    return df.select(*keep, F.explode(F.array_compact(options)).alias(name))
-
-
 def hot_cold_days(readings: DataFrame, hot: float = HOT, cold: float = COLD) -> DataFrame:
     """(``day``, ``label``) rows: zero, one or two per observation."""
     with_day = readings.select(us_day().alias("day"), "t_max", "t_min")

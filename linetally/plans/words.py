@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.functions.text import corpus_tokens
+from linetally.functions.text import corpus_tokens, strip_bom
 from linetally.operators.aggregate import count_by
 from linetally.operators.rank import global_rank, top_k
+from linetally.operators.rows import tokenize
 from linetally.operators.sketch import approx_distinct
 from linetally.sources.landing import read_table
 from linetally.sources.parsers import text_lines
@@ -28,8 +29,9 @@ def corpus(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def token_occurrences(landing: DataFrame) -> DataFrame:
     """One row per token occurrence: ``line_id``, 0-based ``pos``, ``token``."""
-    return (landing.select("line_id", F.posexplode(corpus_tokens("line")).alias("pos", "token"))
-            .select("line_id", F.col("pos").cast("int"), "token"))
+    lines = landing.select("line_id", strip_bom("line").alias("line"))
+    return tokenize(lines, "line", keep=["line_id"], position="pos").select(
+        "line_id", "pos", "token")
 
 
 def _words(landing: DataFrame, *keep: str) -> DataFrame:
