@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.functions.times import utc_date
+from linetally.operators.aggregate import totals_by
 from linetally.operators.rank import global_rank
 from linetally.operators.sketch import approx_distinct
 from linetally.sources.landing import read_table
@@ -22,12 +23,10 @@ def events_of(spark: SparkSession, base_dir: str) -> DataFrame:
     return listen_events(read_table(spark, base_dir, "listen_lines")).rows
 
 
-def _activity(events: DataFrame, *keys) -> DataFrame:
-    return events.groupBy(*keys).agg(
-        F.sum(F.col("shared").cast("long")).alias("shared"),
-        F.sum(F.col("radio").cast("long")).alias("radio"),
-        F.count(F.lit(1)).alias("total"),
-        F.sum(F.col("skipped").cast("long")).alias("skipped"))
+def _activity(events: DataFrame, *keys: str) -> DataFrame:
+    return totals_by(events, list(keys), {"shared": "shared", "radio": "radio",
+                                          "skipped": "skipped"},
+                     count_name="total", order=["shared", "radio", "total", "skipped"])
 
 
 def listener_activity(events: DataFrame) -> DataFrame:
