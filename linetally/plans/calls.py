@@ -97,6 +97,30 @@ def caller_callee_pair_minutes(calls: DataFrame) -> DataFrame:
         F.coalesce(F.sum(minutes), F.lit(0)).cast("long").alias("std_minutes"))
 
 
+def caller_callee_reciprocity(calls: DataFrame) -> DataFrame:
+    """Per ordered (caller, callee): traffic each way and whether it is two-way.
+
+    Each ordered pair meets its reverse through one join keyed by the pair,
+    so a busy number never lands in one task. Returns ``calls``,
+    ``reverse_calls``, ``std_minutes``, ``reverse_std_minutes``,
+    ``reciprocal`` and ``minutes_share`` (this direction's share of the
+    pair's STD minutes, null when both directions are zero).
+    """
+    pairs = caller_callee_pair_minutes(calls).where(F.col("caller") != F.col("callee"))
+    reverse = pairs.select(F.col("callee").alias("caller"), F.col("caller").alias("callee"),
+                           F.col("calls").alias("reverse_calls"),
+                           F.col("std_minutes").alias("reverse_std_minutes"))
+    both = pairs.join(reverse, ["caller", "callee"], "left")
+    total = F.col("std_minutes") + F.coalesce("reverse_std_minutes", F.lit(0))
+    return both.select(
+        "caller", "callee", "calls",
+        F.coalesce("reverse_calls", F.lit(0)).cast("long").alias("reverse_calls"),
+        "std_minutes",
+        F.coalesce("reverse_std_minutes", F.lit(0)).cast("long").alias("reverse_std_minutes"),
+        F.col("reverse_calls").isNotNull().alias("reciprocal"),
+        F.when(total != 0, F.col("std_minutes") / total).alias("minutes_share"))
+
+
 def call_hour_profile(calls: DataFrame) -> DataFrame:
     """Per UTC hour of call start: calls, STD calls and STD elapsed seconds."""
     seconds = F.when(F.col("std"), elapsed_seconds("start_ts", "end_ts"))
@@ -187,6 +211,10 @@ def run_caller_callee_pair_minutes(spark: SparkSession, base_dir: str) -> DataFr
     return caller_callee_pair_minutes(calls_of(spark, base_dir))
 
 
+def run_caller_callee_reciprocity(spark: SparkSession, base_dir: str) -> DataFrame:
+    return caller_callee_reciprocity(calls_of(spark, base_dir))
+
+
 def run_call_hour_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return call_hour_profile(calls_of(spark, base_dir))
 
@@ -309,3 +337,14 @@ select rank, caller, minutes, calls from (
   from ({STD_MINUTES_PER_CALLER_SQL}))
 where rank <= {TOP_CALLERS_K}
 """
+
+CALLER_CALLEE_RECIPROCITY_SQL = f"""
+with p as ({CALLER_CALLEE_PAIR_MINUTES_SQL}),
+q as (select * from p where caller <> callee)
+select a.caller, a.callee, a.calls, coalesce(b.calls, 0)::bigint as reverse_calls,
+       a.std_minutes, coalesce(b.std_minutes, 0)::bigint as reverse_std_minutes,
+       b.calls is not null as reciprocal,
+       case when a.std_minutes + coalesce(b.std_minutes, 0) <> 0
+            then a.std_minutes / (a.std_minutes + coalesce(b.std_minutes, 0)) end as minutes_share
+from q a left join q b on a.caller = b.callee and a.callee = b.caller
+"""

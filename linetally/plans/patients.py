@@ -98,6 +98,34 @@ def patient_field_completeness(rows: DataFrame) -> DataFrame:
             .select("field", "position", F.col("records").cast("long"), "empty"))
 
 
+# Birth-date states, in report order.
+DOB_STATES = ("valid", "empty", "malformed", "impossible")
+
+
+def patient_dob_validity(rows: DataFrame) -> DataFrame:
+    """How many well-formed records carry each kind of birth date.
+
+    ``valid``: a real calendar date written ``MM/dd/yyyy``; ``empty``: no
+    date; ``malformed``: text of another shape (``05/316/1969``, spreadsheet
+    numbers); ``impossible``: the right shape but no such day (``02/30/1990``).
+    All four states are always reported.
+    """
+    dob = F.col("dob")
+    shaped = dob.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z")
+    state = (F.when(dob == "", "empty").when(~shaped, "malformed")
+             .when(F.try_to_date(dob, "MM/dd/yyyy").isNull(), "impossible")
+             .otherwise("valid"))
+    sums = rows.agg(*[F.sum(F.when(state == s, 1).otherwise(0)).alias(s) for s in DOB_STATES])
+    entries = F.array(*[F.struct(F.lit(s).alias("dob_state"),
+                                 F.coalesce(F.col(s), F.lit(0)).cast("long").alias("records"))
+                        for s in DOB_STATES])
+    return sums.select(F.inline(entries))
+
+
+def run_patient_dob_validity(spark: SparkSession, base_dir: str) -> DataFrame:
+    return patient_dob_validity(patient_rows(patients_of(spark, base_dir)).rows)
+
+
 def run_parse_patient_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return patient_rows(patients_of(spark, base_dir)).rows
 
@@ -158,3 +186,14 @@ group by l.field, l.position
 REIDENTIFY_PATIENTS_SQL = f"""
 select r.line_id, p.line from ({PATIENT_ROWS_SQL}) r join patient_lines p using (line_id)
 """
+
+PATIENT_DOB_VALIDITY_SQL = f"""
+with r as ({PATIENT_ROWS_SQL}),
+s as (select case when dob = '' then 'empty'
+                  when not regexp_full_match(dob, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') then 'malformed'
+                  when try_strptime(dob, '%m/%d/%Y') is null then 'impossible'
+                  else 'valid' end as dob_state from r)
+select l.dob_state, count(s.dob_state)::bigint as records
+from (values ('valid'), ('empty'), ('malformed'), ('impossible')) l(dob_state)
+left join s using (dob_state) group by 1
+"""

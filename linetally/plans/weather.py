@@ -93,6 +93,21 @@ def hot_streaks(readings: DataFrame) -> DataFrame:
     return runs.select("station", F.col("days").alias("hot_days"), "longest_run", "run_start")
 
 
+def station_coverage_gaps(readings: DataFrame) -> DataFrame:
+    """Per station: first and last observed calendar day and the days missing between.
+
+    Only real ``yyyyMMdd`` dates count. A station whose missing days are many
+    has gaps in its files, so short hot streaks there may be artefacts.
+    """
+    days = readings.select("station", calendar_date().alias("d")).where(F.col("d").isNotNull())
+    span = days.groupBy("station").agg(
+        F.min("d").alias("first_day"), F.max("d").alias("last_day"),
+        F.count_distinct("d").alias("observed_days"))
+    return span.withColumn(
+        "missing_days",
+        (F.datediff("last_day", "first_day") + 1 - F.col("observed_days")).cast("long"))
+
+
 def repeated_observations(readings_with_line: DataFrame) -> DataFrame:
     """Station days reported by more than one line, with distinct line texts."""
     return (readings_with_line.groupBy("station", "obs_date")
@@ -127,6 +142,10 @@ def run_hot_streaks(spark: SparkSession, base_dir: str) -> DataFrame:
     return hot_streaks(station_readings(observations(spark, base_dir)).rows)
 
 
+def run_station_coverage_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    return station_coverage_gaps(station_readings(observations(spark, base_dir)).rows)
+
+
 def run_repeated_observations(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = station_readings(observations(spark, base_dir), keep_line=True).rows
     return repeated_observations(rows)
@@ -213,3 +232,13 @@ from best b join (select station, count(*)::bigint as hot_days from h where d is
                   group by 1) t using (station)
 where b.k = 1
 """
+
+STATION_COVERAGE_GAPS_SQL = f"""
+with r as ({STATION_READINGS_SQL}),
+d as (select station, try_strptime(obs_date, '%Y%m%d')::date as d from r
+      where regexp_full_match(obs_date, '[0-9]{{8}}'))
+select station, min(d) as first_day, max(d) as last_day,
+       count(distinct d)::bigint as observed_days,
+       (datediff('day', min(d), max(d)) + 1 - count(distinct d))::bigint as missing_days
+from d where d is not null group by 1
+"""

@@ -237,3 +237,32 @@ def test_pair_minutes_keep_direction(spark):
 @pytest.mark.parametrize("job", [words.word_count, words.word_length_histogram])
 def test_empty_corpus_gives_empty_result(spark, job):
     assert job(corpus(spark, [])).count() == 0
+
+
+def test_dob_validity_states(spark):
+    # Made-up patient lines covering each birth-date state.
+    lines = ["1,A,01/02/1990,p,e,s,F,D,1", "2,B,,p,e,s,F,D,1", "3,C,05/316/1969,p,e,s,F,D,1",
+             "4,D,02/30/1990,p,e,s,F,D,1", "5,E,5.55E+09,p,e,s,F,D,1"]
+    rows = parsers.patient_rows(landing(spark, lines)).rows
+    got = {r["dob_state"]: r["records"] for r in patients.patient_dob_validity(rows).collect()}
+    assert got == {"valid": 1, "empty": 1, "malformed": 2, "impossible": 1}
+
+
+def test_coverage_gaps_count_missing_days(spark):
+    lines = ["s 20240228 x x x x 1 0", "s 20240301 x x x x 1 0", "s 20240301 x x x x 2 0",
+             "s 20240230 x x x x 1 0", "t 20240101 x x x x 1 0"]
+    rows = parsers.station_readings(landing(spark, lines)).rows
+    got = {r["station"]: (r["observed_days"], r["missing_days"])
+           for r in weather.station_coverage_gaps(rows).collect()}
+    assert got == {"s": (2, 1), "t": (1, 0)}
+
+
+def test_reciprocity_pairs_meet_their_reverse(spark):
+    lines = ["a|b|2020-01-01 10:00:00|2020-01-01 10:10:00|1",
+             "b|a|2020-01-01 11:00:00|2020-01-01 11:30:00|1",
+             "a|c|2020-01-01 10:00:00|2020-01-01 10:01:00|0", "a|a|x|y|0"]
+    rows = parsers.call_records(landing(spark, lines, with_arrival=True)).rows
+    got = {(r["caller"], r["callee"]): (r["reverse_calls"], r["reciprocal"], r["minutes_share"])
+           for r in calls.caller_callee_reciprocity(rows).collect()}
+    assert got == {("a", "b"): (1, True, 0.25), ("b", "a"): (1, True, 0.75),
+                   ("a", "c"): (0, False, None)}

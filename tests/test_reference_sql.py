@@ -64,6 +64,9 @@ CASES = [
     (calls.run_distinct_callees_per_caller, calls.DISTINCT_CALLEES_PER_CALLER_SQL),
     (calls.run_top_std_callers, calls.TOP_STD_CALLERS_SQL),
     (quality.run_landing_redeliveries, quality.LANDING_REDELIVERIES_SQL),
+    (weather.run_station_coverage_gaps, weather.STATION_COVERAGE_GAPS_SQL),
+    (calls.run_caller_callee_reciprocity, calls.CALLER_CALLEE_RECIPROCITY_SQL),
+    (patients.run_patient_dob_validity, patients.PATIENT_DOB_VALIDITY_SQL),
     (streaming.run_streaming_hourly_std_minutes, streaming.HOURLY_STD_MINUTES_SQL),
 ]
 
