@@ -23,6 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from linetally.functions.text import corpus_tokens
 from linetally.functions.times import elapsed_seconds, utc_hour_start, whole_minutes
@@ -30,7 +31,7 @@ from linetally.plans import weather
 from linetally.plans.calls import CALL_RECORDS_SQL, MIN_MINUTES
 from linetally.plans.patients import deidentify
 from linetally.sources import parsers
-from linetally.streaming.result_log import append_updates, read_current
+from linetally.streaming.result_log import BATCH_COLUMN, append_updates, read_current
 
 # Hourly windows accept a call until the window's end plus this lateness.
 WINDOW_SECONDS = 3_600
@@ -55,6 +56,14 @@ class StreamPaths:
     def late(self) -> str:
         return f"{self.root}/late"
 
+    @property
+    def closed(self) -> str:
+        return f"{self.root}/closed"
+
+    @property
+    def horizon(self) -> str:
+        return f"{self.root}/_horizon"
+
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/_checkpoints/{name}"
 
@@ -187,29 +196,68 @@ def hourly_std_minutes_stream(lines: DataFrame, paths: StreamPaths,
     windows = on_time.groupBy("caller", "window_start").agg(
         F.count(F.lit(1)).alias("calls"), F.sum("minutes").alias("minutes"),
         F.max("arrived_at").alias("last_arrival"))
-    return [_log_sink(windows, paths.result, paths.checkpoint("result"), available_now),
+    writer = (windows.writeStream.outputMode("update")
+              .foreachBatch(lambda batch, batch_id: _merge_hourly(batch, batch_id, paths))
+              .option("checkpointLocation", paths.checkpoint("result")))
+    return [_trigger(writer, available_now).start(),
             _file_sink(late, paths.late, paths.checkpoint("late"), available_now),
             _quarantine(parsed.rejects, paths, available_now)]
 
 
+def _horizon_before(spark: SparkSession, path: str, batch_id: int):
+    """The arrival horizon recorded by the batches before ``batch_id``, if any."""
+    try:
+        log = spark.read.parquet(path)
+    except AnalysisException:
+        return None
+    return log.where(F.col(BATCH_COLUMN) < batch_id).agg(F.max("horizon")).first()[0]
+
+
+def _merge_hourly(batch: DataFrame, batch_id: int, paths: StreamPaths) -> None:
+    """Record a batch's window updates, then emit the windows it closed.
+
+    Calls land in arrival order, so every later call arrives no earlier than
+    the latest counted arrival seen so far (the horizon). A window whose
+    deadline (start + 1 h + lateness) is at or before the horizon can take no
+    more calls and is emitted to ``closed``; each batch emits the band of
+    windows between the previous horizon and its own, so a window is emitted
+    exactly once, and replaying a batch rewrites the same band.
+    """
+    spark = batch.sparkSession
+    append_updates(batch, paths.result, batch_id)
+    previous = _horizon_before(spark, paths.horizon, batch_id)
+    latest = batch.agg(F.max("last_arrival")).first()[0]
+    horizon = max((t for t in (previous, latest) if t is not None), default=None)
+    if horizon is None:
+        return
+    (spark.range(1).select(F.lit(horizon).cast("timestamp").alias("horizon"),
+                           F.lit(int(batch_id)).cast("long").alias(BATCH_COLUMN))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BATCH_COLUMN).parquet(paths.horizon))
+    lag = WINDOW_SECONDS + ALLOWED_LATENESS_SECONDS
+    upper = F.unix_seconds(F.lit(horizon).cast("timestamp")) - F.lit(lag)
+    band = F.unix_seconds("window_start") <= upper
+    if previous is not None:
+        band = band & (F.unix_seconds("window_start") >
+                       F.unix_seconds(F.lit(previous).cast("timestamp")) - F.lit(lag))
+    closing = read_current(spark, paths.result, ["caller", "window_start"],
+                           ["calls", "minutes"]).where(band)
+    (closing.withColumn(BATCH_COLUMN, F.lit(int(batch_id)).cast("long"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BATCH_COLUMN).parquet(paths.closed))
+
+
 def read_hourly_std_minutes(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return read_current(spark, paths.result, ["caller", "window_start"], ["calls", "minutes"])
 
 
 def closed_hourly_windows(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """Windows that can no longer change.
-
-    Lines arrive in arrival order, so once some counted call arrived at or
-    after a window's deadline, every later call for it is excluded as late.
-    """
-    current = read_current(spark, paths.result, ["caller", "window_start"],
-                           ["calls", "minutes", "last_arrival"])
-    now = current.agg(F.max("last_arrival")).first()[0]
-    if now is None:
-        return current.select("caller", "window_start", "calls", "minutes").where(F.lit(False))
-    deadline = F.unix_seconds("window_start") + F.lit(WINDOW_SECONDS + ALLOWED_LATENESS_SECONDS)
-    return (current.where(deadline <= F.unix_seconds(F.lit(now).cast("timestamp")))
-            .select("caller", "window_start", "calls", "minutes"))
+    """Windows emitted as final: they can no longer change."""
+    try:
+        closed = spark.read.parquet(paths.closed)
+    except AnalysisException:
+        return read_hourly_std_minutes(spark, paths).where(F.lit(False))
+    return closed.select("caller", "window_start", "calls", "minutes")
 
 
 # Jobs bound to a folder of landing tables: each streams the named table to

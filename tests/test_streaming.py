@@ -118,8 +118,11 @@ def test_hourly_minutes_match_reference_sql_in_any_batching(spark):
                      streaming.HOURLY_STD_MINUTES_SQL)
     late = spark.read.parquet(out.late)
     assert late.where("arrived_at < window_start + interval 3 hours").count() == 0
-    closed = streaming.closed_hourly_windows(spark, out)
-    assert 0 < closed.count() <= streaming.read_hourly_std_minutes(spark, out).count()
+    closed = rows(streaming.closed_hourly_windows(spark, out))
+    final = set(rows(streaming.read_hourly_std_minutes(spark, out)))
+    assert closed and len(closed) == len(set(closed))
+    # Every emitted window already holds its final value.
+    assert set(closed) <= final
 
 
 def test_append_streams_write_each_row_once(spark):
