@@ -5,13 +5,17 @@ Usage::
     python -m linetally.cli JOB --input PATH --output DIR [--quarantine DIR]
                             [--strict] [--text] [--key-file FILE] [--master URL]
 
+    python -m linetally.cli table NAME --tables DIR --output DIR
+
 ``--input`` is a landing table (Parquet) or, with ``--text``, plain text files
 read line by line. ``--output`` must not exist. ``--quarantine`` writes the
 malformed lines (line_id, line, reason) as a Parquet table; patient lines are
 quarantined without their content. ``--strict`` fails the run when any line
 is malformed, before anything is written. The de-identification jobs read
 their AES key (16, 24 or 32 bytes) from ``--key-file`` so that it never
-appears on a command line. The exit status is 0 on success and 1 on failure.
+appears on a command line. ``table`` runs any analysis of the catalogue
+over a folder of landing tables and writes its result as a Parquet table.
+The exit status is 0 on success and 1 on failure.
 """
 
 from __future__ import annotations
@@ -106,7 +110,31 @@ def run(spark: SparkSession, args) -> None:
     _quarantine(parsed, args)
 
 
+def run_table(argv: list[str]) -> int:
+    """``table NAME --tables DIR --output DIR``: any analysis, written as Parquet."""
+    from linetally.catalog import ANALYSES
+
+    parser = argparse.ArgumentParser(prog="linetally table")
+    parser.add_argument("name", choices=sorted(ANALYSES))
+    parser.add_argument("--tables", required=True,
+                        help="folder holding the landing tables as <table>.parquet")
+    parser.add_argument("--output", required=True)
+    parser.add_argument("--master")
+    args = parser.parse_args(argv)
+    try:
+        spark = build_session(master=args.master, app_name=f"linetally-{args.name}")
+        write_table(ANALYSES[args.name](spark, args.tables), args.output)
+    except Exception as exc:
+        print(f"linetally: {args.name} failed: {type(exc).__name__}: "
+              f"{str(exc).splitlines()[0] if str(exc) else ''}", file=sys.stderr)
+        return 1
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
+    argv = sys.argv[1:] if argv is None else argv
+    if argv and argv[0] == "table":
+        return run_table(argv[1:])
     parser = argparse.ArgumentParser(prog="linetally", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", choices=JOBS)
     parser.add_argument("--input", required=True)

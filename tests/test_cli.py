@@ -96,3 +96,13 @@ def test_plain_text_input(spark, work):
     out = os.path.join(work, "out")
     assert cli.main(["word_count", "--text", "--input", src, "--output", out]) == 0
     assert read_lines(out) == ["a\t2", "b\t1", "c\t1"]
+
+
+def test_any_analysis_runs_from_the_catalogue(spark, work):
+    out = os.path.join(work, "out")
+    code = cli.main(["table", "top_std_callers", "--tables", sf_dir("sf0.001"), "--output", out])
+    assert code == 0
+    table = spark.read.parquet(out)
+    assert table.columns == ["rank", "caller", "minutes", "calls"] and table.count() == 10
+    assert cli.main(["table", "top_std_callers", "--tables", sf_dir("sf0.001"),
+                     "--output", out]) == 1
