@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linetally.functions.numbers import decimal, decimal_or_nan, int32
-from linetally.functions.text import delimited_fields, strip_bom, strip_line_end
+from linetally.functions.text import strip_bom, strip_line_end
 from linetally.functions.times import parse_utc_datetime
 from linetally.sources.records import (
     MalformedInputError,
@@ -132,7 +132,9 @@ def call_records(landing: DataFrame, std_only: bool = False) -> Parsed:
     the other lines. Rows and rejects then cover STD lines only.
     """
     if std_only:
-        landing = landing.where(F.get(delimited_fields("line", "|"), 4) == F.lit("1"))
+        # Field 4 alone decides; a split stopped after six parts reads it, and
+        # dropping trailing empty fields never changes a field that equals "1".
+        landing = landing.where(F.get(F.split("line", r"\|", 6), 4) == F.lit("1"))
 
     def is_std(p):
         return F.coalesce(p["flag"] == F.lit("1"), F.lit(False))
