@@ -18,9 +18,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linetally.operators.joins import join_lookup
+from linetally.operators.joins import BROADCAST_ROW_LIMIT
 from linetally.session import checkpoint_dir
 
+
 def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -57,6 +58,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     labels = _next_round(nodes.select("node").distinct()
                            .select("node", F.col("node").alias("label"))
                            .repartition(parts, "node"))
+    # Labels only merge, so this round's distinct labels bound the next
+    # round's jump table; its size is known before the join is planned.
+    label_count = labels.count()
     for _ in range(max_rounds):
         offered = (adjacency.join(labels, "node")
                    .select(F.col("nbr").alias("node"), "label"))
@@ -65,14 +69,18 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
         roots = spread.select(F.col("label").alias("node")).distinct()
         hop = (roots.join(spread, "node")
                .select(F.col("node").alias("label"), F.col("label").alias("hop")))
-        jumped = (join_lookup(spread, hop, "label", "left")
+        if label_count <= BROADCAST_ROW_LIMIT:
+            hop = F.broadcast(hop)
+        jumped = (spread.join(hop, "label", "left")
                   .select("node", F.least("label", F.coalesce("hop", "label")).alias("label"))
                   .join(labels.withColumnRenamed("label", "old"), "node")
                   .repartition(parts, "node"))
         jumped = _next_round(jumped)
-        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
+        stats = jumped.agg(F.sum((F.col("label") != F.col("old")).cast("long")).alias("changed"),
+                           F.count_distinct("label").alias("labels")).first()
         labels = jumped.drop("old")
-        if changed == 0:
+        label_count = stats["labels"]
+        if not stats["changed"]:
             break
     else:
         raise RuntimeError("connected components did not converge")

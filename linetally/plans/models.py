@@ -103,50 +103,57 @@ def daily_minutes(calls: DataFrame) -> DataFrame:
     return durations.groupBy("caller", "day").agg(F.sum("minutes").alias("minutes"))
 
 
-def _smoothed(daily: DataFrame, first: DataFrame, last_day: Column, alpha: float) -> DataFrame:
-    """Exponentially smoothed level per caller at ``last_day`` (zero-filled)."""
+def _level(num: Column, length: Column, alpha: float) -> Column:
+    """Smoothed level from the weighted sum of a zero-filled series of ``length`` days."""
     decay = 1.0 - alpha
-    lag = F.datediff(last_day, F.col("day"))
-    weighted = (daily.where(F.col("day") <= last_day)
-                .groupBy("caller").agg(F.sum(F.col("minutes") * F.pow(F.lit(decay), lag))
-                                       .alias("num")))
-    length = F.datediff(last_day, F.col("first_day")) + 1
     total_weight = (F.lit(1.0) - F.pow(F.lit(decay), length)) / F.lit(alpha)
-    return (first.where(F.col("first_day") <= last_day).join(weighted, "caller", "left")
-            .select("caller", (F.coalesce("num", F.lit(0.0)) / total_weight).alias("level"),
-                    length.alias("history_days")))
+    return num / total_weight
 
 
 def call_volume_forecast(calls: DataFrame, alphas: tuple[float, ...] = ALPHAS) -> DataFrame:
     """Per caller with STD calls: forecast STD minutes for the day after the data ends.
 
     Returns ``caller``, ``forecast_day``, ``forecast_minutes``,
-    ``history_days`` and the chosen ``alpha``.
+    ``history_days`` and the chosen ``alpha``. One aggregation over the daily
+    series computes, for every alpha at once, the weighted sums both for the
+    backtest (forecasting the last day from the days before it) and for the
+    forecast itself.
     """
-    daily = daily_minutes(calls).cache()
+    daily = daily_minutes(calls)
     bounds = daily.agg(F.max("day").alias("end")).first()
     if not bounds or bounds["end"] is None:
-        daily.unpersist()
         return daily.select("caller", F.col("day").alias("forecast_day"),
                             F.col("minutes").cast("double").alias("forecast_minutes"),
                             F.lit(0).alias("history_days"), F.lit(0.0).alias("alpha"))
     end = F.lit(bounds["end"])
-    first = daily.groupBy("caller").agg(F.min("day").alias("first_day"))
-
-    # Backtest: forecast the last day from the days before it, for each alpha.
-    actual_last = daily.where(F.col("day") == end).select("caller", F.col("minutes").alias("y"))
-    best_alpha, best_error = alphas[0], None
-    for alpha in alphas:
-        fitted = _smoothed(daily, first, F.date_sub(end, 1), alpha)
-        error = (fitted.join(actual_last, "caller", "left")
-                 .agg(F.sum(F.abs(F.coalesce("y", F.lit(0)) - F.col("level")))).first()[0])
-        if error is not None and (best_error is None or error < best_error):
-            best_alpha, best_error = alpha, error
-    forecast = _smoothed(daily, first, end, best_alpha)
-    return forecast.select(
+    before = F.date_sub(end, 1)
+    minutes = F.col("minutes").cast("double")
+    sums = []
+    for i, alpha in enumerate(alphas):
+        decay = F.lit(1.0 - alpha)
+        sums.append(F.sum(F.when(F.col("day") <= before,
+                                 minutes * F.pow(decay, F.datediff(before, F.col("day"))))
+                          ).alias(f"_back{i}"))
+        sums.append(F.sum(minutes * F.pow(decay, F.datediff(end, F.col("day")))).alias(f"_now{i}"))
+    per_caller = daily.groupBy("caller").agg(
+        F.min("day").alias("first_day"),
+        F.sum(F.when(F.col("day") == end, minutes)).alias("_last"),
+        *sums).cache()
+
+    back_length = F.datediff(before, F.col("first_day")) + 1
+    errors = per_caller.where(F.col("first_day") <= before).agg(
+        *[F.sum(F.abs(F.coalesce("_last", F.lit(0.0)) -
+                      _level(F.coalesce(f"_back{i}", F.lit(0.0)), back_length, alpha)))
+          for i, alpha in enumerate(alphas)]).first()
+    best = 0
+    for i in range(len(alphas)):
+        if errors[i] is not None and (errors[best] is None or errors[i] < errors[best]):
+            best = i
+    length = F.datediff(end, F.col("first_day")) + 1
+    return per_caller.select(
         "caller", F.date_add(end, 1).alias("forecast_day"),
-        F.col("level").cast("double").alias("forecast_minutes"),
-        F.col("history_days").cast("int"), F.lit(best_alpha).alias("alpha"))
+        _level(F.col(f"_now{best}"), length, alphas[best]).cast("double").alias("forecast_minutes"),
+        length.cast("int").alias("history_days"), F.lit(alphas[best]).alias("alpha"))
 
 
 def run_skip_propensity(spark: SparkSession, base_dir: str) -> DataFrame:
