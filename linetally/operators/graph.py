@@ -23,6 +23,12 @@ from linetally.session import checkpoint_dir
 
 
 def _partitions(df: DataFrame) -> int:
+    """The session's shuffle partitions, used for every iterated table.
+
+    Each round's aggregation shuffles into this many partitions, so keeping
+    the edges and the state at the same count lets every join of a round
+    reuse the existing partitioning instead of shuffling the state again.
+    """
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
