@@ -59,7 +59,7 @@ ANALYSES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "median_salary_by_name": salaries.run_median_salary_by_name,
     "parse_patient_rows": patients.run_parse_patient_rows,
     "deidentify_patients": patients.run_deidentify_patients,
-    "deidentify_patients_reference_layout": patients.run_deidentify_patients_reference_layout,
+    "deidentify_patients_reference_layout": patients.run_deidentify_shifted_layout,
     "reidentify_patients": patients.run_reidentify_patients,
     "ciphertext_frequency_audit": patients.run_ciphertext_frequency_audit,
     "patient_duplicate_records": patients.run_patient_duplicate_records,

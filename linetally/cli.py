@@ -96,7 +96,7 @@ def run(spark: SparkSession, args) -> None:
         write_records(patients.deidentify(_finish(parsed, args, "patient lines"), key), out)
     elif job == "deidentify_patients_reference_layout":
         key = _read_key(args)
-        write_records(patients.deidentify_reference_layout(landing, key), out)
+        write_records(patients.deidentify_shifted_layout(landing, key), out)
     elif job == "listener_activity":
         parsed = parsers.listen_events(landing)
         rows = listening.listener_activity(_finish(parsed, args, "listening lines"))

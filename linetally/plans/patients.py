@@ -40,7 +40,7 @@ def deidentify(rows: DataFrame, key: bytes | str,
     return encrypted.select("line_id", F.concat_ws(",", *PATIENT_FIELDS).alias("record"))
 
 
-def deidentify_reference_layout(landing: DataFrame, key: bytes | str,
+def deidentify_shifted_layout(landing: DataFrame, key: bytes | str,
                                 positions: tuple[int, ...] = SENSITIVE_POSITIONS) -> DataFrame:
     """De-identify with empty fields dropped first, so later fields shift left.
 
@@ -134,8 +134,8 @@ def run_deidentify_patients(spark: SparkSession, base_dir: str) -> DataFrame:
     return deidentify(patient_rows(patients_of(spark, base_dir)).rows, SAMPLE_KEY)
 
 
-def run_deidentify_patients_reference_layout(spark: SparkSession, base_dir: str) -> DataFrame:
-    return deidentify_reference_layout(patients_of(spark, base_dir), SAMPLE_KEY)
+def run_deidentify_shifted_layout(spark: SparkSession, base_dir: str) -> DataFrame:
+    return deidentify_shifted_layout(patients_of(spark, base_dir), SAMPLE_KEY)
 
 
 def run_reidentify_patients(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -93,4 +93,4 @@ def assert_same_rows(df, con, sql: str) -> None:
     want = duck_rows(con, sql)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"first difference: spark {g} != reference {w}"
+        assert g == w, f"first difference: spark {g} != expected {w}"

@@ -155,10 +155,10 @@ def test_deidentify_encrypts_positions_and_keeps_empties(spark):
     assert all(r["line"] is None for r in rows.rejects.collect())
 
 
-def test_reference_layout_shifts_fields(spark):
+def test_shifted_layout_moves_fields(spark):
     lines = ["1,,HOUSEHOLD,x", ""]
     out = {r["line_id"]: r["record"]
-           for r in patients.deidentify_reference_layout(landing(spark, lines), KEY,
+           for r in patients.deidentify_shifted_layout(landing(spark, lines), KEY,
                                                          positions=(2,)).collect()}
     assert out == {1: "1,DntrOhddGRRjSkGc0T/duA==,x", 2: ""}
 

@@ -25,7 +25,7 @@ QUERIES = [
     patents.run_sub_patent_count, patents.run_patent_distinct_sub_count,
     temperatures.run_yearly_max_temperature, salaries.run_average_salary,
     salaries.run_median_salary_by_name, patients.run_deidentify_patients,
-    patients.run_deidentify_patients_reference_layout, patients.run_ciphertext_frequency_audit,
+    patients.run_deidentify_shifted_layout, patients.run_ciphertext_frequency_audit,
     listening.run_listener_activity, listening.run_track_activity,
     listening.run_approx_track_listeners, calls.run_heavy_callers, calls.run_daily_std_minutes,
     calls.run_caller_callee_pair_minutes, calls.run_approx_std_call_quantiles,
@@ -51,7 +51,7 @@ def test_no_python_in_the_row_path(spark, query):
 
 
 @pytest.mark.parametrize("query", [weather.run_hot_cold_days, patients.run_deidentify_patients,
-                                   patients.run_deidentify_patients_reference_layout,
+                                   patients.run_deidentify_shifted_layout,
                                    words.run_token_occurrences, words.run_read_text_lines])
 def test_row_jobs_do_not_shuffle(spark, query):
     assert exchanges(plan_text(query(spark, sf_dir("sf0.001")))) == 0
