@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.functions.times import utc_date
-from linetally.operators.joins import join_lookup
+from linetally.operators.joins import BROADCAST_ROW_LIMIT
 from linetally.plans.calls import calls_of, std_calls, with_durations
 from linetally.plans.listening import events_of
 
@@ -43,24 +43,26 @@ def _clip(p: Column, eps: float = 1e-6) -> Column:
     return F.least(F.greatest(p, F.lit(eps)), F.lit(1.0 - eps))
 
 
-def _strength(groups: DataFrame, mean: float) -> float:
+def _strength(groups: DataFrame, mean: float) -> tuple[float, int]:
     """Method-of-moments Beta concentration for per-group rates around ``mean``.
 
     The spread of the observed rates, less the binomial noise expected at
-    each group's size, estimates the spread of the true rates.
+    each group's size, estimates the spread of the true rates. Also returns
+    the number of groups.
     """
     stats = groups.agg(
         F.count(F.lit(1)).alias("g"),
         F.avg((F.col("k") / F.col("n") - F.lit(mean)) ** 2).alias("spread"),
         F.avg(F.lit(1.0) / F.col("n")).alias("inv_n")).first()
-    if not stats or not stats["g"] or stats["g"] < 2:
-        return MAX_STRENGTH
+    count = int(stats["g"] or 0) if stats else 0
+    if count < 2:
+        return MAX_STRENGTH, count
     noise = mean * (1.0 - mean) * stats["inv_n"]
     true_spread = (stats["spread"] or 0.0) - noise
     if true_spread <= 0.0:
-        return MAX_STRENGTH
+        return MAX_STRENGTH, count
     strength = mean * (1.0 - mean) / true_spread - 1.0
-    return min(max(strength, MIN_STRENGTH), MAX_STRENGTH)
+    return min(max(strength, MIN_STRENGTH), MAX_STRENGTH), count
 
 
 def skip_propensity(events: DataFrame) -> DataFrame:
@@ -79,7 +81,7 @@ def skip_propensity(events: DataFrame) -> DataFrame:
 
     users = pairs.groupBy("user_id").agg(F.sum("n").alias("n"), F.sum("k").alias("k"))
     tracks = pairs.groupBy("track_id").agg(F.sum("n").alias("n"), F.sum("k").alias("k"))
-    s_user, s_track = _strength(users, mean), _strength(tracks, mean)
+    (s_user, n_users), (s_track, n_tracks) = _strength(users, mean), _strength(tracks, mean)
     user_rate = users.select("user_id", ((F.col("k") + s_user * mean) /
                                          (F.col("n") + s_user)).alias("p_user"))
     track_rate = tracks.select("track_id", ((F.col("k") + s_track * mean) /
@@ -88,7 +90,12 @@ def skip_propensity(events: DataFrame) -> DataFrame:
     logit_mean = math.log(mean / (1.0 - mean))
     prior = F.lit(1.0) / (F.lit(1.0) + F.exp(-(
         _logit(_clip(F.col("p_user"))) + _logit(_clip(F.col("p_track"))) - F.lit(logit_mean))))
-    with_prior = join_lookup(join_lookup(pairs, user_rate, "user_id"), track_rate, "track_id")
+    # One row per user or track: broadcast each side whose counted size allows it.
+    if n_users <= BROADCAST_ROW_LIMIT:
+        user_rate = F.broadcast(user_rate)
+    if n_tracks <= BROADCAST_ROW_LIMIT:
+        track_rate = F.broadcast(track_rate)
+    with_prior = pairs.join(user_rate, "user_id").join(track_rate, "track_id")
     with_prior = with_prior.withColumn("prior", prior)
     s_pair = min(s_user, s_track)
     scored = with_prior.withColumn(
