@@ -90,3 +90,17 @@ def test_row_operators(spark):
     enc = encrypt_columns(spark.createDataFrame([("HOUSEHOLD", "keep")], "a string, b string"),
                           ["a"], KEY).first()
     assert tuple(enc) == ("DntrOhddGRRjSkGc0T/duA==", "keep")
+
+
+def test_read_lines_handles_line_ends_and_skips_hidden_files(spark, tmp_path):
+    from linetally.sources.landing import read_lines
+
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    (folder / "a.txt").write_bytes(b"one\r\ntwo\rthree\nfour")
+    (folder / "_SUCCESS").write_bytes(b"not data\n")
+    (folder / ".hidden.txt").write_bytes(b"not data either\n")
+    got = read_lines(spark, str(folder)).collect()
+    assert sorted(r["line"] for r in got) == ["four", "one", "three", "two"]
+    assert len({r["line_id"] for r in got}) == 4
+    assert all(r["file_name"].endswith("a.txt") for r in got)
