@@ -1,0 +1 @@
+"""The analyses, one module per subject, each a function of DataFrames."""

@@ -1,0 +1 @@
+"""Writers for sorted text lines, record lines and Parquet tables."""

@@ -1,0 +1 @@
+"""Landing readers, generic record readers and one parser per landing."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs, their merge-on-read result log and the incremental merge."""
