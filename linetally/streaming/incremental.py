@@ -6,7 +6,8 @@ calls into a table keyed by caller. Layout under the table folder, each part
 partitioned by ``run``:
 
 - ``table``: the per-caller table as of each run (``caller``, ``minutes``, ``calls``);
-- ``seen``: line_ids merged by each run;
+- ``seen``: line_ids merged by each run, also partitioned by ``line_id``
+  range so a run reads only the ranges its new lines fall in;
 - ``quarantine``: malformed lines met by each run;
 - ``runs``: one row per committed run with its arrival cut-off, written last.
 
@@ -36,9 +37,17 @@ class RunInfo:
     merged_calls: int
 
 
-def _write(df: DataFrame, path: str) -> None:
+# line_ids per range partition of the ``seen`` table.
+ID_RANGE = 10_000_000
+
+
+def _id_range(line_id: str = "line_id"):
+    return F.floor(F.col(line_id) / F.lit(ID_RANGE)).cast("long")
+
+
+def _write(df: DataFrame, path: str, *partitions: str) -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run").parquet(path))
+     .partitionBy(*(partitions or ("run",))).parquet(path))
 
 
 def last_run(spark: SparkSession, table_dir: str) -> tuple[int, dt.datetime | None]:
@@ -80,8 +89,12 @@ def merge_new_calls(spark: SparkSession, landing: DataFrame, table_dir: str,
                      whole_minutes(elapsed_seconds("start_ts", "end_ts")).alias("minutes"))
              .cache())
     if previous:
+        # Joining on the range column lets dynamic partition pruning skip
+        # every range of earlier runs that holds none of the new lines.
         merged = spark.read.parquet(f"{table_dir}/seen").where(F.col("run") < run)
-        already = join_lookup(merged, calls.select("line_id"), "line_id", "left_semi")
+        new_ids = calls.select("line_id", _id_range().alias("id_range"))
+        already = join_lookup(merged, new_ids, ["id_range", "line_id"], "left_semi").select(
+            "line_id")
         fresh = calls.join(already, "line_id", "left_anti")
     else:
         fresh = calls
@@ -103,7 +116,8 @@ def merge_new_calls(spark: SparkSession, landing: DataFrame, table_dir: str,
                              F.col("d_calls").cast("long").alias("calls"))
 
     tag = F.lit(run)
-    _write(fresh.select("line_id", tag.alias("run")), f"{table_dir}/seen")
+    _write(fresh.select("line_id", _id_range().alias("id_range"), tag.alias("run")),
+           f"{table_dir}/seen", "id_range", "run")
     _write(parsed.rejects.withColumn("run", tag), f"{table_dir}/quarantine")
     _write(table.withColumn("run", tag), f"{table_dir}/table")
     merged_calls = fresh.count()

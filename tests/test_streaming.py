@@ -164,10 +164,10 @@ def test_incremental_merge_over_runs_and_a_failed_run(spark, monkeypatch):
     # The second run fails after writing some of its parts, then is repeated.
     real_write = incremental._write
 
-    def failing_write(df, path):
+    def failing_write(df, path, *partitions):
         if path.endswith("/runs"):
             raise RuntimeError("lost the run")
-        real_write(df, path)
+        real_write(df, path, *partitions)
 
     monkeypatch.setattr(incremental, "_write", failing_write)
     with pytest.raises(RuntimeError):
