@@ -31,7 +31,10 @@ from linetally.plans import weather
 from linetally.plans.calls import CALL_RECORDS_SQL, MIN_MINUTES
 from linetally.plans.patients import deidentify
 from linetally.sources import parsers
-from linetally.streaming.result_log import BATCH_COLUMN, append_updates, read_current
+from linetally.streaming.result_log import BATCH_COLUMN, append_updates, compact, read_current
+
+# Micro-batches between snapshots of a keyed result log.
+COMPACT_EVERY = 20
 
 # Hourly windows accept a call until the window's end plus this lateness.
 WINDOW_SECONDS = 3_600
@@ -89,15 +92,23 @@ def _file_sink(df: DataFrame, path: str, checkpoint: str, available_now: bool) -
 
 
 def _log_sink(df: DataFrame, path: str, checkpoint: str, available_now: bool,
-              present=None) -> StreamingQuery:
+              keys: list[str], values: list[str], present=None) -> StreamingQuery:
     def merge(batch: DataFrame, batch_id: int) -> None:
         append_updates(batch, path, batch_id, present)
+        _maybe_compact(batch.sparkSession, path, keys, values, batch_id)
 
     writer = (df.writeStream.outputMode("update").foreachBatch(merge)
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now).start()
 
 
+def _maybe_compact(spark: SparkSession, path: str, keys: list[str], values: list[str],
+                   batch_id: int) -> None:
+    """Snapshot a result log every ``COMPACT_EVERY`` batches so reads stay short."""
+    if (batch_id + 1) % COMPACT_EVERY == 0:
+        compact(spark, path, keys, values, batch_id)
+
+
 def _quarantine(rejects: DataFrame, paths: StreamPaths, available_now: bool) -> StreamingQuery:
     return _file_sink(rejects, paths.quarantine, paths.checkpoint("quarantine"), available_now)
 
@@ -113,7 +124,8 @@ def word_count_stream(lines: DataFrame, paths: StreamPaths,
     """Word counts kept current as corpus lines arrive."""
     counts = (lines.select(F.explode(corpus_tokens("line")).alias("word"))
               .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
-    return [_log_sink(counts, paths.result, paths.checkpoint("result"), available_now)]
+    return [_log_sink(counts, paths.result, paths.checkpoint("result"), available_now,
+                      ["word"], ["n"])]
 
 
 def read_word_count(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -129,7 +141,8 @@ def listener_activity_stream(lines: DataFrame, paths: StreamPaths,
         F.sum(F.col("radio").cast("long")).alias("radio"),
         F.count(F.lit(1)).alias("total"),
         F.sum(F.col("skipped").cast("long")).alias("skipped"))
-    return [_log_sink(totals, paths.result, paths.checkpoint("result"), available_now),
+    return [_log_sink(totals, paths.result, paths.checkpoint("result"), available_now,
+                      ["user_id"], ["shared", "radio", "total", "skipped"]),
             _quarantine(parsed.rejects, paths, available_now)]
 
 
@@ -146,7 +159,7 @@ def heavy_callers_stream(lines: DataFrame, paths: StreamPaths, min_minutes: int
                        .alias("minutes"))
                .groupBy("caller").agg(F.sum("minutes").alias("minutes")))
     return [_log_sink(minutes, paths.result, paths.checkpoint("result"), available_now,
-                      present=F.col("minutes") >= F.lit(min_minutes)),
+                      ["caller"], ["minutes"], present=F.col("minutes") >= F.lit(min_minutes)),
             _quarantine(parsed.rejects, paths, available_now)]
 
 
@@ -225,6 +238,8 @@ def _merge_hourly(batch: DataFrame, batch_id: int, paths: StreamPaths) -> None:
     """
     spark = batch.sparkSession
     append_updates(batch, paths.result, batch_id)
+    _maybe_compact(spark, paths.result, ["caller", "window_start"], ["calls", "minutes"],
+                   batch_id)
     previous = _horizon_before(spark, paths.horizon, batch_id)
     latest = batch.agg(F.max("last_arrival")).first()[0]
     horizon = max((t for t in (previous, latest) if t is not None), default=None)

@@ -9,7 +9,11 @@ read: for every key, the row from the latest batch wins, and rows marked as
 deleted are dropped.
 
 Writing costs only the changed keys per batch, never a rewrite of the whole
-table; reading costs one aggregation keyed by the result key.
+table. So that reading does not grow with the number of batches, ``compact``
+writes the current table as a snapshot (``_base/through=<id>``) and records
+it in ``_compactions``; reads then combine the newest snapshot with only the
+batches after it, which partition pruning selects. Nothing is ever deleted:
+older partitions stay for audit and are simply no longer read.
 """
 
 from __future__ import annotations
@@ -18,9 +22,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 BATCH_COLUMN = "batch_id"
 PRESENT_COLUMN = "_present"
+THROUGH_COLUMN = "through"
+
+
+def _overwrite_partition(df: DataFrame, path: str, column: str) -> None:
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(column).parquet(path))
 
 
 def append_updates(updates: DataFrame, path: str, batch_id: int,
@@ -31,17 +42,42 @@ def append_updates(updates: DataFrame, path: str, batch_id: int,
     are deletions of their key.
     """
     flagged = updates.withColumn(PRESENT_COLUMN, present if present is not None else F.lit(True))
-    (flagged.withColumn(BATCH_COLUMN, F.lit(int(batch_id)).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BATCH_COLUMN).parquet(path))
+    _overwrite_partition(flagged.withColumn(BATCH_COLUMN, F.lit(int(batch_id)).cast("long")),
+                         path, BATCH_COLUMN)
+
+
+def _last_compaction(spark: SparkSession, path: str) -> int | None:
+    try:
+        marks = spark.read.parquet(f"{path}/_compactions")
+    except AnalysisException:
+        return None
+    return marks.agg(F.max(THROUGH_COLUMN)).first()[0]
 
 
 def read_current(spark: SparkSession, path: str, keys: Sequence[str],
                  values: Sequence[str]) -> DataFrame:
     """The table as of the latest recorded batch: one row per present key."""
+    through = _last_compaction(spark, path)
+    columns = [*keys, *values, PRESENT_COLUMN, BATCH_COLUMN]
     log = spark.read.parquet(path)
+    if through is not None:
+        base = (spark.read.parquet(f"{path}/_base").where(F.col(THROUGH_COLUMN) == through)
+                .select(*keys, *values, F.lit(True).alias(PRESENT_COLUMN),
+                        F.lit(int(through)).cast("long").alias(BATCH_COLUMN)))
+        log = base.unionByName(log.where(F.col(BATCH_COLUMN) > through).select(*columns))
     latest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*[F.col(v) for v in values], F.col(PRESENT_COLUMN)),
                  F.col(BATCH_COLUMN)).alias("_row"))
     return (latest.where(F.col(f"_row.{PRESENT_COLUMN}"))
             .select(*keys, *[F.col(f"_row.{v}").alias(v) for v in values]))
+
+
+def compact(spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str],
+            through: int) -> None:
+    """Snapshot the table as of batch ``through`` (idempotent per ``through``)."""
+    current = read_current(spark, path, keys, values)
+    snapshot = current.withColumn(THROUGH_COLUMN, F.lit(int(through)).cast("long"))
+    _overwrite_partition(snapshot, f"{path}/_base", THROUGH_COLUMN)
+    mark = spark.range(1).select(F.lit(int(through)).cast("long").alias(THROUGH_COLUMN))
+    _overwrite_partition(mark.withColumn("mark", F.col(THROUGH_COLUMN)),
+                         f"{path}/_compactions", "mark")

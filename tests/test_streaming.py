@@ -9,6 +9,7 @@ import tempfile
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from linetally.plans import calls, listening, patients, weather, words
 from linetally.sources import parsers
@@ -182,3 +183,32 @@ def test_incremental_merge_over_runs_and_a_failed_run(spark, monkeypatch):
     assert incremental.merge_new_calls(spark, landing.unionByName(late_copy), table_dir).run == 3
     expected = calls.std_minutes_per_caller(calls.calls_of(spark, base))
     assert rows(incremental.current_table(spark, table_dir)) == rows(expected)
+
+
+def test_result_log_compaction_keeps_the_table(spark):
+    from linetally.streaming.result_log import append_updates, compact, read_current
+
+    path = os.path.join(fresh_dir(), "log")
+    schema = "k string, v long"
+    append_updates(spark.createDataFrame([("a", 1), ("b", 2)], schema), path, 0)
+    append_updates(spark.createDataFrame([("a", 5)], schema), path, 1)
+    compact(spark, path, ["k"], ["v"], 1)
+    append_updates(spark.createDataFrame([("b", 0), ("c", 3)], schema), path, 2,
+                   present=F.col("v") > 0)
+    assert rows(read_current(spark, path, ["k"], ["v"])) == [("a", 5), ("c", 3)]
+    compact(spark, path, ["k"], ["v"], 2)
+    append_updates(spark.createDataFrame([("b", 7)], schema), path, 3)
+    assert rows(read_current(spark, path, ["k"], ["v"])) == [("a", 5), ("b", 7), ("c", 3)]
+
+
+def test_streams_compact_their_result_logs(spark, monkeypatch):
+    monkeypatch.setattr(streaming, "COMPACT_EVERY", 2)
+    base = sf_dir("sf0.01")
+    table = pq.read_table(os.path.join(base, "call_lines.parquet"))
+    landing, out = fresh_dir(), streaming.StreamPaths(fresh_dir())
+    land_files(landing, table, "arrived_at", 5)
+    run(spark, landing, out,
+        lambda s, p: streaming.heavy_callers_stream(s, p, available_now=True))
+    assert os.path.isdir(os.path.join(out.result, "_base"))
+    expected = calls.heavy_callers(calls.calls_of(spark, base))
+    assert rows(streaming.read_heavy_callers(spark, out)) == rows(expected)
