@@ -266,3 +266,19 @@ def test_reciprocity_pairs_meet_their_reverse(spark):
            for r in calls.caller_callee_reciprocity(rows).collect()}
     assert got == {("a", "b"): (1, True, 0.25), ("b", "a"): (1, True, 0.75),
                    ("a", "c"): (0, False, None)}
+
+
+@pytest.mark.parametrize("job", [
+    lambda land: weather.hot_cold_days(parsers.station_readings(land).rows),
+    lambda land: patents.sub_patent_count(parsers.patent_pairs(land).rows),
+    lambda land: temperatures.yearly_max_temperature(parsers.year_temperatures(land).rows),
+    lambda land: salaries.average_salary(parsers.salary_pairs(land).rows),
+    lambda land: salaries.median_salary_by_name(parsers.salary_pairs(land).rows),
+    lambda land: patients.deidentify(parsers.patient_rows(land).rows, KEY),
+    lambda land: listening.listener_activity(parsers.listen_events(land).rows),
+    lambda land: calls.heavy_callers(parsers.call_records(land).rows),
+    lambda land: calls.top_std_callers(parsers.call_records(land).rows),
+], ids=["hot_cold_days", "sub_patent_count", "yearly_max", "average_salary", "median",
+        "deidentify", "listener_activity", "heavy_callers", "top_std_callers"])
+def test_empty_landing_gives_empty_result(spark, job):
+    assert job(landing(spark, [], with_arrival=True)).count() == 0
