@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linetally.operators.joins import join_lookup
+
 
 def once_per_key(df: DataFrame, key: str = "line_id") -> DataFrame:
     """One row per ``key``; use where rows sharing a key are copies."""
@@ -18,23 +20,18 @@ def redeliveries(df: DataFrame, key: str = "line_id",
     """Keys that occur in more than one row, with copy count and agreement.
 
     Returns ``key``, ``copies`` (rows with that key, at least 2) and
-    ``identical`` (all those rows equal in every column). One aggregation:
-    for each column the copies agree when its minimum equals its maximum and it
-    is either null in every copy or in none, so no row is ever compared with
-    another row directly.
+    ``identical`` (all those rows equal in every column, nulls equal).
+
+    First a hash aggregation counts rows per key, which only needs the key
+    and aggregates map-side; only the keys seen twice or more (a small share
+    in a healthy landing) are joined back, and for those the distinct
+    versions of the rows are counted.
     """
     cols = [c for c in (columns or df.columns) if c != key]
-    aggs = [F.count(F.lit(1)).alias("copies")]
-    agree = []
-    for i, c in enumerate(cols):
-        aggs += [F.min(c).alias(f"_min{i}"), F.max(c).alias(f"_max{i}"),
-                 F.count(c).alias(f"_cnt{i}")]
-        same_value = F.col(f"_min{i}").eqNullSafe(F.col(f"_max{i}"))
-        all_or_none = (F.col(f"_cnt{i}") == 0) | (F.col(f"_cnt{i}") == F.col("copies"))
-        agree.append(same_value & all_or_none)
-    identical = F.lit(True)
-    for cond in agree:
-        identical = identical & cond
-    return (df.groupBy(key).agg(*aggs)
-            .filter(F.col("copies") > 1)
-            .select(key, F.col("copies").cast("long"), identical.alias("identical")))
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    repeated = join_lookup(df.select(key, *cols), counts.select(key), key, "left_semi")
+    versions = (repeated.groupBy(key, *cols).agg(F.lit(1).alias("_v"))
+                .groupBy(key).agg(F.count(F.lit(1)).alias("_versions")))
+    return (counts.join(versions, key)
+            .select(key, F.col("copies").cast("long"),
+                    (F.col("_versions") == 1).alias("identical")))

@@ -98,20 +98,29 @@ def folded_word_count(landing: DataFrame) -> DataFrame:
 
 
 def corpus_file_stats(landing: DataFrame) -> DataFrame:
-    """Per file: lines, blank lines, tokens, distinct tokens and last line number."""
-    per_line = landing.select("file_name", "line_no",
-                              F.size(corpus_tokens("line")).alias("_tokens"))
-    line_stats = per_line.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum(F.when(F.col("_tokens") == 0, 1).otherwise(0)).cast("long").alias("blank_lines"),
-        F.sum("_tokens").cast("long").alias("tokens"),
-        F.max("line_no").cast("int").alias("max_line_no"))
-    distinct_tokens = (_words(landing, "file_name").distinct()
-                       .groupBy("file_name").agg(F.count(F.lit(1)).alias("distinct_tokens")))
-    return (line_stats.join(distinct_tokens, "file_name", "left")
-            .select("file_name", "lines", "blank_lines", "tokens",
-                    F.coalesce("distinct_tokens", F.lit(0)).cast("long").alias("distinct_tokens"),
-                    "max_line_no"))
+    """Per file: lines, blank lines, tokens, distinct tokens and last line number.
+
+    One pass over the corpus: an outer explode keeps a single null-token row
+    for a line without tokens, so every line is represented. The first
+    aggregation is keyed by (file, token) and also carries the line counts;
+    the second folds those rows per file, where the number of non-null token
+    keys is the number of distinct tokens.
+    """
+    exploded = landing.select("file_name", "line_no",
+                              F.posexplode_outer(corpus_tokens("line")).alias("pos", "word"))
+    starts_line = F.col("word").isNull() | (F.col("pos") == 0)
+    per_token = exploded.groupBy("file_name", "word").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.sum(starts_line.cast("long")).alias("_lines"),
+        F.max("line_no").alias("_max_line_no"))
+    return per_token.groupBy("file_name").agg(
+        F.sum("_lines").cast("long").alias("lines"),
+        F.coalesce(F.sum(F.when(F.col("word").isNull(), F.col("_rows"))), F.lit(0))
+        .cast("long").alias("blank_lines"),
+        F.coalesce(F.sum(F.when(F.col("word").isNotNull(), F.col("_rows"))), F.lit(0))
+        .cast("long").alias("tokens"),
+        F.count("word").cast("long").alias("distinct_tokens"),
+        F.max("_max_line_no").cast("int").alias("max_line_no"))
 
 
 def clean_lines(landing: DataFrame) -> DataFrame:

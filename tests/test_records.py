@@ -104,3 +104,13 @@ def test_read_lines_handles_line_ends_and_skips_hidden_files(spark, tmp_path):
     assert sorted(r["line"] for r in got) == ["four", "one", "three", "two"]
     assert len({r["line_id"] for r in got}) == 4
     assert all(r["file_name"].endswith("a.txt") for r in got)
+
+
+def test_redeliveries_compare_every_column(spark):
+    from linetally.operators.dedupe import redeliveries
+
+    df = spark.createDataFrame(
+        [(1, "a", None), (1, "a", None), (2, "b", 5), (2, "b", 6), (3, "c", 1), (4, None, 1),
+         (4, None, 1), (4, None, 1)], "line_id long, line string, x long")
+    got = {r["line_id"]: (r["copies"], r["identical"]) for r in redeliveries(df).collect()}
+    assert got == {1: (2, True), 2: (2, False), 4: (3, True)}
