@@ -126,9 +126,11 @@ def call_volume_forecast(calls: DataFrame, alphas: tuple[float, ...] = ALPHAS) -
     backtest (forecasting the last day from the days before it) and for the
     forecast itself.
     """
-    daily = daily_minutes(calls)
+    # One row per caller and day: small, and read twice below.
+    daily = daily_minutes(calls).cache()
     bounds = daily.agg(F.max("day").alias("end")).first()
     if not bounds or bounds["end"] is None:
+        daily.unpersist()
         return daily.select("caller", F.col("day").alias("forecast_day"),
                             F.col("minutes").cast("double").alias("forecast_minutes"),
                             F.lit(0).alias("history_days"), F.lit(0.0).alias("alpha"))
@@ -152,6 +154,7 @@ def call_volume_forecast(calls: DataFrame, alphas: tuple[float, ...] = ALPHAS) -
         *[F.sum(F.abs(F.coalesce("_last", F.lit(0.0)) -
                       _level(F.coalesce(f"_back{i}", F.lit(0.0)), back_length, alpha)))
           for i, alpha in enumerate(alphas)]).first()
+    daily.unpersist()
     best = 0
     for i in range(len(alphas)):
         if errors[i] is not None and (errors[best] is None or errors[i] < errors[best]):
