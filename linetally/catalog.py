@@ -73,6 +73,7 @@ ANALYSES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "approx_track_listeners": listening.run_approx_track_listeners,
     "user_track_plays": listening.run_user_track_plays,
     "skip_rate_by_user": listening.run_skip_rate_by_user,
+    "listener_sessions": listening.run_listener_sessions,
     "skip_propensity": models.run_skip_propensity,
     "parse_call_records": calls.run_parse_call_records,
     "std_calls": calls.run_std_calls,

@@ -76,6 +76,30 @@ def running_total_within(df: DataFrame, key: str, order: str, weight: str,
             .drop("_part", "_local", "_offset"))
 
 
+def previous_within(df: DataFrame, key: str, order: str, name: str = "previous") -> DataFrame:
+    """Add the previous ``order`` value within each ``key`` (null for the first row).
+
+    As in ``running_total_within``, rows are range-partitioned on
+    (key, order), so a key holding a large share of the rows is spread over
+    many tasks. Each partition takes the previous value inside its own slice
+    of a key; the first row of a slice gets the last value of the key's
+    preceding slice from a table with one row per (partition, key). Equal
+    ``order`` values are fine: their gap is zero whichever comes first.
+    """
+    checkpoint_dir(df.sparkSession)
+    tagged = (df.repartitionByRange(key, order).sortWithinPartitions(key, order)
+              .withColumn("_part", F.spark_partition_id())
+              .checkpoint(eager=True))
+    local = tagged.withColumn("_local", F.lag(order).over(
+        Window.partitionBy("_part", key).orderBy(order)))
+    slices = tagged.groupBy("_part", key).agg(F.max(order).alias("_last"))
+    carried = slices.withColumn("_carried", F.lag("_last").over(
+        Window.partitionBy(key).orderBy("_part")))
+    return (local.join(carried.select("_part", key, "_carried"), ["_part", key])
+            .withColumn(name, F.coalesce("_local", "_carried"))
+            .drop("_part", "_local", "_carried"))
+
+
 def top_k(df: DataFrame, k: int, order: Sequence[Column], name: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order`` with a 1-based rank.
 

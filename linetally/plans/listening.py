@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from linetally.functions.times import utc_date
 from linetally.operators.aggregate import totals_by
-from linetally.operators.rank import global_rank
+from linetally.operators.rank import global_rank, previous_within
 from linetally.operators.sketch import approx_distinct
 from linetally.sources.landing import read_table
 from linetally.sources.parsers import listen_events
@@ -81,6 +81,31 @@ def skip_rate_by_user(events: DataFrame) -> DataFrame:
         .withColumn("skip_rate", (F.col("skipped_plays") / F.col("plays")).cast("double")))
 
 
+SESSION_GAP_SECONDS = 1_800
+
+
+def listener_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Per user: plays, listening sessions and plays per session.
+
+    A session is a run of a user's plays (by arrival time) in which no two
+    consecutive plays are more than ``gap_seconds`` apart. The previous play
+    of every play is found without gathering a user's plays in one task
+    (``previous_within``), so a very active user costs no more than others.
+    """
+    previous = previous_within(events.select("user_id", "line_id", "arrived_at"),
+                               "user_id", "arrived_at", "_previous")
+    gap = F.unix_micros("arrived_at") - F.unix_micros("_previous")
+    starts = F.col("_previous").isNull() | (gap > F.lit(gap_seconds * 1_000_000))
+    return (previous.groupBy("user_id")
+            .agg(F.count(F.lit(1)).alias("plays"), F.sum(starts.cast("long")).alias("sessions"))
+            .withColumn("plays_per_session",
+                        (F.col("plays") / F.col("sessions")).cast("double")))
+
+
+def run_listener_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return listener_sessions(events_of(spark, base_dir))
+
+
 def run_parse_listen_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return events_of(spark, base_dir)
 
@@ -170,3 +195,16 @@ select user_id, count(*)::bigint as plays,
        (count(*) filter (where skipped <> 0))::double / count(*) as skip_rate
 from ({LISTEN_EVENTS_SQL}) group by 1
 """
+
+LISTENER_SESSIONS_SQL = f"""
+with e as ({LISTEN_EVENTS_SQL}),
+g as (select user_id,
+             lag(arrived_at) over (partition by user_id order by arrived_at) as prev,
+             arrived_at from e),
+s as (select user_id, count(*)::bigint as plays,
+             count(*) filter (where prev is null
+                              or epoch_us(arrived_at) - epoch_us(prev) > {SESSION_GAP_SECONDS} * 1000000
+                             )::bigint as sessions
+      from g group by 1)
+select user_id, plays, sessions, plays::double / sessions as plays_per_session from s
+"""

@@ -241,3 +241,22 @@ def test_running_total_spreads_a_hot_key(spark):
         totals[k] += w
         expected[(k, v)] = totals[k]
     assert got == {kv: (run, totals[kv[0]]) for kv, run in expected.items()}
+
+
+def test_previous_within_spreads_a_hot_key(spark):
+    from linetally.operators.rank import previous_within
+
+    # One key holds most rows, with repeated order values.
+    rows = [("hot", v // 2) for v in range(4000)] + [(f"k{i}", v) for i in range(20)
+                                                      for v in (3, 1, 2)]
+    df = spark.createDataFrame(rows, "k string, v long").repartition(5)
+    def order(t):
+        return (t[0], t[1], t[2] is not None, t[2] or 0)
+
+    got = sorted(((r["k"], r["v"], r["previous"])
+                  for r in previous_within(df, "k", "v").collect()), key=order)
+    expected = []
+    for key in sorted({k for k, _ in rows}):
+        values = sorted(v for k, v in rows if k == key)
+        expected += [(key, v, values[i - 1] if i else None) for i, v in enumerate(values)]
+    assert got == sorted(expected, key=order)

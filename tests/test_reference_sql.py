@@ -67,6 +67,7 @@ CASES = [
     (weather.run_station_coverage_gaps, weather.STATION_COVERAGE_GAPS_SQL),
     (calls.run_caller_callee_reciprocity, calls.CALLER_CALLEE_RECIPROCITY_SQL),
     (patients.run_patient_dob_validity, patients.PATIENT_DOB_VALIDITY_SQL),
+    (listening.run_listener_sessions, listening.LISTENER_SESSIONS_SQL),
     (streaming.run_streaming_hourly_std_minutes, streaming.HOURLY_STD_MINUTES_SQL),
 ]
 
