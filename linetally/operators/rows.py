@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linetally.functions.crypto import encrypt_text, protect_key
+from linetally.functions.crypto import attach_key, encrypt_text
 from linetally.functions.text import tokens
 from linetally.functions.times import elapsed_seconds, whole_minutes
 
@@ -50,9 +50,10 @@ def with_elapsed_minutes(df: DataFrame, start: str, end: str, seconds: str = "se
 def encrypt_columns(df: DataFrame, columns: Sequence[str], key: bytes | str) -> DataFrame:
     """Replace ``columns`` by Base64 AES-ECB ciphertext; other columns pass through.
 
-    The session is told to redact the key from printed plans.
+    The key reaches the tasks as a broadcast one-row column (``attach_key``),
+    never as a literal of the plan.
     """
-    protect_key(df.sparkSession, key)
     chosen = set(columns)
-    return df.select(*[encrypt_text(c, key).alias(c) if c in chosen else F.col(c)
-                       for c in df.columns])
+    keyed = attach_key(df, key)
+    return keyed.select(*[encrypt_text(c).alias(c) if c in chosen else F.col(c)
+                          for c in df.columns])

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.functions.crypto import decrypt_text, encrypt_text, protect_key
+from linetally.functions.crypto import KEY_COLUMN, attach_key, decrypt_text, encrypt_text
 from linetally.functions.text import comma_fields, nonempty_comma_fields
 from linetally.operators.rows import encrypt_columns
 from linetally.sources.landing import read_table
@@ -47,23 +47,23 @@ def deidentify_shifted_layout(landing: DataFrame, key: bytes | str,
     This reproduces the historical layout: with an empty name the disease
     moves to position 7 and stays in clear. Every line gives one record.
     """
-    protect_key(landing.sparkSession, key)
     zero_based = [p - 1 for p in positions]
     fields = nonempty_comma_fields("line")
     rewritten = F.transform(fields, lambda x, i: F.when(
-        i.isin(zero_based), encrypt_text(x, key)).otherwise(x))
-    return landing.select("line_id", F.array_join(rewritten, ",").alias("record"))
+        i.isin(zero_based), encrypt_text(x, F.col(KEY_COLUMN))).otherwise(x))
+    keyed = attach_key(landing.select("line_id", "line"), key)
+    return keyed.select("line_id", F.array_join(rewritten, ",").alias("record"))
 
 
 def reidentify(records: DataFrame, key: bytes | str,
                positions: tuple[int, ...] = SENSITIVE_POSITIONS) -> DataFrame:
     """Restore records for holders of the key; a field that does not decrypt fails."""
-    protect_key(records.sparkSession, key)
     zero_based = [p - 1 for p in positions]
     fields = comma_fields("record")
     restored = F.transform(fields, lambda x, i: F.when(
-        i.isin(zero_based), decrypt_text(x, key)).otherwise(x))
-    return records.select("line_id", F.array_join(restored, ",").alias("line"))
+        i.isin(zero_based), decrypt_text(x, F.col(KEY_COLUMN))).otherwise(x))
+    keyed = attach_key(records.select("line_id", "record"), key)
+    return keyed.select("line_id", F.array_join(restored, ",").alias("line"))
 
 
 def ciphertext_frequency_audit(rows: DataFrame, key: bytes | str) -> DataFrame:
@@ -73,9 +73,8 @@ def ciphertext_frequency_audit(rows: DataFrame, key: bytes | str) -> DataFrame:
     distinct value once gives the same table as encrypting every record first;
     the plaintext never leaves the aggregation.
     """
-    protect_key(rows.sparkSession, key)
     counts = rows.groupBy("disease").agg(F.count(F.lit(1)).alias("n"))
-    return counts.select(encrypt_text("disease", key).alias("disease_cipher"), "n")
+    return attach_key(counts, key).select(encrypt_text("disease").alias("disease_cipher"), "n")
 
 
 def patient_duplicate_records(rows: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linetally.functions import (
+    attach_key,
     corpus_tokens,
     decimal,
     decimal_or_nan,
@@ -30,6 +31,11 @@ def one(spark, expr, value, schema="v string"):
     return spark.createDataFrame([(value,)], schema).select(expr.alias("r")).first()["r"]
 
 
+def keyed(spark, expr, value, key=KEY):
+    df = attach_key(spark.createDataFrame([(value,)], "v string"), key)
+    return df.select(expr.alias("r")).first()["r"]
+
+
 def test_tokens_keep_case_punctuation_and_odd_spaces(spark):
     assert one(spark, corpus_tokens("v"), "Go go go,\tgo") == ["Go", "go", "go,", "go"]
     assert one(spark, corpus_tokens("v"), "  \"go\"") == ['"go"']
@@ -122,29 +128,27 @@ def test_truncated_minutes(spark, seconds, minutes):
     ("x" * 48, "qZyPFsZ2BRf4ukWRInb3AqmcjxbGdgUX+LpFkSJ29wKpnI8WxnYFF/i6RZEidvcCN3Ii4GGpJMWRzZwn6hY+1A=="),
 ])
 def test_encryption_known_answers(spark, plain, cipher):
-    assert one(spark, encrypt_text("v", KEY), plain) == cipher
+    assert keyed(spark, encrypt_text("v"), plain) == cipher
 
 
 @pytest.mark.parametrize("plain", ["", "é", "a" * 1000, "Ünïcödé, with comma", "🙂"])
 def test_encryption_round_trip_and_length(spark, plain):
-    cipher = one(spark, encrypt_text("v", KEY), plain)
+    cipher = keyed(spark, encrypt_text("v"), plain)
     n = len(plain.encode("utf-8"))
     assert len(cipher) == 4 * ((16 * (n // 16 + 1) + 2) // 3)
     assert "\n" not in cipher and "\r" not in cipher
-    assert one(spark, decrypt_text("v", KEY), cipher) == plain
+    assert keyed(spark, decrypt_text("v"), cipher) == plain
 
 
 def test_null_stays_null_and_bad_key_is_refused(spark):
-    assert one(spark, encrypt_text("v", KEY), None) is None
+    assert keyed(spark, encrypt_text("v"), None) is None
     with pytest.raises(ValueError):
-        encrypt_text("v", b"short")
-
+        attach_key(spark.createDataFrame([("x",)], "v string"), b"short")
 
-def test_key_is_redacted_from_plans(spark, capsys):
-    from linetally.functions import protect_key
 
-    protect_key(spark, KEY)
-    df = spark.createDataFrame([("x",)], "v string").select(encrypt_text("v", KEY).alias("c"))
+def test_key_stays_out_of_plans(spark, capsys):
+    df = attach_key(spark.createDataFrame([("x",)], "v string"), KEY).select(
+        encrypt_text("v").alias("c"))
     df.explain(True)
     printed = capsys.readouterr().out
     assert "aes_encrypt" in printed
