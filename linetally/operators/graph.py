@@ -15,7 +15,7 @@ checked.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from linetally.operators.joins import BROADCAST_ROW_LIMIT
@@ -32,13 +32,20 @@ def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _next_round(df: DataFrame) -> DataFrame:
-    """Materialise a round's state in the checkpoint folder.
+def _next_round(df: DataFrame, **metrics) -> tuple[DataFrame, dict]:
+    """Materialise a round's state in the checkpoint folder, with its metrics.
 
     Checkpointing every round truncates the logical plan, which would
-    otherwise grow with each round, and keeps the state's partitioning.
+    otherwise grow with each round, and keeps the state's partitioning. The
+    round's convergence metrics are observed while the state is written, so a
+    round costs one job.
     """
-    return df.checkpoint(eager=True)
+    if not metrics:
+        return df.checkpoint(eager=True), {}
+    observation = Observation()
+    observed = df.observe(observation, *[expr.alias(name) for name, expr in metrics.items()])
+    state = observed.checkpoint(eager=True)
+    return state, observation.get
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
@@ -61,12 +68,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
                  .union(undirected.select(F.col("b").alias("node"), F.col("a").alias("nbr")))
                  .repartition(parts, "node")
                  .checkpoint(eager=True))
-    labels = _next_round(nodes.select("node").distinct()
-                           .select("node", F.col("node").alias("label"))
-                           .repartition(parts, "node"))
-    # Labels only merge, so this round's distinct labels bound the next
-    # round's jump table; its size is known before the join is planned.
-    label_count = labels.count()
+    labels, _ = _next_round(nodes.select("node").distinct()
+                              .select("node", F.col("node").alias("label"))
+                              .repartition(parts, "node"))
+    # The jump table has one row per distinct label, never more than there
+    # are nodes; above the limit, adaptive execution may still broadcast it
+    # once labels have merged.
+    small_graph = labels.count() <= BROADCAST_ROW_LIMIT
     for _ in range(max_rounds):
         offered = (adjacency.join(labels, "node")
                    .select(F.col("nbr").alias("node"), "label"))
@@ -75,17 +83,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
         roots = spread.select(F.col("label").alias("node")).distinct()
         hop = (roots.join(spread, "node")
                .select(F.col("node").alias("label"), F.col("label").alias("hop")))
-        if label_count <= BROADCAST_ROW_LIMIT:
+        if small_graph:
             hop = F.broadcast(hop)
         jumped = (spread.join(hop, "label", "left")
                   .select("node", F.least("label", F.coalesce("hop", "label")).alias("label"))
                   .join(labels.withColumnRenamed("label", "old"), "node")
                   .repartition(parts, "node"))
-        jumped = _next_round(jumped)
-        stats = jumped.agg(F.sum((F.col("label") != F.col("old")).cast("long")).alias("changed"),
-                           F.count_distinct("label").alias("labels")).first()
+        jumped, stats = _next_round(
+            jumped, changed=F.sum((F.col("label") != F.col("old")).cast("long")))
         labels = jumped.drop("old")
-        label_count = stats["labels"]
         if not stats["changed"]:
             break
     else:
@@ -123,7 +129,7 @@ def pagerank(nodes: DataFrame, weighted_edges: DataFrame, damping: float = 0.85,
     n = node_set.count()
     if n == 0:
         return node_set.select("node", F.lit(None).cast("double").alias("rank"))
-    ranks = _next_round(node_set.withColumn("rank", F.lit(1.0 / n)))
+    ranks, _ = _next_round(node_set.withColumn("rank", F.lit(1.0 / n)))
     dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
     for _ in range(max_rounds):
         flow = (transitions.join(ranks.select("node", "rank"), "node")
@@ -134,10 +140,9 @@ def pagerank(nodes: DataFrame, weighted_edges: DataFrame, damping: float = 0.85,
         step = (ranks.join(flow, "node", "left")
                 .select("node", "has_out", new_rank.alias("rank"),
                         (F.abs(F.col("rank") - new_rank) / new_rank).alias("_moved")))
-        step = _next_round(step)
-        stats = step.agg(
-            F.sum(F.when(~F.col("has_out"), F.col("rank")).otherwise(0.0)).alias("dangling"),
-            F.max("_moved").alias("moved")).first()
+        step, stats = _next_round(
+            step, dangling=F.sum(F.when(~F.col("has_out"), F.col("rank")).otherwise(0.0)),
+            moved=F.max("_moved"))
         ranks = step.drop("_moved")
         dangling = stats["dangling"] or 0.0
         if stats["moved"] is not None and stats["moved"] < tolerance:
