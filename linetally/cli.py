@@ -7,6 +7,9 @@ Usage::
 
     python -m linetally.cli table NAME --tables DIR --output DIR
 
+    python -m linetally.cli stream JOB --landing DIR --out DIR [--once]
+                            [--files-per-batch N] [--key-file FILE]
+
 ``--input`` is a landing table (Parquet) or, with ``--text``, plain text files
 read line by line. ``--output`` must not exist. ``--quarantine`` writes the
 malformed lines (line_id, line, reason) as a Parquet table; patient lines are
@@ -15,6 +18,9 @@ is malformed, before anything is written. The de-identification jobs read
 their AES key (16, 24 or 32 bytes) from ``--key-file`` so that it never
 appears on a command line. ``table`` runs any analysis of the catalogue
 over a folder of landing tables and writes its result as a Parquet table.
+``stream`` runs a streaming job over a folder where Parquet files land,
+keeping results, side outputs and progress under ``--out``; with ``--once``
+it processes what has landed and stops, otherwise it runs until stopped.
 The exit status is 0 on success and 1 on failure.
 """
 
@@ -131,10 +137,54 @@ def run_table(argv: list[str]) -> int:
     return 0
 
 
+def run_stream(argv: list[str]) -> int:
+    """``stream JOB --landing DIR --out DIR [--once]``: a streaming job over a landing folder."""
+    from linetally.streaming import jobs
+
+    starts = {
+        "word_count": jobs.word_count_stream,
+        "listener_activity": jobs.listener_activity_stream,
+        "heavy_callers": jobs.heavy_callers_stream,
+        "deidentify_patients": jobs.deidentify_stream,
+        "hot_cold_days": jobs.hot_cold_days_stream,
+        "hourly_std_minutes": jobs.hourly_std_minutes_stream,
+    }
+    parser = argparse.ArgumentParser(prog="linetally stream")
+    parser.add_argument("job", choices=sorted(starts))
+    parser.add_argument("--landing", required=True, help="folder the Parquet files land in")
+    parser.add_argument("--out", required=True, help="folder for results, side outputs, progress")
+    parser.add_argument("--files-per-batch", type=int)
+    parser.add_argument("--once", action="store_true", help="process what has landed, then stop")
+    parser.add_argument("--key-file")
+    parser.add_argument("--master")
+    args = parser.parse_args(argv)
+    try:
+        key = _read_key(args) if args.job == "deidentify_patients" else None
+        spark = build_session(master=args.master, app_name=f"linetally-stream-{args.job}")
+        lines = jobs.landing_stream(spark, args.landing,
+                                    max_files_per_trigger=args.files_per_batch)
+        paths = jobs.StreamPaths(args.out)
+        if key is not None:
+            queries = starts[args.job](lines, paths, key, available_now=args.once)
+        else:
+            queries = starts[args.job](lines, paths, available_now=args.once)
+        jobs.await_all(queries)
+    except SystemExit as exc:
+        print(f"linetally: {exc}", file=sys.stderr)
+        return 1
+    except Exception as exc:
+        print(f"linetally: stream {args.job} failed: {type(exc).__name__}: "
+              f"{str(exc).splitlines()[0] if str(exc) else ''}", file=sys.stderr)
+        return 1
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
     argv = sys.argv[1:] if argv is None else argv
     if argv and argv[0] == "table":
         return run_table(argv[1:])
+    if argv and argv[0] == "stream":
+        return run_stream(argv[1:])
     parser = argparse.ArgumentParser(prog="linetally", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", choices=JOBS)
     parser.add_argument("--input", required=True)

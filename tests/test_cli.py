@@ -106,3 +106,21 @@ def test_any_analysis_runs_from_the_catalogue(spark, work):
     assert table.columns == ["rank", "caller", "minutes", "calls"] and table.count() == 10
     assert cli.main(["table", "top_std_callers", "--tables", sf_dir("sf0.001"),
                      "--output", out]) == 1
+
+
+def test_stream_command_processes_landed_files_once(spark, work):
+    import shutil
+
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    shutil.copy(table("call_lines"), os.path.join(landing, "part-0.parquet"))
+    out = os.path.join(work, "stream")
+    assert cli.main(["stream", "heavy_callers", "--landing", landing, "--out", out, "--once"]) == 0
+    from linetally.plans import calls
+    from linetally.streaming import jobs
+
+    got = sorted(tuple(r) for r in jobs.read_heavy_callers(spark, jobs.StreamPaths(out)).collect())
+    want = sorted(tuple(r) for r in calls.run_heavy_callers(spark, sf_dir("sf0.001")).collect())
+    assert got == want
+    assert cli.main(["stream", "deidentify_patients", "--landing", landing, "--out",
+                     os.path.join(work, "other"), "--once"]) == 1
