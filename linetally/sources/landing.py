@@ -41,7 +41,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     return (spark.read.text(path)
             .select(F.monotonically_increasing_id().alias("line_id"),
-                    F.input_file_name().alias("file_name"),
+                    F.col("_metadata.file_path").alias("file_name"),
                     F.col("value").alias("line")))
 
 
@@ -49,10 +49,11 @@ def with_line_numbers(lines: DataFrame) -> DataFrame:
     """Add the 1-based ``line_no`` of each line within its file.
 
     Numbers follow ``line_id`` order inside each file, which is file order for
-    ``read_lines``. This sorts each file's lines in one task, so use it only
-    where line numbers are needed.
+    ``read_lines``. A file's lines are numbered by a running count that is
+    spread over many tasks, so one very large file is not numbered by one task.
     """
-    from pyspark.sql import Window
+    from linetally.operators.rank import running_total_within
 
-    w = Window.partitionBy("file_name").orderBy("line_id")
-    return lines.withColumn("line_no", F.row_number().over(w).cast("int"))
+    counted = running_total_within(lines.withColumn("_one", F.lit(1)), "file_name", "line_id",
+                                   "_one", "line_no", "_lines")
+    return counted.withColumn("line_no", F.col("line_no").cast("int")).drop("_one", "_lines")

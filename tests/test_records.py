@@ -114,3 +114,16 @@ def test_redeliveries_compare_every_column(spark):
          (4, None, 1), (4, None, 1)], "line_id long, line string, x long")
     got = {r["line_id"]: (r["copies"], r["identical"]) for r in redeliveries(df).collect()}
     assert got == {1: (2, True), 2: (2, False), 4: (3, True)}
+
+
+def test_line_numbers_follow_file_order(spark, tmp_path):
+    from linetally.sources.landing import read_lines, with_line_numbers
+
+    folder = tmp_path / "texts"
+    folder.mkdir()
+    (folder / "a.txt").write_text("\n".join(f"a{i}" for i in range(50)))
+    (folder / "b.txt").write_text("b0\nb1\n")
+    got = {(r["file_name"].rsplit("/", 1)[-1], r["line"]): r["line_no"]
+           for r in with_line_numbers(read_lines(spark, str(folder))).collect()}
+    assert got[("a.txt", "a0")] == 1 and got[("a.txt", "a49")] == 50
+    assert got[("b.txt", "b1")] == 2 and len(got) == 52
