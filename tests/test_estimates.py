@@ -260,3 +260,28 @@ def test_previous_within_spreads_a_hot_key(spark):
         values = sorted(v for k, v in rows if k == key)
         expected += [(key, v, values[i - 1] if i else None) for i, v in enumerate(values)]
     assert got == sorted(expected, key=order)
+
+
+def test_exact_median_with_a_hot_name(spark):
+    import statistics
+
+    # Made-up salaries: one name holds most pairs, with many distinct values.
+    rng = random.Random(5)
+    rows = [("HOT", float(rng.randint(1, 5000))) for _ in range(6001)]
+    rows += [(f"n{i}", float(rng.randint(1, 50))) for i in range(40) for _ in range(i % 4 + 1)]
+    df = spark.createDataFrame(rows, "name string, salary double").repartition(7)
+    from linetally.plans.salaries import median_salary_by_name
+
+    got = {r["name"]: (r["n"], r["median_salary"]) for r in median_salary_by_name(df).collect()}
+    by_name = defaultdict(list)
+    for name, salary in rows:
+        by_name[name].append(salary)
+    assert got == {k: (len(v), float(statistics.median(v))) for k, v in by_name.items()}
+
+
+def test_global_rank_on_empty_and_single_partition(spark):
+    empty = spark.createDataFrame([], "v long")
+    assert global_rank(empty, ["v"]).count() == 0
+    one = spark.createDataFrame([(3,), (1,), (2,)], "v long").coalesce(1)
+    assert sorted((r["v"], r["rank"]) for r in global_rank(one, ["v"]).collect()) == [
+        (1, 1), (2, 2), (3, 3)]
