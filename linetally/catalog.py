@@ -85,6 +85,7 @@ ANALYSES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "callee_minutes_received": calls.run_callee_minutes_received,
     "caller_callee_pair_minutes": calls.run_caller_callee_pair_minutes,
     "caller_callee_reciprocity": calls.run_caller_callee_reciprocity,
+    "caller_weekly_profile": calls.run_caller_weekly_profile,
     "call_hour_profile": calls.run_call_hour_profile,
     "call_anomalies": calls.run_call_anomalies,
     "late_call_arrivals": calls.run_late_call_arrivals,

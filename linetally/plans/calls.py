@@ -131,6 +131,23 @@ def call_hour_profile(calls: DataFrame) -> DataFrame:
                 F.coalesce(F.sum(seconds), F.lit(0)).cast("long").alias("std_seconds")))
 
 
+def caller_weekly_profile(calls: DataFrame) -> DataFrame:
+    """Per caller and ISO day of week (1 Monday to 7 Sunday) of the UTC call start.
+
+    Counts calls with a start time, the STD ones among them and their
+    truncated minutes, to show callers whose long-distance traffic gathers on
+    a few days. The day comes from epoch days (1970-01-01 was a Thursday).
+    """
+    days = F.floor(F.unix_seconds("start_ts") / F.lit(DAY_SECONDS))
+    weekday = (F.pmod(days + F.lit(3), F.lit(7)) + F.lit(1)).cast("int")
+    minutes = F.when(F.col("std"), whole_minutes(elapsed_seconds("start_ts", "end_ts")))
+    return (calls.where(F.col("start_ts").isNotNull())
+            .groupBy("caller", weekday.alias("weekday")).agg(
+                F.count(F.lit(1)).alias("calls"),
+                F.sum(F.col("std").cast("long")).alias("std_calls"),
+                F.coalesce(F.sum(minutes), F.lit(0)).cast("long").alias("std_minutes")))
+
+
 def call_anomalies(calls: DataFrame) -> DataFrame:
     """STD calls that end before they start or last more than a day."""
     kind = (F.when(F.col("seconds") < 0, F.lit("negative"))
@@ -219,6 +236,10 @@ def run_call_hour_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return call_hour_profile(calls_of(spark, base_dir))
 
 
+def run_caller_weekly_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return caller_weekly_profile(calls_of(spark, base_dir))
+
+
 def run_call_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
     return call_anomalies(calls_of(spark, base_dir, std_only=True))
 
@@ -348,3 +369,11 @@ select a.caller, a.callee, a.calls, coalesce(b.calls, 0)::bigint as reverse_call
             then a.std_minutes / (a.std_minutes + coalesce(b.std_minutes, 0)) end as minutes_share
 from q a left join q b on a.caller = b.callee and a.callee = b.caller
 """
+
+CALLER_WEEKLY_PROFILE_SQL = f"""
+select caller, isodow(start_ts at time zone 'UTC')::int as weekday, count(*)::bigint as calls,
+       count(*) filter (where std)::bigint as std_calls,
+       coalesce(sum(trunc((epoch(end_ts) - epoch(start_ts)) / 60)) filter (where std), 0)::bigint
+         as std_minutes
+from ({CALL_RECORDS_SQL}) where start_ts is not null group by 1, 2
+"""

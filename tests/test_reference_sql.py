@@ -68,6 +68,7 @@ CASES = [
     (calls.run_caller_callee_reciprocity, calls.CALLER_CALLEE_RECIPROCITY_SQL),
     (patients.run_patient_dob_validity, patients.PATIENT_DOB_VALIDITY_SQL),
     (listening.run_listener_sessions, listening.LISTENER_SESSIONS_SQL),
+    (calls.run_caller_weekly_profile, calls.CALLER_WEEKLY_PROFILE_SQL),
     (streaming.run_streaming_hourly_std_minutes, streaming.HOURLY_STD_MINUTES_SQL),
 ]
 
