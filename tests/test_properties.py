@@ -83,3 +83,26 @@ def test_number_grammars_match_model(spark, values):
         want_d = float(text) if re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?",
                                              text) else None
         assert d == want_d
+
+
+PAIR_LINES = st.lists(st.text(alphabet=st.sampled_from(list("ab12 \t\f\x0b.")), max_size=14),
+                      min_size=1, max_size=40)
+
+
+@SETTINGS
+@given(PAIR_LINES)
+def test_pair_records_match_model(spark, values):
+    from linetally.sources.records import pair_records
+
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "line_id long, line string")
+    parsed = pair_records(df, "k", "v")
+    got_rows = sorted(tuple(r) for r in parsed.rows.collect())
+    got_bad = sorted(r["line_id"] for r in parsed.rejects.collect())
+    want_rows, want_bad = [], []
+    for i, text in enumerate(values):
+        toks = re.findall(r"[^ \t\n\r\f]+", text)
+        if len(toks) % 2:
+            want_bad.append(i)
+        else:
+            want_rows += [(i, j // 2, toks[j], toks[j + 1]) for j in range(0, len(toks), 2)]
+    assert got_rows == sorted(want_rows) and got_bad == want_bad
