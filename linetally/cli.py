@@ -10,6 +10,8 @@ Usage::
     python -m linetally.cli stream JOB --landing DIR --out DIR [--once]
                             [--files-per-batch N] [--key-file FILE]
 
+    python -m linetally.cli merge --input PATH --table DIR [--cutoff TIME]
+
 ``--input`` is a landing table (Parquet) or, with ``--text``, plain text files
 read line by line. ``--output`` must not exist. ``--quarantine`` writes the
 malformed lines (line_id, line, reason) as a Parquet table; patient lines are
@@ -21,6 +23,8 @@ over a folder of landing tables and writes its result as a Parquet table.
 ``stream`` runs a streaming job over a folder where Parquet files land,
 keeping results, side outputs and progress under ``--out``; with ``--once``
 it processes what has landed and stops, otherwise it runs until stopped.
+``merge`` performs one incremental merge run of newly arrived call lines into
+a persistent per-caller table; run it as often as lines land.
 The exit status is 0 on success and 1 on failure.
 """
 
@@ -179,10 +183,38 @@ def run_stream(argv: list[str]) -> int:
     return 0
 
 
+def run_merge(argv: list[str]) -> int:
+    """``merge --input PATH --table DIR [--cutoff TIME]``: one incremental merge run."""
+    import datetime as dt
+
+    from linetally.streaming.incremental import merge_new_calls
+
+    parser = argparse.ArgumentParser(prog="linetally merge")
+    parser.add_argument("--input", required=True, help="the call landing (Parquet)")
+    parser.add_argument("--table", required=True, help="folder of the per-caller table")
+    parser.add_argument("--cutoff", help="latest arrival to merge, 'YYYY-MM-DD HH:MM:SS' UTC")
+    parser.add_argument("--master")
+    args = parser.parse_args(argv)
+    try:
+        cutoff = (dt.datetime.strptime(args.cutoff, "%Y-%m-%d %H:%M:%S")
+                  .replace(tzinfo=dt.timezone.utc).astimezone().replace(tzinfo=None)
+                  if args.cutoff else None)
+        spark = build_session(master=args.master, app_name="linetally-merge")
+        info = merge_new_calls(spark, spark.read.parquet(args.input), args.table, cutoff)
+        print(f"run {info.run}: merged {info.merged_calls} calls up to {info.cutoff}")
+    except Exception as exc:
+        print(f"linetally: merge failed: {type(exc).__name__}: "
+              f"{str(exc).splitlines()[0] if str(exc) else ''}", file=sys.stderr)
+        return 1
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
     argv = sys.argv[1:] if argv is None else argv
     if argv and argv[0] == "table":
         return run_table(argv[1:])
+    if argv and argv[0] == "merge":
+        return run_merge(argv[1:])
     if argv and argv[0] == "stream":
         return run_stream(argv[1:])
     parser = argparse.ArgumentParser(prog="linetally", description=__doc__.split("\n\n")[0])

@@ -124,3 +124,18 @@ def test_stream_command_processes_landed_files_once(spark, work):
     assert got == want
     assert cli.main(["stream", "deidentify_patients", "--landing", landing, "--out",
                      os.path.join(work, "other"), "--once"]) == 1
+
+
+def test_merge_command_runs_incrementally(spark, work):
+    from linetally.plans import calls
+    from linetally.streaming.incremental import current_table
+
+    landing = table("call_lines")
+    folder = os.path.join(work, "minutes")
+    assert cli.main(["merge", "--input", landing, "--table", folder,
+                     "--cutoff", "2026-03-15 00:00:00"]) == 0
+    assert cli.main(["merge", "--input", landing, "--table", folder]) == 0
+    got = sorted(tuple(r) for r in current_table(spark, folder).collect())
+    want = sorted(tuple(r) for r in calls.run_std_minutes_per_caller(spark, sf_dir("sf0.001"))
+                  .collect())
+    assert got == want
