@@ -133,9 +133,14 @@ def read_word_count(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 
 def listener_activity_stream(lines: DataFrame, paths: StreamPaths,
-                             available_now: bool = False) -> list[StreamingQuery]:
-    """Per-user listening totals, each line_id counted once across restarts."""
-    parsed = parsers.listen_events(lines)
+                             available_now: bool = False,
+                             redelivery_horizon: str | None = None) -> list[StreamingQuery]:
+    """Per-user listening totals, each line_id counted once across restarts.
+
+    ``redelivery_horizon`` bounds the de-duplication state when copies of a
+    line are known to land within that interval of each other.
+    """
+    parsed = parsers.listen_events(lines, redelivery_horizon)
     totals = parsed.rows.groupBy("user_id").agg(
         F.sum(F.col("shared").cast("long")).alias("shared"),
         F.sum(F.col("radio").cast("long")).alias("radio"),
@@ -151,9 +156,13 @@ def read_listener_activity(spark: SparkSession, paths: StreamPaths) -> DataFrame
 
 
 def heavy_callers_stream(lines: DataFrame, paths: StreamPaths, min_minutes: int = MIN_MINUTES,
-                         available_now: bool = False) -> list[StreamingQuery]:
-    """Heavy STD callers kept current; a caller falling below the bar is deleted."""
-    parsed = parsers.call_records(lines)
+                         available_now: bool = False,
+                         redelivery_horizon: str | None = None) -> list[StreamingQuery]:
+    """Heavy STD callers kept current; a caller falling below the bar is deleted.
+
+    ``redelivery_horizon`` bounds the de-duplication state as for listening.
+    """
+    parsed = parsers.call_records(lines, redelivery_horizon=redelivery_horizon)
     minutes = (parsed.rows.where(F.col("std"))
                .select("caller", whole_minutes(elapsed_seconds("start_ts", "end_ts"))
                        .alias("minutes"))

@@ -212,3 +212,18 @@ def test_streams_compact_their_result_logs(spark, monkeypatch):
     assert os.path.isdir(os.path.join(out.result, "_base"))
     expected = calls.heavy_callers(calls.calls_of(spark, base))
     assert rows(streaming.read_heavy_callers(spark, out)) == rows(expected)
+
+
+def test_bounded_deduplication_within_the_horizon(spark):
+    base = sf_dir("sf0.01")
+    table = pq.read_table(os.path.join(base, "listen_lines.parquet"))
+    landing, out = fresh_dir(), streaming.StreamPaths(fresh_dir())
+    land_files(landing, table, "arrived_at", 3)
+
+    def start(s, p):
+        return streaming.listener_activity_stream(s, p, available_now=True,
+                                                  redelivery_horizon="7 days")
+
+    run(spark, landing, out, start)
+    expected = listening.listener_activity(listening.events_of(spark, base))
+    assert rows(streaming.read_listener_activity(spark, out)) == rows(expected)
