@@ -139,3 +139,15 @@ def test_merge_command_runs_incrementally(spark, work):
     want = sorted(tuple(r) for r in calls.run_std_minutes_per_caller(spark, sf_dir("sf0.001"))
                   .collect())
     assert got == want
+
+
+def test_shifted_layout_command_writes_every_line(spark, work):
+    key_file = os.path.join(work, "key")
+    with open(key_file, "wb") as handle:
+        handle.write(KEY)
+    out = os.path.join(work, "out")
+    assert cli.main(["deidentify_patients_reference_layout", "--input", table("patient_lines"),
+                     "--output", out, "--key-file", key_file]) == 0
+    written = read_lines(out)
+    assert len(written) == spark.read.parquet(table("patient_lines")).count()
+    assert KEY.decode() not in "\n".join(written)
