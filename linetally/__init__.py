@@ -16,6 +16,13 @@ Layout:
 - ``plans``: the analyses themselves, each a function of DataFrames.
 - ``sinks``: the text and table writers.
 - ``streaming``: Structured Streaming and incremental versions of the jobs.
+- ``catalog``: every analysis by name, as a function of (session, folder).
+- ``cli``: the command line (single jobs, any analysis, streams, merges).
+- ``session``: a session builder with the recommended settings and the
+  shared checkpoint folder.
 """
 
-__all__ = ["functions", "sources", "operators", "plans", "sinks", "streaming"]
+__version__ = "0.1.0"
+
+__all__ = ["catalog", "cli", "functions", "operators", "plans", "session", "sinks", "sources",
+           "streaming"]
