@@ -12,6 +12,7 @@ from linetally import cli
 
 from conftest import sf_dir
 
+# A made-up AES key for the tests; it protects nothing.
 KEY = b"0123456789abcdef"
 
 

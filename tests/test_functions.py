@@ -24,6 +24,7 @@ from linetally.functions import (
     whitespace_fields,
 )
 
+# A made-up AES key for the tests; it protects nothing.
 KEY = b"0123456789abcdef"
 
 

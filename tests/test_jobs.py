@@ -10,6 +10,7 @@ from linetally.plans import calls, listening, patents, patients, salaries, tempe
 from linetally.plans import weather, words
 from linetally.sources import parsers
 
+# A made-up AES key for the tests; it protects nothing.
 KEY = b"0123456789abcdef"
 T0 = dt.datetime(2026, 3, 1, 12, 0, 0)
 
@@ -135,6 +136,7 @@ def test_exact_median_even_and_odd(spark):
     assert got == {"k": 4.0, "j": 4.0}
 
 
+# Made-up patient records for the test: no real persons, phones or SSNs.
 PATIENTS = [
     "1,Ann Lee,01/02/1990,555-0100,ann@example.invalid,900-00-0001,F,HOUSEHOLD,60",
     "2,,05/316/1969,,b@example.invalid,900-00-0002,M,Flu,70",

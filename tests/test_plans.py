@@ -15,6 +15,7 @@ from conftest import sf_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
                 "PythonUDF", "MapInArrow")
+# A made-up AES key for the tests; it protects nothing.
 KEY = b"0123456789abcdef"
 
 QUERIES = [

@@ -21,6 +21,7 @@ from linetally.sources.records import (
     whitespace_records,
 )
 
+# A made-up AES key for the tests; it protects nothing.
 KEY = b"0123456789abcdef"
 
 

@@ -19,6 +19,7 @@ from linetally.streaming import jobs as streaming
 
 from conftest import assert_same_rows, duck_for, sf_dir
 
+# A made-up AES key for the tests; it protects nothing.
 KEY = b"0123456789abcdef"
 
 
