@@ -89,3 +89,20 @@ def test_arrival_filter_reaches_the_scan(spark):
     landing = read_table(spark, sf_dir("sf0.001"), "call_lines")
     df = landing.where(F.col("arrived_at") > F.lit("2026-03-10").cast("timestamp"))
     assert re.search(r"PushedFilters: \[.*GreaterThan\(arrived_at", plan_text(df))
+
+
+def splits_evaluated(df) -> int:
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        df.explain()
+    return sum(line.count("split(") for line in buffer.getvalue().splitlines()
+               if "FileScan" not in line)
+
+
+@pytest.mark.parametrize("query,most", [
+    (calls.run_calls_per_caller, 1), (listening.run_listener_activity, 1),
+    (weather.run_hot_cold_days, 1), (calls.run_heavy_callers, 2),
+])
+def test_each_line_is_split_once(spark, query, most):
+    # STD-only jobs also read the flag with one bounded split before de-duplication.
+    assert splits_evaluated(query(spark, sf_dir("sf0.001"))) <= most
