@@ -1,10 +1,16 @@
-"""Ordering operators: global ranks and top-k.
+"""Ordering operators: global ranks, orders within keys, and top-k.
 
 ``global_rank`` numbers every row of a large result in a total order without
 moving all rows to one partition. It range-partitions and sorts the rows,
 tags each row with its partition and position, materialises that once, counts
 rows per partition (a table with one row per partition), turns the counts into
 offsets and adds them back with a broadcast of that small table.
+
+``running_total_within`` and ``previous_within`` apply the same idea inside
+each key: rows are range-partitioned on (key, order), so a key holding a
+large share of the rows spans many tasks, and each task's slice of a key is
+stitched to the slices before it through a table with at most one row per
+(partition, key). No window ever spans a whole key.
 """
 
 from __future__ import annotations
