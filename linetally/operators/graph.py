@@ -122,15 +122,17 @@ def pagerank(nodes: DataFrame, weighted_edges: DataFrame, damping: float = 0.85,
                    .repartition(parts, "node")
                    .checkpoint(eager=True))
     has_out = out_weight.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
-    node_set = (nodes.select("node").distinct().join(has_out, "node", "left")
-                .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"))
-                .repartition(parts, "node")
-                .checkpoint(eager=True))
-    n = node_set.count()
+    node_set, counted = _next_round(
+        nodes.select("node").distinct().join(has_out, "node", "left")
+        .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"))
+        .repartition(parts, "node"),
+        nodes=F.count(F.lit(1)), dangling_nodes=F.sum((~F.col("has_out")).cast("long")))
+    n = counted["nodes"] or 0
     if n == 0:
         return node_set.select("node", F.lit(None).cast("double").alias("rank"))
-    ranks, _ = _next_round(node_set.withColumn("rank", F.lit(1.0 / n)))
-    dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
+    # Every node starts at 1/n, so the dangling mass is the dangling share.
+    ranks = node_set.withColumn("rank", F.lit(1.0 / n))
+    dangling = (counted["dangling_nodes"] or 0) / n
     for _ in range(max_rounds):
         flow = (transitions.join(ranks.select("node", "rank"), "node")
                 .groupBy(F.col("dst").alias("node"))
