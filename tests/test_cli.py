@@ -152,3 +152,13 @@ def test_shifted_layout_command_writes_every_line(spark, work):
     written = read_lines(out)
     assert len(written) == spark.read.parquet(table("patient_lines")).count()
     assert KEY.decode() not in "\n".join(written)
+
+
+def test_patent_keys_sort_as_text_and_odd_lines_are_quarantined(spark, work):
+    out, bad = os.path.join(work, "out"), os.path.join(work, "bad")
+    assert cli.main(["sub_patent_count", "--input", table("patent_lines"), "--output", out,
+                     "--quarantine", bad]) == 0
+    keys = [line.split("\t")[0] for line in read_lines(out)]
+    assert keys == sorted(keys, key=lambda k: k.encode("utf-8"))
+    reasons = {r["reason"] for r in spark.read.parquet(bad).collect()}
+    assert reasons <= {"odd number of tokens"} and reasons
