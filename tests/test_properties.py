@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
 
 from linetally.functions import (
@@ -106,3 +106,33 @@ def test_pair_records_match_model(spark, values):
         else:
             want_rows += [(i, j // 2, toks[j], toks[j + 1]) for j in range(0, len(toks), 2)]
     assert got_rows == sorted(want_rows) and got_bad == want_bad
+
+
+def date_like():
+    digits = st.text(alphabet=st.sampled_from(list("0123456789")), min_size=1, max_size=4)
+    return st.builds(lambda y, mo, d, h, mi, s, sep: f"{y}-{mo}{sep}{d} {h}:{mi}:{s}",
+                     digits, digits, digits, digits, digits, digits, st.sampled_from(["-", "/"]))
+
+
+@SETTINGS
+@given(st.lists(st.one_of(date_like(), st.text(max_size=20)), min_size=1, max_size=40))
+@example(["0000-02-29 00:00:00", "0000-02-30 00:00:00", "2026-02-29 12:00:00",
+          "2024-02-29 23:59:59", "2026-03-01 24:00:00"])
+def test_strict_datetime_matches_model(spark, values):
+    import datetime as dt
+
+    from linetally.functions import parse_utc_datetime
+
+    got = evaluate(spark, values, parse_utc_datetime("v").isNotNull())
+    for text, ok in zip(values, got):
+        want = False
+        if re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]", text):
+            # Year 0000 exists in the proleptic Gregorian calendar and is a
+            # leap year, like 2000, which Python can check.
+            checked = "2000" + text[4:] if text.startswith("0000") else text
+            try:
+                dt.datetime.strptime(checked, "%Y-%m-%d %H:%M:%S")
+                want = True
+            except ValueError:
+                want = False
+        assert ok == want, text
