@@ -48,57 +48,62 @@ def _next_round(df: DataFrame, **metrics) -> tuple[DataFrame, dict]:
     return state, observation.get
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def join_hubs(edges: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Inner join in which a ``key`` holding many ``edges`` may be split over tasks.
+
+    Adaptive execution splits a skewed join only if both sides are shuffled for
+    the join itself. ``lookup`` usually comes out of an aggregation by ``key``
+    and would keep that partitioning; a second key, which follows from the
+    first, makes it be dealt again. It has one row per key, so this is cheap.
+    """
+    return (edges.withColumn("_hash", F.xxhash64(key))
+            .join(lookup.withColumn("_hash", F.xxhash64(key)), [key, "_hash"]).drop("_hash"))
+
+
+def component_links(edges: DataFrame) -> DataFrame:
+    """Link every node to the smallest node of its component.
+
+    ``edges`` has ``src`` and ``dst``, of any ordered type, and is read as
+    undirected. Returns ``node`` and ``root`` for all nodes but the roots
+    themselves; nodes without an edge to another node do not appear.
+
+    Alternates two steps until nothing changes. First every node links its
+    larger neighbours to the smallest node it knows, then every node links its
+    smaller neighbours, and itself, to the smallest of them. Both keep
+    components whole and never add links, and their number of rounds grows with
+    the logarithm of the graph's size, also for long chains.
+    """
+    checkpoint_dir(edges.sparkSession)
+    state, before = {"links": F.count(F.lit(1)), "mark": F.bit_xor(F.xxhash64("node", "root"))}, None
+    links, now = _next_round(
+        edges.where(F.col("src") != F.col("dst"))
+        .select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("root"))
+        .distinct(), **state)
+    while now != before and now["links"]:
+        both = links.union(links.select("root", "node")).toDF("node", "near")
+        lowest = both.groupBy("node").agg(F.min("near").alias("low"))
+        large = (join_hubs(both.where(F.col("near") > F.col("node")), lowest, "node")
+                 .select(F.col("near").alias("node"), F.least("low", "node").alias("root"))
+                 .distinct())
+        lowest = large.groupBy("node").agg(F.min("root").alias("low"))
+        small = (join_hubs(large, lowest, "node").where(F.col("root") != F.col("low"))
+                 .select(F.col("root").alias("node"), F.col("low").alias("root"))
+                 .union(lowest).distinct())
+        before = now
+        links, now = _next_round(small, **state)
+    return links
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its connected component.
 
     ``nodes`` has one column ``node``; ``edges`` has ``src`` and ``dst`` and is
     read as undirected. Returns ``node``, ``component`` and ``size``.
-
-    Each round sets a node's label to the smallest label among itself and its
-    neighbours, then jumps once through the label's own label, which halves
-    long chains. Labels only decrease and stay inside the component, so the
-    fixpoint is the component's minimum.
     """
-    checkpoint_dir(nodes.sparkSession)
-    parts = _partitions(nodes)
-    undirected = (edges.where(F.col("src") != F.col("dst"))
-                  .select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
-                  .distinct())
-    adjacency = (undirected.select(F.col("a").alias("node"), F.col("b").alias("nbr"))
-                 .union(undirected.select(F.col("b").alias("node"), F.col("a").alias("nbr")))
-                 .repartition(parts, "node")
-                 .checkpoint(eager=True))
-    labels, _ = _next_round(nodes.select("node").distinct()
-                              .select("node", F.col("node").alias("label"))
-                              .repartition(parts, "node"))
-    # The jump table has one row per distinct label, never more than there
-    # are nodes; above the limit, adaptive execution may still broadcast it
-    # once labels have merged.
-    small_graph = labels.count() <= BROADCAST_ROW_LIMIT
-    for _ in range(max_rounds):
-        offered = (adjacency.join(labels, "node")
-                   .select(F.col("nbr").alias("node"), "label"))
-        spread = (labels.unionByName(offered).groupBy("node")
-                  .agg(F.min("label").alias("label")))
-        roots = spread.select(F.col("label").alias("node")).distinct()
-        hop = (roots.join(spread, "node")
-               .select(F.col("node").alias("label"), F.col("label").alias("hop")))
-        if small_graph:
-            hop = F.broadcast(hop)
-        jumped = (spread.join(hop, "label", "left")
-                  .select("node", F.least("label", F.coalesce("hop", "label")).alias("label"))
-                  .join(labels.withColumnRenamed("label", "old"), "node")
-                  .repartition(parts, "node"))
-        jumped, stats = _next_round(
-            jumped, changed=F.sum((F.col("label") != F.col("old")).cast("long")))
-        labels = jumped.drop("old")
-        if not stats["changed"]:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return (labels.join(sizes, "label")
-            .select("node", F.col("label").alias("component"), F.col("size").cast("long")))
+    labels = (nodes.select("node").distinct().join(component_links(edges), "node", "left")
+              .select("node", F.coalesce("root", "node").alias("component")))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return join_hubs(labels, sizes, "component").select("node", "component", "size")
 
 
 def pagerank(nodes: DataFrame, weighted_edges: DataFrame, damping: float = 0.85,
