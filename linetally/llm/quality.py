@@ -122,7 +122,8 @@ def _tails(labelled: DataFrame, keys: list[str], level: str) -> DataFrame:
                          F.sum("good").over(Window.partitionBy(*keys)).alias("n_good"))
 
 
-_GAIN = F.col("poor_above") - GOOD_WEIGHT * F.col("good_above")
+def _gain() -> Column:
+    return F.col("poor_above") - GOOD_WEIGHT * F.col("good_above")
 
 
 def quality_verdicts(docs: DataFrame, labels: DataFrame,
@@ -156,8 +157,8 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame,
     learned = _tails(labelled.where(~F.col("holdout")).select("good", each)
                      .select("good", "r.*").where(F.col("level") > 0), ["ratio"], "level")
     cutoffs = {row["ratio"]: row["cutoff"] for row in  # a row per ratio
-               learned.where(_GAIN > 0).groupBy("ratio")
-               .agg(F.max_by("level", F.struct(_GAIN, "level")).alias("cutoff")).collect()}
+               learned.where(_gain() > 0).groupBy("ratio")
+               .agg(F.max_by("level", F.struct(_gain(), "level")).alias("cutoff")).collect()}
     excess = F.greatest(F.lit(0), F.lit(0), *[
         F.least(F.lit(_TOP), F.floor(F.col(r) * _STEPS / F.lit(c))) for r, c in cutoffs.items()]
     ).cast("int")
@@ -167,8 +168,8 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame,
     strata = tails.select("stratum").distinct().count()
     level = (1 - confidence) / max(1, strata)
     proven = binomial_tail(F.col("good_above"), F.col("n_good"), max_false_rejection) <= level
-    thresholds = (tails.where(proven & (_GAIN > 0) & (F.col("excess") > 0)).groupBy("stratum")
-                  .agg(F.max_by("excess", F.struct(_GAIN, "excess")).alias("threshold")))
+    thresholds = (tails.where(proven & (_gain() > 0) & (F.col("excess") > 0)).groupBy("stratum")
+                  .agg(F.max_by("excess", F.struct(_gain(), "excess")).alias("threshold")))
     if strata <= BROADCAST_STRATA:
         thresholds = F.broadcast(thresholds)
     kept = ~F.col("base_failed") & F.coalesce(F.col("excess") < F.col("threshold"), F.lit(True))
