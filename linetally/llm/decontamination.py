@@ -5,7 +5,7 @@ five words (shingles). For every item, all windows of a document with as many
 words as the item are candidates:
 
 1. A window that is similar enough shares most of its shingles with the item.
-   Windows with fewer of the benchmark's shingles than that are passed over.
+   Windows with fewer shingles of items of their size are passed over.
 2. The rest get a 64-bit SimHash. An index of the items' fingerprints finds all
    within ``RADIUS`` bits: of eight blocks of eight bits, one at least differs in
    no more than an eighth of the radius, so it is enough to look there.
@@ -64,6 +64,9 @@ class ItemIndex:
         self.sizes, self.prints = np.array(sizes, np.int64), np.array(prints, np.uint64)
         self.shingles = np.unique(np.concatenate([w for w, _ in self.weights]
                                                  or [np.zeros(0, np.uint64)]))
+        # For each number of shingles, which shingles its items have.
+        self.of_size = {int(n): np.isin(self.shingles, np.concatenate(
+            [self.weights[i][0] for i in np.flatnonzero(self.sizes == n)])) for n in set(sizes)}
         # For each block and each value of it, the items that differ there in few bits.
         blocks = self.prints.view(np.uint8).reshape(-1, _BLOCKS)
         values = np.arange(256, dtype=np.uint8)
@@ -93,18 +96,24 @@ class ItemIndex:
         at = np.minimum(np.searchsorted(self.shingles, shingles), len(self.shingles) - 1)
         known = self.shingles[at] == shingles
         known &= words.texts[:len(shingles)] == words.texts[SHINGLE_WORDS - 1:]
-        least = np.ceil(self.min_similarity * self.sizes - 1e-9).astype(np.int64)
         per_text = np.bincount(words.texts[:len(shingles)][known], minlength=len(texts))
-        for text in np.flatnonzero(per_text >= least.min()):
+        for text in np.flatnonzero(per_text >= self._least(int(self.sizes.min()))):
             first, last = words.first[text], words.first[text + 1] - SHINGLE_WORDS + 1
-            yield from self._best(int(text), shingles[first:last], known[first:last], least)
+            yield from self._best(int(text), shingles[first:last], known[first:last],
+                                  at[first:last])
+
+    def _least(self, size: int) -> int:
+        """The fewest shingles that a similar window shares with an item of this size."""
+        return int(np.ceil(self.min_similarity * size - 1e-9))
 
     def _best(self, text: int, own: np.ndarray, known: np.ndarray,
-              least: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
-        seen = np.concatenate(([0], np.cumsum(known)))
+              at: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
         best: dict[int, tuple[float, int]] = {}
-        for size in np.unique(self.sizes[self.sizes <= len(own)]):
-            enough = seen[size:] - seen[:-size] >= least[self.sizes == size][0]
+        for size, has in sorted(self.of_size.items()):
+            if size > len(own):
+                break
+            seen = np.concatenate(([0], np.cumsum(known & has[at])))
+            enough = seen[size:] - seen[:-size] >= self._least(size)
             starts = np.flatnonzero(enough)
             for part in range(0, len(starts), _ROWS):
                 some = starts[part:part + _ROWS]

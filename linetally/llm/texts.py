@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 # The separators of words, as a character class for Spark's regular expressions.
 SPACE_CLASS = r"[\x20\x09-\x0D]"
 
-# Texts handled at once inside a task; a longer text is handled alone.
-SLICE_BYTES = 2_000_000
+# Bytes of text handled at once inside a task, so that numpy's arrays stay in the
+# processor's cache; a longer text is handled alone.
+SLICE_BYTES = 500_000
 
 
 def read(spark: SparkSession, base_dir: str, table: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from linetally.llm.texts import read, text_slices
 from linetally.llm.token_files import tokenizer_text
-from linetally.llm.tokens import encoder
+from linetally.llm.tokens import ENCODED_BYTES, encoder
 
 
 def line_starts(text: str) -> list[int]:
@@ -60,7 +60,7 @@ def section_tokens(docs: DataFrame, tokenizer_json: str,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(shared.value)
-        for part in text_slices(batches, "text"):
+        for part in text_slices(batches, "text", ENCODED_BYTES):
             texts = [t or "" for t in part.column("text").to_pylist()]
             ids, per_text = own.encode(texts)
             begins = own.char_starts(ids, per_text)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from linetally.llm.huffman import canonical_codes, code_lengths, decoding_table, pack, unpack
 from linetally.llm.texts import read, text_slices
-from linetally.llm.tokens import encoder
+from linetally.llm.tokens import ENCODED_BYTES, encoder
 from linetally.session import scratch_path
 
 # Ids in a block, about: a block ends with the document that reaches this number.
@@ -71,7 +71,7 @@ def _id_blocks(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
                  pa.array([(ids >> np.uint32(16)).astype("<u2").tobytes()])],
                 names=["shard", "block", "before", "doc_ids", "doc_tokens", "low", "high"])
 
-        for part in text_slices(batches, "text"):
+        for part in text_slices(batches, "text", ENCODED_BYTES):
             texts = [t or "" for t in part.column("text").to_pylist()]
             ids, counts = encode(texts)
             cuts = np.cumsum(counts)

@@ -19,6 +19,8 @@ from tokenizers import Tokenizer
 
 # Pieces whose ids a worker keeps from one slice of texts to the next.
 KEPT_PIECES = 300_000
+# Bytes of text to encode at once: larger slices have fewer distinct pieces each.
+ENCODED_BYTES = 2_000_000
 _LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
 
 
