@@ -56,8 +56,9 @@ def join_hubs(edges: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     and would keep that partitioning; a second key, which follows from the
     first, makes it be dealt again. It has one row per key, so this is cheap.
     """
-    return (edges.withColumn("_hash", F.xxhash64(key))
-            .join(lookup.withColumn("_hash", F.xxhash64(key)), [key, "_hash"]).drop("_hash"))
+    second = F.pmod(F.xxhash64(key), F.lit(2))
+    return (edges.withColumn("_second", second)
+            .join(lookup.withColumn("_second", second), [key, "_second"]).drop("_second"))
 
 
 def component_links(edges: DataFrame) -> DataFrame:
