@@ -11,14 +11,16 @@ A window's anchor is the longest symbol in its middle, beyond both margins, so
 all occurrences of a window have the same anchor. This needs three steps:
 
 1. Every anchor is named by the words around it that all windows with this
-   anchor share. Spark counts the names over the corpus.
-2. Where a name occurs twice or more, the windows with that anchor are hashed
-   whole and counted: this verifies each repeat.
+   anchor share. Spark counts the names over the corpus, and compares hashes of
+   all words that those windows cover.
+2. A name that occurs twice or more, always with the same words, verifies all its
+   windows at once. Where the words differ, as at the ends of a shared passage,
+   the windows are hashed and counted one by one.
 3. The words that repeated windows cover are removed.
 
-So only about every sixth word gives a row to shuffle, and of whole windows only
-those that are likely repeats. Counts combine before each shuffle, so a passage
-that very many documents share stays cheap.
+So only about every sixth word gives a row to shuffle, and few windows do.
+Counts combine before each shuffle, so a passage that very many documents share
+stays cheap.
 """
 
 from __future__ import annotations
@@ -105,12 +107,19 @@ class Symbols:
         starts = np.flatnonzero(self.words.texts[:n] == self.words.texts[self.window - 1:])
         return starts, starts + self.margin + anchor[starts]
 
-    def anchor_names(self) -> tuple[np.ndarray, np.ndarray]:
-        """First words of all anchors, and hashes of the words that their windows share."""
-        _, anchors = self.anchors()
-        anchors = np.unique(anchors)
+    def named_anchors(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The first words of all anchors, their names, and hashes of all their windows' words."""
+        starts, anchors = self.anchors()
+        order = np.argsort(anchors, kind="stable")
+        starts, anchors = starts[order], anchors[order]
+        first = np.flatnonzero(np.concatenate(([True], anchors[1:] != anchors[:-1])))[:len(anchors)]
         around = combined(self.words.hashes, 2 * self.margin + 1)
-        return anchors, around[anchors - self.margin]
+        whole = np.zeros(len(first), np.uint64)
+        if len(first):
+            # Every window of an anchor, and where it lies, summed up.
+            windows = combined(self.words.hashes, self.window)[starts]
+            whole = np.add.reduceat(mixed(windows + (anchors - starts).astype(np.uint64)), first)
+        return anchors[first], around[anchors[first] - self.margin], whole
 
 
 def _row_hash() -> list:
@@ -124,29 +133,35 @@ def _survey(window: int):
             texts = as_bytes(part.column("text"))
             symbols = Symbols(texts, window)
             first = symbols.words.first
-            anchors, names = symbols.anchor_names()
+            anchors, names, wholes = symbols.named_anchors()
             cuts = np.searchsorted(anchors, first).astype(np.int32)
             starts = anchors - first[:-1][symbols.words.texts[anchors]]
             yield pa.record_batch(
                 [part.column("doc_id"), part.column("row_hash"), pa.array(np.diff(first)),
                  pa.array([hashlib.sha256(b" ".join(t.split())).hexdigest() for t in texts]),
                  pa.ListArray.from_arrays(cuts, names.view(np.int64)),
+                 pa.ListArray.from_arrays(cuts, wholes.astype(np.uint32).view(np.int32)),
                  pa.ListArray.from_arrays(cuts, starts.astype(np.int32))],
-                names=["doc_id", "row_hash", "n_words", "sha256", "names", "starts"])
+                names=["doc_id", "row_hash", "n_words", "sha256", "names", "wholes", "starts"])
     return run
 
 
+def _starts_of(symbols: Symbols, listed: pa.Array) -> np.ndarray:
+    """First words of the windows whose anchors are listed for each text."""
+    wanted = np.zeros(len(symbols.words.texts) + 1, bool)
+    for begin, anchors in zip(symbols.words.first, listed):
+        wanted[begin + anchors.values.to_numpy()] = True
+    starts, anchors = symbols.anchors()
+    return starts[wanted[anchors]]
+
+
 def _windows(window: int):
-    """Hashes of the windows whose anchors are listed in ``anchors``."""
+    """Hashes of the windows whose anchors are listed in ``open``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
             symbols = Symbols(as_bytes(part.column("text")), window)
             first, texts = symbols.words.first, symbols.words.texts
-            wanted = np.zeros(len(texts) + 1, bool)
-            for begin, anchors in zip(first, part.column("anchors")):
-                wanted[begin + anchors.values.to_numpy()] = True
-            starts, anchors = symbols.anchors()
-            starts = starts[wanted[anchors]]
+            starts = _starts_of(symbols, part.column("open"))
             yield pa.record_batch(
                 [part.column("row_hash").take(pa.array(texts[starts])),
                  pa.array((starts - first[:-1][texts[starts]]).astype(np.int32)),
@@ -156,29 +171,33 @@ def _windows(window: int):
 
 
 def _removal(window: int):
-    """What is left of a text without the windows that begin at ``starts``."""
+    """What is left of a text without its repeated windows.
+
+    These are the windows of the anchors in ``sure`` and those that begin at ``starts``.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
+            texts = as_bytes(part.column("text"))
+            symbols = Symbols(texts, window)
+            first = symbols.words.first
+            depth = np.zeros(first[-1] + 1, np.int64)
+            at = [_starts_of(symbols, part.column("sure"))]
+            at += [a + x.values.to_numpy() for a, x in zip(first, part.column("starts")) if x.is_valid]
+            at = np.unique(np.concatenate(at))
+            depth[at] += 1
+            np.subtract.at(depth, at + window, 1)
+            covered = np.cumsum(depth[:-1]) > 0
             removed, kept = [], []
-            for text, starts in zip(as_bytes(part.column("text")), part.column("starts")):
+            for text, gone in zip(texts, np.split(covered, first[1:-1])):
                 words = text.split()
-                depth = np.zeros(len(words) + 1, np.int64)
-                at = starts.values.to_numpy()
-                depth[at] += 1
-                np.subtract.at(depth, at + window, 1)
-                covered = np.cumsum(depth[:-1]) > 0
-                removed.append(int(covered.sum()))
-                kept.append(b" ".join([words[i] for i in np.flatnonzero(~covered)]))
+                removed.append(int(gone.sum()))
+                kept.append(b" ".join([words[i] for i in np.flatnonzero(~gone)]))
             yield pa.record_batch([part.column("row_hash"), pa.array(removed, pa.int64()),
                                    pa.array(kept, pa.binary()).cast(pa.string())],
                                   names=["row_hash", "n_removed", "kept_text"])
     return run
 
 
-def _repeated(names: DataFrame) -> DataFrame:
-    return names.groupBy("name").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("name")
-
-
 def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """Find and remove all windows of ``window`` words that also begin elsewhere.
 
@@ -189,25 +208,34 @@ def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     windows and so lose them all; texts shorter than a window lose nothing.
     """
     spark = docs.sparkSession
-    surveyed, suspects = scratch_path(spark, "survey"), scratch_path(spark, "suspects")
+    surveyed, suspects, single = (scratch_path(spark, x) for x in ("survey", "suspects", "windows"))
     (docs.select(F.col("doc_id").cast("long"), *_row_hash())
      .mapInArrow(_survey(window), "doc_id long, row_hash long, n_words long, sha256 string, "
-                                  "names array<long>, starts array<int>")
+                                  "names array<long>, wholes array<int>, starts array<int>")
      .write.parquet(surveyed))
     survey = spark.read.parquet(surveyed)
-    anchors = (survey.select("row_hash", F.explode(F.arrays_zip("names", "starts")).alias("a"))
-               .select("row_hash", F.col("a.names").alias("name"), F.col("a.starts").alias("start")))
-    shared = (join_hubs(anchors, _repeated(anchors), "name").groupBy("row_hash")
-              .agg(F.collect_set("start").alias("anchors")))
+    anchors = (survey.select("row_hash", F.explode(F.arrays_zip("names", "wholes", "starts"))
+                             .alias("a"))
+               .select("row_hash", F.col("a.names").alias("name"), F.col("a.wholes").alias("whole"),
+                       F.col("a.starts").alias("start")))
+    repeated = (anchors.groupBy("name")
+                .agg(F.count(F.lit(1)).alias("n"),
+                     (F.min("whole") == F.max("whole")).alias("same")).where("n > 1").drop("n"))
+    shared = (join_hubs(anchors.drop("whole"), repeated, "name").groupBy("row_hash")
+              .agg(F.collect_set(F.when(F.col("same"), F.col("start"))).alias("sure"),
+                   F.collect_set(F.when(~F.col("same"), F.col("start"))).alias("open")))
     docs.select(*_row_hash()).join(shared, "row_hash").write.parquet(suspects)
     suspect = spark.read.parquet(suspects)
-    windows = (suspect.mapInArrow(_windows(window), "row_hash long, start int, name long")
-               .checkpoint(eager=True))
-    covered = (join_hubs(windows, _repeated(windows), "name").groupBy("row_hash")
+    (suspect.where(F.size("open") > 0)
+     .mapInArrow(_windows(window), "row_hash long, start int, name long").write.parquet(single))
+    windows = spark.read.parquet(single)
+    repeated = windows.groupBy("name").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    covered = (join_hubs(windows, repeated, "name").groupBy("row_hash")
                .agg(F.collect_set("start").alias("starts")))
-    changed = (suspect.select("row_hash", "text").dropDuplicates(["row_hash"])
-               .join(covered, "row_hash")
-               .mapInArrow(_removal(window), "row_hash long, n_removed long, kept_text string"))
+    changed = (suspect.select("row_hash", "text", "sure").dropDuplicates(["row_hash"])
+               .join(covered, "row_hash", "left")
+               .mapInArrow(_removal(window), "row_hash long, n_removed long, kept_text string")
+               .where("n_removed > 0"))
     return (survey.select("doc_id", "row_hash", "n_words", "sha256")
             .join(changed, "row_hash", "left")
             .select("doc_id", "n_words", F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
