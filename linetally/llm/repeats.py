@@ -18,7 +18,7 @@ all occurrences of a window have the same anchor. This needs three steps:
    the windows are hashed and counted one by one.
 3. The words that repeated windows cover are removed.
 
-So only about every sixth word gives a row to shuffle, and few windows do.
+So only about every eighth word gives a row to shuffle, and few windows do.
 Counts combine before each shuffle, so a passage that very many documents share
 stays cheap.
 """
@@ -44,11 +44,12 @@ def merge_limits(window: int) -> tuple[list[int], int]:
     """The most words in a symbol after each round, and the margin that results.
 
     A run of two words can move the first sure cut by two words, a pair of up to
-    n words by n - 1. What is left between the margins must hold a whole symbol
-    wherever the cuts fall, which takes twice its length less one.
+    n words by n - 1. Half the window at least stays between the margins: the wider
+    the middle, the more windows share an anchor, and the fewer anchors are counted.
+    It always holds a whole symbol, which takes twice its length less one.
     """
     limits, margin = [], 2
-    while window - 2 * (margin + len(limits) + 1) >= 2 * (len(limits) + 2) - 1:
+    while window - 2 * (margin + len(limits) + 1) >= max(window / 2, 2 * (len(limits) + 2) - 1):
         limits.append(len(limits) + 2)
         margin += limits[-1] - 1
     return limits, margin if limits else 0
