@@ -7,6 +7,7 @@ same shape from plain text files so the jobs also run on files as they land.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ LANDINGS = (
     "text_lines",
     "station_lines",
     "patent_lines",
+    "patent_family_lines",
     "year_temp_lines",
     "salary_lines",
     "patient_lines",
@@ -32,6 +34,19 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table that a job adds to, with no rows before the job first wrote any.
+
+    Only a missing path counts as "nothing written yet"; any other failure is raised.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as failure:
+        if failure.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text files as a landing: ``line_id``, ``file_name``, ``line``.
 

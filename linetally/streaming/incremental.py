@@ -1,33 +1,34 @@
 """Incremental batch merge of newly landed calls into per-caller STD minutes.
 
 Each run reads the call lines that arrived after the previous run's cut-off,
-drops line_ids an earlier run already merged, and upserts the new minutes and
-calls into a table keyed by caller. Layout under the table folder, each part
-partitioned by ``run``:
+drops line_ids an earlier run already merged, and adds what the rest changes.
+Parts of the table folder:
 
-- ``table``: the per-caller table as of each run (``caller``, ``minutes``, ``calls``);
+- ``changes``: minutes and calls that each run adds per caller;
 - ``seen``: line_ids merged by each run, also partitioned by ``line_id``
   range so a run reads only the ranges its new lines fall in;
 - ``quarantine``: malformed lines met by each run;
 - ``runs``: one row per committed run with its arrival cut-off, written last.
 
-A run is committed only once its ``runs`` row exists. A failed run leaves no
-such row, so repeating it recomputes the same run number and overwrites its
-partial partitions: nothing is counted twice.
+Every attempt at a run writes under an id of its own, which its ``runs`` row
+names. Readers take only the attempts named there, so whatever a failed attempt
+left behind is never read, also if the run is repeated with another cut-off.
+A run writes only rows for callers with new calls, never the whole table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from linetally.functions.times import elapsed_seconds, whole_minutes
-from linetally.operators.joins import join_lookup
+from linetally.session import checkpoint_dir
 from linetally.sources import parsers
+from linetally.sources.landing import read_written
 
 
 @dataclass(frozen=True)
@@ -40,42 +41,45 @@ class RunInfo:
 # line_ids per range partition of the ``seen`` table.
 ID_RANGE = 10_000_000
 
+RUNS = "run int, attempt string, cutoff timestamp, merged_calls long"
+SEEN = "line_id long, id_range long, attempt string"
+CHANGES = "caller string, minutes long, calls long, attempt string"
+
 
 def _id_range(line_id: str = "line_id"):
     return F.floor(F.col(line_id) / F.lit(ID_RANGE)).cast("long")
 
 
 def _write(df: DataFrame, path: str, *partitions: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*(partitions or ("run",))).parquet(path))
+    df.write.mode("append").partitionBy(*partitions).parquet(path)
+
+
+def _committed(spark: SparkSession, table_dir: str, part: str, schema: str) -> DataFrame:
+    """Rows of ``part`` that committed runs wrote."""
+    runs = read_written(spark, f"{table_dir}/runs", RUNS).select("attempt")
+    return read_written(spark, f"{table_dir}/{part}", schema).join(runs, "attempt", "left_semi")
 
 
 def last_run(spark: SparkSession, table_dir: str) -> tuple[int, dt.datetime | None]:
     """Number and cut-off of the last committed run (0 and None before the first)."""
-    try:
-        runs = spark.read.parquet(f"{table_dir}/runs")
-    except AnalysisException:
-        return 0, None
-    row = runs.agg(F.max_by("cutoff", "run").alias("cutoff"), F.max("run").alias("run")).first()
-    if row is None or row["run"] is None:
-        return 0, None
-    return int(row["run"]), row["cutoff"]
+    row = read_written(spark, f"{table_dir}/runs", RUNS).agg(
+        F.max_by("cutoff", "run").alias("cutoff"), F.max("run").alias("run")).first()
+    return int(row["run"] or 0), row["cutoff"]
 
 
 def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per-caller STD minutes and calls as of the last committed run."""
-    run, _ = last_run(spark, table_dir)
-    if run == 0:
+    if last_run(spark, table_dir)[0] == 0:
         raise ValueError(f"no committed run in {table_dir}")
-    return (spark.read.parquet(f"{table_dir}/table").where(F.col("run") == run)
-            .select("caller", "minutes", "calls"))
+    return _committed(spark, table_dir, "changes", CHANGES).groupBy("caller").agg(
+        F.sum("minutes").alias("minutes"), F.sum("calls").alias("calls"))
 
 
 def merge_new_calls(spark: SparkSession, landing: DataFrame, table_dir: str,
                     cutoff: dt.datetime | None = None) -> RunInfo:
     """Merge call lines that arrived after the last cut-off (up to ``cutoff``)."""
     previous, lower = last_run(spark, table_dir)
-    run = previous + 1
+    run, attempt = previous + 1, uuid.uuid4().hex
     window = landing
     if lower is not None:
         window = window.where(F.col("arrived_at") > F.lit(lower))
@@ -85,46 +89,21 @@ def merge_new_calls(spark: SparkSession, landing: DataFrame, table_dir: str,
 
     parsed = parsers.call_records(window)
     calls = (parsed.rows.where(F.col("std"))
-             .select("line_id", "caller",
-                     whole_minutes(elapsed_seconds("start_ts", "end_ts")).alias("minutes"))
-             .cache())
-    if previous:
-        # Joining on the range column lets dynamic partition pruning skip
-        # every range of earlier runs that holds none of the new lines.
-        merged = spark.read.parquet(f"{table_dir}/seen").where(F.col("run") < run)
-        new_ids = calls.select("line_id", _id_range().alias("id_range"))
-        already = join_lookup(merged, new_ids, ["id_range", "line_id"], "left_semi").select(
-            "line_id")
-        fresh = calls.join(already, "line_id", "left_anti")
-    else:
-        fresh = calls
-    fresh = fresh.cache()
-
-    delta = fresh.groupBy("caller").agg(F.sum("minutes").alias("d_minutes"),
-                                        F.count(F.lit(1)).alias("d_calls"))
-    if previous:
-        before = (spark.read.parquet(f"{table_dir}/table").where(F.col("run") == previous)
-                  .select("caller", "minutes", "calls"))
-        table = (before.join(delta, "caller", "full_outer")
-                 .select("caller",
-                         (F.coalesce("minutes", F.lit(0)) + F.coalesce("d_minutes", F.lit(0)))
-                         .cast("long").alias("minutes"),
-                         (F.coalesce("calls", F.lit(0)) + F.coalesce("d_calls", F.lit(0)))
-                         .cast("long").alias("calls")))
-    else:
-        table = delta.select("caller", F.col("d_minutes").cast("long").alias("minutes"),
-                             F.col("d_calls").cast("long").alias("calls"))
-
-    tag = F.lit(run)
-    _write(fresh.select("line_id", _id_range().alias("id_range"), tag.alias("run")),
-           f"{table_dir}/seen", "id_range", "run")
-    _write(parsed.rejects.withColumn("run", tag), f"{table_dir}/quarantine")
-    _write(table.withColumn("run", tag), f"{table_dir}/table")
+             .select("line_id", _id_range().alias("id_range"), "caller",
+                     whole_minutes(elapsed_seconds("start_ts", "end_ts")).alias("minutes")))
+    # Joining on the range column too lets dynamic partition pruning skip every
+    # range of earlier runs that holds none of the new lines.
+    seen = _committed(spark, table_dir, "seen", SEEN).select("id_range", "line_id")
+    # Stored, since the parts it is made of change below.
+    checkpoint_dir(spark)
+    fresh = calls.join(seen, ["id_range", "line_id"], "left_anti").checkpoint()
+    changes = fresh.groupBy("caller").agg(F.sum("minutes").cast("long").alias("minutes"),
+                                          F.count(F.lit(1)).alias("calls"))
+    tag = F.lit(attempt).alias("attempt")
+    _write(fresh.select("line_id", "id_range", tag), f"{table_dir}/seen", "id_range", "attempt")
+    _write(parsed.rejects.select("*", tag), f"{table_dir}/quarantine", "attempt")
+    _write(changes.select("*", tag), f"{table_dir}/changes", "attempt")
     merged_calls = fresh.count()
-    marker = spark.range(1).select(tag.alias("run"),
-                                   F.lit(new_cutoff).cast("timestamp").alias("cutoff"),
-                                   F.lit(merged_calls).alias("merged_calls"))
-    _write(marker, f"{table_dir}/runs")
-    calls.unpersist()
-    fresh.unpersist()
+    row = spark.createDataFrame([(run, attempt, new_cutoff, merged_calls)], RUNS)
+    _write(row, f"{table_dir}/runs")
     return RunInfo(run, new_cutoff, merged_calls)

@@ -23,7 +23,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from linetally.functions.text import corpus_tokens
 from linetally.functions.times import elapsed_seconds, utc_hour_start, whole_minutes
@@ -31,8 +30,15 @@ from linetally.plans import weather
 from linetally.plans.calls import CALL_RECORDS_SQL, MIN_MINUTES
 from linetally.plans.patients import deidentify
 from linetally.sources import parsers
+from linetally.sources.landing import read_written
 from linetally.streaming.result_log import BATCH_COLUMN, append_updates, compact, read_current
 
+# Keys and values of the keyed results.
+WORD_COUNTS = ["word string"], ["n long"]
+LISTENER_TOTALS = ["user_id int"], ["shared long", "radio long", "total long", "skipped long"]
+CALLER_MINUTES = ["caller string"], ["minutes long"]
+HOURLY_MINUTES = ["caller string", "window_start timestamp"], ["calls long", "minutes long"]
+
 # Micro-batches between snapshots of a keyed result log.
 COMPACT_EVERY = 20
 
@@ -125,11 +131,11 @@ def word_count_stream(lines: DataFrame, paths: StreamPaths,
     counts = (lines.select(F.explode(corpus_tokens("line")).alias("word"))
               .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
     return [_log_sink(counts, paths.result, paths.checkpoint("result"), available_now,
-                      ["word"], ["n"])]
+                      *WORD_COUNTS)]
 
 
 def read_word_count(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return read_current(spark, paths.result, ["word"], ["n"])
+    return read_current(spark, paths.result, *WORD_COUNTS)
 
 
 def listener_activity_stream(lines: DataFrame, paths: StreamPaths,
@@ -147,12 +153,12 @@ def listener_activity_stream(lines: DataFrame, paths: StreamPaths,
         F.count(F.lit(1)).alias("total"),
         F.sum(F.col("skipped").cast("long")).alias("skipped"))
     return [_log_sink(totals, paths.result, paths.checkpoint("result"), available_now,
-                      ["user_id"], ["shared", "radio", "total", "skipped"]),
+                      *LISTENER_TOTALS),
             _quarantine(parsed.rejects, paths, available_now)]
 
 
 def read_listener_activity(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return read_current(spark, paths.result, ["user_id"], ["shared", "radio", "total", "skipped"])
+    return read_current(spark, paths.result, *LISTENER_TOTALS)
 
 
 def heavy_callers_stream(lines: DataFrame, paths: StreamPaths, min_minutes: int = MIN_MINUTES,
@@ -168,12 +174,12 @@ def heavy_callers_stream(lines: DataFrame, paths: StreamPaths, min_minutes: int
                        .alias("minutes"))
                .groupBy("caller").agg(F.sum("minutes").alias("minutes")))
     return [_log_sink(minutes, paths.result, paths.checkpoint("result"), available_now,
-                      ["caller"], ["minutes"], present=F.col("minutes") >= F.lit(min_minutes)),
+                      *CALLER_MINUTES, present=F.col("minutes") >= F.lit(min_minutes)),
             _quarantine(parsed.rejects, paths, available_now)]
 
 
 def read_heavy_callers(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return read_current(spark, paths.result, ["caller"], ["minutes"])
+    return read_current(spark, paths.result, *CALLER_MINUTES)
 
 
 def deidentify_stream(lines: DataFrame, paths: StreamPaths, key: bytes | str,
@@ -228,10 +234,7 @@ def hourly_std_minutes_stream(lines: DataFrame, paths: StreamPaths,
 
 def _horizon_before(spark: SparkSession, path: str, batch_id: int):
     """The arrival horizon recorded by the batches before ``batch_id``, if any."""
-    try:
-        log = spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    log = read_written(spark, path, f"horizon timestamp, {BATCH_COLUMN} long")
     return log.where(F.col(BATCH_COLUMN) < batch_id).agg(F.max("horizon")).first()[0]
 
 
@@ -247,7 +250,7 @@ def _merge_hourly(batch: DataFrame, batch_id: int, paths: StreamPaths) -> None:
     """
     spark = batch.sparkSession
     append_updates(batch, paths.result, batch_id)
-    _maybe_compact(spark, paths.result, ["caller", "window_start"], ["calls", "minutes"],
+    _maybe_compact(spark, paths.result, *HOURLY_MINUTES,
                    batch_id)
     previous = _horizon_before(spark, paths.horizon, batch_id)
     latest = batch.agg(F.max("last_arrival")).first()[0]
@@ -264,24 +267,21 @@ def _merge_hourly(batch: DataFrame, batch_id: int, paths: StreamPaths) -> None:
     if previous is not None:
         band = band & (F.unix_seconds("window_start") >
                        F.unix_seconds(F.lit(previous).cast("timestamp")) - F.lit(lag))
-    closing = read_current(spark, paths.result, ["caller", "window_start"],
-                           ["calls", "minutes"]).where(band)
+    closing = read_current(spark, paths.result, *HOURLY_MINUTES).where(band)
     (closing.withColumn(BATCH_COLUMN, F.lit(int(batch_id)).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BATCH_COLUMN).parquet(paths.closed))
 
 
 def read_hourly_std_minutes(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return read_current(spark, paths.result, ["caller", "window_start"], ["calls", "minutes"])
+    return read_current(spark, paths.result, *HOURLY_MINUTES)
 
 
 def closed_hourly_windows(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Windows emitted as final: they can no longer change."""
-    try:
-        closed = spark.read.parquet(paths.closed)
-    except AnalysisException:
-        return read_hourly_std_minutes(spark, paths).where(F.lit(False))
-    return closed.select("caller", "window_start", "calls", "minutes")
+    return read_written(spark, paths.closed, "caller string, window_start timestamp, "
+                                             "calls long, minutes long").select(
+        "caller", "window_start", "calls", "minutes")
 
 
 # Jobs bound to a folder of landing tables: each streams the named table to
@@ -315,11 +315,10 @@ def run_streaming_heavy_callers(spark: SparkSession, base_dir: str) -> DataFrame
     return read_heavy_callers(spark, paths)
 
 
-def run_streaming_deidentify_patients(spark: SparkSession, base_dir: str) -> DataFrame:
-    from linetally.plans.patients import SAMPLE_KEY
-
+def run_streaming_deidentify_patients(spark: SparkSession, base_dir: str,
+                                      key: bytes) -> DataFrame:
     paths = _run(spark, base_dir, "patient_lines", "streaming-deidentify",
-                 lambda s, p: deidentify_stream(s, p, SAMPLE_KEY, available_now=True))
+                 lambda s, p: deidentify_stream(s, p, key, available_now=True))
     return read_records(spark, paths)
 
 

@@ -14,6 +14,9 @@ writes the current table as a snapshot (``_base/through=<id>``) and records
 it in ``_compactions``; reads then combine the newest snapshot with only the
 batches after it, which partition pruning selects. Nothing is ever deleted:
 older partitions stay for audit and are simply no longer read.
+
+Columns are given with their types, as in ``"n long"``, so that a table can be
+read before its stream has written a row.
 """
 
 from __future__ import annotations
@@ -22,7 +25,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from linetally.sources.landing import read_written
 
 BATCH_COLUMN = "batch_id"
 PRESENT_COLUMN = "_present"
@@ -46,11 +50,12 @@ def append_updates(updates: DataFrame, path: str, batch_id: int,
                          path, BATCH_COLUMN)
 
 
+def _names(columns: Sequence[str]) -> list[str]:
+    return [c.split()[0] for c in columns]
+
+
 def _last_compaction(spark: SparkSession, path: str) -> int | None:
-    try:
-        marks = spark.read.parquet(f"{path}/_compactions")
-    except AnalysisException:
-        return None
+    marks = read_written(spark, f"{path}/_compactions", f"{THROUGH_COLUMN} long, mark long")
     return marks.agg(F.max(THROUGH_COLUMN)).first()[0]
 
 
@@ -58,13 +63,15 @@ def read_current(spark: SparkSession, path: str, keys: Sequence[str],
                  values: Sequence[str]) -> DataFrame:
     """The table as of the latest recorded batch: one row per present key."""
     through = _last_compaction(spark, path)
-    columns = [*keys, *values, PRESENT_COLUMN, BATCH_COLUMN]
-    log = spark.read.parquet(path)
+    fields = ", ".join([*keys, *values])
+    keys, values = _names(keys), _names(values)
+    log = read_written(spark, path, f"{fields}, {PRESENT_COLUMN} boolean, {BATCH_COLUMN} long")
     if through is not None:
-        base = (spark.read.parquet(f"{path}/_base").where(F.col(THROUGH_COLUMN) == through)
+        base = (read_written(spark, f"{path}/_base", f"{fields}, {THROUGH_COLUMN} long")
+                .where(F.col(THROUGH_COLUMN) == through)
                 .select(*keys, *values, F.lit(True).alias(PRESENT_COLUMN),
                         F.lit(int(through)).cast("long").alias(BATCH_COLUMN)))
-        log = base.unionByName(log.where(F.col(BATCH_COLUMN) > through).select(*columns))
+        log = base.unionByName(log.where(F.col(BATCH_COLUMN) > through))
     latest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*[F.col(v) for v in values], F.col(PRESENT_COLUMN)),
                  F.col(BATCH_COLUMN)).alias("_row"))

@@ -193,13 +193,13 @@ def test_result_log_compaction_keeps_the_table(spark):
     schema = "k string, v long"
     append_updates(spark.createDataFrame([("a", 1), ("b", 2)], schema), path, 0)
     append_updates(spark.createDataFrame([("a", 5)], schema), path, 1)
-    compact(spark, path, ["k"], ["v"], 1)
+    compact(spark, path, ["k string"], ["v long"], 1)
     append_updates(spark.createDataFrame([("b", 0), ("c", 3)], schema), path, 2,
                    present=F.col("v") > 0)
-    assert rows(read_current(spark, path, ["k"], ["v"])) == [("a", 5), ("c", 3)]
-    compact(spark, path, ["k"], ["v"], 2)
+    assert rows(read_current(spark, path, ["k string"], ["v long"])) == [("a", 5), ("c", 3)]
+    compact(spark, path, ["k string"], ["v long"], 2)
     append_updates(spark.createDataFrame([("b", 7)], schema), path, 3)
-    assert rows(read_current(spark, path, ["k"], ["v"])) == [("a", 5), ("b", 7), ("c", 3)]
+    assert rows(read_current(spark, path, ["k string"], ["v long"])) == [("a", 5), ("b", 7), ("c", 3)]
 
 
 def test_streams_compact_their_result_logs(spark, monkeypatch):
