@@ -7,31 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linetally.operators.joins import join_lookup
-
-
-def once_per_key(df: DataFrame, key: str = "line_id") -> DataFrame:
-    """One row per ``key``; use where rows sharing a key are copies."""
-    return df.dropDuplicates([key])
-
 
 def redeliveries(df: DataFrame, key: str = "line_id",
                  columns: Sequence[str] | None = None) -> DataFrame:
     """Keys that occur in more than one row, with copy count and agreement.
 
     Returns ``key``, ``copies`` (rows with that key, at least 2) and
-    ``identical`` (all those rows equal in every column, nulls equal).
-
-    First a hash aggregation counts rows per key, which only needs the key
-    and aggregates map-side; only the keys seen twice or more (a small share
-    in a healthy landing) are joined back, and for those the distinct
-    versions of the rows are counted.
+    ``identical`` (all those rows equal in every column, nulls equal). Rows are
+    compared by a 64-bit hash of their columns and of which of them are null, so
+    one aggregation does it and only the key and two hashes travel.
     """
     cols = [c for c in (columns or df.columns) if c != key]
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
-    repeated = join_lookup(df.select(key, *cols), counts.select(key), key, "left_semi")
-    versions = (repeated.groupBy(key, *cols).agg(F.lit(1).alias("_v"))
-                .groupBy(key).agg(F.count(F.lit(1)).alias("_versions")))
-    return (counts.join(versions, key)
-            .select(key, F.col("copies").cast("long"),
-                    (F.col("_versions") == 1).alias("identical")))
+    content = F.xxhash64(*[F.col(c).isNull() for c in cols], *cols)
+    return (df.select(key, content.alias("_content")).groupBy(key)
+            .agg(F.count(F.lit(1)).alias("copies"),
+                 (F.min("_content") == F.max("_content")).alias("identical"))
+            .where(F.col("copies") > 1))

@@ -1,9 +1,8 @@
 """Iterative graph operators on edge tables: connected components and PageRank.
 
-Both iterate joins and aggregations until a fixpoint. The edge side is
-hash-partitioned by its source node once and kept; the per-node state is kept
-in the same partitioning, so a round shuffles node-sized data, never the
-edges again. Each round's state, which has one row per node, is checkpointed
+Both iterate joins and aggregations until a fixpoint. PageRank deals its edges to
+the tasks once, by source node and, for a hub, by part of its edges; a round then
+shuffles node-sized data, never the edges again. Each round's state, which has one row per node, is checkpointed
 to the session's checkpoint folder: that cuts the lineage, so a lost executor
 recomputes at most one round, and keeps plans from growing with the rounds.
 
@@ -18,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from linetally.operators.joins import BROADCAST_ROW_LIMIT
+from linetally.operators.joins import join_hubs
 from linetally.session import checkpoint_dir
 
 
@@ -48,19 +47,6 @@ def _next_round(df: DataFrame, **metrics) -> tuple[DataFrame, dict]:
     return state, observation.get
 
 
-def join_hubs(edges: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-    """Inner join in which a ``key`` holding many ``edges`` may be split over tasks.
-
-    Adaptive execution splits a skewed join only if both sides are shuffled for
-    the join itself. ``lookup`` usually comes out of an aggregation by ``key``
-    and would keep that partitioning; a second key, which follows from the
-    first, makes it be dealt again. It has one row per key, so this is cheap.
-    """
-    second = F.pmod(F.xxhash64(key), F.lit(2))
-    return (edges.withColumn("_second", second)
-            .join(lookup.withColumn("_second", second), [key, "_second"]).drop("_second"))
-
-
 def component_links(edges: DataFrame) -> DataFrame:
     """Link every node to the smallest node of its component.
 
@@ -107,32 +93,42 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return join_hubs(labels, sizes, "component").select("node", "component", "size")
 
 
+# Edges of one node that a task handles together.
+HUB_EDGES = 100_000
+
+
 def pagerank(nodes: DataFrame, weighted_edges: DataFrame, damping: float = 0.85,
-             tolerance: float = 1e-10, max_rounds: int = 500) -> DataFrame:
+             tolerance: float = 1e-10, max_rounds: int = 500,
+             hub_edges: int = HUB_EDGES) -> DataFrame:
     """PageRank with uniform teleport and uniform spreading of dangling mass.
 
     ``nodes`` has ``node``; ``weighted_edges`` has ``src``, ``dst`` and a
     positive ``weight`` (self-loops are ignored). Returns ``node`` and
     ``rank``, summing to 1. Power iteration stops when no rank moves by more
-    than ``tolerance`` relative to its value.
+    than ``tolerance`` relative to its value; it raises ``RuntimeError`` if that
+    takes more than ``max_rounds``. The edges of a node with more than
+    ``hub_edges`` are split into parts, each of which gets a copy of its rank.
     """
     spark = nodes.sparkSession
     checkpoint_dir(spark)
     parts = _partitions(nodes)
     edges = (weighted_edges.where(F.col("src") != F.col("dst"))
              .groupBy("src", "dst").agg(F.sum("weight").cast("double").alias("w")))
-    out_weight = edges.groupBy("src").agg(F.sum("w").alias("total"))
-    transitions = (edges.join(out_weight, "src")
+    out = edges.groupBy("src").agg(
+        F.sum("w").alias("total"),
+        F.ceil(F.count(F.lit(1)) / F.lit(hub_edges)).cast("int").alias("parts"))
+    transitions = (join_hubs(edges, out, "src")
                    .select(F.col("src").alias("node"), "dst",
+                           F.pmod(F.xxhash64("dst"), "parts").cast("int").alias("part"),
                            (F.col("w") / F.col("total")).alias("p"))
-                   .repartition(parts, "node")
+                   .repartition(parts, "node", "part")
                    .checkpoint(eager=True))
-    has_out = out_weight.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
     node_set, counted = _next_round(
-        nodes.select("node").distinct().join(has_out, "node", "left")
-        .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"))
+        nodes.select("node").distinct()
+        .join(out.select(F.col("src").alias("node"), "parts"), "node", "left")
+        .select("node", F.coalesce("parts", F.lit(0)).alias("parts"))
         .repartition(parts, "node"),
-        nodes=F.count(F.lit(1)), dangling_nodes=F.sum((~F.col("has_out")).cast("long")))
+        nodes=F.count(F.lit(1)), dangling_nodes=F.sum((F.col("parts") == 0).cast("long")))
     n = counted["nodes"] or 0
     if n == 0:
         return node_set.select("node", F.lit(None).cast("double").alias("rank"))
@@ -140,19 +136,51 @@ def pagerank(nodes: DataFrame, weighted_edges: DataFrame, damping: float = 0.85,
     ranks = node_set.withColumn("rank", F.lit(1.0 / n))
     dangling = (counted["dangling_nodes"] or 0) / n
     for _ in range(max_rounds):
-        flow = (transitions.join(ranks.select("node", "rank"), "node")
+        copies = (ranks.where(F.col("parts") > 0)
+                  .select("node", "rank",
+                          F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")))
+        flow = (transitions.join(copies, ["node", "part"])
                 .groupBy(F.col("dst").alias("node"))
                 .agg(F.sum(F.col("rank") * F.col("p")).alias("inflow")))
         base = (1.0 - damping) / n + damping * dangling / n
         new_rank = F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))
         step = (ranks.join(flow, "node", "left")
-                .select("node", "has_out", new_rank.alias("rank"),
+                .select("node", "parts", new_rank.alias("rank"),
                         (F.abs(F.col("rank") - new_rank) / new_rank).alias("_moved")))
         step, stats = _next_round(
-            step, dangling=F.sum(F.when(~F.col("has_out"), F.col("rank")).otherwise(0.0)),
+            step, dangling=F.sum(F.when(F.col("parts") == 0, F.col("rank")).otherwise(0.0)),
             moved=F.max("_moved"))
         ranks = step.drop("_moved")
         dangling = stats["dangling"] or 0.0
-        if stats["moved"] is not None and stats["moved"] < tolerance:
-            break
-    return ranks.select("node", "rank")
+        if stats["moved"] < tolerance:
+            return ranks.select("node", "rank")
+    raise RuntimeError(f"PageRank still moves by {stats['moved']:.1e} after {max_rounds} rounds")
+
+
+def reachable(edges: DataFrame) -> DataFrame:
+    """Every pair of nodes joined by a directed path: ``top``, ``node``, ``depth``.
+
+    ``edges`` has ``src`` and ``dst``; ``depth`` is the length of the shortest path.
+    A node is not below itself. After each round all paths of up to ``reach`` edges
+    are known. Longer ones begin with a shortest path of exactly ``reach`` edges, so
+    only those pairs are joined on, and the rounds grow with the logarithm of the
+    longest path.
+    """
+    checkpoint_dir(edges.sparkSession)
+    ends = {"longest": F.max("depth")}
+    pairs, found = _next_round(
+        edges.where(F.col("src") != F.col("dst"))
+        .select(F.col("src").alias("top"), F.col("dst").alias("node"), F.lit(1).alias("depth"))
+        .distinct(), **ends)
+    reach = 1
+    while found["longest"] == reach:
+        onward = pairs.select(F.col("top").alias("middle"), F.col("node").alias("below"),
+                              F.col("depth").alias("more"))
+        longer = (pairs.where(F.col("depth") == reach).join(onward, F.col("node") == F.col("middle"))
+                  .where(F.col("top") != F.col("below"))
+                  .select("top", F.col("below").alias("node"),
+                          (F.col("depth") + F.col("more")).alias("depth")))
+        pairs, found = _next_round(
+            pairs.union(longer).groupBy("top", "node").agg(F.min("depth").alias("depth")), **ends)
+        reach *= 2
+    return pairs

@@ -23,14 +23,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.functions.times import utc_date
-from linetally.operators.joins import BROADCAST_ROW_LIMIT
+from linetally.operators.joins import join_hubs
 from linetally.plans.calls import calls_of, std_calls, with_durations
 from linetally.plans.listening import events_of
 
-# Bounds for a shrinkage strength (pseudo-plays of prior evidence).
-MIN_STRENGTH = 1.0
-MAX_STRENGTH = 10_000.0
-
 # Smoothing factors tried by the forecast backtest.
 ALPHAS = (0.1, 0.2, 0.3, 0.5, 0.7, 0.9)
 
@@ -43,26 +39,25 @@ def _clip(p: Column, eps: float = 1e-6) -> Column:
     return F.least(F.greatest(p, F.lit(eps)), F.lit(1.0 - eps))
 
 
-def _strength(groups: DataFrame, mean: float) -> tuple[float, int]:
-    """Method-of-moments Beta concentration for per-group rates around ``mean``.
+def _spreads(groups: DataFrame, mean: float) -> tuple[float, float]:
+    """Spread of single plays and of the groups' true rates, by the method of moments.
 
-    The spread of the observed rates, less the binomial noise expected at
-    each group's size, estimates the spread of the true rates. Also returns
-    the number of groups.
+    The spread of the observed rates, less the binomial noise expected at each
+    group's size, estimates that of the true rates. Their ratio is the number of
+    plays that the overall rate weighs.
     """
     stats = groups.agg(
-        F.count(F.lit(1)).alias("g"),
         F.avg((F.col("k") / F.col("n") - F.lit(mean)) ** 2).alias("spread"),
         F.avg(F.lit(1.0) / F.col("n")).alias("inv_n")).first()
-    count = int(stats["g"] or 0) if stats else 0
-    if count < 2:
-        return MAX_STRENGTH, count
-    noise = mean * (1.0 - mean) * stats["inv_n"]
-    true_spread = (stats["spread"] or 0.0) - noise
-    if true_spread <= 0.0:
-        return MAX_STRENGTH, count
-    strength = mean * (1.0 - mean) / true_spread - 1.0
-    return min(max(strength, MIN_STRENGTH), MAX_STRENGTH), count
+    single = mean * (1.0 - mean)
+    between = max(stats["spread"] - single * stats["inv_n"], 0.0)
+    return max(single - between, 0.0), between
+
+
+def _shrunk(prior: Column, spreads: tuple[float, float]) -> Column:
+    """The rate of ``k`` in ``n`` plays, drawn to ``prior``; without a spread, ``prior`` itself."""
+    within, between = (F.lit(x) for x in spreads)
+    return (F.col("k") * between + prior * within) / (F.col("n") * between + within)
 
 
 def skip_propensity(events: DataFrame) -> DataFrame:
@@ -81,25 +76,17 @@ def skip_propensity(events: DataFrame) -> DataFrame:
 
     users = pairs.groupBy("user_id").agg(F.sum("n").alias("n"), F.sum("k").alias("k"))
     tracks = pairs.groupBy("track_id").agg(F.sum("n").alias("n"), F.sum("k").alias("k"))
-    (s_user, n_users), (s_track, n_tracks) = _strength(users, mean), _strength(tracks, mean)
-    user_rate = users.select("user_id", ((F.col("k") + s_user * mean) /
-                                         (F.col("n") + s_user)).alias("p_user"))
-    track_rate = tracks.select("track_id", ((F.col("k") + s_track * mean) /
-                                            (F.col("n") + s_track)).alias("p_track"))
+    of_users, of_tracks = _spreads(users, mean), _spreads(tracks, mean)
+    user_rate = users.select("user_id", _shrunk(F.lit(mean), of_users).alias("p_user"))
+    track_rate = tracks.select("track_id", _shrunk(F.lit(mean), of_tracks).alias("p_track"))
 
     logit_mean = math.log(mean / (1.0 - mean))
     prior = F.lit(1.0) / (F.lit(1.0) + F.exp(-(
         _logit(_clip(F.col("p_user"))) + _logit(_clip(F.col("p_track"))) - F.lit(logit_mean))))
-    # One row per user or track: broadcast each side whose counted size allows it.
-    if n_users <= BROADCAST_ROW_LIMIT:
-        user_rate = F.broadcast(user_rate)
-    if n_tracks <= BROADCAST_ROW_LIMIT:
-        track_rate = F.broadcast(track_rate)
-    with_prior = pairs.join(user_rate, "user_id").join(track_rate, "track_id")
-    with_prior = with_prior.withColumn("prior", prior)
-    s_pair = min(s_user, s_track)
-    scored = with_prior.withColumn(
-        "skip_probability", (F.col("k") + s_pair * F.col("prior")) / (F.col("n") + s_pair))
+    with_prior = join_hubs(join_hubs(pairs, user_rate, "user_id"), track_rate, "track_id")
+    # The prior weighs as many plays as the weaker of the two.
+    spreads = min(of_users, of_tracks, key=lambda x: x[0] / x[1] if x[1] else math.inf)
+    scored = with_prior.withColumn("skip_probability", _shrunk(prior, spreads))
     return scored.select("user_id", "track_id", F.col("n").alias("plays"),
                          F.col("k").alias("skips"), "skip_probability")
 

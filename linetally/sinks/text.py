@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linetally.operators.rank import sort_by_key
+
 
 def _text(c: Column | str) -> Column:
     col = F.col(c) if isinstance(c, str) else c
@@ -27,7 +29,7 @@ def key_value_lines(df: DataFrame, key: str, values: Sequence[Column | str]) ->
 def write_key_value(df: DataFrame, path: str, key: str, values: Sequence[Column | str],
                     sort: bool = True) -> None:
     """Write ``key<TAB>values`` lines, ascending by the typed key."""
-    ordered = df.orderBy(key) if sort else df
+    ordered = sort_by_key(df, key) if sort else df
     ordered.select(key_value_lines(ordered, key, values).alias("value")).write.text(path)
 
 
