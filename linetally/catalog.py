@@ -25,7 +25,7 @@ from linetally.plans import (
 )
 from linetally.streaming import jobs as streaming
 
-ANALYSES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+ANALYSES: dict[str, Callable[..., DataFrame]] = {
     "word_count": words.run_word_count,
     "word_length_histogram": words.run_word_length_histogram,
     "token_occurrences": words.run_token_occurrences,
@@ -38,6 +38,8 @@ ANALYSES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "folded_word_count": words.run_folded_word_count,
     "corpus_file_stats": words.run_corpus_file_stats,
     "read_text_lines": words.run_read_text_lines,
+    "file_keywords": words.run_file_keywords,
+    "word_collocations": words.run_word_collocations,
     "parse_station_readings": weather.run_parse_station_readings,
     "hot_cold_days": weather.run_hot_cold_days,
     "station_temperature_extremes": weather.run_station_temperature_extremes,
@@ -46,10 +48,12 @@ ANALYSES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "hot_streaks": weather.run_hot_streaks,
     "repeated_observations": weather.run_repeated_observations,
     "station_coverage_gaps": weather.run_station_coverage_gaps,
+    "station_monthly_anomalies": weather.run_station_monthly_anomalies,
     "parse_patent_pairs": patents.run_parse_patent_pairs,
     "sub_patent_count": patents.run_sub_patent_count,
     "patent_distinct_sub_count": patents.run_patent_distinct_sub_count,
     "repeated_patent_pairs": patents.run_repeated_patent_pairs,
+    "patent_family_sizes": patents.run_patent_family_sizes,
     "parse_year_temperatures": temperatures.run_parse_year_temperatures,
     "yearly_max_temperature": temperatures.run_yearly_max_temperature,
     "yearly_temperature_range": temperatures.run_yearly_temperature_range,
@@ -74,6 +78,8 @@ ANALYSES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "user_track_plays": listening.run_user_track_plays,
     "skip_rate_by_user": listening.run_skip_rate_by_user,
     "listener_sessions": listening.run_listener_sessions,
+    "weekly_track_chart": listening.run_weekly_track_chart,
+    "listener_retention": listening.run_listener_retention,
     "skip_propensity": models.run_skip_propensity,
     "parse_call_records": calls.run_parse_call_records,
     "std_calls": calls.run_std_calls,
@@ -93,6 +99,8 @@ ANALYSES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "approx_distinct_callees_per_caller": calls.run_approx_distinct_callees_per_caller,
     "approx_std_call_quantiles": calls.run_approx_std_call_quantiles,
     "top_std_callers": calls.run_top_std_callers,
+    "peak_concurrent_calls": calls.run_peak_concurrent_calls,
+    "simultaneous_calls": calls.run_simultaneous_calls,
     "call_graph_components": call_graph.run_call_graph_components,
     "caller_rank": call_graph.run_caller_rank,
     "call_volume_forecast": models.run_call_volume_forecast,
@@ -106,3 +114,7 @@ ANALYSES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "streaming_hourly_std_minutes": streaming.run_streaming_hourly_std_minutes,
     "incremental_caller_minutes_merge": streaming.run_incremental_caller_minutes_merge,
 }
+
+# Analyses that also take the AES key, as ``key``.
+KEYED = {"deidentify_patients", "deidentify_patients_reference_layout", "reidentify_patients",
+         "ciphertext_frequency_audit", "streaming_deidentify_patients"}

@@ -5,7 +5,7 @@ Usage::
     python -m linetally.cli JOB --input PATH --output DIR [--quarantine DIR]
                             [--strict] [--text] [--key-file FILE] [--master URL]
 
-    python -m linetally.cli table NAME --tables DIR --output DIR
+    python -m linetally.cli table NAME --tables DIR --output DIR [--key-file FILE]
 
     python -m linetally.cli stream JOB --landing DIR --out DIR [--once]
                             [--files-per-batch N] [--key-file FILE]
@@ -13,9 +13,10 @@ Usage::
     python -m linetally.cli merge --input PATH --table DIR [--cutoff TIME]
 
 ``--input`` is a landing table (Parquet) or, with ``--text``, plain text files
-read line by line. ``--output`` must not exist. ``--quarantine`` writes the
-malformed lines (line_id, line, reason) as a Parquet table; patient lines are
-quarantined without their content. ``--strict`` fails the run when any line
+read line by line. ``--output`` must not exist. Malformed lines (line_id,
+line, reason) go to ``--quarantine``, a new Parquet table, by default beside the
+output with ``-malformed`` added to its name; patient lines are quarantined
+without their content. ``--strict`` fails the run when any line
 is malformed, before anything is written. The de-identification jobs read
 their AES key (16, 24 or 32 bytes) from ``--key-file`` so that it never
 appears on a command line. ``table`` runs any analysis of the catalogue
@@ -58,14 +59,18 @@ def _landing(spark: SparkSession, args) -> DataFrame:
 
 
 def _finish(parsed: parsers.Parsed, args, name: str) -> DataFrame:
+    """The well-formed rows, once the malformed lines are set aside."""
     if args.strict:
         parsed.require_clean(name)
+    write_table(parsed.rejects, args.quarantine)
     return parsed.rows
 
 
-def _quarantine(parsed: parsers.Parsed | None, args) -> None:
-    if parsed is not None and args.quarantine:
-        write_table(parsed.rejects, args.quarantine)
+def _require_new(spark: SparkSession, *paths: str) -> None:
+    for path in paths:
+        place = spark._jvm.org.apache.hadoop.fs.Path(path)
+        if place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place):
+            raise SystemExit(f"{path} already exists")
 
 
 def _read_key(args) -> bytes:
@@ -76,9 +81,10 @@ def _read_key(args) -> bytes:
 
 
 def run(spark: SparkSession, args) -> None:
-    landing = _landing(spark, args)
     out = args.output
-    parsed = None
+    args.quarantine = args.quarantine or f"{out.rstrip('/')}-malformed"
+    _require_new(spark, out, args.quarantine)
+    landing = _landing(spark, args)
     job = args.job
     if job == "word_count":
         write_key_value(words.word_count(landing), out, "word", ["n"])
@@ -117,23 +123,27 @@ def run(spark: SparkSession, args) -> None:
                         out, "caller", ["minutes"])
     else:
         raise SystemExit(f"unknown job {job!r}")
-    _quarantine(parsed, args)
 
 
 def run_table(argv: list[str]) -> int:
     """``table NAME --tables DIR --output DIR``: any analysis, written as Parquet."""
-    from linetally.catalog import ANALYSES
+    from linetally.catalog import ANALYSES, KEYED
 
     parser = argparse.ArgumentParser(prog="linetally table")
     parser.add_argument("name", choices=sorted(ANALYSES))
     parser.add_argument("--tables", required=True,
                         help="folder holding the landing tables as <table>.parquet")
     parser.add_argument("--output", required=True)
+    parser.add_argument("--key-file")
     parser.add_argument("--master")
     args = parser.parse_args(argv)
     try:
+        key = {"key": _read_key(args)} if args.name in KEYED else {}
         spark = build_session(master=args.master, app_name=f"linetally-{args.name}")
-        write_table(ANALYSES[args.name](spark, args.tables), args.output)
+        write_table(ANALYSES[args.name](spark, args.tables, **key), args.output)
+    except SystemExit as exc:
+        print(f"linetally: {exc}", file=sys.stderr)
+        return 1
     except Exception as exc:
         print(f"linetally: {args.name} failed: {type(exc).__name__}: "
               f"{str(exc).splitlines()[0] if str(exc) else ''}", file=sys.stderr)

@@ -23,7 +23,7 @@ from linetally.functions.times import (
     whole_minutes,
 )
 from linetally.operators.aggregate import having_at_least
-from linetally.operators.rank import top_k
+from linetally.operators.rank import running_total_within, top_k
 from linetally.operators.rows import filter_flag, with_elapsed_minutes
 from linetally.operators.sketch import approx_distinct, approx_quantiles_by
 from linetally.sources.landing import read_table
@@ -192,6 +192,60 @@ def top_std_callers(calls: DataFrame, k: int = TOP_CALLERS_K) -> DataFrame:
     return ranked.select("rank", "caller", "minutes", "calls")
 
 
+def _running(calls: DataFrame) -> DataFrame:
+    """Calls that take time, with their ends in seconds since 1970."""
+    return (calls.withColumn("_from", F.unix_seconds("start_ts"))
+            .withColumn("_to", F.unix_seconds("end_ts")).where(F.col("_to") > F.col("_from")))
+
+
+def peak_concurrent_calls(calls: DataFrame) -> DataFrame:
+    """Per UTC day on which a call starts: the most calls running at once, and since when.
+
+    A call counts on every day it touches, up to but not including its end.
+    """
+    day = F.explode(F.sequence(F.floor(F.col("_from") / DAY_SECONDS),
+                               F.floor((F.col("_to") - 1) / DAY_SECONDS)))
+    parts = _running(calls).select("_from", "_to", day.alias("_day"))
+    midnight = F.col("_day") * DAY_SECONDS
+    begins = parts.select("_day", F.greatest("_from", midnight).alias("_at"), F.lit(1).alias("change"),
+                          (F.col("_from") >= midnight).alias("starts"))
+    stops = parts.where(F.col("_to") < midnight + DAY_SECONDS).select(
+        "_day", F.col("_to").alias("_at"), F.lit(-1).alias("change"), F.lit(False).alias("starts"))
+    moments = begins.union(stops).groupBy("_day", "_at").agg(
+        F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("calls"),
+        F.max("starts").alias("starts"))
+    counted = running_total_within(moments, "_day", "_at", "change", "running")
+    return (counted.groupBy("_day")
+            .agg(F.sum("calls").alias("calls"), F.max("starts").alias("starts"),
+                 F.max(F.struct("running", -F.col("_at"))).alias("top")).where("starts")
+            .select(F.date_from_unix_date(F.col("_day").cast("int")).alias("day"), "calls",
+                    F.col("top.running").alias("peak"),
+                    F.timestamp_seconds(-F.col("top.col2")).alias("peak_at")))
+
+
+def simultaneous_calls(calls: DataFrame) -> DataFrame:
+    """Calls placed while another call of the same number was running, with their number.
+
+    A call overlaps all calls of its caller but those that start at its end or later
+    and those that end at its start or earlier. Running totals per caller give both
+    numbers, so calls are never compared in pairs and a busy caller spans many tasks.
+    """
+    running = _running(calls.where(F.col("caller").isNotNull()))
+    moments = (running.select("caller", F.col("_from").alias("_at"), F.lit(1).alias("starts"),
+                              F.lit(0).alias("ends"))
+               .union(running.select("caller", "_to", F.lit(0), F.lit(1)))
+               .groupBy("caller", "_at").agg(F.sum("starts").alias("starts"),
+                                             F.sum("ends").alias("ends")))
+    started = running_total_within(moments, "caller", "_at", "starts", "_started", "_all_starts")
+    known = running_total_within(started, "caller", "_at", "ends", "_ended", "_all_ends")
+    before_end = known.select("caller", F.col("_at").alias("_to"),
+                              (F.col("_started") - F.col("starts")).alias("_begun"))
+    before_start = known.select("caller", F.col("_at").alias("_from"), "_ended")
+    return (running.join(before_end, ["caller", "_to"]).join(before_start, ["caller", "_from"])
+            .withColumn("overlaps", F.col("_begun") - F.col("_ended") - 1).where("overlaps > 0")
+            .select("line_id", "caller", "callee", "start_ts", "end_ts", "overlaps"))
+
+
 def run_parse_call_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return calls_of(spark, base_dir)
 
@@ -264,6 +318,14 @@ def run_top_std_callers(spark: SparkSession, base_dir: str) -> DataFrame:
     return top_std_callers(calls_of(spark, base_dir, std_only=True))
 
 
+def run_peak_concurrent_calls(spark: SparkSession, base_dir: str) -> DataFrame:
+    return peak_concurrent_calls(calls_of(spark, base_dir))
+
+
+def run_simultaneous_calls(spark: SparkSession, base_dir: str) -> DataFrame:
+    return simultaneous_calls(calls_of(spark, base_dir))
+
+
 # Reference SQL (DuckDB) over the landing tables, used by the tests.
 
 CALL_RECORDS_SQL = r"""

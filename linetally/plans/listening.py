@@ -8,7 +8,7 @@ before any measure is taken.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linetally.functions.times import utc_date
@@ -102,6 +102,47 @@ def listener_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS)
                         (F.col("plays") / F.col("sessions")).cast("double")))
 
 
+CHART_K = 40
+
+
+def _week(day) -> Column:
+    """The Monday on or before ``day``."""
+    return F.date_sub(day, F.weekday(day))
+
+
+def weekly_track_chart(events: DataFrame, k: int = CHART_K) -> DataFrame:
+    """The ``k`` most played tracks of each week, with their place the week before.
+
+    ``previous_rank`` is null for a track that was not in the chart of the week
+    before; ``weeks_on_chart`` counts its charts so far, this one included.
+    """
+    plays = (events.groupBy(_week(utc_date("arrived_at")).alias("week"), "track_id")
+             .agg(F.count(F.lit(1)).alias("plays")))
+    order = Window.partitionBy("week").orderBy(F.col("plays").desc(), "track_id")
+    chart = plays.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    # A track has one row per week at most from here on.
+    weeks = Window.partitionBy("track_id").orderBy("week")
+    followed = F.lag("week").over(weeks) == F.date_sub("week", 7)
+    return chart.select("week", "rank", "track_id", "plays",
+                        F.when(followed, F.lag("rank").over(weeks)).alias("previous_rank"),
+                        F.row_number().over(weeks).cast("long").alias("weeks_on_chart"))
+
+
+def listener_retention(events: DataFrame) -> DataFrame:
+    """Of the listeners who first appear in a week, how many listen so many weeks later."""
+    weeks = events.select("user_id", _week(utc_date("arrived_at")).alias("week")).distinct()
+    # One row per user and week, so a user's window is as long as the log has weeks.
+    joined = weeks.withColumn("cohort", F.min("week").over(Window.partitionBy("user_id")))
+    later = (F.datediff("week", "cohort") / 7).cast("int")
+    active = joined.groupBy("cohort", later.alias("weeks_later")).agg(
+        F.count(F.lit(1)).alias("active"))
+    size = F.max(F.when(F.col("weeks_later") == 0, F.col("active"))).over(
+        Window.partitionBy("cohort"))
+    return (active.withColumn("cohort_size", size)
+            .select("cohort", "weeks_later", "cohort_size", "active",
+                    (F.col("active") / F.col("cohort_size")).alias("retention")))
+
+
 def run_listener_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     return listener_sessions(events_of(spark, base_dir))
 
@@ -138,6 +179,14 @@ def run_skip_rate_by_user(spark: SparkSession, base_dir: str) -> DataFrame:
     return skip_rate_by_user(events_of(spark, base_dir))
 
 
+def run_weekly_track_chart(spark: SparkSession, base_dir: str) -> DataFrame:
+    return weekly_track_chart(events_of(spark, base_dir))
+
+
+def run_listener_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    return listener_retention(events_of(spark, base_dir))
+
+
 # Reference SQL (DuckDB) over the landing tables, used by the tests.
 
 LISTEN_EVENTS_SQL = r"""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.operators.aggregate import count_by
+from linetally.operators.graph import reachable
 from linetally.sources.landing import read_table
 from linetally.sources.parsers import patent_pairs
 
@@ -35,6 +36,24 @@ def repeated_patent_pairs(pairs: DataFrame) -> DataFrame:
     return count_by(pairs, ["patent", "sub_patent"], "copies").where(F.col("copies") > 1)
 
 
+def patent_family_sizes(pairs: DataFrame) -> DataFrame:
+    """Per patent: its sub-patents, those that have some of their own, and its whole family.
+
+    ``family_size`` counts all patents below it at any level and ``depth`` the most
+    levels to one of them, each by its shortest way. Circles are allowed; a patent
+    is never below itself.
+    """
+    below = reachable(pairs.select(F.col("patent").alias("src"), F.col("sub_patent").alias("dst")))
+    parents = below.select(F.col("top").alias("node")).distinct().withColumn("nests", F.lit(1))
+    direct = F.col("depth") == 1
+    sizes = below.join(parents, "node", "left").groupBy(F.col("top").alias("patent")).agg(
+        F.count_if(direct).alias("sub_patents"),
+        F.count_if(direct & F.col("nests").isNotNull()).alias("nested_sub_patents"),
+        F.count(F.lit(1)).alias("family_size"), F.max("depth").alias("depth"))
+    return (pairs.select("patent").distinct().join(sizes, "patent", "left")
+            .na.fill(0, ["sub_patents", "nested_sub_patents", "family_size", "depth"]))
+
+
 def run_parse_patent_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     return pairs_of(spark, base_dir)
 
@@ -51,6 +70,11 @@ def run_repeated_patent_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     return repeated_patent_pairs(pairs_of(spark, base_dir))
 
 
+def run_patent_family_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return patent_family_sizes(
+        patent_pairs(read_table(spark, base_dir, "patent_family_lines")).rows)
+
+
 # Reference SQL (DuckDB) over the landing tables, used by the tests.
 
 PATENT_PAIRS_SQL = r"""

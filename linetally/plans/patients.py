@@ -25,7 +25,6 @@ from linetally.sources.parsers import PATIENT_FIELDS, patient_rows
 SENSITIVE_POSITIONS = (2, 3, 4, 5, 6, 8)
 
 # Key used when the jobs run against the sample landings (test material only).
-SAMPLE_KEY = b"0123456789abcdef"
 
 
 def patients_of(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -129,21 +128,21 @@ def run_parse_patient_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return patient_rows(patients_of(spark, base_dir)).rows
 
 
-def run_deidentify_patients(spark: SparkSession, base_dir: str) -> DataFrame:
-    return deidentify(patient_rows(patients_of(spark, base_dir)).rows, SAMPLE_KEY)
+def run_deidentify_patients(spark: SparkSession, base_dir: str, key: bytes) -> DataFrame:
+    return deidentify(patient_rows(patients_of(spark, base_dir)).rows, key)
 
 
-def run_deidentify_shifted_layout(spark: SparkSession, base_dir: str) -> DataFrame:
-    return deidentify_shifted_layout(patients_of(spark, base_dir), SAMPLE_KEY)
+def run_deidentify_shifted_layout(spark: SparkSession, base_dir: str, key: bytes) -> DataFrame:
+    return deidentify_shifted_layout(patients_of(spark, base_dir), key)
 
 
-def run_reidentify_patients(spark: SparkSession, base_dir: str) -> DataFrame:
-    records = deidentify(patient_rows(patients_of(spark, base_dir)).rows, SAMPLE_KEY)
-    return reidentify(records, SAMPLE_KEY)
+def run_reidentify_patients(spark: SparkSession, base_dir: str, key: bytes) -> DataFrame:
+    records = deidentify(patient_rows(patients_of(spark, base_dir)).rows, key)
+    return reidentify(records, key)
 
 
-def run_ciphertext_frequency_audit(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ciphertext_frequency_audit(patient_rows(patients_of(spark, base_dir)).rows, SAMPLE_KEY)
+def run_ciphertext_frequency_audit(spark: SparkSession, base_dir: str, key: bytes) -> DataFrame:
+    return ciphertext_frequency_audit(patient_rows(patients_of(spark, base_dir)).rows, key)
 
 
 def run_patient_duplicate_records(spark: SparkSession, base_dir: str) -> DataFrame:

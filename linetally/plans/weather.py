@@ -9,7 +9,7 @@ sentinel counts as cold. No job here needs more than one shuffle except
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linetally.functions.numbers import is_missing_reading
@@ -116,6 +116,31 @@ def repeated_observations(readings_with_line: DataFrame) -> DataFrame:
             .where(F.col("copies") > 1))
 
 
+def station_monthly_anomalies(readings: DataFrame) -> DataFrame:
+    """How far each station's month was from its average for that calendar month.
+
+    A day's temperature is the mean over its readings of the middle between maximum
+    and minimum; readings without both, or without a real date, are left out. Every
+    year weighs the same in ``normal_temp``. Values within 1e-9 of zero are zero.
+    """
+    def tidy(value: Column) -> Column:
+        return F.when(F.abs(value) <= 1e-9, F.lit(0.0)).otherwise(value)
+
+    middle = (F.col("t_max").cast("double") + F.col("t_min").cast("double")) / 2
+    days = (readings.where(~is_missing_reading("t_max") & ~is_missing_reading("t_min"))
+            .select("station", calendar_date().alias("d"), middle.alias("t"))
+            .where(F.col("d").isNotNull()).groupBy("station", "d").agg(F.avg("t").alias("t")))
+    months = days.groupBy("station", F.date_format("d", "yyyy-MM").alias("month")).agg(
+        F.count(F.lit(1)).alias("days"), F.avg("t").alias("mean"))
+    # As many rows as the station has years.
+    same_month = Window.partitionBy("station", F.substring("month", 6, 2))
+    return (months.withColumn("normal", F.avg("mean").over(same_month))
+            .withColumn("years", F.count(F.lit(1)).over(same_month))
+            .select("station", "month", "days", tidy(F.col("mean")).alias("mean_temp"),
+                    tidy(F.col("normal")).alias("normal_temp"), "years",
+                    tidy(F.col("mean") - F.col("normal")).alias("anomaly")))
+
+
 # Jobs bound to a folder of landing tables.
 
 def run_parse_station_readings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -151,6 +176,10 @@ def run_repeated_observations(spark: SparkSession, base_dir: str) -> DataFrame:
     return repeated_observations(rows)
 
 
+def run_station_monthly_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    return station_monthly_anomalies(station_readings(observations(spark, base_dir)).rows)
+
+
 # Reference SQL (DuckDB) over the landing tables, used by the tests.
 
 STATION_READINGS_SQL = r"""

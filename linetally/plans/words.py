@@ -9,14 +9,16 @@ the shuffle carries one row per distinct key per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linetally.functions.text import corpus_tokens, strip_bom
-from linetally.operators.aggregate import count_by
+from linetally.operators.aggregate import count_by, having_at_least, sum_by
+from linetally.operators.joins import join_hubs
 from linetally.operators.rank import global_rank, top_k
 from linetally.operators.rows import tokenize
-from linetally.operators.sketch import approx_distinct
+from linetally.operators.sketch import approx_distinct_overall
+from linetally.session import checkpoint_dir
 from linetally.sources.landing import read_table
 from linetally.sources.parsers import text_lines
 
@@ -76,7 +78,7 @@ def approx_distinct_words(landing: DataFrame) -> DataFrame:
     """Exact token total and a HyperLogLog estimate of distinct tokens."""
     return _words(landing).agg(
         F.count(F.lit(1)).alias("tokens"),
-        approx_distinct("word").cast("long").alias("distinct_words"))
+        approx_distinct_overall("word").cast("long").alias("distinct_words"))
 
 
 def word_count_by_file(landing: DataFrame) -> DataFrame:
@@ -128,6 +130,53 @@ def clean_lines(landing: DataFrame) -> DataFrame:
     return text_lines(landing)
 
 
+KEYWORDS_K = 10
+MIN_PAIR_COUNT = 5
+
+
+def file_keywords(landing: DataFrame, k: int = KEYWORDS_K) -> DataFrame:
+    """The ``k`` words of each file that best tell it from the other files.
+
+    A word scores its occurrences in the file times the logarithm of all files
+    over the files that contain it; a word of every file is none. Returns
+    ``file_name``, ``rank``, ``word``, ``n`` and ``score``.
+    """
+    checkpoint_dir(landing.sparkSession)
+    counts = word_count_by_file(landing).checkpoint()
+    files = counts.select("file_name").distinct().count()
+    spread = (counts.groupBy("word").agg(F.count(F.lit(1)).alias("_files"))
+              .where(F.col("_files") < files))
+    scored = join_hubs(counts, spread, "word").withColumn(
+        "score", F.col("n") * F.log(F.lit(float(files)) / F.col("_files")))
+    best = Window.partitionBy("file_name").orderBy(F.round("score", 9).desc(), "word")
+    # Spark applies the limit inside each task first, so few rows of a file travel.
+    return (scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select("file_name", "rank", "word", "n", "score"))
+
+
+def word_collocations(landing: DataFrame, min_count: int = MIN_PAIR_COUNT) -> DataFrame:
+    """Neighbouring words of a line, and how much more often they meet than by chance.
+
+    ``lift`` compares the occurrences ``n`` of a pair with those expected from how
+    often its words stand first and second in any pair. Pairs seen less than
+    ``min_count`` times count there but are not returned.
+    """
+    checkpoint_dir(landing.sparkSession)
+    tokens = landing.select(corpus_tokens("line").alias("t")).where(F.size("t") > 1)
+    left = F.slice("t", F.lit(1), F.size("t") - 1).alias("first_word")
+    right = F.slice("t", F.lit(2), F.size("t") - 1).alias("second_word")
+    pairs = tokens.select(left, right).select(
+        F.explode(F.arrays_zip("first_word", "second_word")).alias("p")).select("p.*")
+    counts = count_by(pairs, ["first_word", "second_word"]).checkpoint()
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    firsts = sum_by(counts, "first_word", "n", "_first")
+    seconds = sum_by(counts, "second_word", "n", "_second_n")
+    often = having_at_least(counts, "n", min_count)
+    joined = join_hubs(join_hubs(often, firsts, "first_word"), seconds, "second_word")
+    lift = F.col("n") * F.lit(float(total)) / (F.col("_first").cast("double") * F.col("_second_n"))
+    return joined.select("first_word", "second_word", "n", lift.alias("lift"))
+
+
 # Jobs bound to a folder of landing tables.
 
 def run_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -178,6 +227,14 @@ def run_read_text_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean_lines(corpus(spark, base_dir))
 
 
+def run_file_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
+    return file_keywords(corpus(spark, base_dir))
+
+
+def run_word_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    return word_collocations(corpus(spark, base_dir))
+
+
 # Reference SQL (DuckDB) over the landing tables, used by the tests.
 
 _TOKENS_SQL = (r"unnest(regexp_extract_all(regexp_replace(line, '^\x{FEFF}', ''), "

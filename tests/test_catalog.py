@@ -33,4 +33,5 @@ def test_every_job_function_is_catalogued():
 def test_catalogued_functions_take_a_session_and_a_folder():
     for name, fn in catalog.ANALYSES.items():
         params = list(inspect.signature(fn).parameters)
-        assert params == ["spark", "base_dir"], name
+        keyed = ["key"] if name in catalog.KEYED else []
+        assert params == ["spark", "base_dir", *keyed], name

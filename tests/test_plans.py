@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import contextlib
+import inspect
 import io
 import re
 
@@ -41,13 +42,19 @@ def plan_text(df) -> str:
     return buffer.getvalue()
 
 
+def built(spark, query):
+    """The query over the smallest sample, with the made-up key if it takes one."""
+    key = {"key": KEY} if "key" in inspect.signature(query).parameters else {}
+    return query(spark, sf_dir("sf0.001"), **key)
+
+
 def exchanges(text: str) -> int:
     return len(re.findall(r"^\(\d+\) Exchange", text, flags=re.MULTILINE))
 
 
 @pytest.mark.parametrize("query", QUERIES, ids=[q.__name__[4:] for q in QUERIES])
 def test_no_python_in_the_row_path(spark, query):
-    text = plan_text(query(spark, sf_dir("sf0.001")))
+    text = plan_text(built(spark, query))
     assert not any(node in text for node in PYTHON_NODES)
 
 
@@ -55,7 +62,7 @@ def test_no_python_in_the_row_path(spark, query):
                                    patients.run_deidentify_shifted_layout,
                                    words.run_token_occurrences, words.run_read_text_lines])
 def test_row_jobs_do_not_shuffle(spark, query):
-    assert exchanges(plan_text(query(spark, sf_dir("sf0.001")))) == 0
+    assert exchanges(plan_text(built(spark, query))) == 0
 
 
 @pytest.mark.parametrize("query,count", [
@@ -65,7 +72,7 @@ def test_row_jobs_do_not_shuffle(spark, query):
     (listening.run_listener_activity, 2), (calls.run_heavy_callers, 2),
 ])
 def test_aggregations_shuffle_once_per_key(spark, query, count):
-    assert exchanges(plan_text(query(spark, sf_dir("sf0.001")))) == count
+    assert exchanges(plan_text(built(spark, query))) == count
 
 
 def test_scans_read_only_needed_columns(spark):

@@ -10,6 +10,14 @@ from linetally.streaming import jobs as streaming
 
 from conftest import assert_same_rows, duck_for, sf_dir
 
+# A made-up AES key for the tests; it protects nothing.
+KEY = b"0123456789abcdef"
+
+
+def run_reidentify_patients(spark, base_dir):
+    return patients.run_reidentify_patients(spark, base_dir, KEY)
+
+
 CASES = [
     (words.run_word_count, words.WORD_COUNT_SQL),
     (words.run_word_length_histogram, words.WORD_LENGTH_HISTOGRAM_SQL),
@@ -41,7 +49,7 @@ CASES = [
     (patients.run_parse_patient_rows, patients.PATIENT_ROWS_SQL),
     (patients.run_patient_duplicate_records, patients.PATIENT_DUPLICATE_RECORDS_SQL),
     (patients.run_patient_field_completeness, patients.PATIENT_FIELD_COMPLETENESS_SQL),
-    (patients.run_reidentify_patients, patients.REIDENTIFY_PATIENTS_SQL),
+    (run_reidentify_patients, patients.REIDENTIFY_PATIENTS_SQL),
     (listening.run_parse_listen_events, listening.LISTEN_EVENTS_SQL),
     (listening.run_listener_activity, listening.LISTENER_ACTIVITY_SQL),
     (listening.run_listener_activity_text, listening.LISTENER_ACTIVITY_TEXT_SQL),
