@@ -162,3 +162,23 @@ def test_patent_keys_sort_as_text_and_odd_lines_are_quarantined(spark, work):
     assert keys == sorted(keys, key=lambda k: k.encode("utf-8"))
     reasons = {r["reason"] for r in spark.read.parquet(bad).collect()}
     assert reasons <= {"odd number of tokens"} and reasons
+
+
+def test_malformed_lines_go_beside_the_output_by_default(spark, work):
+    source, out = os.path.join(work, "years.txt"), os.path.join(work, "beside")
+    with open(source, "w") as handle:
+        handle.write("1950 12\n1950 3O\n")
+    command = ["yearly_max_temperature", "--text", "--input", source, "--output"]
+    assert cli.main([*command, out]) == 0
+    assert spark.read.parquet(f"{out}-malformed").count() == 1
+    # A folder that is already there stops the run before it writes anything.
+    other = os.path.join(work, "other")
+    assert cli.main([*command, other, "--quarantine", f"{out}-malformed"]) == 1
+    assert not os.path.exists(other)
+
+
+def test_deidentified_table_needs_a_key(spark, work):
+    out = os.path.join(work, "no-key")
+    assert cli.main(["table", "deidentify_patients", "--tables", sf_dir("sf0.001"),
+                     "--output", out]) == 1
+    assert not os.path.exists(out)
