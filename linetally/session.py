@@ -18,10 +18,6 @@ RECOMMENDED_CONF = {
     # Checkpoints written by ranks, medians, sessions and graph rounds are
     # removed by Spark once nothing refers to them any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Streaming de-duplication remembers every line_id; RocksDB keeps that
-    # state on local disk instead of the executor heap.
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

@@ -15,6 +15,8 @@ and parsing then runs after the shuffle, spread over all of its partitions.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,23 +43,12 @@ PATIENT_FIELDS = ("patient_id", "name", "dob", "phone", "email", "ssn", "gender"
                   "disease", "weight")
 
 
-def _once_per_line(landing: DataFrame, redelivery_horizon: str | None = None) -> DataFrame:
+def _once_per_line(landing: DataFrame) -> DataFrame:
     """One row per delivered line: copies sharing a ``line_id`` are identical.
 
     The arrival time rides along as an aggregate rather than a key, so a job
-    that never reads it does not scan or shuffle it. A stream uses Spark's
-    streaming de-duplication instead, whose state remembers every ``line_id``
-    across batches and restarts. Given ``redelivery_horizon`` (for example
-    ``"7 days"``), a stream forgets a ``line_id`` once arrivals have moved that
-    far past it, which bounds the state; copies landing later than that would
-    be counted again, so use it only where redeliveries are known to be prompt.
+    that never reads it does not scan or shuffle it.
     """
-    if landing.isStreaming:
-        lines = landing.select("line_id", "line", "arrived_at")
-        if redelivery_horizon:
-            return (lines.withWatermark("arrived_at", redelivery_horizon)
-                    .dropDuplicatesWithinWatermark(["line_id"]))
-        return lines.dropDuplicates(["line_id"])
     return landing.groupBy("line_id", "line").agg(F.max("arrived_at").alias("arrived_at"))
 
 
@@ -109,7 +100,7 @@ def patient_rows(landing: DataFrame) -> Parsed:
     return comma_records(landing, PATIENT_FIELDS, keep_line=False)
 
 
-def listen_events(landing: DataFrame, redelivery_horizon: str | None = None) -> Parsed:
+def listen_events(landing: DataFrame) -> Parsed:
     """Typed listening events, one per ``line_id``.
 
     Fields split on every ``|`` with trailing empty fields dropped: 0 user id,
@@ -117,17 +108,16 @@ def listen_events(landing: DataFrame, redelivery_horizon: str | None = None) ->
     user id and flags must be 32-bit decimal integers.
     """
     parsed = delimited_records(
-        _once_per_line(landing, redelivery_horizon), "|",
+        _once_per_line(landing), "|",
         {"user_id": (0, int32), "track_id": (1, None), "shared": (2, int32),
          "radio": (3, int32), "skipped": (4, int32)},
         keep=("line_id", "arrived_at"))
     rows = parsed.rows.select("line_id", "user_id", "track_id", "shared", "radio", "skipped",
                               "arrived_at")
-    return Parsed(rows, parsed.rejects)
+    return replace(parsed, rows=rows)
 
 
-def call_records(landing: DataFrame, std_only: bool = False,
-                 redelivery_horizon: str | None = None) -> Parsed:
+def call_records(landing: DataFrame, std_only: bool = False) -> Parsed:
     """Typed call detail records, one per ``line_id``.
 
     Fields split on every ``|`` with trailing empty fields dropped: caller,
@@ -138,8 +128,6 @@ def call_records(landing: DataFrame, std_only: bool = False,
     ``std_only`` keeps only lines whose flag field is exactly ``1``, tested on
     the raw line before de-duplication, so jobs about STD calls never shuffle
     the other lines. Rows and rejects then cover STD lines only.
-    ``redelivery_horizon`` bounds the de-duplication state of a stream (see
-    ``_once_per_line``).
     """
     if std_only:
         # Field 4 alone decides; a split stopped after six parts reads it, and
@@ -150,7 +138,7 @@ def call_records(landing: DataFrame, std_only: bool = False,
         return F.coalesce(p["flag"] == F.lit("1"), F.lit(False))
 
     parsed = delimited_records(
-        _once_per_line(landing, redelivery_horizon), "|",
+        _once_per_line(landing), "|",
         {"caller": (0, None), "callee": (1, None), "start_ts": (2, parse_utc_datetime),
          "end_ts": (3, parse_utc_datetime), "flag": (4, None)},
         optional=("start_ts", "end_ts"),
@@ -160,4 +148,4 @@ def call_records(landing: DataFrame, std_only: bool = False,
     rows = parsed.rows.select(
         "line_id", "caller", "callee", "start_ts", "end_ts", "flag",
         F.coalesce(F.col("flag") == F.lit("1"), F.lit(False)).alias("std"), "arrived_at")
-    return Parsed(rows, parsed.rejects)
+    return replace(parsed, rows=rows)

@@ -18,7 +18,7 @@ malformed. The split and the typed fields are each computed once per row (see
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,10 +43,15 @@ class MalformedInputError(RuntimeError):
 
 @dataclass(frozen=True)
 class Parsed:
-    """Typed rows and quarantined lines (``line_id``, ``line``, ``reason``)."""
+    """Typed rows and quarantined lines (``line_id``, ``line``, ``reason``).
+
+    Both are taken from ``lines``, one row per line. A job that writes both can
+    persist it, so that each line is parsed once.
+    """
 
     rows: DataFrame
     rejects: DataFrame
+    lines: DataFrame
 
     def require_clean(self, table_name: str = "input") -> None:
         """Fail if any line is malformed."""
@@ -90,7 +95,7 @@ def split_parsed(parsed: DataFrame, row_cols: Sequence[Column | str],
     line = F.col("line") if keep_line else F.lit(None).cast("string")
     rejects = parsed.filter(F.col("_r").isNotNull()).select(
         "line_id", line.alias("line"), F.col("_r").alias("reason"))
-    return Parsed(rows, rejects)
+    return Parsed(rows, rejects, parsed)
 
 
 def _positional(lines: DataFrame, split: Column, fields: Mapping[str, Field],
@@ -190,4 +195,4 @@ def pair_records(lines: DataFrame, first: str, second: str,
     rows = (split.rows.select("line_id", F.posexplode("_pairs").alias("pos", "_q"))
             .select("line_id", F.col("pos").cast("int").alias("pos"),
                     F.col("_q.first").alias(first), F.col("_q.second").alias(second)))
-    return Parsed(rows, split.rejects)
+    return replace(split, rows=rows)

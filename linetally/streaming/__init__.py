@@ -1 +1 @@
-"""Structured Streaming jobs, their merge-on-read result log and the incremental merge."""
+"""Structured Streaming jobs, the tables their batches add to, and the incremental merge."""

@@ -3,24 +3,23 @@
 Every stream reads a landing folder of Parquet files with the file source;
 files are taken in arrival (modification time) order, optionally a few per
 micro-batch. Progress lives in the query's checkpoint folder, so a stopped or
-failed job restarts where it left off: the file source never hands a file
-over twice, state stores restore their last committed version, and every sink
-is idempotent per batch. Parsing and the measures are exactly those of the
-batch jobs; only the bookkeeping differs.
-
-Keyed results (word counts, listener totals, heavy callers, hourly minutes)
-are update-mode aggregations written through ``result_log``. Row results
-(labels, encrypted records) and quarantines go to the exactly-once Parquet
-file sink. Redelivered lines are dropped by a streaming de-duplication on
-``line_id`` whose state holds every id seen, so a copy is ignored however
-late it lands; the state store should be RocksDB for large landings.
+failed job restarts where it left off, and the file source never hands a file
+over twice.
+
+A job is one stream. Each micro-batch is parsed once, with the parsers and
+measures of the batch jobs, and everything it gives (results, late rows, malformed
+lines) is committed together through ``batch_tables``. Where lines can be
+delivered twice, the job also keeps the ids it has taken, exactly and for good,
+in a table partitioned by id range; a batch reads only the ranges that its own
+lines fall in.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,51 +29,38 @@ from linetally.plans import weather
 from linetally.plans.calls import CALL_RECORDS_SQL, MIN_MINUTES
 from linetally.plans.patients import deidentify
 from linetally.sources import parsers
-from linetally.sources.landing import read_written
-from linetally.streaming.result_log import BATCH_COLUMN, append_updates, compact, read_current
-
-# Keys and values of the keyed results.
-WORD_COUNTS = ["word string"], ["n long"]
-LISTENER_TOTALS = ["user_id int"], ["shared long", "radio long", "total long", "skipped long"]
-CALLER_MINUTES = ["caller string"], ["minutes long"]
-HOURLY_MINUTES = ["caller string", "window_start timestamp"], ["calls long", "minutes long"]
-
-# Micro-batches between snapshots of a keyed result log.
-COMPACT_EVERY = 20
+from linetally.streaming.batch_tables import BatchTables, Sums
+
+WORD_COUNTS = Sums(("word string",), ("n long",))
+LISTENER_TOTALS = Sums(("user_id int",), ("shared long", "radio long", "total long", "skipped long"))
+CALLER_MINUTES = Sums(("caller string",), ("minutes long",))
+# ``day`` counts days since 1970 and lets a reader skip the files of other days.
+HOURLY_MINUTES = Sums(("caller string", "window_start timestamp", "day long"),
+                      ("calls long", "minutes long"), parts=("day",))
+DAY_LABELS = "day string, label string"
+PATIENT_RECORDS = "line_id long, record string"
+REJECTS = "line_id long, line string, reason string"
+LATE_CALLS = ("line_id long, caller string, window_start timestamp, arrived_at timestamp, "
+              "minutes long")
+CLOSED_WINDOWS = "caller string, window_start timestamp, calls long, minutes long"
 
 # Hourly windows accept a call until the window's end plus this lateness.
 WINDOW_SECONDS = 3_600
 ALLOWED_LATENESS_SECONDS = 7_200
 
+# line_ids per range partition of the ids taken.
+ID_RANGE = 10_000_000
+
 
 @dataclass(frozen=True)
 class StreamPaths:
-    """Where a streaming job keeps its output, side outputs and progress."""
+    """The folder where a streaming job keeps its tables and its progress."""
 
     root: str
 
     @property
-    def result(self) -> str:
-        return f"{self.root}/result"
-
-    @property
-    def quarantine(self) -> str:
-        return f"{self.root}/quarantine"
-
-    @property
-    def late(self) -> str:
-        return f"{self.root}/late"
-
-    @property
-    def closed(self) -> str:
-        return f"{self.root}/closed"
-
-    @property
-    def horizon(self) -> str:
-        return f"{self.root}/_horizon"
-
-    def checkpoint(self, name: str) -> str:
-        return f"{self.root}/_checkpoints/{name}"
+    def checkpoint(self) -> str:
+        return f"{self.root}/_checkpoint"
 
 
 def landing_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
@@ -87,121 +73,142 @@ def landing_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet
     return reader.parquet(folder)
 
 
-def _trigger(writer, available_now: bool):
-    return writer.trigger(availableNow=True) if available_now else writer
+def await_all(queries: list[StreamingQuery]) -> None:
+    """Wait for every query of a job (use with ``available_now=True``)."""
+    for q in queries:
+        q.awaitTermination()
 
 
-def _file_sink(df: DataFrame, path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = (df.writeStream.format("parquet").outputMode("append")
-              .option("path", path).option("checkpointLocation", checkpoint))
-    return _trigger(writer, available_now).start()
+def _start(lines: DataFrame, paths: StreamPaths, available_now: bool,
+           take: Callable[[DataFrame, int, BatchTables], None]) -> list[StreamingQuery]:
+    """Hand every batch that is not yet committed to ``take``."""
+    def each(batch: DataFrame, batch_id: int) -> None:
+        tables = BatchTables(batch.sparkSession, paths.root)
+        if not tables.has(batch_id):
+            take(batch, batch_id, tables)
 
+    writer = lines.writeStream.foreachBatch(each).option("checkpointLocation", paths.checkpoint)
+    return [(writer.trigger(availableNow=True) if available_now else writer).start()]
 
-def _log_sink(df: DataFrame, path: str, checkpoint: str, available_now: bool,
-              keys: list[str], values: list[str], present=None) -> StreamingQuery:
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        append_updates(batch, path, batch_id, present)
-        _maybe_compact(batch.sparkSession, path, keys, values, batch_id)
 
-    writer = (df.writeStream.outputMode("update").foreachBatch(merge)
-              .option("checkpointLocation", checkpoint))
-    return _trigger(writer, available_now).start()
+def _id_range() -> Column:
+    return F.floor(F.col("line_id") / F.lit(ID_RANGE)).cast("long").alias("id_range")
 
 
-def _maybe_compact(spark: SparkSession, path: str, keys: list[str], values: list[str],
-                   batch_id: int) -> None:
-    """Snapshot a result log every ``COMPACT_EVERY`` batches so reads stay short."""
-    if (batch_id + 1) % COMPACT_EVERY == 0:
-        compact(spark, path, keys, values, batch_id)
+def _parsed_stream(lines: DataFrame, paths: StreamPaths, available_now: bool,
+                   parse: Callable[[DataFrame], parsers.Parsed],
+                   results: Callable[[parsers.Parsed, BatchTables], Mapping[str, DataFrame]],
+                   sums: Sums | None = None, redelivered: bool = False) -> list[StreamingQuery]:
+    """Parse each batch once; write its ``results`` and its malformed lines.
 
+    ``redelivered`` tells that lines can come again: then only those with a new
+    ``line_id`` are taken.
+    """
+    def take(batch: DataFrame, batch_id: int, tables: BatchTables) -> None:
+        if redelivered:
+            seen = tables.rows("seen", "line_id long, id_range long").drop("batch_id")
+            batch = batch.select("*", _id_range()).join(seen, ["id_range", "line_id"], "left_anti")
+        parsed = parse(batch)
+        parsed.lines.persist()
+        try:
+            written = {**results(parsed, tables), "quarantine": parsed.rejects}
+            if redelivered:
+                written["seen"] = parsed.lines.select("line_id", _id_range())
+            tables.add(batch_id, written, sums, {"seen": ("id_range",)})
+        finally:
+            parsed.lines.unpersist()
 
-def _quarantine(rejects: DataFrame, paths: StreamPaths, available_now: bool) -> StreamingQuery:
-    return _file_sink(rejects, paths.quarantine, paths.checkpoint("quarantine"), available_now)
+    return _start(lines, paths, available_now, take)
 
 
-def await_all(queries: list[StreamingQuery]) -> None:
-    """Wait for every query of a job (use with ``available_now=True``)."""
-    for q in queries:
-        q.awaitTermination()
+def read_quarantine(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """The malformed lines that a job has met (``line_id``, ``line``, ``reason``)."""
+    return BatchTables(spark, paths.root).rows("quarantine", REJECTS).drop("batch_id")
 
 
 def word_count_stream(lines: DataFrame, paths: StreamPaths,
                       available_now: bool = False) -> list[StreamingQuery]:
     """Word counts kept current as corpus lines arrive."""
-    counts = (lines.select(F.explode(corpus_tokens("line")).alias("word"))
-              .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
-    return [_log_sink(counts, paths.result, paths.checkpoint("result"), available_now,
-                      *WORD_COUNTS)]
+    def take(batch: DataFrame, batch_id: int, tables: BatchTables) -> None:
+        counts = (batch.select(F.explode(corpus_tokens("line")).alias("word"))
+                  .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
+        tables.add(batch_id, {"changes": counts}, WORD_COUNTS)
+
+    return _start(lines, paths, available_now, take)
 
 
 def read_word_count(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return read_current(spark, paths.result, *WORD_COUNTS)
+    return BatchTables(spark, paths.root).sums(WORD_COUNTS)
 
 
 def listener_activity_stream(lines: DataFrame, paths: StreamPaths,
-                             available_now: bool = False,
-                             redelivery_horizon: str | None = None) -> list[StreamingQuery]:
-    """Per-user listening totals, each line_id counted once across restarts.
+                             available_now: bool = False) -> list[StreamingQuery]:
+    """Per-user listening totals, each line_id counted once across restarts."""
+    def results(parsed: parsers.Parsed, tables: BatchTables) -> dict[str, DataFrame]:
+        return {"changes": parsed.rows.groupBy("user_id").agg(
+            F.sum(F.col("shared").cast("long")).alias("shared"),
+            F.sum(F.col("radio").cast("long")).alias("radio"),
+            F.count(F.lit(1)).alias("total"),
+            F.sum(F.col("skipped").cast("long")).alias("skipped"))}
 
-    ``redelivery_horizon`` bounds the de-duplication state when copies of a
-    line are known to land within that interval of each other.
-    """
-    parsed = parsers.listen_events(lines, redelivery_horizon)
-    totals = parsed.rows.groupBy("user_id").agg(
-        F.sum(F.col("shared").cast("long")).alias("shared"),
-        F.sum(F.col("radio").cast("long")).alias("radio"),
-        F.count(F.lit(1)).alias("total"),
-        F.sum(F.col("skipped").cast("long")).alias("skipped"))
-    return [_log_sink(totals, paths.result, paths.checkpoint("result"), available_now,
-                      *LISTENER_TOTALS),
-            _quarantine(parsed.rejects, paths, available_now)]
+    return _parsed_stream(lines, paths, available_now, parsers.listen_events, results,
+                          LISTENER_TOTALS, redelivered=True)
 
 
 def read_listener_activity(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return read_current(spark, paths.result, *LISTENER_TOTALS)
+    return BatchTables(spark, paths.root).sums(LISTENER_TOTALS)
 
 
-def heavy_callers_stream(lines: DataFrame, paths: StreamPaths, min_minutes: int = MIN_MINUTES,
-                         available_now: bool = False,
-                         redelivery_horizon: str | None = None) -> list[StreamingQuery]:
-    """Heavy STD callers kept current; a caller falling below the bar is deleted.
+def heavy_callers_stream(lines: DataFrame, paths: StreamPaths,
+                         available_now: bool = False) -> list[StreamingQuery]:
+    """STD minutes per caller kept current, for ``read_heavy_callers``."""
+    def results(parsed: parsers.Parsed, tables: BatchTables) -> dict[str, DataFrame]:
+        return {"changes": parsed.rows.where(F.col("std"))
+                .select("caller", whole_minutes(elapsed_seconds("start_ts", "end_ts"))
+                        .alias("minutes"))
+                .groupBy("caller").agg(F.sum("minutes").alias("minutes"))}
 
-    ``redelivery_horizon`` bounds the de-duplication state as for listening.
-    """
-    parsed = parsers.call_records(lines, redelivery_horizon=redelivery_horizon)
-    minutes = (parsed.rows.where(F.col("std"))
-               .select("caller", whole_minutes(elapsed_seconds("start_ts", "end_ts"))
-                       .alias("minutes"))
-               .groupBy("caller").agg(F.sum("minutes").alias("minutes")))
-    return [_log_sink(minutes, paths.result, paths.checkpoint("result"), available_now,
-                      *CALLER_MINUTES, present=F.col("minutes") >= F.lit(min_minutes)),
-            _quarantine(parsed.rejects, paths, available_now)]
+    return _parsed_stream(lines, paths, available_now, parsers.call_records, results,
+                          CALLER_MINUTES, redelivered=True)
 
 
-def read_heavy_callers(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return read_current(spark, paths.result, *CALLER_MINUTES)
+def read_heavy_callers(spark: SparkSession, paths: StreamPaths,
+                       min_minutes: int = MIN_MINUTES) -> DataFrame:
+    """The heavy callers; one that falls below the bar is no longer among them."""
+    return BatchTables(spark, paths.root).sums(CALLER_MINUTES).where(
+        F.col("minutes") >= F.lit(min_minutes))
 
 
 def deidentify_stream(lines: DataFrame, paths: StreamPaths, key: bytes | str,
                       available_now: bool = False) -> list[StreamingQuery]:
     """Encrypted patient records appended exactly once; rejects without content."""
-    parsed = parsers.patient_rows(lines)
-    records = deidentify(parsed.rows, key)
-    return [_file_sink(records, paths.result, paths.checkpoint("result"), available_now),
-            _quarantine(parsed.rejects, paths, available_now)]
+    return _parsed_stream(lines, paths, available_now, parsers.patient_rows,
+                          lambda parsed, _: {"result": deidentify(parsed.rows, key)})
 
 
-def read_records(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return spark.read.parquet(paths.result)
+def read_deidentified(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    return BatchTables(spark, paths.root).rows("result", PATIENT_RECORDS).drop("batch_id")
 
 
 def hot_cold_days_stream(lines: DataFrame, paths: StreamPaths,
                          available_now: bool = False) -> list[StreamingQuery]:
     """Hot and cold day labels appended as observation lines arrive."""
-    parsed = parsers.station_readings(lines)
-    labels = weather.hot_cold_days(parsed.rows)
-    return [_file_sink(labels, paths.result, paths.checkpoint("result"), available_now),
-            _quarantine(parsed.rejects, paths, available_now)]
+    return _parsed_stream(lines, paths, available_now, parsers.station_readings,
+                          lambda parsed, _: {"result": weather.hot_cold_days(parsed.rows)})
+
+
+def read_hot_cold_days(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    return BatchTables(spark, paths.root).rows("result", DAY_LABELS).drop("batch_id")
+
+
+def _deadline() -> Column:
+    """Microseconds since 1970 from which on a window takes no more calls."""
+    return F.unix_micros("window_start") + F.lit(
+        (WINDOW_SECONDS + ALLOWED_LATENESS_SECONDS) * 1_000_000)
+
+
+def _day(micros: Column) -> Column:
+    return F.floor(micros / F.lit(86_400_000_000)).cast("long")
 
 
 def hourly_std_minutes_stream(lines: DataFrame, paths: StreamPaths,
@@ -210,78 +217,51 @@ def hourly_std_minutes_stream(lines: DataFrame, paths: StreamPaths,
 
     A call counts only if it arrived before its window's end plus the allowed
     lateness; the rule is per row, so the result does not depend on how the
-    stream is cut into batches. Excluded calls go to the ``late`` side output.
-    """
-    parsed = parsers.call_records(lines)
-    calls = (parsed.rows.where(F.col("std"))
-             .withColumn("window_start", utc_hour_start("start_ts"))
-             .withColumn("minutes", whole_minutes(elapsed_seconds("start_ts", "end_ts")))
-             .withColumn("_deadline", F.timestamp_seconds(
-                 F.unix_seconds("window_start") + F.lit(WINDOW_SECONDS + ALLOWED_LATENESS_SECONDS))))
-    on_time = calls.where(F.col("arrived_at") < F.col("_deadline"))
-    late = calls.where(F.col("arrived_at") >= F.col("_deadline")).select(
-        "line_id", "caller", "window_start", "arrived_at", "minutes")
-    windows = on_time.groupBy("caller", "window_start").agg(
-        F.count(F.lit(1)).alias("calls"), F.sum("minutes").alias("minutes"),
-        F.max("arrived_at").alias("last_arrival"))
-    writer = (windows.writeStream.outputMode("update")
-              .foreachBatch(lambda batch, batch_id: _merge_hourly(batch, batch_id, paths))
-              .option("checkpointLocation", paths.checkpoint("result")))
-    return [_trigger(writer, available_now).start(),
-            _file_sink(late, paths.late, paths.checkpoint("late"), available_now),
-            _quarantine(parsed.rejects, paths, available_now)]
-
-
-def _horizon_before(spark: SparkSession, path: str, batch_id: int):
-    """The arrival horizon recorded by the batches before ``batch_id``, if any."""
-    log = read_written(spark, path, f"horizon timestamp, {BATCH_COLUMN} long")
-    return log.where(F.col(BATCH_COLUMN) < batch_id).agg(F.max("horizon")).first()[0]
-
-
-def _merge_hourly(batch: DataFrame, batch_id: int, paths: StreamPaths) -> None:
-    """Record a batch's window updates, then emit the windows it closed.
-
-    Calls land in arrival order, so every later call arrives no earlier than
-    the latest counted arrival seen so far (the horizon). A window whose
-    deadline (start + 1 h + lateness) is at or before the horizon can take no
-    more calls and is emitted to ``closed``; each batch emits the band of
-    windows between the previous horizon and its own, so a window is emitted
-    exactly once, and replaying a batch rewrites the same band.
+    stream is cut into batches. Excluded calls go to ``late``.
+
+    Calls land in arrival order, so all later ones arrive no earlier than the
+    latest arrival so far (the horizon). A window whose deadline lies at or before
+    it can take no more calls. Each batch adds to ``closed`` the windows between the
+    previous horizon and its own, so every window is there once, with its final value.
     """
-    spark = batch.sparkSession
-    append_updates(batch, paths.result, batch_id)
-    _maybe_compact(spark, paths.result, *HOURLY_MINUTES,
-                   batch_id)
-    previous = _horizon_before(spark, paths.horizon, batch_id)
-    latest = batch.agg(F.max("last_arrival")).first()[0]
-    horizon = max((t for t in (previous, latest) if t is not None), default=None)
-    if horizon is None:
-        return
-    (spark.range(1).select(F.lit(horizon).cast("timestamp").alias("horizon"),
-                           F.lit(int(batch_id)).cast("long").alias(BATCH_COLUMN))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BATCH_COLUMN).parquet(paths.horizon))
-    lag = WINDOW_SECONDS + ALLOWED_LATENESS_SECONDS
-    upper = F.unix_seconds(F.lit(horizon).cast("timestamp")) - F.lit(lag)
-    band = F.unix_seconds("window_start") <= upper
-    if previous is not None:
-        band = band & (F.unix_seconds("window_start") >
-                       F.unix_seconds(F.lit(previous).cast("timestamp")) - F.lit(lag))
-    closing = read_current(spark, paths.result, *HOURLY_MINUTES).where(band)
-    (closing.withColumn(BATCH_COLUMN, F.lit(int(batch_id)).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BATCH_COLUMN).parquet(paths.closed))
+    def results(parsed: parsers.Parsed, tables: BatchTables) -> dict[str, DataFrame]:
+        calls = (parsed.rows.where(F.col("std"))
+                 .withColumn("window_start", utc_hour_start("start_ts"))
+                 .withColumn("minutes", whole_minutes(elapsed_seconds("start_ts", "end_ts"))))
+        late = F.unix_micros("arrived_at") >= _deadline()
+        changes = (calls.where(~late)
+                   .groupBy("caller", "window_start",
+                            _day(F.unix_micros("window_start")).alias("day"))
+                   .agg(F.count(F.lit(1)).alias("calls"), F.sum("minutes").alias("minutes")))
+        written = {"changes": changes, "late": calls.where(late).select(
+            "line_id", "caller", "window_start", "arrived_at", "minutes")}
+        before = tables.rows("horizons", "horizon long").agg(F.max("horizon")).first()[0]
+        latest = parsed.lines.agg(F.max(F.unix_micros("arrived_at"))).first()[0]
+        if latest is not None and (before is None or latest > before):
+            lag = (WINDOW_SECONDS + ALLOWED_LATENESS_SECONDS) * 1_000_000
+            closing = (_deadline() <= latest) & (F.col("day") <= _day(F.lit(latest - lag)))
+            if before is not None:
+                closing &= (_deadline() > before) & (F.col("day") >= _day(F.lit(before - lag)))
+            written["closed"] = tables.sums(HOURLY_MINUTES, changes).where(closing).drop("day")
+            written["horizons"] = tables.spark.range(1).select(F.lit(latest).alias("horizon"))
+        return written
+
+    return _parsed_stream(lines, paths, available_now, parsers.call_records, results,
+                          HOURLY_MINUTES, redelivered=True)
 
 
 def read_hourly_std_minutes(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return read_current(spark, paths.result, *HOURLY_MINUTES)
+    return BatchTables(spark, paths.root).sums(HOURLY_MINUTES).drop("day")
+
+
+def read_late_calls(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Calls left out because they arrived too late for their window."""
+    return BatchTables(spark, paths.root).rows("late", LATE_CALLS).drop("batch_id")
 
 
 def closed_hourly_windows(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Windows emitted as final: they can no longer change."""
-    return read_written(spark, paths.closed, "caller string, window_start timestamp, "
-                                             "calls long, minutes long").select(
-        "caller", "window_start", "calls", "minutes")
+    return BatchTables(spark, paths.root).rows("closed", CLOSED_WINDOWS).drop("batch_id")
 
 
 # Jobs bound to a folder of landing tables: each streams the named table to
@@ -319,13 +299,13 @@ def run_streaming_deidentify_patients(spark: SparkSession, base_dir: str,
                                       key: bytes) -> DataFrame:
     paths = _run(spark, base_dir, "patient_lines", "streaming-deidentify",
                  lambda s, p: deidentify_stream(s, p, key, available_now=True))
-    return read_records(spark, paths)
+    return read_deidentified(spark, paths)
 
 
 def run_streaming_hot_cold_days(spark: SparkSession, base_dir: str) -> DataFrame:
     paths = _run(spark, base_dir, "station_lines", "streaming-hot-cold-days",
                  lambda s, p: hot_cold_days_stream(s, p, available_now=True))
-    return read_records(spark, paths)
+    return read_hot_cold_days(spark, paths)
 
 
 def run_streaming_hourly_std_minutes(spark: SparkSession, base_dir: str) -> DataFrame:

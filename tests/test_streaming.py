@@ -9,12 +9,13 @@ import tempfile
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from linetally.plans import calls, listening, patients, weather, words
 from linetally.sources import parsers
 from linetally.sources.landing import read_table
-from linetally.streaming import incremental
+from linetally.streaming import batch_tables, incremental
 from linetally.streaming import jobs as streaming
 
 from conftest import assert_same_rows, duck_for, sf_dir
@@ -83,7 +84,7 @@ def test_listener_activity_ignores_redeliveries_across_batches(spark):
     run(spark, landing, out, start)
     expected = listening.listener_activity(listening.events_of(spark, base))
     assert rows(streaming.read_listener_activity(spark, out)) == rows(expected)
-    quarantined = spark.read.parquet(out.quarantine).select("line_id").distinct().count()
+    quarantined = streaming.read_quarantine(spark, out).select("line_id").distinct().count()
     landed = parsers.listen_events(read_table(spark, base, "listen_lines")).rejects.count()
     assert quarantined == landed
 
@@ -118,7 +119,7 @@ def test_hourly_minutes_match_reference_sql_in_any_batching(spark):
         lambda s, p: streaming.hourly_std_minutes_stream(s, p, available_now=True))
     assert_same_rows(streaming.read_hourly_std_minutes(spark, out), duck_for(base),
                      streaming.HOURLY_STD_MINUTES_SQL)
-    late = spark.read.parquet(out.late)
+    late = streaming.read_late_calls(spark, out)
     assert late.where("arrived_at < window_start + interval 3 hours").count() == 0
     closed = rows(streaming.closed_hourly_windows(spark, out))
     final = set(rows(streaming.read_hourly_std_minutes(spark, out)))
@@ -142,8 +143,8 @@ def test_append_streams_write_each_row_once(spark):
     run(spark, landing, out, start)
     expected = patients.deidentify(parsers.patient_rows(read_table(spark, base, "patient_lines")).rows,
                                    KEY)
-    assert rows(streaming.read_records(spark, out)) == rows(expected)
-    assert spark.read.parquet(out.quarantine).where("line is not null").count() == 0
+    assert rows(streaming.read_deidentified(spark, out)) == rows(expected)
+    assert streaming.read_quarantine(spark, out).where("line is not null").count() == 0
 
     landing2, out2 = fresh_dir(), streaming.StreamPaths(fresh_dir())
     land_files(landing2, pq.read_table(os.path.join(base, "station_lines.parquet")), "line_id", 3)
@@ -151,7 +152,7 @@ def test_append_streams_write_each_row_once(spark):
         lambda s, p: streaming.hot_cold_days_stream(s, p, available_now=True))
     expected = weather.hot_cold_days(parsers.station_readings(
         read_table(spark, base, "station_lines")).rows)
-    assert rows(streaming.read_records(spark, out2)) == rows(expected)
+    assert rows(streaming.read_hot_cold_days(spark, out2)) == rows(expected)
 
 
 def test_incremental_merge_over_runs_and_a_failed_run(spark, monkeypatch):
@@ -186,45 +187,61 @@ def test_incremental_merge_over_runs_and_a_failed_run(spark, monkeypatch):
     assert rows(incremental.current_table(spark, table_dir)) == rows(expected)
 
 
-def test_result_log_compaction_keeps_the_table(spark):
-    from linetally.streaming.result_log import append_updates, compact, read_current
+SUMS = batch_tables.Sums(("k string",), ("v long",))
 
-    path = os.path.join(fresh_dir(), "log")
-    schema = "k string, v long"
-    append_updates(spark.createDataFrame([("a", 1), ("b", 2)], schema), path, 0)
-    append_updates(spark.createDataFrame([("a", 5)], schema), path, 1)
-    compact(spark, path, ["k string"], ["v long"], 1)
-    append_updates(spark.createDataFrame([("b", 0), ("c", 3)], schema), path, 2,
-                   present=F.col("v") > 0)
-    assert rows(read_current(spark, path, ["k string"], ["v long"])) == [("a", 5), ("c", 3)]
-    compact(spark, path, ["k string"], ["v long"], 2)
-    append_updates(spark.createDataFrame([("b", 7)], schema), path, 3)
-    assert rows(read_current(spark, path, ["k string"], ["v long"])) == [("a", 5), ("b", 7), ("c", 3)]
 
+def test_snapshots_keep_the_sums(spark, monkeypatch):
+    monkeypatch.setattr(batch_tables, "SNAPSHOT_EVERY", 2)
+    tables = batch_tables.BatchTables(spark, fresh_dir())
+    assert rows(tables.sums(SUMS)) == [] and not tables.has(0)
+    added = [[("a", 1), ("b", 2)], [("a", 4)], [("b", -2), ("c", 3)], [], [("b", 7)]]
+    want = {}
+    for batch_id, changes in enumerate(added):
+        tables.add(batch_id, {"changes": spark.createDataFrame(changes, "k string, v long")}, SUMS)
+        for k, v in changes:
+            want[k] = want.get(k, 0) + v
+        assert rows(tables.sums(SUMS)) == sorted(want.items()) and tables.has(batch_id)
+    assert tables.rows("snapshots", SUMS.fields).select("batch_id").distinct().count() == 2
 
-def test_streams_compact_their_result_logs(spark, monkeypatch):
-    monkeypatch.setattr(streaming, "COMPACT_EVERY", 2)
+
+def test_failed_and_repeated_batches_change_nothing(spark, monkeypatch):
+    """A batch that stops before its commit is repeated; one repeated after it is skipped."""
     base = sf_dir("sf0.01")
-    table = pq.read_table(os.path.join(base, "call_lines.parquet"))
     landing, out = fresh_dir(), streaming.StreamPaths(fresh_dir())
-    land_files(landing, table, "arrived_at", 5)
-    run(spark, landing, out,
-        lambda s, p: streaming.heavy_callers_stream(s, p, available_now=True))
-    assert os.path.isdir(os.path.join(out.result, "_base"))
-    expected = calls.heavy_callers(calls.calls_of(spark, base))
-    assert rows(streaming.read_heavy_callers(spark, out)) == rows(expected)
+    land_files(landing, pq.read_table(os.path.join(base, "call_lines.parquet")), "arrived_at", 3)
+    commit, losses = batch_tables.BatchTables._commit, ["before", "after"]
 
+    def failing_commit(self, batch_id, *row):
+        if batch_id == 1 and losses[0] == "before":
+            raise RuntimeError(losses.pop(0))
+        commit(self, batch_id, *row)
+        if batch_id == 2:
+            raise RuntimeError(losses.pop(0))
 
-def test_bounded_deduplication_within_the_horizon(spark):
-    base = sf_dir("sf0.01")
-    table = pq.read_table(os.path.join(base, "listen_lines.parquet"))
-    landing, out = fresh_dir(), streaming.StreamPaths(fresh_dir())
-    land_files(landing, table, "arrived_at", 3)
+    monkeypatch.setattr(batch_tables.BatchTables, "_commit", failing_commit)
 
     def start(s, p):
-        return streaming.listener_activity_stream(s, p, available_now=True,
-                                                  redelivery_horizon="7 days")
+        return streaming.hourly_std_minutes_stream(s, p, available_now=True)
 
+    for _ in range(2):
+        with pytest.raises(StreamingQueryException):
+            run(spark, landing, out, start)
     run(spark, landing, out, start)
-    expected = listening.listener_activity(listening.events_of(spark, base))
-    assert rows(streaming.read_listener_activity(spark, out)) == rows(expected)
+    assert losses == []
+    assert_same_rows(streaming.read_hourly_std_minutes(spark, out), duck_for(base),
+                     streaming.HOURLY_STD_MINUTES_SQL)
+    closed = rows(streaming.closed_hourly_windows(spark, out))
+    assert closed and len(closed) == len(set(closed))
+
+
+def test_streams_read_from_their_snapshots(spark, monkeypatch):
+    monkeypatch.setattr(batch_tables, "SNAPSHOT_EVERY", 2)
+    base = sf_dir("sf0.01")
+    table = pq.read_table(os.path.join(base, "call_lines.parquet"))
+    landing, out = fresh_dir(), streaming.StreamPaths(fresh_dir())
+    land_files(landing, table, "arrived_at", 5)
+    run(spark, landing, out,
+        lambda s, p: streaming.heavy_callers_stream(s, p, available_now=True))
+    assert os.path.isdir(os.path.join(out.root, "snapshots"))
+    expected = calls.heavy_callers(calls.calls_of(spark, base))
+    assert rows(streaming.read_heavy_callers(spark, out)) == rows(expected)
