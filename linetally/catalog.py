@@ -18,6 +18,7 @@ from linetally.plans import (
     patents,
     patients,
     quality,
+    recommendations,
     salaries,
     temperatures,
     weather,
@@ -80,6 +81,7 @@ ANALYSES: dict[str, Callable[..., DataFrame]] = {
     "listener_sessions": listening.run_listener_sessions,
     "weekly_track_chart": listening.run_weekly_track_chart,
     "listener_retention": listening.run_listener_retention,
+    "track_recommendations": recommendations.run_track_recommendations,
     "skip_propensity": models.run_skip_propensity,
     "parse_call_records": calls.run_parse_call_records,
     "std_calls": calls.run_std_calls,

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from linetally import catalog
 from linetally.operators.graph import connected_components, pagerank
 from linetally.operators.sketch import approx_distinct
-from linetally.plans import calls, listening, patents, weather, words
+from linetally.plans import calls, listening, patents, recommendations, weather, words
 from linetally.sources.landing import LANDINGS, read_table
 from linetally.streaming import incremental
 
@@ -203,3 +203,30 @@ def test_every_analysis_runs_on_empty_landings(spark, empty_dir, name):
     # A made-up AES key for the tests; it protects nothing.
     key = {"key": b"0123456789abcdef"} if name in catalog.KEYED else {}
     catalog.ANALYSES[name](spark, empty_dir, **key).collect()
+
+
+def test_track_recommendations_follow_taste(spark):
+    rng = random.Random(8)
+    # Two circles of listeners that play tracks of their own, one listener of very many
+    # plays, one who has played nearly all tracks and one who skips everything.
+    tracks = {side: [f"{side}{i:02}" for i in range(40)] for side in "ab"}
+    plays = [(u, rng.choice(tracks["ab"[u % 2]]), 0) for u in range(60) for _ in range(12)]
+    plays += [(0, rng.choice(tracks["a"][:25]), 0) for _ in range(900)]
+    plays += [(90, t, 0) for t in tracks["a"] + tracks["b"][:36]] + [(91, "a00", 1)]
+    events = spark.createDataFrame(plays, "user_id int, track_id string, skipped int")
+    got = collections.defaultdict(list)
+    for r in recommendations.track_recommendations(events).orderBy("user_id", "rank").collect():
+        got[r["user_id"]].append(r)
+    known, mine = {p[1] for p in plays}, collections.defaultdict(set)
+    for user, track, _ in plays:
+        mine[user].add(track)
+    assert set(got) == {u for u in mine if mine[u] != known}
+    for user, rows in got.items():
+        names = [r["track_id"] for r in rows]
+        assert [r["rank"] for r in rows] == list(range(1, 1 + min(10, len(known - mine[user]))))
+        assert len(set(names)) == len(names) and set(names) <= known - mine[user]
+        assert all(a["score"] >= b["score"] for a, b in zip(rows, rows[1:]))
+    # By popularity alone, half of the tracks would come from the other circle.
+    own = [r["track_id"][0] == "ab"[u % 2] for u, rows in got.items() if u < 60 for r in rows]
+    assert sum(own) / len(own) > 0.9
+    assert recommendations.track_recommendations(events.limit(0)).count() == 0

@@ -13,6 +13,7 @@ from linetally.plans import (
     patents,
     patients,
     quality,
+    recommendations,
     salaries,
     temperatures,
     weather,
@@ -20,8 +21,8 @@ from linetally.plans import (
 )
 from linetally.streaming import jobs as streaming
 
-MODULES = [call_graph, calls, listening, models, patents, patients, quality, salaries,
-           temperatures, weather, words, streaming]
+MODULES = [call_graph, calls, listening, models, patents, patients, quality,
+           recommendations, salaries, temperatures, weather, words, streaming]
 
 
 def test_every_job_function_is_catalogued():
