@@ -25,7 +25,7 @@ _EMPTY = frozenset("area base br col embed hr img input link meta param source t
 _INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark
     q ruby rt rp s samp small span strike strong sub sup time tt u var wbr img br""".split())
 # Elements that never hold main text.
-_DROPPED = frozenset("""head script style noscript template nav aside footer form button select
+_DROPPED = frozenset("""head title script style noscript template nav aside footer form button select
     textarea iframe object svg canvas dialog menu""".split())
 _DROPPED_ROLES = frozenset("""navigation banner contentinfo complementary search form dialog alert
     alertdialog menu menubar""".split())
@@ -35,6 +35,8 @@ _DROPPED_NAME = re.compile(
     r"cookies?|disqus|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|pager|"
     r"pagination|popup|promo|promoted|related|replies|share|sharing|sidebar|social|sponsor|"
     r"sponsored|subscribe|toolbar|widget)(?![a-z])")
+# What can stand in a head; all else ends it, as its end tag may be left out.
+_IN_HEAD = frozenset("html head base link meta title style script noscript template".split())
 # A start tag that ends open elements: what it closes, and where the search stops.
 _LISTS = frozenset(["ul", "ol", "dl"])
 _TABLES = frozenset(["table"])
@@ -99,6 +101,8 @@ class _Tree(HTMLParser):
                 return
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or (self.at.tag == "head" and tag not in _IN_HEAD):
+            self._leave(frozenset(["head"]))
         if tag not in _INLINE:
             if tag in _CLOSES:
                 self._leave(*_CLOSES[tag])
@@ -127,6 +131,8 @@ class _Tree(HTMLParser):
         self._leave(frozenset([tag]))
 
     def handle_data(self, data: str) -> None:
+        if self.at.tag == "head" and data.strip():
+            self._leave(frozenset(["head"]))
         if not self.at.dropped:
             self._pieces.append(data)
             if self.at.in_link:

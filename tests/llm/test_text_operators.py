@@ -249,6 +249,14 @@ def test_main_text(spark):
     assert sorted(r["n_chars"] for r in page_texts(table).collect()) == [0, 29, 29]
 
 
+@pytest.mark.parametrize("start", [
+    "<html><head><title>T</title><body>", "<head><meta charset=utf-8><title>T</title>", "<title>T</title>",
+    "<head><noscript><img src=x></noscript><title>T</title><body>"])
+def test_main_text_without_head_end_tag(start):
+    assert main_text(f"{start}<article><h1>Head</h1><p>One, two</article>") == "Head One, two"
+    assert main_text(f"{start}One, two") == "One, two"
+
+
 def test_fixity_audit(spark):
     pages = spark.createDataFrame([(i, f"u{i}", "x" * (i * 37 % 900)) for i in range(300)]
                                   + [(5, "u5", "x" * 185), (None, None, None)],
