@@ -2,7 +2,7 @@
 
 Documents and items are lower-cased (A-Z) and cut into words, then into runs of
 five words (shingles). For every item, all windows of a document with as many
-words as the item are candidates:
+words as the item are candidates. A document shorter than the item is one window:
 
 1. A window that is similar enough shares most of its shingles with the item.
    Windows with fewer shingles of items of their size are passed over.
@@ -87,8 +87,8 @@ class ItemIndex:
         shared = np.minimum(counts[a], own_counts[b]).sum()
         return float(shared / (len(window) + own_counts.sum() - shared))
 
-    def matches(self, texts: list[bytes]) -> Iterator[tuple[int, int, int, float]]:
-        """Text number, item number, first word and similarity of the best window of each pair."""
+    def matches(self, texts: list[bytes]) -> Iterator[tuple[int, int, int, int, float]]:
+        """The best window of each pair: text, item, first word, number of words, similarity."""
         if not len(self.sizes):
             return
         words = WordHashes([t.lower() for t in texts])
@@ -97,6 +97,7 @@ class ItemIndex:
         known = self.shingles[at] == shingles
         known &= words.texts[:len(shingles)] == words.texts[SHINGLE_WORDS - 1:]
         per_text = np.bincount(words.texts[:len(shingles)][known], minlength=len(texts))
+        # The shared shingles of a shorter text are bounded by the item's size as well.
         for text in np.flatnonzero(per_text >= self._least(int(self.sizes.min()))):
             first, last = words.first[text], words.first[text + 1] - SHINGLE_WORDS + 1
             yield from self._best(int(text), shingles[first:last], known[first:last],
@@ -107,26 +108,27 @@ class ItemIndex:
         return int(np.ceil(self.min_similarity * size - 1e-9))
 
     def _best(self, text: int, own: np.ndarray, known: np.ndarray,
-              at: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
-        best: dict[int, tuple[float, int]] = {}
+              at: np.ndarray) -> Iterator[tuple[int, int, int, int, float]]:
+        best: dict[int, tuple[float, int, int]] = {}
         for size, has in sorted(self.of_size.items()):
-            if size > len(own):
+            if self._least(size) > len(own):
                 break
+            width = min(size, len(own))
             seen = np.concatenate(([0], np.cumsum(known & has[at])))
-            enough = seen[size:] - seen[:-size] >= self._least(size)
+            enough = seen[width:] - seen[:-width] >= self._least(size)
             starts = np.flatnonzero(enough)
             for part in range(0, len(starts), _ROWS):
                 some = starts[part:part + _ROWS]
-                low, high = some[0], some[-1] + size
-                for start, fingerprint in zip(some, _simhashes(own[low:high], some - low, size)):
+                low, high = some[0], some[-1] + width
+                for start, fingerprint in zip(some, _simhashes(own[low:high], some - low, width)):
                     for item in self.within_radius(fingerprint):
                         if self.sizes[item] != size:
                             continue
-                        score = self.similarity(item, own[start:start + size])
-                        if score >= self.min_similarity and score > best.get(item, (0.0, 0))[0]:
-                            best[item] = (score, int(start))
-        for item, (score, start) in sorted(best.items()):
-            yield text, item, start, score
+                        score = self.similarity(item, own[start:start + width])
+                        if score >= self.min_similarity and score > best.get(item, (0.0,))[0]:
+                            best[item] = (score, int(start), width + SHINGLE_WORDS - 1)
+        for item, (score, start, n_words) in sorted(best.items()):
+            yield text, item, start, n_words, score
 
 
 def _indexes(benchmark: DataFrame, min_similarity: float, radius: int,
@@ -156,12 +158,12 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame,
             own = index.value
             for part in text_slices(batches, "text"):
                 found = list(own.matches(as_bytes(part.column("text"))))
-                texts, items, starts, scores = zip(*found) if found else ([],) * 4
+                texts, items, starts, n_words, scores = zip(*found) if found else ([],) * 5
                 yield pa.record_batch(
                     [part.column("doc_id").take(pa.array(texts, pa.int64())),
                      pa.array([own.ids[i] for i in items], pa.int64()),
                      pa.array(starts, pa.int64()),
-                     pa.array([int(own.sizes[i]) + SHINGLE_WORDS - 1 for i in items], pa.int64()),
+                     pa.array(n_words, pa.int64()),
                      pa.array(scores, pa.float64())],
                     names=["doc_id", "item_id", "start_word", "n_words", "similarity"])
         return run

@@ -224,6 +224,19 @@ def test_benchmark_matches(spark, docs, empty):
     assert benchmark_matches(empty, items).count() == benchmark_matches(docs, items.limit(0)).count() == 0
 
 
+def test_benchmark_items_cut_short(spark):
+    """Whole documents that are an item without some of its words, up to the similarity asked for."""
+    rng = random.Random(10)
+    item = prose(rng, 59).split()
+    texts = [" ".join(t) for t in (item[:-4], item[3:], item[:48], item[:47], item[:3])]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(7, " ".join(item)), (8, prose(rng, 12))], "item_id long, text string")
+    got = benchmark_matches(table, items).orderBy("doc_id").collect()
+    assert [tuple(r)[:4] for r in got] == [(0, 7, 0, 55), (1, 7, 0, 56), (2, 7, 0, 48)]
+    assert [r["similarity"] for r in got] == pytest.approx([51 / 55, 52 / 55, 44 / 55])
+    assert {r["doc_id"] for r in without_benchmark(table, items).collect()} == {3, 4}
+
+
 def test_secrets(spark, empty):
     # Invented credentials.
     text = 'é Password: "hunter22x" AKIA' + "Q" * 16 + " token=abc " + "0f" * 15 + " ghp_" + "a1" * 18
