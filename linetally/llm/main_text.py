@@ -4,7 +4,8 @@ Each paragraph passes points for its length and its commas to its parent and,
 less of them, to the elements above. An element's points are discounted by the
 share of its text that is inside links. The best element, or the article it
 stands in, is kept together with siblings that score well enough. Menus, forms,
-adverts and the like, told by tag, role, class or id, neither score nor stay.
+adverts and the like, told by tag, role, class or id, neither score nor stay,
+unless a form or an element so named holds the main text itself.
 """
 
 from __future__ import annotations
@@ -25,16 +26,20 @@ _EMPTY = frozenset("area base br col embed hr img input link meta param source t
 _INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark
     q ruby rt rp s samp small span strike strong sub sup time tt u var wbr img br""".split())
 # Elements that never hold main text.
-_DROPPED = frozenset("""head title script style noscript template nav aside footer form button select
+_DROPPED = frozenset("""head title script style noscript template nav aside footer button select
     textarea iframe object svg canvas dialog menu""".split())
 _DROPPED_ROLES = frozenset("""navigation banner contentinfo complementary search form dialog alert
     alertdialog menu menubar""".split())
-# Words in a class or id that mark everything else than main text.
+# Words in a class or id that hint at everything else than main text. As forms do, such an
+# element stays if it turns out to hold the main text, like a wrapper named has-sidebar.
 _DROPPED_NAME = re.compile(
     r"(?<![a-z])(?:ads?|adverts?|advertisement|adsense|banner|breadcrumbs?|comments?|consent|"
     r"cookies?|disqus|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|pager|"
     r"pagination|popup|promo|promoted|related|replies|share|sharing|sidebar|social|sponsor|"
     r"sponsored|subscribe|toolbar|widget)(?![a-z])")
+# Names of what readers add or what leads elsewhere, which can outweigh a short article.
+_ADDED_NAME = re.compile(r"(?:^|\s)(?:comments?|disqus|related|replies)(?![a-z])"
+                         r"(?![-_](?:open|closed|on|off|enabled|disabled))")
 # What can stand in a head; all else ends it, as its end tag may be left out.
 _IN_HEAD = frozenset("html head base link meta title style script noscript template".split())
 # A start tag that ends open elements: what it closes, and where the search stops.
@@ -52,13 +57,32 @@ _SHARES = (1.0, 0.5, 0.25)
 _SIBLING_SHARE = 0.2
 
 
+# Reasons to doubt that an element holds main text, in the order of their decision.
+_ADDED, _HINTED = 1, 2
+
+
+def _points(text: str) -> float:
+    return 1 + text.count(",") + min(len(text) / 100, 3)
+
+
 class _Element:
-    __slots__ = ("tag", "parent", "dropped", "in_link", "points", "chars", "link_chars")
+    __slots__ = ("tag", "parent", "dropped", "in_link", "doubt", "added", "points", "chars", "link_chars")
 
     def __init__(self, tag: str, parent: _Element | None, dropped: bool, in_link: bool) -> None:
         self.tag, self.parent, self.dropped, self.in_link = tag, parent, dropped, in_link
+        self.doubt, self.added = 0, False
         self.points, self.chars, self.link_chars = 0.0, 0, 0
 
+    def inline(self) -> bool:
+        return self.tag in _INLINE and not self.doubt
+
+    def line(self) -> Iterator[_Element]:
+        """The element and all above it."""
+        at = self
+        while at is not None:
+            yield at
+            at = at.parent
+
     def score(self) -> float:
         return self.points * (1 - self.link_chars / self.chars) if self.chars else 0.0
 
@@ -78,7 +102,7 @@ class _Tree(HTMLParser):
         text = " ".join("".join(self._pieces).split())
         if text:
             holder = self.at
-            while holder.tag in _INLINE:
+            while holder.inline():
                 holder = holder.parent
             self.blocks.append((holder, text, min(self._link_chars, len(text))))
         self._pieces, self._link_chars = [], 0
@@ -93,7 +117,7 @@ class _Tree(HTMLParser):
                 return
             found = found.parent
         while True:
-            if self.at.tag not in _INLINE:
+            if not self.at.inline():
                 self.end_block()
             self._open[self.at.tag] -= 1
             last, self.at = self.at, self.at.parent
@@ -117,11 +141,21 @@ class _Tree(HTMLParser):
         dropped = above.dropped or tag in _DROPPED
         if not dropped and tag == "header":  # an article's own header holds its title
             dropped = not any(self._open.get(t) for t in _ARTICLES)
-        if not dropped and attrs and tag not in ("html", "body", *_ARTICLES):
+        doubt, added = _HINTED if tag == "form" else 0, False
+        if not dropped and attrs and tag not in ("html", "body"):
             own = {k: (v or "").lower() for k, v in attrs}
-            dropped = ("hidden" in own or own.get("role") in _DROPPED_ROLES
-                       or bool(_DROPPED_NAME.search(f"{own.get('class', '')} {own.get('id', '')}")))
+            names = f"{own.get('class', '')} {own.get('id', '')}"
+            added = bool(_ADDED_NAME.search(names))
+            if tag not in _ARTICLES:
+                dropped = "hidden" in own or own.get("role") in _DROPPED_ROLES
+                if added:
+                    doubt = _ADDED
+                elif _DROPPED_NAME.search(names):
+                    doubt = _HINTED
+        if doubt and tag in _INLINE:
+            self.end_block()
         self.at = _Element(tag, above, dropped, above.in_link or tag == "a")
+        self.at.doubt, self.at.added = doubt, added
         self._open[tag] = self._open.get(tag, 0) + 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -139,15 +173,45 @@ class _Tree(HTMLParser):
                 self._link_chars += len(data.strip())
 
 
+def _without_doubtful(blocks: list[tuple[_Element, str, int]]) -> list[tuple[_Element, str, int]]:
+    """Leave out what stands in doubtful elements, save those that hold the page's main text.
+
+    An element holds it that has one of the page's weightier articles, or most of the
+    page's points; what readers add or what leads elsewhere must have all of them.
+    """
+    for doubt in (_ADDED, _HINTED):
+        lines = [list(holder.line()) for holder, _, _ in blocks]
+        doubtful = {e for line in lines for e in line if e.doubt == doubt}
+        if not doubtful:
+            continue
+        weights: dict[_Element, float] = {}
+        loose = 0.0  # points outside all articles
+        for line, (_, text, link_chars) in zip(lines, blocks):
+            points = _points(text) * (1 - link_chars / len(text))
+            for e in line:
+                weights[e] = weights.get(e, 0.0) + points
+            if not any(e.tag in _ARTICLES for e in line):
+                loose += points
+        total = max(weights.values())
+        articles = [e for e in weights if e.tag in _ARTICLES and not e.added]
+        least = max(max((weights[e] for e in articles), default=0.0) / 2, loose * _SIBLING_SHARE)
+        holding = {above for e in articles if weights[e] >= least for above in e.line()}
+        out = {e for e in doubtful - holding
+               if not (weights[e] == total > 0 if doubt == _ADDED else weights[e] > total / 2)}
+        blocks = [b for line, b in zip(lines, blocks) if out.isdisjoint(line)]
+    return blocks
+
+
 def main_text(html: str) -> str:
     """The page's main text: its blocks in order, joined by single spaces."""
     tree = _Tree()
     tree.feed(html)
     tree.close()
     tree.end_block()
+    blocks = _without_doubtful(tree.blocks)
     scored: dict[int, _Element] = {}
-    for holder, text, link_chars in tree.blocks:
-        points = 1 + text.count(",") + min(len(text) / 100, 3)
+    for holder, text, link_chars in blocks:
+        points = _points(text)
         above = holder if holder.tag != "p" or holder.parent is None else holder.parent
         for share in _SHARES:
             above.points += points * share
@@ -167,7 +231,7 @@ def main_text(html: str) -> str:
         above = above.parent
     least = best.score() * _SIBLING_SHARE
     kept = []
-    for holder, text, _ in tree.blocks:
+    for holder, text, _ in blocks:
         at = holder
         while at is not None and at is not best and at.parent is not best.parent:
             at = at.parent

@@ -270,6 +270,18 @@ def test_main_text_without_head_end_tag(start):
     assert main_text(f"{start}One, two") == "One, two"
 
 
+@pytest.mark.parametrize("wrapper", [
+    '<div class="layout has-sidebar">', '<div class="no-sidebar">', "<form id=aspnetForm>",
+    '<form><div class="post comments-open">', '<span class="widget">'])
+@pytest.mark.parametrize("article", ["article", "main", "div"])
+def test_main_text_in_a_wrapper_named_like_a_menu(wrapper, article):
+    # Made-up page; its comments outweigh the article.
+    page = f"""<body><div class="ad">Buy</div>{wrapper}<{article}><h1>Head</h1><p>One, two, three</{article}>
+      <div class="sidebar"><article>Latest</article></div><form>Name</form></div></form></span>
+      <div id="comments"><article class="comment">{"Me, too, " * 9}</article></div>"""
+    assert main_text(page) == "Head One, two, three"
+
+
 def test_fixity_audit(spark):
     pages = spark.createDataFrame([(i, f"u{i}", "x" * (i * 37 % 900)) for i in range(300)]
                                   + [(5, "u5", "x" * 185), (None, None, None)],
