@@ -2,10 +2,13 @@
 
 Each paragraph passes points for its length and its commas to its parent and,
 less of them, to the elements above. An element's points are discounted by the
-share of its text that is inside links. The best element, or the article it
-stands in, is kept together with siblings that score well enough. Menus, forms,
-adverts and the like, told by tag, role, class or id, neither score nor stay,
-unless a form or an element so named holds the main text itself.
+share of its text that is inside links. If the best element stands in an article,
+that is kept together with siblings that score well enough. Otherwise nothing tells
+where the text ends, so every block stays but links outside the elements that
+score well, as unnamed menus have them.
+
+Menus, forms, adverts and the like, told by tag, role, class or id, neither score
+nor stay, unless a form or an element so named holds the main text itself.
 """
 
 from __future__ import annotations
@@ -37,8 +40,9 @@ _DROPPED_NAME = re.compile(
     r"cookies?|disqus|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|pager|"
     r"pagination|popup|promo|promoted|related|replies|share|sharing|sidebar|social|sponsor|"
     r"sponsored|subscribe|toolbar|widget)(?![a-z])")
-# Names of what readers add or what leads elsewhere, which can outweigh a short article.
-_ADDED_NAME = re.compile(r"(?:^|\s)(?:comments?|disqus|related|replies)(?![a-z])"
+# Names of adverts, notices and what readers add, which can outweigh a short article.
+_ADDED_NAME = re.compile(r"(?:^|\s)(?:ads?|adverts?|advertisement|adsense|comments?|consent|cookies?|"
+                         r"disqus|newsletter|popup|promo|related|replies|sponsor)(?![a-z])"
                          r"(?![-_](?:open|closed|on|off|enabled|disabled))")
 # What can stand in a head; all else ends it, as its end tag may be left out.
 _IN_HEAD = frozenset("html head base link meta title style script noscript template".split())
@@ -49,6 +53,9 @@ _CLOSES = {"li": (frozenset(["li"]), _LISTS), "dt": (frozenset(["dt", "dd"]), _L
            "dd": (frozenset(["dt", "dd"]), _LISTS), "tr": (frozenset(["tr"]), _TABLES),
            "td": (frozenset(["td", "th"]), _TABLES), "th": (frozenset(["td", "th"]), _TABLES)}
 _ARTICLES = frozenset(["article", "main"])
+_TITLES = frozenset(["h1", "h2"])  # often a link to the page itself
+# Ids of a site's own header and footer.
+_FRAME_IDS = frozenset(["header", "site-header", "copyright", "colophon"])
 
 # Points of a paragraph: 1, 1 per comma, and 1 per 100 characters up to 3. The elements
 # above it get these shares.
@@ -66,11 +73,13 @@ def _points(text: str) -> float:
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "dropped", "in_link", "doubt", "added", "points", "chars", "link_chars")
+    __slots__ = ("tag", "parent", "dropped", "in_link", "in_article", "doubt", "added", "weight",
+                 "holds", "out", "points", "chars", "link_chars")
 
     def __init__(self, tag: str, parent: _Element | None, dropped: bool, in_link: bool) -> None:
         self.tag, self.parent, self.dropped, self.in_link = tag, parent, dropped, in_link
-        self.doubt, self.added = 0, False
+        self.in_article = tag in _ARTICLES or (parent is not None and parent.in_article)
+        self.doubt, self.added, self.weight, self.holds, self.out = 0, False, 0.0, False, False
         self.points, self.chars, self.link_chars = 0.0, 0, 0
 
     def inline(self) -> bool:
@@ -93,6 +102,7 @@ class _Tree(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = self.at = _Element("", None, False, False)
+        self.elements = [self.root]  # those that may hold main text, each after its parent
         self.blocks: list[tuple[_Element, str, int]] = []
         self._open: dict[str, int] = {}
         self._pieces: list[str] = []
@@ -150,12 +160,15 @@ class _Tree(HTMLParser):
                 dropped = "hidden" in own or own.get("role") in _DROPPED_ROLES
                 if added:
                     doubt = _ADDED
-                elif _DROPPED_NAME.search(names):
+                elif _DROPPED_NAME.search(names) or (
+                        own.get("id") in _FRAME_IDS and not above.in_article):
                     doubt = _HINTED
         if doubt and tag in _INLINE:
             self.end_block()
         self.at = _Element(tag, above, dropped, above.in_link or tag == "a")
         self.at.doubt, self.at.added = doubt, added
+        if not dropped:
+            self.elements.append(self.at)
         self._open[tag] = self._open.get(tag, 0) + 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -173,32 +186,40 @@ class _Tree(HTMLParser):
                 self._link_chars += len(data.strip())
 
 
-def _without_doubtful(blocks: list[tuple[_Element, str, int]]) -> list[tuple[_Element, str, int]]:
-    """Leave out what stands in doubtful elements, save those that hold the page's main text.
+def _without_doubtful(tree: _Tree) -> list[tuple[_Element, str, int]]:
+    """The blocks outside doubtful elements, save those that hold the page's main text.
 
-    An element holds it that has one of the page's weightier articles, or most of the
-    page's points; what readers add or what leads elsewhere must have all of them.
+    An element holds it that has one of the page's weightier articles or, where no plain
+    article stands elsewhere, most of the page's points. Adverts, notices and what
+    readers add must have all of the points.
     """
+    blocks = tree.blocks
     for doubt in (_ADDED, _HINTED):
-        lines = [list(holder.line()) for holder, _, _ in blocks]
-        doubtful = {e for line in lines for e in line if e.doubt == doubt}
-        if not doubtful:
+        if not any(e.doubt == doubt for e in tree.elements):
             continue
-        weights: dict[_Element, float] = {}
+        for e in tree.elements:
+            e.weight, e.holds = 0.0, False
         loose = 0.0  # points outside all articles
-        for line, (_, text, link_chars) in zip(lines, blocks):
+        for holder, text, link_chars in blocks:
             points = _points(text) * (1 - link_chars / len(text))
-            for e in line:
-                weights[e] = weights.get(e, 0.0) + points
-            if not any(e.tag in _ARTICLES for e in line):
-                loose += points
-        total = max(weights.values())
-        articles = [e for e in weights if e.tag in _ARTICLES and not e.added]
-        least = max(max((weights[e] for e in articles), default=0.0) / 2, loose * _SIBLING_SHARE)
-        holding = {above for e in articles if weights[e] >= least for above in e.line()}
-        out = {e for e in doubtful - holding
-               if not (weights[e] == total > 0 if doubt == _ADDED else weights[e] > total / 2)}
-        blocks = [b for line, b in zip(lines, blocks) if out.isdisjoint(line)]
+            holder.weight += points
+            loose += 0 if holder.in_article else points
+        for e in reversed(tree.elements[1:]):  # from the leaves up
+            e.parent.weight += e.weight
+        total = tree.root.weight
+        articles = [e for e in tree.elements if e.tag in _ARTICLES and not e.added]
+        least = max(max((e.weight for e in articles), default=0.0) / 2, loose / 4)
+        for e in articles:
+            e.holds = e.weight >= least
+        # An article in no doubtful element, unless it is a mere teaser beside the text.
+        plain = any(e.weight > loose / 10 and all(a.doubt != doubt for a in e.line()) for e in articles)
+        for e in reversed(tree.elements[1:]):
+            e.parent.holds |= e.holds
+        for e in tree.elements[1:]:
+            most = e.weight == total > 0 if doubt == _ADDED else (
+                e.weight > total / 2 and (e.in_article or not plain))
+            e.out |= e.parent.out or (e.doubt == doubt and not e.holds and not most)
+        blocks = [b for b in blocks if not b[0].out]
     return blocks
 
 
@@ -208,11 +229,13 @@ def main_text(html: str) -> str:
     tree.feed(html)
     tree.close()
     tree.end_block()
-    blocks = _without_doubtful(tree.blocks)
+    blocks = _without_doubtful(tree)
     scored: dict[int, _Element] = {}
+    direct: dict[_Element, float] = {}
     for holder, text, link_chars in blocks:
         points = _points(text)
         above = holder if holder.tag != "p" or holder.parent is None else holder.parent
+        direct[above] = direct.get(above, 0.0) + points * (1 - link_chars / len(text))
         for share in _SHARES:
             above.points += points * share
             above.chars += len(text)
@@ -224,11 +247,14 @@ def main_text(html: str) -> str:
     if not scored:
         return ""
     best = max(scored.values(), key=_Element.score)
-    above = best
-    while above is not None:
-        if above.tag in _ARTICLES:
-            best = above
-        above = above.parent
+    articles = [e for e in best.line() if e.tag in _ARTICLES]
+    if not articles:
+        least = max(max(direct.values()) * _SIBLING_SHARE, 1e-9)
+        holding = {best, *(e for e, points in direct.items() if points >= least)}
+        return " ".join(text for holder, text, link_chars in blocks
+                        if 2 * link_chars <= len(text) or holder.tag in _TITLES
+                        or not holding.isdisjoint(holder.line()))
+    best = articles[-1]
     least = best.score() * _SIBLING_SHARE
     kept = []
     for holder, text, _ in blocks:

@@ -282,6 +282,34 @@ def test_main_text_in_a_wrapper_named_like_a_menu(wrapper, article):
     assert main_text(page) == "Head One, two, three"
 
 
+@pytest.mark.parametrize("name", ["ad", "cookie-consent", "sidebar", "comments"])
+def test_main_text_leaves_out_adverts_longer_than_the_article(name):
+    page = f'<div class="{name}">{"Buy, buy, " * 9}</div><article><h1>Head</h1><p>One, two, three</article>'
+    assert main_text(page) == "Head One, two, three"
+
+
+def test_main_text_in_a_named_wrapper_beside_a_teaser():
+    text = "One, two, three, four, five, six, seven, eight, nine, ten, eleven, twelve"
+    page = f'<div class="has-sidebar"><p>{text}</p></div><div><article>Latest</article></div>'
+    assert text in main_text(page)
+
+
+LONG = "A long sentence, with commas, that goes on for a while. " * 5
+
+
+@pytest.mark.parametrize("body, want", [
+    (f"<p>Before, {LONG}</p><div><p>{LONG}<p>{LONG}</div><p>After</p>", f"Before, {LONG * 3}After"),
+    (f"<div><section><div><p>1 {LONG}</div></section><section><div><p>2 {LONG}</div></section>"
+     f"<section><div><p>3 {LONG}</div></section></div>", f"1 {LONG}2 {LONG}3 {LONG}"),
+    (f"<div><h1><a href=x>Head</a></h1><div><div><p>{LONG * 9}</div></div><section><h2>Note</h2>Short"
+     "</section></div>", f"Head {LONG * 9}Note Short")])
+def test_main_text_without_article(body, want):
+    page = f"""<head><title>T</title></head><body><div id="header">Site</div><nav>Menu</nav>
+      <div><div><ul><li><a href=a>Home</a><li><a href=b>News</a></ul></div></div>
+      <div>{body}</div><div class="ad">Buy, buy</div><footer>Site</footer>"""
+    assert main_text(page) == want.strip()
+
+
 def test_fixity_audit(spark):
     pages = spark.createDataFrame([(i, f"u{i}", "x" * (i * 37 % 900)) for i in range(300)]
                                   + [(5, "u5", "x" * 185), (None, None, None)],
