@@ -120,3 +120,6 @@ ANALYSES: dict[str, Callable[..., DataFrame]] = {
 # Analyses that also take the AES key, as ``key``.
 KEYED = {"deidentify_patients", "deidentify_patients_reference_layout", "reidentify_patients",
          "ciphertext_frequency_audit", "streaming_deidentify_patients"}
+
+# Analyses that write their malformed lines to a table, in the form that takes its path.
+QUARANTINING = {"patent_family_sizes": patents.quarantined_family_sizes}

@@ -6,6 +6,7 @@ Usage::
                             [--strict] [--text] [--key-file FILE] [--master URL]
 
     python -m linetally.cli table NAME --tables DIR --output DIR [--key-file FILE]
+                                  [--quarantine DIR]
 
     python -m linetally.cli stream JOB --landing DIR --out DIR [--once]
                             [--files-per-batch N] [--key-file FILE]
@@ -20,7 +21,8 @@ without their content. ``--strict`` fails the run when any line
 is malformed, before anything is written. The de-identification jobs read
 their AES key (16, 24 or 32 bytes) from ``--key-file`` so that it never
 appears on a command line. ``table`` runs any analysis of the catalogue
-over a folder of landing tables and writes its result as a Parquet table.
+over a folder of landing tables and writes its result as a Parquet table;
+``patent_family_sizes`` also writes its malformed lines to ``--quarantine``.
 ``stream`` runs a streaming job over a folder where Parquet files land,
 keeping results, side outputs and progress under ``--out``; with ``--once``
 it processes what has landed and stops, otherwise it runs until stopped.
@@ -127,20 +129,27 @@ def run(spark: SparkSession, args) -> None:
 
 def run_table(argv: list[str]) -> int:
     """``table NAME --tables DIR --output DIR``: any analysis, written as Parquet."""
-    from linetally.catalog import ANALYSES, KEYED
+    from linetally.catalog import ANALYSES, KEYED, QUARANTINING
 
     parser = argparse.ArgumentParser(prog="linetally table")
     parser.add_argument("name", choices=sorted(ANALYSES))
     parser.add_argument("--tables", required=True,
                         help="folder holding the landing tables as <table>.parquet")
     parser.add_argument("--output", required=True)
+    parser.add_argument("--quarantine")
     parser.add_argument("--key-file")
     parser.add_argument("--master")
     args = parser.parse_args(argv)
     try:
-        key = {"key": _read_key(args)} if args.name in KEYED else {}
+        if args.quarantine and args.name not in QUARANTINING:
+            raise SystemExit(f"{args.name} takes no --quarantine")
+        more = {"key": _read_key(args)} if args.name in KEYED else {}
         spark = build_session(master=args.master, app_name=f"linetally-{args.name}")
-        write_table(ANALYSES[args.name](spark, args.tables, **key), args.output)
+        if args.name in QUARANTINING:
+            more["quarantine"] = args.quarantine or f"{args.output.rstrip('/')}-malformed"
+            _require_new(spark, args.output, more["quarantine"])
+        analysis = QUARANTINING.get(args.name, ANALYSES[args.name])
+        write_table(analysis(spark, args.tables, **more), args.output)
     except SystemExit as exc:
         print(f"linetally: {exc}", file=sys.stderr)
         return 1

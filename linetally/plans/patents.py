@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from linetally.operators.aggregate import count_by
 from linetally.operators.graph import reachable
+from linetally.session import scratch_path
+from linetally.sinks.text import write_table
 from linetally.sources.landing import read_table
 from linetally.sources.parsers import patent_pairs
 
@@ -70,9 +72,17 @@ def run_repeated_patent_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     return repeated_patent_pairs(pairs_of(spark, base_dir))
 
 
+def quarantined_family_sizes(spark: SparkSession, base_dir: str, quarantine: str) -> DataFrame:
+    """Family sizes of ``patent_family_lines``; malformed lines go to the new table ``quarantine``."""
+    parsed = patent_pairs(read_table(spark, base_dir, "patent_family_lines"))
+    write_table(parsed.rejects, quarantine)
+    return patent_family_sizes(parsed.rows)
+
+
 def run_patent_family_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return patent_family_sizes(
-        patent_pairs(read_table(spark, base_dir, "patent_family_lines")).rows)
+    """Quarantines to ``linetally-malformed-patent-family-lines-...`` in the session's shared folder."""
+    return quarantined_family_sizes(spark, base_dir,
+                                    scratch_path(spark, "malformed-patent-family-lines"))
 
 
 # Reference SQL (DuckDB) over the landing tables, used by the tests.

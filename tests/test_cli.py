@@ -109,6 +109,19 @@ def test_any_analysis_runs_from_the_catalogue(spark, work):
                      "--output", out]) == 1
 
 
+def test_patent_families_set_malformed_lines_aside(spark, work):
+    tables, out = os.path.join(work, "families"), os.path.join(work, "family-sizes")
+    # Made-up lines; the second has a dangling token.
+    spark.createDataFrame([(1, "a b b c"), (2, "a d e")], "line_id long, line string").write.parquet(
+        os.path.join(tables, "patent_family_lines.parquet"))
+    command = ["table", "patent_family_sizes", "--tables", tables, "--output"]
+    assert cli.main([*command, out]) == 0
+    assert {(r["patent"], r["family_size"]) for r in spark.read.parquet(out).collect()} == {("a", 2), ("b", 1)}
+    bad = spark.read.parquet(f"{out}-malformed").collect()
+    assert [(r["line_id"], r["line"]) for r in bad] == [(2, "a d e")] and bad[0]["reason"]
+    assert cli.main([*command, f"{out}-2", "--quarantine", f"{out}-malformed"]) == 1
+
+
 def test_stream_command_processes_landed_files_once(spark, work):
     import shutil
 
