@@ -93,9 +93,10 @@ _SPACES[[0x20, *range(0x09, 0x0E)]] = True
 class WordHashes:
     """64-bit hashes of all words of a slice of texts, without a loop over words.
 
-    ``hashes`` has one value per word, in order; ``texts`` has the number of
-    the text of each word; ``first`` the number of the first word of each text
-    and, at its end, the number of words. Equal words get equal hashes anywhere.
+    ``hashes`` has one value per word, in order, ``lengths`` its bytes and ``begins``
+    its place in the joined texts, one byte apart; ``texts`` has the number of the text
+    of each word; ``first`` the number of the first word of each text and, at its end,
+    the number of words. Equal words get equal hashes anywhere.
     """
 
     def __init__(self, texts: list[bytes]) -> None:
@@ -111,6 +112,7 @@ class WordHashes:
         back = _powers(_INVERSE, len(data))
         self.hashes = mixed((prefix[ends] - prefix[begins]) * back[begins]
                             + (ends - begins).astype(np.uint64))
+        self.begins, self.lengths = begins, ends - begins
         stops = np.cumsum([len(t) + 1 for t in texts])
         self.texts = np.searchsorted(stops, begins, side="right")
         self.first = np.searchsorted(self.texts, np.arange(len(texts) + 1))
