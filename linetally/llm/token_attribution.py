@@ -62,7 +62,7 @@ def section_tokens(docs: DataFrame, tokenizer_json: str,
         own = encoder(shared.value)
         for part in text_slices(batches, "text", ENCODED_BYTES):
             texts = [t or "" for t in part.column("text").to_pylist()]
-            ids, per_text = own.encode(texts)
+            ids, per_text = own.encode(part.column("text"))
             begins = own.char_starts(ids, per_text)
             ends = begins + np.maximum(own.chars(ids), 1)
             cuts = np.cumsum(per_text)[:-1]

@@ -51,42 +51,57 @@ _HEAD = "shard int, block int, before long, doc_ids array<long>, doc_tokens arra
 
 
 def _id_blocks(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
-    """Blocks of plain ids, their lower and upper 16 bits apart (the upper are mostly zeros)."""
+    """Blocks of plain ids, their lower and upper 16 bits apart (the upper are mostly zeros).
+
+    Each task ends with a row that has only ``counts``: how often it met each id.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
+    fields = f"{_HEAD}, low binary, high binary, counts array<long>"
+    names = [f.split()[0] for f in fields.split(", ")]
+    longs = pa.list_(pa.int64())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(shared.value).encode
-        shard, block, before = TaskContext.get().partitionId(), 0, 0
-        held: list[tuple[int | None, np.ndarray]] = []
-        size = 0
+        shard, block, before, size = TaskContext.get().partitionId(), 0, 0, 0
+        held: list[tuple[np.ndarray, pa.Array, np.ndarray]] = []  # ids, documents and their ids' number
+        seen = np.zeros(0, np.int64)
 
         def flush() -> pa.RecordBatch:
-            ids = np.concatenate([x for _, x in held]).astype("<u4")
+            ids = np.concatenate([x for x, _, _ in held]).astype("<u4")
+            docs = pa.concat_arrays([x for _, x, _ in held])
             return pa.record_batch(
                 [pa.array([shard], pa.int32()), pa.array([block], pa.int32()),
-                 pa.array([before], pa.int64()),
-                 pa.array([[d for d, _ in held]], pa.list_(pa.int64())),
-                 _lists(np.array([len(x) for _, x in held]), pa.int32()),
+                 pa.array([before], pa.int64()), pa.ListArray.from_arrays([0, len(docs)], docs),
+                 _lists(np.concatenate([x for _, _, x in held]), pa.int32()),
                  pa.array([ids.astype("<u2").tobytes()]),
-                 pa.array([(ids >> np.uint32(16)).astype("<u2").tobytes()])],
-                names=["shard", "block", "before", "doc_ids", "doc_tokens", "low", "high"])
+                 pa.array([(ids >> np.uint32(16)).astype("<u2").tobytes()]),
+                 pa.array([None], longs)], names=names)
 
         for part in text_slices(batches, "text", ENCODED_BYTES):
-            texts = [t or "" for t in part.column("text").to_pylist()]
-            ids, counts = encode(texts)
-            cuts = np.cumsum(counts)
-            for doc_id, own in zip(part.column("doc_id").to_pylist(), np.split(ids, cuts[:-1])):
-                held.append((doc_id, np.append(own, end_id)))
-                size += len(own) + 1
+            ids, counts = encode(part.column("text"))
+            ids = np.insert(ids, np.cumsum(counts), end_id)
+            cuts = np.cumsum(counts + 1)
+            new = np.bincount(ids, minlength=len(seen))
+            new[:len(seen)] += seen
+            seen, doc, start = new, 0, 0
+            while doc < len(cuts):
+                # The block ends with the document that reaches its size.
+                stop = min(int(np.searchsorted(cuts, start + BLOCK_TOKENS - size)) + 1, len(cuts))
+                held.append((ids[start:cuts[stop - 1]], part.column("doc_id")[doc:stop],
+                             counts[doc:stop] + 1))
+                size += int(cuts[stop - 1]) - start
+                doc, start = stop, int(cuts[stop - 1])
                 if size >= BLOCK_TOKENS:
                     yield flush()
                     block, before, held, size = block + 1, before + size, [], 0
         if held:
             yield flush()
+        yield pa.record_batch([*(pa.array([None], kind) for kind in (
+            pa.int32(), pa.int32(), pa.int64(), longs, pa.list_(pa.int32()), pa.binary(), pa.binary())),
+            _lists(seen, pa.int64())], names=names)
 
     return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-            .repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-            .mapInArrow(run, f"{_HEAD}, low binary, high binary"))
+            .repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(run, fields))
 
 
 def _ids(low: pa.Scalar, high: pa.Scalar) -> np.ndarray:
@@ -94,17 +109,6 @@ def _ids(low: pa.Scalar, high: pa.Scalar) -> np.ndarray:
     return low | high << 16
 
 
-def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(0, np.int64)
-    for batch in batches:
-        for low, high in zip(batch.column(0), batch.column(1)):
-            new = np.bincount(_ids(low, high), minlength=len(counts))
-            new[:len(counts)] += counts
-            counts = new
-    found = np.flatnonzero(counts)
-    yield pa.record_batch([pa.array(found), pa.array(counts[found])], names=["id", "n"])
-
-
 def write_token_files(docs: DataFrame, path: str, tokenizer_json: str,
                       end_id: int = END_ID) -> None:
     """Encode every text of ``docs`` (``doc_id``, ``text``) and write the files to ``path``.
@@ -116,10 +120,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str,
     spark = docs.sparkSession
     plain = scratch_path(spark, "plain-ids")
     _id_blocks(docs, tokenizer_json, end_id).write.option("compression", "zstd").parquet(plain)
-    blocks = spark.read.parquet(plain)
+    written = spark.read.parquet(plain)
+    blocks = written.where(F.col("block").isNotNull()).drop("counts")
     # One row per id that occurs, so at most as many as the tokenizer has.
-    counted = (blocks.select("low", "high").mapInArrow(_count_ids, "id long, n long")
-               .groupBy("id").agg(F.sum("n").alias("n")).toPandas())
+    counted = (written.where(F.col("block").isNull()).select(F.posexplode("counts").alias("id", "n"))
+               .where("n > 0").groupBy("id").agg(F.sum("n").alias("n")).toPandas())
     counts = np.zeros(int(counted["id"].max()) + 1 if len(counted) else 0, np.int64)
     counts[counted["id"].to_numpy(np.int64)] = counted["n"]
     lengths = code_lengths(counts)

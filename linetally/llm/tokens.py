@@ -1,27 +1,32 @@
 """Fast tokenizing of many texts with a file of the ``tokenizers`` library.
 
 Byte-level tokenizers cut a text at every space that a letter, digit or sign
-follows, and treat the pieces one by one. The encoder uses this: it encodes each
-distinct piece once and copies the ids for its repeats. A text with other spaces
-(doubled, or before a line end) is encoded as a whole, so the ids are always
-those that the tokenizer gives for the whole text.
+follows, and between a letter or digit and a full stop or comma before such a space,
+and treat the pieces one by one. The encoder uses this: it encodes each distinct
+piece once and copies the ids for its repeats. A text with other spaces (doubled, or
+before a line end) is encoded as a whole, so the ids are always those that the
+tokenizer gives for the whole text.
 """
 
 from __future__ import annotations
 
 import os
-import re
 from functools import lru_cache
 from itertools import islice
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 # Pieces whose ids a worker keeps from one slice of texts to the next.
 KEPT_PIECES = 300_000
 # Bytes of text to encode at once: larger slices have fewer distinct pieces each.
-ENCODED_BYTES = 2_000_000
-_LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
+ENCODED_BYTES = 4_000_000
+# A space before white space of any script, or at the end.
+_LOOSE_SPACE = r" (?:[\s\x0B\x1C-\x1F\x{85}\p{Z}]|\z)"
+_MARKS = ".,"
+_MARKED = r"[\p{L}\p{N}][.,]\z"
 
 
 class _Numbers(dict):
@@ -72,31 +77,49 @@ class TextEncoder:
         begins = np.flatnonzero(self._after_space[ids])
         return ids, np.diff(np.append(begins, len(ids)))
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and the number of ids of each text."""
+    def _numbered(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The number of each piece without its mark, and 1 more than the mark's place or 0."""
+        found = pieces.dictionary_encode()
+        distinct = found.dictionary
+        marked = pc.match_substring_regex(distinct, _MARKED)
+        bare = pc.if_else(marked, pc.utf8_rtrim(distinct, _MARKS), distinct)
+        bare = bare.to_numpy(zero_copy_only=False)  # much faster than a list
+        comma = pc.ends_with(distinct, _MARKS[1]).to_numpy(zero_copy_only=False)
+        marks = marked.to_numpy(zero_copy_only=False) * (1 + comma)
+        numbers = np.fromiter(map(self._numbers.__getitem__, bare), np.int64, len(bare))
+        at = found.indices.to_numpy()
+        return numbers[at], marks[at]
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and the number of ids of each text; null counts as empty."""
+        if not len(texts):
+            return np.zeros(0, np.int32), np.zeros(0, np.int64)
+        texts = pc.fill_null(texts, "")
         numbers, known = self._numbers, len(self._numbers)
-        wholes: list[str] = []  # first pieces, which no space precedes, and texts with loose spaces
-        order: list[int] = []
-        first = []
-        for text in texts:
-            head, *rest = [text] if _LOOSE_SPACE.search(text) else text.split(" ")
-            first.append(len(order))
-            order.append(-1 - len(wholes))
-            wholes.append(head)
-            order.extend(map(numbers.__getitem__, rest))
+        loose = pc.match_substring_regex(texts, _LOOSE_SPACE)
+        pieces = pc.split_pattern(pc.if_else(loose, "", texts), " ")
+        first = pieces.offsets.to_numpy()[:-1] - pieces.offsets[0].as_py()
+        pieces = pieces.flatten()
+        # First pieces, which no space precedes, and texts with loose spaces are encoded alone.
+        wholes = pc.if_else(loose, texts, pieces.take(pa.array(first))).to_pylist()
+        later = np.ones(len(pieces), bool)
+        later[first] = False
+        # For each piece its own place in the table of ids below, and that of its mark.
+        places = np.zeros((len(pieces), 2), np.int64)
+        places[later] = np.stack(self._numbered(pieces.filter(pa.array(later))), axis=1)
         fresh = list(islice(reversed(numbers), len(numbers) - known))[::-1]
-        done = self._tokenizer.encode_batch_fast(wholes, add_special_tokens=False)
+        done = self._tokenizer.encode_batch_fast([*_MARKS, *wholes], add_special_tokens=False)
         alone = (np.array([i for e in done for i in e.ids], np.int32),
-                 np.array([len(e.ids) for e in done], np.int64))
+                 np.array([0, *(len(e.ids) for e in done)], np.int64))
         ids, lengths = (np.concatenate(x)
                         for x in zip(self._kept, self._encode_pieces(fresh), alone))
+        places[:, 1] += len(numbers)  # where an entry without ids and those of the marks lie
+        places[first, 0] = len(numbers) + 1 + len(_MARKS) + np.arange(len(texts))
         starts = np.cumsum(lengths) - lengths
-        pieces = np.array(order, np.int64)
-        pieces = np.where(pieces < 0, len(numbers) - 1 - pieces, pieces)
-        sizes = lengths[pieces]
-        per_text = np.add.reduceat(sizes, first) if texts else sizes
+        sizes = lengths[places]
+        per_text = np.add.reduceat(sizes.sum(axis=1), first)
 
-        taken = ids[ragged(starts[pieces], sizes)]
+        taken = ids[ragged(starts[places].ravel(), sizes.ravel())]
         keep = max(known, min(len(numbers), KEPT_PIECES))
         for piece in fresh[keep - known:]:
             del numbers[piece]
