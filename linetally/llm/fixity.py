@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linetally.llm.texts import row_key
 from linetally.operators.rank import global_rank
 from linetally.session import checkpoint_dir
 
@@ -35,7 +36,7 @@ def warc_records(pages: DataFrame, file_records: int = FILE_RECORDS) -> DataFram
                       F.lit("\r\nContent-Type: text/html\r\nContent-Length: "),
                       F.octet_length(html).cast("string"), F.lit("\r\n\r\n"), html,
                       F.lit("\r\n\r\n"))
-    keyed = pages.select("page_id", F.xxhash64("page_id", "url", "html").alias("hash"),
+    keyed = pages.select("page_id", row_key(pages, "page_id", "url", "html").alias("hash"),
                          record.alias("record"))
     # Equal pages share a place in the order; ``copy`` then tells how many there are.
     places = global_rank(

@@ -3,12 +3,14 @@
 Each paragraph passes points for its length and its commas to its parent and,
 less of them, to the elements above. An element's points are discounted by the
 share of its text that is inside links. If the best element stands in an article,
-that is kept together with siblings that score well enough. Otherwise nothing tells
+that is kept together with siblings that score well enough, headings, paragraphs and
+further articles beside it. Otherwise nothing tells
 where the text ends, so every block stays but links outside the elements that
 score well, as unnamed menus have them.
 
 Menus, forms, adverts and the like, told by tag, role, class or id, neither score
-nor stay, unless a form or an element so named holds the main text itself.
+nor stay, unless a form or an element so named holds the main text itself. Inside an
+article, a name like "related-work" is no such sign if the element has sentences.
 """
 
 from __future__ import annotations
@@ -44,6 +46,12 @@ _DROPPED_NAME = re.compile(
 _ADDED_NAME = re.compile(r"(?:^|\s)(?:ads?|adverts?|advertisement|adsense|comments?|consent|cookies?|"
                          r"disqus|newsletter|popup|promo|related|replies|sponsor)(?![a-z])"
                          r"(?![-_](?:open|closed|on|off|enabled|disabled))")
+# Whole names, and parts of names that mean no section of an article.
+_PLAIN_NAME = re.compile(
+    r"(?:^|\s)(?:banner|breadcrumbs?|footer|masthead|menu|modal|nav|navbar|navigation|notices?|pager|"
+    r"pagination|popup|promo|promoted|related|replies|share|sharing|sidebar|social|toolbar|widget)"
+    r"(?=\s|$)|(?<![a-z])(?:ads?|adverts?|advertisement|adsense|comments?|consent|cookies?|disqus|"
+    r"newsletter|sponsor|sponsored|subscribe)(?![a-z])")
 # What can stand in a head; all else ends it, as its end tag may be left out.
 _IN_HEAD = frozenset("html head base link meta title style script noscript template".split())
 # A start tag that ends open elements: what it closes, and where the search stops.
@@ -54,6 +62,7 @@ _CLOSES = {"li": (frozenset(["li"]), _LISTS), "dt": (frozenset(["dt", "dd"]), _L
            "td": (frozenset(["td", "th"]), _TABLES), "th": (frozenset(["td", "th"]), _TABLES)}
 _ARTICLES = frozenset(["article", "main"])
 _TITLES = frozenset(["h1", "h2"])  # often a link to the page itself
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Ids of a site's own header and footer.
 _FRAME_IDS = frozenset(["header", "site-header", "copyright", "colophon"])
 
@@ -65,7 +74,8 @@ _SIBLING_SHARE = 0.2
 
 
 # Reasons to doubt that an element holds main text, in the order of their decision.
-_ADDED, _HINTED = 1, 2
+_UNSURE, _ADDED, _HINTED = 1, 2, 3
+_SENTENCE_END = re.compile(r"[.!?\u2026\u3002\uFF01\uFF1F]")
 
 
 def _points(text: str) -> float:
@@ -74,16 +84,17 @@ def _points(text: str) -> float:
 
 class _Element:
     __slots__ = ("tag", "parent", "dropped", "in_link", "in_article", "doubt", "added", "weight",
-                 "holds", "out", "points", "chars", "link_chars")
+                 "holds", "out", "points", "chars", "link_chars", "holder", "mark")
 
     def __init__(self, tag: str, parent: _Element | None, dropped: bool, in_link: bool) -> None:
         self.tag, self.parent, self.dropped, self.in_link = tag, parent, dropped, in_link
         self.in_article = tag in _ARTICLES or (parent is not None and parent.in_article)
         self.doubt, self.added, self.weight, self.holds, self.out = 0, False, 0.0, False, False
         self.points, self.chars, self.link_chars = 0.0, 0, 0
+        self.holder, self.mark = self, None  # the innermost element that is no part of a line
 
     def inline(self) -> bool:
-        return self.tag in _INLINE and not self.doubt
+        return self.holder is not self
 
     def line(self) -> Iterator[_Element]:
         """The element and all above it."""
@@ -111,10 +122,7 @@ class _Tree(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self._pieces).split())
         if text:
-            holder = self.at
-            while holder.inline():
-                holder = holder.parent
-            self.blocks.append((holder, text, min(self._link_chars, len(text))))
+            self.blocks.append((self.at.holder, text, min(self._link_chars, len(text))))
         self._pieces, self._link_chars = [], 0
 
     def _leave(self, tags: frozenset[str], stops: frozenset[str] = frozenset()) -> None:
@@ -158,7 +166,10 @@ class _Tree(HTMLParser):
             added = bool(_ADDED_NAME.search(names))
             if tag not in _ARTICLES:
                 dropped = "hidden" in own or own.get("role") in _DROPPED_ROLES
-                if added:
+                if (above.in_article and len(set(_DROPPED_NAME.findall(names))) == 1
+                        and not _PLAIN_NAME.search(names)):
+                    doubt, added = max(doubt, _UNSURE), False
+                elif added:
                     doubt = _ADDED
                 elif _DROPPED_NAME.search(names) or (
                         own.get("id") in _FRAME_IDS and not above.in_article):
@@ -167,6 +178,8 @@ class _Tree(HTMLParser):
             self.end_block()
         self.at = _Element(tag, above, dropped, above.in_link or tag == "a")
         self.at.doubt, self.at.added = doubt, added
+        if tag in _INLINE and not doubt:
+            self.at.holder = above.holder
         if not dropped:
             self.elements.append(self.at)
         self._open[tag] = self._open.get(tag, 0) + 1
@@ -186,6 +199,28 @@ class _Tree(HTMLParser):
                 self._link_chars += len(data.strip())
 
 
+def _spread(tree: _Tree, marked: set[_Element]) -> None:
+    """Set ``mark`` in each element to the nearest of ``marked`` that is or holds it, or None."""
+    for e in tree.elements:
+        e.mark = e if e in marked else e.parent.mark if e.parent is not None else None
+
+
+def _without_unsure(tree: _Tree) -> list[tuple[_Element, str, int]]:
+    """The blocks outside unsure elements without a sentence or with mostly links."""
+    unsure = {e for e in tree.elements if e.doubt == _UNSURE}
+    if not unsure:
+        return tree.blocks
+    _spread(tree, unsure)
+    found: dict[_Element, list[int]] = {}
+    for holder, text, link_chars in tree.blocks:
+        if holder.mark is not None:
+            seen = found.setdefault(holder.mark, [0, 0, 0])
+            for i, n in enumerate((len(text), 2 * link_chars, bool(_SENTENCE_END.search(text)))):
+                seen[i] += n
+    return [b for b in tree.blocks if b[0].mark is None
+            or (found[b[0].mark][1] <= found[b[0].mark][0] and found[b[0].mark][2])]
+
+
 def _without_doubtful(tree: _Tree) -> list[tuple[_Element, str, int]]:
     """The blocks outside doubtful elements, save those that hold the page's main text.
 
@@ -193,7 +228,7 @@ def _without_doubtful(tree: _Tree) -> list[tuple[_Element, str, int]]:
     article stands elsewhere, most of the page's points. Adverts, notices and what
     readers add must have all of the points.
     """
-    blocks = tree.blocks
+    blocks = _without_unsure(tree)
     for doubt in (_ADDED, _HINTED):
         if not any(e.doubt == doubt for e in tree.elements):
             continue
@@ -212,7 +247,8 @@ def _without_doubtful(tree: _Tree) -> list[tuple[_Element, str, int]]:
         for e in articles:
             e.holds = e.weight >= least
         # An article in no doubtful element, unless it is a mere teaser beside the text.
-        plain = any(e.weight > loose / 10 and all(a.doubt != doubt for a in e.line()) for e in articles)
+        _spread(tree, {e for e in tree.elements if e.doubt == doubt})
+        plain = any(e.weight > loose / 10 and e.mark is None for e in articles)
         for e in reversed(tree.elements[1:]):
             e.parent.holds |= e.holds
         for e in tree.elements[1:]:
@@ -248,22 +284,34 @@ def main_text(html: str) -> str:
         return ""
     best = max(scored.values(), key=_Element.score)
     articles = [e for e in best.line() if e.tag in _ARTICLES]
+    if not articles:
+        # Several articles side by side can make the element around them the best.
+        _spread(tree, {e for e in tree.elements if e.tag in _ARTICLES and not e.parent.in_article})
+        inside: dict[_Element | None, float] = {}
+        for holder, text, link_chars in blocks:
+            inside[holder.mark] = inside.get(holder.mark, 0.0) + _points(text) * (1 - link_chars / len(text))
+        loose = inside.pop(None, 0.0)
+        if sum(inside.values()) > loose:
+            articles = [max(inside, key=inside.__getitem__)]
     if not articles:
         least = max(max(direct.values()) * _SIBLING_SHARE, 1e-9)
-        holding = {best, *(e for e, points in direct.items() if points >= least)}
+        _spread(tree, {best, *(e for e, points in direct.items() if points >= least)})
         return " ".join(text for holder, text, link_chars in blocks
                         if 2 * link_chars <= len(text) or holder.tag in _TITLES
-                        or not holding.isdisjoint(holder.line()))
+                        or holder.mark is not None)
     best = articles[-1]
-    least = best.score() * _SIBLING_SHARE
-    kept = []
-    for holder, text, _ in blocks:
-        at = holder
-        while at is not None and at is not best and at.parent is not best.parent:
-            at = at.parent
-        if at is best or (at is not None and id(at) in scored and at.score() >= max(least, 1e-9)):
-            kept.append(text)
-    return " ".join(kept)
+    least = max(best.score() * _SIBLING_SHARE, 1e-9)
+    beside = {e for e in tree.elements if e.parent is best.parent}
+    _spread(tree, beside)
+    kept = {e for e in beside if e is best or (id(e) in scored and e.score() >= least)}
+    # A title links to another page in a teaser, but not in an article of this one.
+    linked = {holder.mark for holder, text, link_chars in blocks
+              if holder.tag in _HEADINGS and 2 * link_chars > len(text)}
+    kept |= {e for e in beside if e.tag in _ARTICLES} - linked
+    kept |= {holder.mark for holder, _, _ in blocks if holder.tag == "h1"} - linked - {None}
+    return " ".join(text for holder, text, link_chars in blocks if holder.mark in kept
+                    or (holder.mark is holder and 2 * link_chars <= len(text)
+                        and (holder.tag == "p" or holder.tag in _HEADINGS)))
 
 
 def page_texts(pages: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.llm.texts import SPACE_CLASS, free_name, read
+from linetally.llm.texts import SPACE_CLASS, free_name, read, row_key
 from linetally.operators.rank import global_rank, running_total_within
 from linetally.session import checkpoint_dir
 
@@ -81,7 +81,7 @@ def mixture(docs: DataFrame, weights: Sequence[float] = WEIGHTS,
     Repeated rows are documents of their own.
     """
     checkpoint_dir(docs.sparkSession)
-    sized = docs.select("doc_id", "source", F.xxhash64(*docs.columns).alias("row_hash"),
+    sized = docs.select("doc_id", "source", row_key(docs).alias("row_hash"),
                         word_count(F.col("text")).alias("size")).checkpoint(eager=True)
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")),
                              weights, total_share, most_copies)
@@ -109,7 +109,7 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS,
               .where(F.col("copies") > 0)
               .select(name, F.sequence(F.lit(1).cast("long"), "copies").alias(name + "copies")))
     # Equal rows are counted together, so one of them stands for all.
-    return (docs.withColumn(name, F.xxhash64(*docs.columns)).dropDuplicates([name])
+    return (docs.withColumn(name, row_key(docs)).dropDuplicates([name])
             .join(copies, name).withColumn(name, F.explode(name + "copies"))
             .select(*docs.columns))
 

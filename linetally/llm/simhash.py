@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.llm.texts import as_bytes, read, text_slices
+from linetally.llm.texts import as_bytes, free_name, read, row_key, text_slices
 from linetally.operators.graph import component_links, join_hubs
 from linetally.session import checkpoint_dir
 
@@ -69,7 +69,7 @@ def with_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                                   names=["doc_id", "row_hash", "fingerprint"])
 
     return (docs.select(F.col(id_column).cast("long").alias("doc_id"),
-                        F.xxhash64(id_column, text_column).alias("row_hash"),
+                        row_key(docs, id_column, text_column).alias("row_hash"),
                         F.col(text_column).cast("string").alias("text"))
             .mapInArrow(run, "doc_id long, row_hash long, fingerprint long"))
 
@@ -193,7 +193,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     """
     prints, labelled = _grouped(docs, shingle_words, radius, id_column, text_column)
     components = labelled.groupBy("root").agg(F.min("smallest").alias("component_id"))
-    by_print = labelled.join(components, "root").select("fingerprint", "component_id")
+    by_print = join_hubs(labelled, components, "root").select("fingerprint", "component_id")
     return (join_hubs(prints, by_print, "fingerprint")
             .select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
                     "component_id"))
@@ -208,9 +208,10 @@ def one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     """
     _, labelled = _grouped(docs, shingle_words, radius, "doc_id", "text")
     best = labelled.groupBy("root").agg(F.min("best").alias("best"))
-    return (docs.withColumn("_row_hash", F.xxhash64("doc_id", "text"))
-            .join(best.select(F.col("best.row_hash").alias("_row_hash")), "_row_hash", "left_semi")
-            .dropDuplicates(["_row_hash"]).select(*docs.columns))
+    name = free_name(docs, "row_hash")
+    return (docs.withColumn(name, row_key(docs, "doc_id", "text"))
+            .join(best.select(F.col("best.row_hash").alias(name)), name, "left_semi")
+            .dropDuplicates([name]).select(*docs.columns))
 
 
 def run_near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:

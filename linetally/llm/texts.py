@@ -56,6 +56,17 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def row_key(df: DataFrame, *columns: str) -> Column:
+    """A 64-bit key of ``columns`` (all by default) that also tells which of them are null.
+
+    Columns that hold a map, which Spark cannot hash, count as their text.
+    """
+    fields = [df.schema[c] for c in columns or df.columns]
+    values = [F.col(f.name).cast("string") if "map<" in f.dataType.simpleString() else F.col(f.name)
+              for f in fields]
+    return F.xxhash64(*values, *[F.col(f.name).isNull() for f in fields])
+
+
 def word_array(text: Column) -> Column:
     """The words of a text in order; none for null."""
     trimmed = F.btrim(text, F.lit(" \t\n\x0b\f\r"))

@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -310,6 +311,46 @@ def test_main_text_without_article(body, want):
     assert main_text(page) == want.strip()
 
 
+ARTICLE = "<article><h1>Head</h1><p>One, two, three, four. Five.</p>{}</article>"
+
+
+def test_main_text_keeps_sections_named_like_menus():
+    kept = ('<section id="related-work"><h2>Related</h2><p>Others did it.</p></section>'
+            '<div class="social-science"><p>People, too.</p></div><div class="share-prices">Up.</div>')
+    gone = ('<div class="share-buttons"><a href=x>Send.</a></div><div class="related">See. Also.</div>'
+            '<div class="social-links">Follow</div><div class="newsletter-box">Sign up. Now.</div>')
+    assert main_text(ARTICLE.format(kept + gone)) == (
+        "Head One, two, three, four. Five. Related Others did it. People, too. Up.")
+
+
+def test_main_text_keeps_what_stands_beside_the_article():
+    page = (f'<div><h1>Title</h1><p>Lead.</p>{ARTICLE.format("")}<article><p>Second.</p></article>'
+            '<article><h2><a href=x>Teaser</a></h2>More</article><p><a href=x>Next</a></p></div>')
+    assert main_text(page) == "Title Lead. Head One, two, three, four. Five. Second."
+
+
+def test_main_text_of_deep_pages_takes_linear_time():
+    def seconds(n: int) -> float:
+        start = time.process_time()
+        assert main_text("<article>" + "<div>a, <a href=x>b</a>" * n) == " ".join(["a, b"] * n)
+        return time.process_time() - start
+
+    seconds(100)
+    assert seconds(40_000) < 12 * seconds(10_000)
+
+
+def test_rows_that_differ_in_which_column_is_null(spark):
+    pages = spark.createDataFrame([(1, "x", None), (1, None, "x")], "page_id long, url string, html string")
+    assert len({r["record"] for r in fixity.warc_records(pages).collect()}) == 2
+    docs = spark.createDataFrame(
+        [(1, "a b", "s", None, {"k": 1}, 5), (1, "a b", None, "s", {"k": 2}, 6)],
+        "doc_id long, text string, source string, lang string, tags map<string,int>, _row_hash int")
+    mixed = mixed_documents(docs, most_copies=1.0)
+    assert {(r["source"], r["tags"]["k"]) for r in mixed.collect()} <= {("s", 1), (None, 2)}
+    assert mixed.count() == 2
+    assert one_per_group(docs).first()["_row_hash"] in (5, 6)
+
+
 def test_fixity_audit(spark):
     pages = spark.createDataFrame([(i, f"u{i}", "x" * (i * 37 % 900)) for i in range(300)]
                                   + [(5, "u5", "x" * 185), (None, None, None)],
