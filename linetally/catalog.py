@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linetally.plans import (
     call_graph,
     calls,
+    linkage,
     listening,
     models,
     patents,
@@ -50,6 +51,7 @@ ANALYSES: dict[str, Callable[..., DataFrame]] = {
     "repeated_observations": weather.run_repeated_observations,
     "station_coverage_gaps": weather.run_station_coverage_gaps,
     "station_monthly_anomalies": weather.run_station_monthly_anomalies,
+    "station_break_points": weather.run_station_break_points,
     "parse_patent_pairs": patents.run_parse_patent_pairs,
     "sub_patent_count": patents.run_sub_patent_count,
     "patent_distinct_sub_count": patents.run_patent_distinct_sub_count,
@@ -70,6 +72,7 @@ ANALYSES: dict[str, Callable[..., DataFrame]] = {
     "patient_duplicate_records": patients.run_patient_duplicate_records,
     "patient_field_completeness": patients.run_patient_field_completeness,
     "patient_dob_validity": patients.run_patient_dob_validity,
+    "patient_record_linkage": linkage.run_patient_record_linkage,
     "parse_listen_events": listening.run_parse_listen_events,
     "listener_activity": listening.run_listener_activity,
     "listener_activity_text": listening.run_listener_activity_text,
@@ -82,6 +85,7 @@ ANALYSES: dict[str, Callable[..., DataFrame]] = {
     "weekly_track_chart": listening.run_weekly_track_chart,
     "listener_retention": listening.run_listener_retention,
     "track_recommendations": recommendations.run_track_recommendations,
+    "similar_tracks": listening.run_similar_tracks,
     "skip_propensity": models.run_skip_propensity,
     "parse_call_records": calls.run_parse_call_records,
     "std_calls": calls.run_std_calls,
@@ -103,8 +107,11 @@ ANALYSES: dict[str, Callable[..., DataFrame]] = {
     "top_std_callers": calls.run_top_std_callers,
     "peak_concurrent_calls": calls.run_peak_concurrent_calls,
     "simultaneous_calls": calls.run_simultaneous_calls,
+    "call_backs": calls.run_call_backs,
+    "call_volume_subtotals": calls.run_call_volume_subtotals,
     "call_graph_components": call_graph.run_call_graph_components,
     "caller_rank": call_graph.run_caller_rank,
+    "caller_clustering": call_graph.run_caller_clustering,
     "call_volume_forecast": models.run_call_volume_forecast,
     "malformed_line_report": quality.run_malformed_line_report,
     "landing_redeliveries": quality.run_landing_redeliveries,
@@ -122,4 +129,5 @@ KEYED = {"deidentify_patients", "deidentify_patients_reference_layout", "reident
          "ciphertext_frequency_audit", "streaming_deidentify_patients"}
 
 # Analyses that write their malformed lines to a table, in the form that takes its path.
-QUARANTINING = {"patent_family_sizes": patents.quarantined_family_sizes}
+QUARANTINING = {"patent_family_sizes": patents.quarantined_family_sizes,
+                "patient_record_linkage": linkage.quarantined_record_linkage}

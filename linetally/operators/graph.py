@@ -1,6 +1,6 @@
-"""Iterative graph operators on edge tables: connected components and PageRank.
+"""Graph operators on edge tables: connected components, PageRank, paths and triangles.
 
-Both iterate joins and aggregations until a fixpoint. PageRank deals its edges to
+The first two iterate joins and aggregations until a fixpoint. PageRank deals its edges to
 the tasks once, by source node and, for a hub, by part of its edges; a round then
 shuffles node-sized data, never the edges again. Each round's state, which has one row per node, is checkpointed
 to the session's checkpoint folder: that cuts the lineage, so a lost executor
@@ -8,8 +8,7 @@ recomputes at most one round, and keeps plans from growing with the rounds.
 
 Aggregations combine map-side, so a hub with a large share of the edges costs
 one partial row per task; joins keyed by a hub are split by adaptive
-skew-join handling. A lookup table is broadcast only after its row count is
-checked.
+skew-join handling.
 """
 
 from __future__ import annotations
@@ -184,3 +183,32 @@ def reachable(edges: DataFrame) -> DataFrame:
             pairs.union(longer).groupBy("top", "node").agg(F.min("depth").alias("depth")), **ends)
         reach *= 2
     return pairs
+
+
+def triangles_by_node(links: DataFrame) -> DataFrame:
+    """Each node's ``neighbours`` and ``links``, the pairs of them that are linked themselves.
+
+    ``links`` has ``src`` and ``dst`` and is read as undirected; repeats and links of a node
+    to itself change nothing. Each link is directed from the end with fewer neighbours. Then
+    no node has more outgoing links than the square root of twice their number, however
+    many neighbours it has, and every triangle is found once, from its lowest corner.
+    """
+    checkpoint_dir(links.sparkSession)
+    edges = (links.where(F.col("src") != F.col("dst"))
+             .select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
+             .distinct().checkpoint())
+    degrees = (edges.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node")
+               .agg(F.count(F.lit(1)).alias("neighbours")).checkpoint())
+    for end in ("a", "b"):
+        edges = join_hubs(edges, degrees.select(F.col("node").alias(end), F.col("neighbours").alias(f"n_{end}")),
+                          end)
+    one, other = F.struct(F.col("n_a").alias("n"), F.col("a").alias("node")), F.struct(
+        F.col("n_b").alias("n"), F.col("b").alias("node"))
+    directed = edges.select(F.least(one, other)["node"].alias("low"),
+                            F.greatest(one, other)["node"].alias("high")).checkpoint()
+    second = directed.withColumnRenamed("high", "other")
+    corners = (directed.join(second, "low").where(F.col("high") < F.col("other"))
+               .join(edges.select(F.col("a").alias("high"), F.col("b").alias("other")), ["high", "other"]))
+    found = (corners.select(F.explode(F.array("low", "high", "other")).alias("node"))
+             .groupBy("node").agg(F.count(F.lit(1)).alias("links")))
+    return degrees.join(found, "node", "left").fillna(0, ["links"])

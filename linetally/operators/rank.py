@@ -106,6 +106,27 @@ def previous_within(df: DataFrame, key: str, order: str, name: str = "previous")
             .drop("_part", "_local", "_carried"))
 
 
+def latest_within(df: DataFrame, key: str, order: Sequence[str], value: str, name: str = "latest"
+                  ) -> DataFrame:
+    """Add the last ``value`` that is not null among a ``key``'s rows up to each one, in ``order``.
+
+    Rows are spread like those of ``previous_within``, so a key may span many tasks.
+    """
+    checkpoint_dir(df.sparkSession)
+    tagged = (df.repartitionByRange(key, *order).sortWithinPartitions(key, *order)
+              .withColumn("_part", F.spark_partition_id())
+              .checkpoint(eager=True))
+    local = tagged.withColumn("_local", F.last(value, ignorenulls=True).over(
+        Window.partitionBy("_part", key).orderBy(*order)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    last = F.max(F.when(F.col(value).isNotNull(), F.struct(*order, F.col(value).alias("_value"))))
+    slices = tagged.groupBy("_part", key).agg(last["_value"].alias("_last"))
+    carried = slices.withColumn("_carried", F.last("_last", ignorenulls=True).over(
+        Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
+    return (local.join(carried.select("_part", key, "_carried"), ["_part", key])
+            .withColumn(name, F.coalesce("_local", "_carried")).drop("_part", "_local", "_carried"))
+
+
 def top_k(df: DataFrame, k: int, order: Sequence[Column], name: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order`` with a 1-based rank.
 

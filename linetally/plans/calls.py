@@ -23,7 +23,7 @@ from linetally.functions.times import (
     whole_minutes,
 )
 from linetally.operators.aggregate import having_at_least
-from linetally.operators.rank import running_total_within, top_k
+from linetally.operators.rank import latest_within, running_total_within, top_k
 from linetally.operators.rows import filter_flag, with_elapsed_minutes
 from linetally.operators.sketch import approx_distinct, approx_quantiles_by
 from linetally.sources.landing import read_table
@@ -246,6 +246,58 @@ def simultaneous_calls(calls: DataFrame) -> DataFrame:
             .select("line_id", "caller", "callee", "start_ts", "end_ts", "overlaps"))
 
 
+CALL_BACK_SECONDS = 86_400
+
+
+def call_backs(calls: DataFrame, window_seconds: int = CALL_BACK_SECONDS) -> DataFrame:
+    """The first call back from the called number within ``window_seconds`` of each call's end.
+
+    The calls of a pair of numbers, in one direction, are put in order of time together
+    with the ends of the calls in the other, from the last to the first. The first call
+    back is then the latest one met before an end, so no two calls are ever compared and a
+    busy pair spans many tasks.
+    """
+    started = calls.where(F.col("start_ts").isNotNull())
+
+    def moments(rows: DataFrame, one: str, other: str, at: str, ends: int, found) -> DataFrame:
+        # Of calls back that start together, that with the smallest line_id comes last.
+        return rows.select(F.concat_ws("|", one, other).alias("_pair"), (-F.unix_seconds(at)).alias("_before"),
+                           F.lit(ends).alias("_ends"), (-F.col("line_id")).alias("_line"), "line_id",
+                           "caller", "callee", "end_ts", found.alias("_call"))
+
+    back = F.struct(F.unix_seconds("start_ts").alias("at"), F.col("line_id").alias("line_id"))
+    ended = started.where((F.col("end_ts") >= F.col("start_ts")) & (F.col("caller") != F.col("callee")))
+    both = moments(started, "callee", "caller", "start_ts", 0, back).union(
+        moments(ended, "caller", "callee", "end_ts", 1, F.lit(None).cast("struct<at:bigint,line_id:bigint>")))
+    wait = F.col("_back.at") - F.unix_seconds("end_ts")
+    return (latest_within(both, "_pair", ["_before", "_ends", "_line"], "_call", "_back").where("_ends = 1")
+            .select("line_id", "caller", "callee", "end_ts", F.col("_back.line_id").alias("return_line_id"),
+                    wait.alias("wait_seconds"))
+            .where(F.col("wait_seconds") <= window_seconds))
+
+
+def call_volume_subtotals(calls: DataFrame) -> DataFrame:
+    """Calls and distinct numbers by UTC day, hour and STD flag, with all subtotals.
+
+    A column that a subtotal leaves out is null. Calls are counted per pair of numbers
+    first, so that the eight levels are not worked out from every single call.
+    """
+    pairs = (calls.where(F.col("start_ts").isNotNull())
+             .groupBy(utc_date("start_ts").alias("day"), utc_hour("start_ts").alias("hour"), "std",
+                      "caller", "callee").agg(F.count(F.lit(1)).alias("n")))
+    return pairs.cube("day", "hour", "std").agg(
+        F.sum("n").alias("calls"), F.count_distinct("caller").alias("callers"),
+        F.count_distinct("callee").alias("callees"))
+
+
+def run_call_backs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return call_backs(calls_of(spark, base_dir))
+
+
+def run_call_volume_subtotals(spark: SparkSession, base_dir: str) -> DataFrame:
+    return call_volume_subtotals(calls_of(spark, base_dir))
+
+
 def run_parse_call_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return calls_of(spark, base_dir)
 

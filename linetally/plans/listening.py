@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from linetally.functions.times import utc_date
 from linetally.operators.aggregate import totals_by
 from linetally.operators.rank import global_rank, previous_within
+from linetally.operators.similar import similar_sets
 from linetally.operators.sketch import approx_distinct
 from linetally.sources.landing import read_table
 from linetally.sources.parsers import listen_events
@@ -143,6 +144,26 @@ def listener_retention(events: DataFrame) -> DataFrame:
                     (F.col("active") / F.col("cohort_size")).alias("retention")))
 
 
+MIN_LISTENERS = 3
+MIN_SIMILARITY = 0.3
+
+
+def similar_tracks(events: DataFrame, min_listeners: int = MIN_LISTENERS,
+                   min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+    """Pairs of tracks that share ``min_similarity`` of the listeners of either.
+
+    A few in a thousand such pairs may be missing (see ``similar_sets``); the numbers
+    given are exact.
+    """
+    listeners = events.select("track_id", "user_id").distinct()
+    return similar_sets(listeners, "track_id", "user_id", min_listeners, min_similarity).toDF(
+        "track_a", "track_b", "listeners_a", "listeners_b", "shared", "similarity")
+
+
+def run_similar_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return similar_tracks(events_of(spark, base_dir))
+
+
 def run_listener_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     return listener_sessions(events_of(spark, base_dir))
 

@@ -9,6 +9,8 @@ sentinel counts as cold. No job here needs more than one shuffle except
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -116,6 +118,19 @@ def repeated_observations(readings_with_line: DataFrame) -> DataFrame:
             .where(F.col("copies") > 1))
 
 
+def tidy(value: Column) -> Column:
+    """``value``, or 0 if it is within 1e-9 of it."""
+    return F.when(F.abs(value) <= 1e-9, F.lit(0.0)).otherwise(value)
+
+
+def daily_temperatures(readings: DataFrame) -> DataFrame:
+    """Each station's temperature ``t`` on each day ``d`` with a reading of both extremes."""
+    middle = (F.col("t_max").cast("double") + F.col("t_min").cast("double")) / 2
+    return (readings.where(~is_missing_reading("t_max") & ~is_missing_reading("t_min"))
+            .select("station", calendar_date().alias("d"), middle.alias("t"))
+            .where(F.col("d").isNotNull()).groupBy("station", "d").agg(F.avg("t").alias("t")))
+
+
 def station_monthly_anomalies(readings: DataFrame) -> DataFrame:
     """How far each station's month was from its average for that calendar month.
 
@@ -123,14 +138,7 @@ def station_monthly_anomalies(readings: DataFrame) -> DataFrame:
     and minimum; readings without both, or without a real date, are left out. Every
     year weighs the same in ``normal_temp``. Values within 1e-9 of zero are zero.
     """
-    def tidy(value: Column) -> Column:
-        return F.when(F.abs(value) <= 1e-9, F.lit(0.0)).otherwise(value)
-
-    middle = (F.col("t_max").cast("double") + F.col("t_min").cast("double")) / 2
-    days = (readings.where(~is_missing_reading("t_max") & ~is_missing_reading("t_min"))
-            .select("station", calendar_date().alias("d"), middle.alias("t"))
-            .where(F.col("d").isNotNull()).groupBy("station", "d").agg(F.avg("t").alias("t")))
-    months = days.groupBy("station", F.date_format("d", "yyyy-MM").alias("month")).agg(
+    months = daily_temperatures(readings).groupBy("station", F.date_format("d", "yyyy-MM").alias("month")).agg(
         F.count(F.lit(1)).alias("days"), F.avg("t").alias("mean"))
     # As many rows as the station has years.
     same_month = Window.partitionBy("station", F.substring("month", 6, 2))
@@ -141,8 +149,62 @@ def station_monthly_anomalies(readings: DataFrame) -> DataFrame:
                     tidy(F.col("mean") - F.col("normal")).alias("anomaly")))
 
 
+CRITICAL_STRENGTH = 25.0
+
+
+def level_breaks(values: np.ndarray, critical: float) -> list[tuple[int, float, float]]:
+    """Where the mean of ``values`` shifts: first index after it, strength and shift.
+
+    The cut with the largest strength k(n-k)(b-a)^2/S is taken, a and b being the means of
+    the k values before and the n-k after it and S the squared differences from the common
+    mean, and both parts are searched in the same way.
+    """
+    found, open_parts = [], [(0, len(values))]
+    while open_parts:
+        start, stop = open_parts.pop()
+        part, n = values[start:stop], stop - start
+        spread = float(((part - part.mean()) ** 2).sum()) if n > 1 else 0.0
+        if spread <= 1e-18 * n:  # equal values, but for rounding
+            continue
+        k = np.arange(1, n)
+        sums = part.cumsum()
+        shift = (sums[-1] - sums[:-1]) / (n - k) - sums[:-1] / k
+        strength = k * (n - k) * shift ** 2 / spread
+        best = int(strength.argmax())
+        if strength[best] > critical:
+            cut = start + best + 1
+            found.append((cut, float(strength[best]), float(shift[best])))
+            open_parts += [(start, cut), (cut, stop)]
+    return found
+
+
+def station_break_points(readings: DataFrame, critical: float = CRITICAL_STRENGTH) -> DataFrame:
+    """Days on which a station's temperatures move to another level, as after a move.
+
+    Temperatures are taken as deviations from the station's mean for the same day of the
+    year. A station's series has one value a day, so it always fits in a task.
+    """
+    same_day = Window.partitionBy("station", F.month("d"), F.dayofmonth("d"))  # one row a year
+    deviations = daily_temperatures(readings).select(
+        "station", "d", tidy(F.col("t") - F.avg("t").over(same_day)).alias("deviation"))
+
+    def search(series: pa.Table) -> pa.Table:
+        series = series.sort_by("d")
+        found = np.array(level_breaks(series.column("deviation").to_numpy(), critical)).reshape(-1, 3)
+        days = series.select(["station", "d"]).take(pa.array(found[:, 0].astype(int)))
+        return pa.table([*days.columns, pa.array(found[:, 1]), pa.array(found[:, 2])],
+                        names=["station", "break_day", "strength", "shift"])
+
+    return deviations.groupBy("station").applyInArrow(
+        search, "station string, break_day date, strength double, shift double")
+
+
 # Jobs bound to a folder of landing tables.
 
+def run_station_break_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    return station_break_points(station_readings(read_table(spark, base_dir, "network_station_lines")).rows)
+
+
 def run_parse_station_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     return station_readings(observations(spark, base_dir)).rows
 

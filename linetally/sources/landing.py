@@ -22,6 +22,8 @@ LANDINGS = (
     "patient_lines",
     "listen_lines",
     "call_lines",
+    "clinic_patient_lines",
+    "network_station_lines",
 )
 
 

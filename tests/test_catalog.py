@@ -8,6 +8,7 @@ from linetally import catalog
 from linetally.plans import (
     call_graph,
     calls,
+    linkage,
     listening,
     models,
     patents,
@@ -21,7 +22,7 @@ from linetally.plans import (
 )
 from linetally.streaming import jobs as streaming
 
-MODULES = [call_graph, calls, listening, models, patents, patients, quality,
+MODULES = [call_graph, calls, linkage, listening, models, patents, patients, quality,
            recommendations, salaries, temperatures, weather, words, streaming]
 
 
