@@ -121,6 +121,7 @@ ANALYSES: dict[str, Callable[..., DataFrame]] = {
     "streaming_deidentify_patients": streaming.run_streaming_deidentify_patients,
     "streaming_hot_cold_days": streaming.run_streaming_hot_cold_days,
     "streaming_hourly_std_minutes": streaming.run_streaming_hourly_std_minutes,
+    "streaming_call_bursts": streaming.run_streaming_call_bursts,
     "incremental_caller_minutes_merge": streaming.run_incremental_caller_minutes_merge,
 }
 

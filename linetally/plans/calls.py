@@ -23,7 +23,12 @@ from linetally.functions.times import (
     whole_minutes,
 )
 from linetally.operators.aggregate import having_at_least
-from linetally.operators.rank import latest_within, running_total_within, top_k
+from linetally.operators.rank import (
+    latest_within,
+    previous_within,
+    running_total_within,
+    top_k,
+)
 from linetally.operators.rows import filter_flag, with_elapsed_minutes
 from linetally.operators.sketch import approx_distinct, approx_quantiles_by
 from linetally.sources.landing import read_table
@@ -290,6 +295,22 @@ def call_volume_subtotals(calls: DataFrame) -> DataFrame:
         F.count_distinct("callee").alias("callees"))
 
 
+BURST_GAP_SECONDS = 300
+
+
+def with_bursts(starts: DataFrame, gap_seconds: int = BURST_GAP_SECONDS) -> DataFrame:
+    """Add ``burst`` to rows of ``caller`` and ``at`` (seconds): when the row's burst began.
+
+    Neighbours of a caller that are at most ``gap_seconds`` apart belong to the same burst.
+    A busy caller spans many tasks.
+    """
+    moments = previous_within(starts.select("caller", "at").distinct(), "caller", "at", "_previous")
+    begins = F.col("_previous").isNull() | (F.col("at") - F.col("_previous") > gap_seconds)
+    begun = latest_within(moments.withColumn("_first", F.when(begins, F.col("at"))), "caller", ["at"],
+                          "_first", "burst")
+    return starts.join(begun.select("caller", "at", "burst"), ["caller", "at"])
+
+
 def run_call_backs(spark: SparkSession, base_dir: str) -> DataFrame:
     return call_backs(calls_of(spark, base_dir))
 

@@ -19,13 +19,15 @@ import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.sources.landing import read_written
 
 COMMITS = "batch_id long, attempt string, whole boolean"
 SNAPSHOT_EVERY = 20
+# line_ids per part of a table of ids.
+ID_RANGE = 10_000_000
 
 
 @dataclass(frozen=True)
@@ -45,6 +47,25 @@ def _names(columns: tuple[str, ...]) -> list[str]:
     return [c.split()[0] for c in columns]
 
 
+def id_range() -> Column:
+    """The part of a table of ids in which a row's ``line_id`` is kept."""
+    return F.floor(F.col("line_id") / F.lit(ID_RANGE)).cast("long").alias("id_range")
+
+
+def not_seen(lines: DataFrame, seen: DataFrame) -> DataFrame:
+    """``lines`` whose ``line_id`` is not in ``seen``, which is partitioned by ``id_range``.
+
+    The smallest and largest id are looked up first, so that only the files of the ranges
+    between them are read.
+    """
+    low, high = lines.agg(F.min(id_range()), F.max(id_range())).first()
+    if low is None:
+        return lines
+    touched = seen.where(F.col("id_range").between(low, high)).select("id_range", "line_id")
+    return (lines.withColumn("id_range", id_range())
+            .join(touched, ["id_range", "line_id"], "left_anti").drop("id_range"))
+
+
 class BatchTables:
     """The tables under ``root`` that one stream writes."""
 
@@ -63,6 +84,11 @@ class BatchTables:
         written = read_written(self.spark, f"{self.root}/{table}", f"{fields}, attempt string")
         return written.join(self._commits().drop("whole"), "attempt").drop("attempt")
 
+    def newest(self, table: str, fields: str) -> DataFrame:
+        """``fields`` of the rows that the last committed batch wrote."""
+        last = self._commits().agg(F.max("batch_id")).first()[0]
+        return self.rows(table, fields).where(F.col("batch_id") == F.lit(last)).drop("batch_id")
+
     def sums(self, table: Sums, plus: DataFrame | None = None) -> DataFrame:
         """The sums as of the last committed batch, and of the changes in ``plus``."""
         changes = self.rows("changes", table.fields)

@@ -29,6 +29,7 @@ from linetally.functions.times import elapsed_seconds, whole_minutes
 from linetally.session import checkpoint_dir
 from linetally.sources import parsers
 from linetally.sources.landing import read_written
+from linetally.streaming.batch_tables import id_range, not_seen
 
 
 @dataclass(frozen=True)
@@ -38,18 +39,11 @@ class RunInfo:
     merged_calls: int
 
 
-# line_ids per range partition of the ``seen`` table.
-ID_RANGE = 10_000_000
-
 RUNS = "run int, attempt string, cutoff timestamp, merged_calls long"
 SEEN = "line_id long, id_range long, attempt string"
 CHANGES = "caller string, minutes long, calls long, attempt string"
 
 
-def _id_range(line_id: str = "line_id"):
-    return F.floor(F.col(line_id) / F.lit(ID_RANGE)).cast("long")
-
-
 def _write(df: DataFrame, path: str, *partitions: str) -> None:
     df.write.mode("append").partitionBy(*partitions).parquet(path)
 
@@ -87,20 +81,18 @@ def merge_new_calls(spark: SparkSession, landing: DataFrame, table_dir: str,
         window = window.where(F.col("arrived_at") <= F.lit(cutoff))
     new_cutoff = cutoff or window.agg(F.max("arrived_at")).first()[0] or lower
 
-    parsed = parsers.call_records(window)
+    seen = _committed(spark, table_dir, "seen", SEEN)
+    parsed = parsers.call_records(not_seen(window, seen))
     calls = (parsed.rows.where(F.col("std"))
-             .select("line_id", _id_range().alias("id_range"), "caller",
+             .select("line_id", "caller",
                      whole_minutes(elapsed_seconds("start_ts", "end_ts")).alias("minutes")))
-    # Joining on the range column too lets dynamic partition pruning skip every
-    # range of earlier runs that holds none of the new lines.
-    seen = _committed(spark, table_dir, "seen", SEEN).select("id_range", "line_id")
     # Stored, since the parts it is made of change below.
     checkpoint_dir(spark)
-    fresh = calls.join(seen, ["id_range", "line_id"], "left_anti").checkpoint()
+    fresh = calls.checkpoint()
     changes = fresh.groupBy("caller").agg(F.sum("minutes").cast("long").alias("minutes"),
                                           F.count(F.lit(1)).alias("calls"))
     tag = F.lit(attempt).alias("attempt")
-    _write(fresh.select("line_id", "id_range", tag), f"{table_dir}/seen", "id_range", "attempt")
+    _write(fresh.select("line_id", id_range(), tag), f"{table_dir}/seen", "id_range", "attempt")
     _write(parsed.rejects.select("*", tag), f"{table_dir}/quarantine", "attempt")
     _write(changes.select("*", tag), f"{table_dir}/changes", "attempt")
     merged_calls = fresh.count()

@@ -25,11 +25,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from linetally.functions.text import corpus_tokens
 from linetally.functions.times import elapsed_seconds, utc_hour_start, whole_minutes
+from linetally.operators.joins import join_hubs
 from linetally.plans import weather
-from linetally.plans.calls import CALL_RECORDS_SQL, MIN_MINUTES
+from linetally.plans.calls import BURST_GAP_SECONDS, CALL_RECORDS_SQL, MIN_MINUTES, with_bursts
 from linetally.plans.patients import deidentify
 from linetally.sources import parsers
-from linetally.streaming.batch_tables import BatchTables, Sums
+from linetally.streaming.batch_tables import BatchTables, Sums, id_range, not_seen
 
 WORD_COUNTS = Sums(("word string",), ("n long",))
 LISTENER_TOTALS = Sums(("user_id int",), ("shared long", "radio long", "total long", "skipped long"))
@@ -42,15 +43,16 @@ PATIENT_RECORDS = "line_id long, record string"
 REJECTS = "line_id long, line string, reason string"
 LATE_CALLS = ("line_id long, caller string, window_start timestamp, arrived_at timestamp, "
               "minutes long")
+LATE_BURST_CALLS = ("line_id long, caller string, callee string, start_ts timestamp, "
+                    "arrived_at timestamp")
+OPEN_CALLS = "caller string, callee string, at long, n long"
+BURSTS = "caller string, burst_start timestamp, burst_end timestamp, calls long, callees long"
 CLOSED_WINDOWS = "caller string, window_start timestamp, calls long, minutes long"
 
 # Hourly windows accept a call until the window's end plus this lateness.
 WINDOW_SECONDS = 3_600
 ALLOWED_LATENESS_SECONDS = 7_200
 
-# line_ids per range partition of the ids taken.
-ID_RANGE = 10_000_000
-
 
 @dataclass(frozen=True)
 class StreamPaths:
@@ -91,10 +93,6 @@ def _start(lines: DataFrame, paths: StreamPaths, available_now: bool,
     return [(writer.trigger(availableNow=True) if available_now else writer).start()]
 
 
-def _id_range() -> Column:
-    return F.floor(F.col("line_id") / F.lit(ID_RANGE)).cast("long").alias("id_range")
-
-
 def _parsed_stream(lines: DataFrame, paths: StreamPaths, available_now: bool,
                    parse: Callable[[DataFrame], parsers.Parsed],
                    results: Callable[[parsers.Parsed, BatchTables], Mapping[str, DataFrame]],
@@ -107,13 +105,13 @@ def _parsed_stream(lines: DataFrame, paths: StreamPaths, available_now: bool,
     def take(batch: DataFrame, batch_id: int, tables: BatchTables) -> None:
         if redelivered:
             seen = tables.rows("seen", "line_id long, id_range long").drop("batch_id")
-            batch = batch.select("*", _id_range()).join(seen, ["id_range", "line_id"], "left_anti")
+            batch = not_seen(batch, seen)
         parsed = parse(batch)
         parsed.lines.persist()
         try:
             written = {**results(parsed, tables), "quarantine": parsed.rejects}
             if redelivered:
-                written["seen"] = parsed.lines.select("line_id", _id_range())
+                written["seen"] = parsed.lines.select("line_id", id_range())
             tables.add(batch_id, written, sums, {"seen": ("id_range",)})
         finally:
             parsed.lines.unpersist()
@@ -264,6 +262,62 @@ def closed_hourly_windows(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return BatchTables(spark, paths.root).rows("closed", CLOSED_WINDOWS).drop("batch_id")
 
 
+def _bursts(marked: DataFrame) -> DataFrame:
+    """The bursts of at least two calls, in the columns of ``BURSTS``."""
+    return (marked.groupBy("caller", "burst")
+            .agg(F.max("at").alias("last"), F.sum("n").alias("calls"), F.count_distinct("callee").alias("callees"))
+            .where(F.col("calls") > 1)
+            .select("caller", F.timestamp_seconds("burst").alias("burst_start"),
+                    F.timestamp_seconds("last").alias("burst_end"), "calls", "callees"))
+
+
+def call_bursts_stream(lines: DataFrame, paths: StreamPaths, available_now: bool = False,
+                       gap_seconds: int = BURST_GAP_SECONDS) -> list[StreamingQuery]:
+    """Bursts of calls that a number places in quick succession, each written once it is over.
+
+    A call counts if it arrives less than the allowed lateness after its start; others go to
+    ``late``. Calls land in arrival order, so once the latest arrival lies further than the
+    lateness and the gap after a burst's end, no call can join it any more. Only calls of
+    bursts that are not over are carried from batch to batch.
+    """
+    def results(parsed: parsers.Parsed, tables: BatchTables) -> dict[str, DataFrame]:
+        calls = parsed.rows.where(F.col("start_ts").isNotNull())
+        late = F.unix_micros("arrived_at") >= F.unix_micros("start_ts") + ALLOWED_LATENESS_SECONDS * 1_000_000
+        new = calls.where(~late).groupBy("caller", "callee", F.unix_seconds("start_ts").alias("at")).agg(
+            F.count(F.lit(1)).alias("n"))
+        held = (tables.newest("open", OPEN_CALLS).unionByName(new)
+                .groupBy("caller", "callee", "at").agg(F.sum("n").alias("n")))
+        marked = with_bursts(held, gap_seconds)
+        ends = marked.groupBy("caller", "burst").agg(F.max("at").alias("last"))
+        marked = join_hubs(marked.withColumn("_burst", F.struct("caller", "burst")),
+                           ends.select(F.struct("caller", "burst").alias("_burst"), "last"), "_burst")
+        marked = marked.drop("_burst").checkpoint()
+        before = tables.rows("horizons", "horizon long").agg(F.max("horizon")).first()[0]
+        latest = parsed.lines.agg(F.max(F.unix_micros("arrived_at"))).first()[0]
+        horizon = max((h for h in (before, latest) if h is not None), default=0)
+        over = (F.col("last") + gap_seconds + ALLOWED_LATENESS_SECONDS) * 1_000_000 <= horizon
+        return {"bursts": _bursts(marked.where(over)),
+                "open": marked.where(~over).select("caller", "callee", "at", "n"),
+                "late": calls.where(late).select("line_id", "caller", "callee", "start_ts", "arrived_at"),
+                "horizons": tables.spark.range(1).select(F.lit(horizon).cast("long").alias("horizon"))}
+
+    return _parsed_stream(lines, paths, available_now, parsers.call_records, results, redelivered=True)
+
+
+def read_call_bursts(spark: SparkSession, paths: StreamPaths, with_open: bool = True,
+                     gap_seconds: int = BURST_GAP_SECONDS) -> DataFrame:
+    """The bursts that are over and, ``with_open``, what is known of the others."""
+    tables = BatchTables(spark, paths.root)
+    over = tables.rows("bursts", BURSTS).drop("batch_id")
+    return over.unionByName(_bursts(with_bursts(tables.newest("open", OPEN_CALLS), gap_seconds))
+                            ) if with_open else over
+
+
+def read_late_burst_calls(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Calls that arrived too late to count for a burst."""
+    return BatchTables(spark, paths.root).rows("late", LATE_BURST_CALLS).drop("batch_id")
+
+
 # Jobs bound to a folder of landing tables: each streams the named table to
 # completion into a fresh folder under the session's checkpoint folder and
 # returns the result table.
@@ -314,6 +368,12 @@ def run_streaming_hourly_std_minutes(spark: SparkSession, base_dir: str) -> Data
     return read_hourly_std_minutes(spark, paths)
 
 
+def run_streaming_call_bursts(spark: SparkSession, base_dir: str) -> DataFrame:
+    paths = _run(spark, base_dir, "call_lines", "streaming-call-bursts",
+                 lambda s, p: call_bursts_stream(s, p, available_now=True))
+    return read_call_bursts(spark, paths)
+
+
 def run_incremental_caller_minutes_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     """One merge run of everything landed so far into a fresh table."""
     from linetally.session import scratch_path

@@ -245,3 +245,43 @@ def test_streams_read_from_their_snapshots(spark, monkeypatch):
     assert os.path.isdir(os.path.join(out.root, "snapshots"))
     expected = calls.heavy_callers(calls.calls_of(spark, base))
     assert rows(streaming.read_heavy_callers(spark, out)) == rows(expected)
+
+
+@pytest.mark.parametrize("parts", [1, 5])
+def test_call_bursts_are_written_once_they_are_over(spark, parts):
+    """However the landing is cut into batches, with lines delivered again in a later one."""
+    table = pq.read_table(os.path.join(sf_dir("sf0.01"), "call_lines.parquet"))
+    landing, out = fresh_dir(), streaming.StreamPaths(fresh_dir())
+    land_files(landing, table, "arrived_at", parts)
+    run(spark, landing, out, lambda s, p: streaming.call_bursts_stream(s, p, available_now=True))
+    counted, late = {}, set()
+    for r in calls.calls_of(spark, sf_dir("sf0.01")).where("start_ts is not null").collect():
+        if r["arrived_at"] < r["start_ts"] + dt.timedelta(hours=2):
+            counted.setdefault(r["caller"], []).append((r["start_ts"], r["callee"]))
+        else:
+            late.add(r["line_id"])
+    want = []
+    for caller, own in counted.items():
+        burst = []
+        for start, callee in [*sorted(own), (dt.datetime(9999, 1, 1), "")]:
+            if burst and start - burst[-1][0] > dt.timedelta(minutes=5):
+                if len(burst) > 1:
+                    want.append((caller, burst[0][0], burst[-1][0], len(burst), len({c for _, c in burst})))
+                burst = []
+            burst.append((start, callee))
+    assert rows(streaming.read_call_bursts(spark, out)) == sorted(want)
+    assert {r["line_id"] for r in streaming.read_late_burst_calls(spark, out).collect()} == late
+    over = streaming.read_call_bursts(spark, out, with_open=False).count()
+    assert 0.9 * len(want) < over <= len(want)
+
+
+def test_only_touched_ranges_of_seen_ids_are_read(spark):
+    folder = fresh_dir() + "/seen"
+    ids = spark.range(0, 100_000_000, 5_000_000).select(F.col("id").alias("line_id"))
+    ids.select("line_id", batch_tables.id_range()).write.partitionBy("id_range").parquet(folder)
+    seen = spark.read.parquet(folder)
+    lines = spark.createDataFrame([(35_000_000, "old"), (42_000_001, "new")], "line_id long, line string")
+    fresh = batch_tables.not_seen(lines, seen)
+    assert rows(fresh) == [(42_000_001, "new")]
+    plan = fresh._jdf.queryExecution().executedPlan().toString()
+    assert "(id_range#" in plan.split("PartitionFilters")[1] and ">= 3" in plan and "<= 4" in plan
