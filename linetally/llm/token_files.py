@@ -53,10 +53,10 @@ _HEAD = "shard int, block int, before long, doc_ids array<long>, doc_tokens arra
 def _id_blocks(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
     """Blocks of plain ids, their lower and upper 16 bits apart (the upper are mostly zeros).
 
-    Each task ends with a row that has only ``counts``: how often it met each id.
+    Each task ends with a row that has only ``used``, the ids that it met, and ``uses``, how often.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
-    fields = f"{_HEAD}, low binary, high binary, counts array<long>"
+    fields = f"{_HEAD}, low binary, high binary, used array<long>, uses array<long>"
     names = [f.split()[0] for f in fields.split(", ")]
     longs = pa.list_(pa.int64())
 
@@ -75,7 +75,7 @@ def _id_blocks(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
                  _lists(np.concatenate([x for _, _, x in held]), pa.int32()),
                  pa.array([ids.astype("<u2").tobytes()]),
                  pa.array([(ids >> np.uint32(16)).astype("<u2").tobytes()]),
-                 pa.array([None], longs)], names=names)
+                 pa.array([None], longs), pa.array([None], longs)], names=names)
 
         for part in text_slices(batches, "text", ENCODED_BYTES):
             ids, counts = encode(part.column("text"))
@@ -96,9 +96,10 @@ def _id_blocks(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
                     block, before, held, size = block + 1, before + size, [], 0
         if held:
             yield flush()
+        used = np.flatnonzero(seen)
         yield pa.record_batch([*(pa.array([None], kind) for kind in (
             pa.int32(), pa.int32(), pa.int64(), longs, pa.list_(pa.int32()), pa.binary(), pa.binary())),
-            _lists(seen, pa.int64())], names=names)
+            _lists(used, pa.int64()), _lists(seen[used], pa.int64())], names=names)
 
     return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
             .repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(run, fields))
@@ -121,10 +122,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str,
     plain = scratch_path(spark, "plain-ids")
     _id_blocks(docs, tokenizer_json, end_id).write.option("compression", "zstd").parquet(plain)
     written = spark.read.parquet(plain)
-    blocks = written.where(F.col("block").isNotNull()).drop("counts")
+    blocks = written.where(F.col("block").isNotNull()).drop("used", "uses")
     # One row per id that occurs, so at most as many as the tokenizer has.
-    counted = (written.where(F.col("block").isNull()).select(F.posexplode("counts").alias("id", "n"))
-               .where("n > 0").groupBy("id").agg(F.sum("n").alias("n")).toPandas())
+    counted = (written.where(F.col("block").isNull()).select(F.inline(F.arrays_zip("used", "uses")))
+               .groupBy(F.col("used").alias("id")).agg(F.sum("uses").alias("n")).toPandas())
     counts = np.zeros(int(counted["id"].max()) + 1 if len(counted) else 0, np.int64)
     counts[counted["id"].to_numpy(np.int64)] = counted["n"]
     lengths = code_lengths(counts)
