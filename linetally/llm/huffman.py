@@ -50,16 +50,19 @@ def canonical_codes(lengths: np.ndarray) -> np.ndarray:
     return codes
 
 
-def decoding_table(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
-    """Symbol and length for every value of the next ``bits`` bits, and ``bits``."""
+# Bits of a decoding table's entry that hold a code's length; the others hold its symbol.
+_LENGTH_BITS = MAX_BITS.bit_length()
+
+
+def decoding_table(lengths: np.ndarray) -> tuple[np.ndarray, int]:
+    """Symbol and length for every value of the next ``bits`` bits, in one number, and ``bits``."""
     bits = max(1, int(lengths.max(initial=0)))
     used = np.flatnonzero(lengths)
     used = used[np.lexsort((used, lengths[used]))]
     spans = 1 << (bits - lengths[used])
-    symbols, sizes = np.zeros(1 << bits, np.int32), np.ones(1 << bits, np.int64)
-    symbols[:spans.sum()] = np.repeat(used, spans)
-    sizes[:spans.sum()] = np.repeat(lengths[used], spans)
-    return symbols, sizes, bits
+    entries = np.ones(1 << bits, np.uint32)
+    entries[:spans.sum()] = np.repeat(used << _LENGTH_BITS | lengths[used], spans)
+    return entries, bits
 
 
 def pack(ids: np.ndarray, codes: np.ndarray, lengths: np.ndarray,
@@ -81,17 +84,21 @@ def pack(ids: np.ndarray, codes: np.ndarray, lengths: np.ndarray,
 
 
 def unpack(data: bytes, n: int, checkpoints: np.ndarray, every: int,
-           table: tuple[np.ndarray, np.ndarray, int]) -> np.ndarray:
+           table: tuple[np.ndarray, int]) -> np.ndarray:
     """Decode ``n`` ids, all stretches between checkpoints at once."""
-    symbols, sizes, bits = table
+    entries, bits = table
+    length = np.uint32((1 << _LENGTH_BITS) - 1)
     raw = np.frombuffer(data + bytes(8), np.uint8).astype(np.uint32)
     window = raw[:-3] << 24 | raw[1:-2] << 16 | raw[2:-1] << 8 | raw[3:]  # 32 bits from each byte
     at = checkpoints.astype(np.int64)
-    out = np.zeros((every, len(at)), np.int32)
+    out = np.zeros((every, len(at)), np.uint32)
     for i in range(min(every, n)):
         if i == n - (len(at) - 1) * every:  # the last stretch is shorter
             at = at[:-1]
-        value = (window[at >> 3] << (at & 7).astype(np.uint32)) >> np.uint32(32 - bits)
-        out[i, :len(at)] = symbols[value]
-        at = at + sizes[value]
-    return out.T.reshape(-1)[:n]
+        value = window.take(at >> 3)
+        value <<= (at & 7).astype(np.uint32)
+        value >>= np.uint32(32 - bits)
+        found = entries.take(value)
+        out[i, :len(at)] = found
+        at = at + (found & length)
+    return (out.T.reshape(-1)[:n] >> np.uint32(_LENGTH_BITS)).astype(np.int32)

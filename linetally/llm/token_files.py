@@ -51,7 +51,7 @@ _HEAD = "shard int, block int, before long, doc_ids array<long>, doc_tokens arra
 
 
 def _id_blocks(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
-    """Blocks of plain ids, their lower and upper 16 bits apart (the upper are mostly zeros).
+    """Blocks of plain ids, their lower and upper 16 bits apart; upper ones that are all 0 are null.
 
     Each task ends with a row that has only ``used``, the ids that it met, and ``uses``, how often.
     """
@@ -74,7 +74,8 @@ def _id_blocks(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
                  pa.array([before], pa.int64()), pa.ListArray.from_arrays([0, len(docs)], docs),
                  _lists(np.concatenate([x for _, _, x in held]), pa.int32()),
                  pa.array([ids.astype("<u2").tobytes()]),
-                 pa.array([(ids >> np.uint32(16)).astype("<u2").tobytes()]),
+                 pa.array([(ids >> np.uint32(16)).astype("<u2").tobytes() if ids.max() >> 16 else None],
+                          pa.binary()),
                  pa.array([None], longs), pa.array([None], longs)], names=names)
 
         for part in text_slices(batches, "text", ENCODED_BYTES):
@@ -106,8 +107,8 @@ def _id_blocks(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
 
 
 def _ids(low: pa.Scalar, high: pa.Scalar) -> np.ndarray:
-    low, high = (np.frombuffer(x.as_buffer(), "<u2").astype(np.int64) for x in (low, high))
-    return low | high << 16
+    ids = np.frombuffer(low.as_buffer(), "<u2").astype(np.int64)
+    return ids | np.frombuffer(high.as_buffer(), "<u2").astype(np.int64) << 16 if high.is_valid else ids
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_json: str,

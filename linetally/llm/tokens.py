@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 # Pieces whose ids a worker keeps from one slice of texts to the next.
-KEPT_PIECES = 300_000
+KEPT_PIECES = 600_000
 # Bytes of text to encode at once: larger slices have fewer distinct pieces each.
 ENCODED_BYTES = 4_000_000
 # A space before white space of any script, or at the end.
