@@ -17,7 +17,7 @@ pieces' costs then tell which of these searches count.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import count, groupby, pairwise
 from operator import itemgetter
 
@@ -33,6 +33,9 @@ PIECE_ROWS = 1_000
 # Rows searched at once: enough for nearly every conversation.
 RUN_ROWS = 24
 
+# Characters of results handed on at once.
+BATCH_SIZE = 1_000_000
+
 REROLE, DELETE, INSERT, TRUNCATED = 3, 4, 3, 3
 _SPACES = " \t\n\v\f\r"
 _NEVER = 1 << 60
@@ -129,41 +132,74 @@ def _illegal(roles: Iterable[tuple[str | None, str]]) -> int:
     return sum(a is not None and a[:1] + b[:1] not in ("su", "ua", "au") for a, b in roles)
 
 
+def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
+    """The rows of a batch; numbers and texts go through numpy, which is much faster."""
+    columns = [c.to_pylist() if pa.types.is_nested(c.type) or (c.null_count and not pa.types.is_string(c.type))
+               else c.to_numpy(zero_copy_only=False).tolist() for c in batch.columns]
+    return (dict(zip(batch.schema.names, values)) for values in zip(*columns))
+
+
 def _groups(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[list[dict]]:
     """Neighbouring rows with equal ``keys``, also across batches."""
-    rows = (row for batch in batches for part in text_slices([batch], "text")
-            for row in part.to_pylist())
+    rows = (row for part in text_slices(batches, "text") for row in _rows(part))
     return (list(group) for _, group in groupby(rows, itemgetter(*keys)))
 
 
+def _batched(rows: Iterable[tuple], schema: pa.Schema, size: Callable[[tuple], int]) -> Iterator[pa.RecordBatch]:
+    """Rows as batches, each ended by the row with which ``size`` adds up to ``BATCH_SIZE``."""
+    held, total = [], 0
+
+    def batch() -> pa.RecordBatch:
+        return pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*held), schema)], schema=schema)
+
+    for row in rows:
+        held.append(row)
+        total += size(row)
+        if total >= BATCH_SIZE:
+            yield batch()
+            held, total = [], 0
+    if held:
+        yield batch()
+
+
 _PIECE = ("conv_id long, piece long, gaps long, blank long, duplicate long, truncated long, "
           "illegal long, cost long, audit string, turns array<struct<role: string, text: string>>")
 
 
+_PIECE_SCHEMA = pa.schema([
+    *((name, pa.int64()) for name in ("conv_id", "piece", "gaps", "blank", "duplicate", "truncated",
+                                      "illegal", "cost")),
+    ("audit", pa.string()),
+    ("turns", pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())])))])
+
+
 def _piece(rows: list[dict], piece: int, gaps: int, faults: list[str], illegal: int, cost: int,
-           edits: str, state: int = _NONE) -> pa.RecordBatch:
+           edits: str, state: int = _NONE) -> tuple:
     kinds = [faults.count(kind) for kind in ("blank", "duplicate", "truncated")]
     turns = _mended([(r["role"], r["text"]) for r in rows], edits, state)
-    values = [rows[0]["conv_id"], piece, gaps, *kinds, illegal, cost]
-    pair = pa.struct([("role", pa.string()), ("text", pa.string())])
-    return pa.record_batch([*(pa.array([v], pa.int64()) for v in values), pa.array([edits]),
-                            pa.array([turns], pa.list_(pair))],
-                           names=[c.split()[0] for c in _PIECE.split(", ")[:10]])
+    return rows[0]["conv_id"], piece, gaps, *kinds, illegal, cost, edits, turns
+
+
+def _pieces(rows: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
+    return _batched(rows, _PIECE_SCHEMA, lambda row: sum(len(t["text"]) for t in row[-1]) + 100)
 
 
 def _repair_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in _groups(batches, "conv_id"):
-        seen, faults, searched = set(), [], []
-        for r in rows:
-            fault, row = _examined(r["role"], r["text"], (r["role"], r["text"]) in seen)
-            seen.add((r["role"], r["text"]))
-            faults.append(fault)
-            searched.append(row)
-        turns = {r["turn"] for r in rows} - {None}
-        gaps = max(turns) - min(turns) + 1 - len(turns) if turns else 0
-        roles = [r["role"] for r in rows]
-        yield _piece(rows, 0, gaps, faults, _illegal(pairwise(roles)),
-                     *cheapest_edits(searched)[_NONE])
+    return _pieces(map(_repaired_whole, _groups(batches, "conv_id")))
+
+
+def _repaired_whole(rows: list[dict]) -> tuple:
+    seen, faults, searched = set(), [], []
+    for r in rows:
+        fault, row = _examined(r["role"], r["text"], (r["role"], r["text"]) in seen)
+        seen.add((r["role"], r["text"]))
+        faults.append(fault)
+        searched.append(row)
+    turns = {r["turn"] for r in rows} - {None}
+    gaps = max(turns) - min(turns) + 1 - len(turns) if turns else 0
+    roles = [r["role"] for r in rows]
+    return _piece(rows, 0, gaps, faults, _illegal(pairwise(roles)),
+                  *cheapest_edits(searched)[_NONE])
 
 
 def _search_piece(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -221,11 +257,14 @@ _CHOSEN = pa.schema([("conv_id", pa.int64()), ("piece", pa.int64()), ("state", p
 
 
 def _repair_piece(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in _groups(batches, "conv_id", "piece"):
-        r = rows[0]
+    def repaired(rows: list[dict]) -> tuple:
+        first = rows[0]
         faults = [_examined(r["role"], r["text"], r["repeated"])[0] for r in rows]
-        yield _piece(rows, r["piece"], r["gaps"], faults,
-                     _illegal((r["before"], r["role"]) for r in rows), r["cost"], r["edits"], r["state"])
+        return _piece(rows, first["piece"], first["gaps"], faults,
+                      _illegal((r["before"], r["role"]) for r in rows), first["cost"], first["edits"],
+                      first["state"])
+
+    return _pieces(map(repaired, _groups(batches, "conv_id", "piece")))
 
 
 def _repair_long(rows: DataFrame, piece_rows: int) -> DataFrame:
@@ -303,7 +342,11 @@ def repaired_conversations(rows: DataFrame, piece_rows: int = PIECE_ROWS) -> Dat
 
 
 def _report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for i in range(batch.num_rows) for row in batch.slice(i, 1).to_pylist())
+    return _batched(_summed(row for batch in batches for row in _rows(batch)), _REPORT_SCHEMA,
+                    lambda row: len(row[-2]) + 100)
+
+
+def _summed(rows: Iterable[dict]) -> Iterator[tuple]:
     for conv_id, pieces in groupby(rows, itemgetter("conv_id")):
         numbers, audit, digest, join = [0] * 6, [], hashlib.sha256(), ""
         for piece in pieces:
@@ -312,12 +355,12 @@ def _report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for turn in piece["turns"]:
                 digest.update(f"{join}{turn['role']}:{turn['text']}".encode())
                 join = "\n"
-        yield pa.record_batch([*(pa.array([v], pa.int64()) for v in (conv_id, *numbers)),
-                               pa.array(["".join(audit)]), pa.array([digest.hexdigest()])],
-                              names=["conv_id", *_NUMBERS, "audit", "repaired_sha256"])
+        yield conv_id, *numbers, "".join(audit), digest.hexdigest()
 
 
 _NUMBERS = ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")
+_REPORT_SCHEMA = pa.schema([*((name, pa.int64()) for name in ("conv_id", *_NUMBERS)), ("audit", pa.string()),
+                            ("repaired_sha256", pa.string())])
 
 
 def repair_report(rows: DataFrame, conversations: DataFrame, piece_rows: int = PIECE_ROWS) -> DataFrame:
