@@ -11,7 +11,6 @@ a token in each of the three, and all records that share these tokens match each
 from __future__ import annotations
 
 from functools import reduce
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
