@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from linetally.plans import (
+    anonymity,
     call_graph,
     calls,
     linkage,
@@ -73,6 +74,7 @@ ANALYSES: dict[str, Callable[..., DataFrame]] = {
     "patient_field_completeness": patients.run_patient_field_completeness,
     "patient_dob_validity": patients.run_patient_dob_validity,
     "patient_record_linkage": linkage.run_patient_record_linkage,
+    "patient_k_anonymity": anonymity.run_patient_k_anonymity,
     "parse_listen_events": listening.run_parse_listen_events,
     "listener_activity": listening.run_listener_activity,
     "listener_activity_text": listening.run_listener_activity_text,
@@ -131,4 +133,5 @@ KEYED = {"deidentify_patients", "deidentify_patients_reference_layout", "reident
 
 # Analyses that write their malformed lines to a table, in the form that takes its path.
 QUARANTINING = {"patent_family_sizes": patents.quarantined_family_sizes,
-                "patient_record_linkage": linkage.quarantined_record_linkage}
+                "patient_record_linkage": linkage.quarantined_record_linkage,
+                "patient_k_anonymity": anonymity.anonymous_release}

@@ -6,6 +6,7 @@ import inspect
 
 from linetally import catalog
 from linetally.plans import (
+    anonymity,
     call_graph,
     calls,
     linkage,
@@ -22,7 +23,7 @@ from linetally.plans import (
 )
 from linetally.streaming import jobs as streaming
 
-MODULES = [call_graph, calls, linkage, listening, models, patents, patients, quality,
+MODULES = [anonymity, call_graph, calls, linkage, listening, models, patents, patients, quality,
            recommendations, salaries, temperatures, weather, words, streaming]
 
 
