@@ -26,7 +26,7 @@ from linetally.plans import (
     weather,
     words,
 )
-from linetally.streaming import jobs as streaming
+from linetally.streaming import jobs as streaming, patient_history
 
 ANALYSES: dict[str, Callable[..., DataFrame]] = {
     "word_count": words.run_word_count,
@@ -43,6 +43,7 @@ ANALYSES: dict[str, Callable[..., DataFrame]] = {
     "read_text_lines": words.run_read_text_lines,
     "file_keywords": words.run_file_keywords,
     "word_collocations": words.run_word_collocations,
+    "corpus_word_index": words.run_corpus_word_index,
     "parse_station_readings": weather.run_parse_station_readings,
     "hot_cold_days": weather.run_hot_cold_days,
     "station_temperature_extremes": weather.run_station_temperature_extremes,
@@ -53,6 +54,7 @@ ANALYSES: dict[str, Callable[..., DataFrame]] = {
     "station_coverage_gaps": weather.run_station_coverage_gaps,
     "station_monthly_anomalies": weather.run_station_monthly_anomalies,
     "station_break_points": weather.run_station_break_points,
+    "station_daily_series": weather.run_station_daily_series,
     "parse_patent_pairs": patents.run_parse_patent_pairs,
     "sub_patent_count": patents.run_sub_patent_count,
     "patent_distinct_sub_count": patents.run_patent_distinct_sub_count,
@@ -75,6 +77,7 @@ ANALYSES: dict[str, Callable[..., DataFrame]] = {
     "patient_dob_validity": patients.run_patient_dob_validity,
     "patient_record_linkage": linkage.run_patient_record_linkage,
     "patient_k_anonymity": anonymity.run_patient_k_anonymity,
+    "patient_record_history": patient_history.run_patient_record_history,
     "parse_listen_events": listening.run_parse_listen_events,
     "listener_activity": listening.run_listener_activity,
     "listener_activity_text": listening.run_listener_activity_text,

@@ -149,6 +149,42 @@ def station_monthly_anomalies(readings: DataFrame) -> DataFrame:
                     tidy(F.col("mean") - F.col("normal")).alias("anomaly")))
 
 
+def station_daily_series(readings: DataFrame) -> DataFrame:
+    """Both temperatures of each station on every day from its first to its last reading.
+
+    A day's value is the mean over its readings. Missing values lie on the straight line
+    between the nearest days with one, or equal the nearest if only one side has any; they are
+    null where a station has none. Rows without a real date are left out, and values within
+    1e-9 of zero are zero.
+    """
+    kinds = {"t_max": "max_observed", "t_min": "min_observed"}
+    days = (readings.select("station", calendar_date().alias("day"), *[_present(kind).alias(kind) for kind in kinds])
+            .where(F.col("day").isNotNull() & F.coalesce(*kinds).isNotNull())
+            .groupBy("station", "day").agg(*[F.avg(kind).alias(kind) for kind in kinds]))
+    # A station has at most one row for each day of the calendar.
+    forward, back = (Window.partitionBy("station").orderBy(order) for order in (F.asc("day"), F.desc("day")))
+    upto = forward.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    later = back.rowsBetween(Window.unboundedPreceding, -1)
+    known = {kind: F.when(F.col(kind).isNotNull(), F.struct("day", F.col(kind).alias("value"))) for kind in kinds}
+    around = days.select(
+        "station", F.col("day").alias("start"), F.lead("day").over(forward).alias("next"),
+        *[F.last(seen, ignorenulls=True).over(upto).alias(f"{kind}_before") for kind, seen in known.items()],
+        *[F.last(seen, ignorenulls=True).over(later).alias(f"{kind}_after") for kind, seen in known.items()])
+    last = F.coalesce(F.date_sub("next", 1), "start")
+    series = around.withColumn("day", F.explode(F.sequence("start", last)))
+
+    def value(kind: str) -> Column:
+        before, after = F.col(f"{kind}_before"), F.col(f"{kind}_after")
+        share = F.datediff("day", before["day"]) / F.datediff(after["day"], before["day"])
+        between = before["value"] + (after["value"] - before["value"]) * share
+        return (F.when(before["day"] == F.col("day"), before["value"])
+                .otherwise(F.coalesce(between, before["value"], after["value"])))
+
+    observed = [F.coalesce(F.col(f"{kind}_before.day") == F.col("day"), F.lit(False)).alias(name)
+                for kind, name in kinds.items()]
+    return series.select("station", "day", *[tidy(value(kind)).alias(kind) for kind in kinds], *observed)
+
+
 CRITICAL_STRENGTH = 25.0
 
 
@@ -205,6 +241,10 @@ def run_station_break_points(spark: SparkSession, base_dir: str) -> DataFrame:
     return station_break_points(station_readings(read_table(spark, base_dir, "network_station_lines")).rows)
 
 
+def run_station_daily_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    return station_daily_series(station_readings(read_table(spark, base_dir, "network_station_lines")).rows)
+
+
 def run_parse_station_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     return station_readings(observations(spark, base_dir)).rows
 

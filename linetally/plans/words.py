@@ -9,16 +9,17 @@ the shuffle carries one row per distinct key per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linetally.functions.text import corpus_tokens, strip_bom
 from linetally.operators.aggregate import count_by, having_at_least, sum_by
 from linetally.operators.joins import join_hubs
-from linetally.operators.rank import global_rank, top_k
+from linetally.operators.rank import global_rank, sort_by_key, top_k
 from linetally.operators.rows import tokenize
 from linetally.operators.sketch import approx_distinct_overall
-from linetally.session import checkpoint_dir
+from linetally.session import checkpoint_dir, scratch_path
+from linetally.sinks.text import write_table
 from linetally.sources.landing import read_table
 from linetally.sources.parsers import text_lines
 
@@ -99,6 +100,31 @@ def folded_word_count(landing: DataFrame) -> DataFrame:
     return count_by(folded, "word")
 
 
+def _index_word(token: Column | str) -> Column:
+    """A token in lower case without the signs around it, such as quotes and full stops."""
+    return F.regexp_replace(F.lower(token), r"^[^\p{L}\p{M}\p{N}]+|[^\p{L}\p{M}\p{N}]+\z", "")
+
+
+def word_index(landing: DataFrame) -> DataFrame:
+    """For every word, the files that contain it: ``n`` occurrences, and the ``lines`` it is on."""
+    found = _words(landing, "file_name", "line_no").withColumn("word", _index_word("word")).where("word != ''")
+    # Counted by line first, so that only one row for each line is gathered.
+    on_line = found.groupBy("word", "file_name", "line_no").agg(F.count(F.lit(1)).alias("n"))
+    return on_line.groupBy("word", "file_name").agg(
+        F.sum("n").alias("n"), F.sort_array(F.collect_list("line_no")).alias("lines"))
+
+
+def write_word_index(landing: DataFrame, path: str) -> None:
+    """Write the index in word order, so that a search skips all parts that cannot hold its word."""
+    write_table(sort_by_key(word_index(landing), "word", "file_name"), path)
+
+
+def find_word(spark: SparkSession, path: str, word: str) -> DataFrame:
+    """The entries of a word, in any case and with any signs around it, in a written index."""
+    (asked,) = spark.range(1).select(_index_word(F.lit(word))).first()
+    return spark.read.parquet(path).where(F.col("word") == asked)
+
+
 def corpus_file_stats(landing: DataFrame) -> DataFrame:
     """Per file: lines, blank lines, tokens, distinct tokens and last line number.
 
@@ -219,6 +245,13 @@ def run_folded_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     return folded_word_count(corpus(spark, base_dir))
 
 
+def run_corpus_word_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes the index to ``linetally-word-index-...`` in the session's shared folder and reads it back."""
+    path = scratch_path(spark, "word-index")
+    write_word_index(corpus(spark, base_dir), path)
+    return spark.read.parquet(path)
+
+
 def run_corpus_file_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return corpus_file_stats(corpus(spark, base_dir))
 

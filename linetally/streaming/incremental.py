@@ -44,11 +44,11 @@ SEEN = "line_id long, id_range long, attempt string"
 CHANGES = "caller string, minutes long, calls long, attempt string"
 
 
-def _write(df: DataFrame, path: str, *partitions: str) -> None:
+def append_rows(df: DataFrame, path: str, *partitions: str) -> None:
     df.write.mode("append").partitionBy(*partitions).parquet(path)
 
 
-def _committed(spark: SparkSession, table_dir: str, part: str, schema: str) -> DataFrame:
+def committed_rows(spark: SparkSession, table_dir: str, part: str, schema: str) -> DataFrame:
     """Rows of ``part`` that committed runs wrote."""
     runs = read_written(spark, f"{table_dir}/runs", RUNS).select("attempt")
     return read_written(spark, f"{table_dir}/{part}", schema).join(runs, "attempt", "left_semi")
@@ -65,7 +65,7 @@ def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per-caller STD minutes and calls as of the last committed run."""
     if last_run(spark, table_dir)[0] == 0:
         raise ValueError(f"no committed run in {table_dir}")
-    return _committed(spark, table_dir, "changes", CHANGES).groupBy("caller").agg(
+    return committed_rows(spark, table_dir, "changes", CHANGES).groupBy("caller").agg(
         F.sum("minutes").alias("minutes"), F.sum("calls").alias("calls"))
 
 
@@ -81,7 +81,7 @@ def merge_new_calls(spark: SparkSession, landing: DataFrame, table_dir: str,
         window = window.where(F.col("arrived_at") <= F.lit(cutoff))
     new_cutoff = cutoff or window.agg(F.max("arrived_at")).first()[0] or lower
 
-    seen = _committed(spark, table_dir, "seen", SEEN)
+    seen = committed_rows(spark, table_dir, "seen", SEEN)
     parsed = parsers.call_records(not_seen(window, seen))
     calls = (parsed.rows.where(F.col("std"))
              .select("line_id", "caller",
@@ -92,10 +92,10 @@ def merge_new_calls(spark: SparkSession, landing: DataFrame, table_dir: str,
     changes = fresh.groupBy("caller").agg(F.sum("minutes").cast("long").alias("minutes"),
                                           F.count(F.lit(1)).alias("calls"))
     tag = F.lit(attempt).alias("attempt")
-    _write(fresh.select("line_id", id_range(), tag), f"{table_dir}/seen", "id_range", "attempt")
-    _write(parsed.rejects.select("*", tag), f"{table_dir}/quarantine", "attempt")
-    _write(changes.select("*", tag), f"{table_dir}/changes", "attempt")
+    append_rows(fresh.select("line_id", id_range(), tag), f"{table_dir}/seen", "id_range", "attempt")
+    append_rows(parsed.rejects.select("*", tag), f"{table_dir}/quarantine", "attempt")
+    append_rows(changes.select("*", tag), f"{table_dir}/changes", "attempt")
     merged_calls = fresh.count()
     row = spark.createDataFrame([(run, attempt, new_cutoff, merged_calls)], RUNS)
-    _write(row, f"{table_dir}/runs")
+    append_rows(row, f"{table_dir}/runs")
     return RunInfo(run, new_cutoff, merged_calls)

@@ -172,7 +172,7 @@ def test_merge_repeated_with_an_earlier_cutoff(spark, monkeypatch):
     # The first run finds no line at all.
     assert incremental.merge_new_calls(spark, landing, table, dt.datetime(1990, 1, 1)).merged_calls == 0
     incremental.merge_new_calls(spark, landing, table, early)
-    write = incremental._write
+    write = incremental.append_rows
 
     def failing(df, path, *partitions):
         if path.endswith("/runs"):
@@ -180,7 +180,7 @@ def test_merge_repeated_with_an_earlier_cutoff(spark, monkeypatch):
         write(df, path, *partitions)
 
     with monkeypatch.context() as patch:
-        patch.setattr(incremental, "_write", failing)
+        patch.setattr(incremental, "append_rows", failing)
         with pytest.raises(RuntimeError):
             incremental.merge_new_calls(spark, landing, table, late)
     incremental.merge_new_calls(spark, landing, table, middle)

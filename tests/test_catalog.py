@@ -21,10 +21,10 @@ from linetally.plans import (
     weather,
     words,
 )
-from linetally.streaming import jobs as streaming
+from linetally.streaming import jobs as streaming, patient_history
 
 MODULES = [anonymity, call_graph, calls, linkage, listening, models, patents, patients, quality,
-           recommendations, salaries, temperatures, weather, words, streaming]
+           recommendations, salaries, temperatures, weather, words, streaming, patient_history]
 
 
 def test_every_job_function_is_catalogued():

@@ -165,17 +165,17 @@ def test_incremental_merge_over_runs_and_a_failed_run(spark, monkeypatch):
     assert first.run == 1
 
     # The second run fails after writing some of its parts, then is repeated.
-    real_write = incremental._write
+    real_write = incremental.append_rows
 
     def failing_write(df, path, *partitions):
         if path.endswith("/runs"):
             raise RuntimeError("lost the run")
         real_write(df, path, *partitions)
 
-    monkeypatch.setattr(incremental, "_write", failing_write)
+    monkeypatch.setattr(incremental, "append_rows", failing_write)
     with pytest.raises(RuntimeError):
         incremental.merge_new_calls(spark, landing, table_dir, cutoff=cuts[1])
-    monkeypatch.setattr(incremental, "_write", real_write)
+    monkeypatch.setattr(incremental, "append_rows", real_write)
     assert incremental.merge_new_calls(spark, landing, table_dir, cutoff=cuts[1]).run == 2
 
     # A late copy of an already merged line lands after the last cut-off.
