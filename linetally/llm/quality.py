@@ -18,6 +18,8 @@ A stratum with too few labels for any proof rejects nothing by these rules.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -91,16 +93,30 @@ def _level(ratio: str) -> Column:
         F.lit(_TOP), F.floor(F.col(part) * _STEPS / F.col(whole)))).otherwise(0).cast("int")
 
 
+EXACT_STEPS = 1000
+
+
 def binomial_tail(k: Column, n: Column, rate: float) -> Column:
     """P(at most k successes in n trials) for k below n * rate, else 1.
 
     The last term comes from its logarithm and the earlier ones from their
-    ratios to it, so nothing under- or overflows.
+    ratios to it, so nothing under- or overflows. Terms more than 5 sqrt(n) before
+    the last are below its 1e-20th part and are not added.
     """
-    steps = F.when(k > 0, F.sequence(F.lit(1).cast("long"), k)).otherwise(
-        F.array().cast("array<long>"))
-    log_last = F.aggregate(steps, k * F.log(F.lit(rate)) + (n - k) * F.log(F.lit(1 - rate)),
-                           lambda a, j: a + F.log((n - j + 1) / j))
+    def up_to(last: Column) -> Column:
+        return F.when(last > 0, F.sequence(F.lit(1).cast("long"), last.cast("long"))).otherwise(
+            F.array().cast("array<long>"))
+
+    few = F.aggregate(up_to(F.least(k, F.lit(EXACT_STEPS))), k * F.log(F.lit(rate)) + (n - k) * F.log(F.lit(1 - rate)),
+                      lambda a, j: a + F.log((n - j + 1) / j))
+
+    def correction(m: Column) -> Column:
+        return 1 / (12 * m) - 1 / (360.0 * m * m * m)
+
+    # Stirling's series, with an error below 1e-15 from here on.
+    many = (k * F.log(n * F.lit(rate) / k) + (n - k) * F.log(n * F.lit(1 - rate) / (n - k))
+            + F.log(n / (2 * math.pi * k * (n - k))) / 2 + correction(n) - correction(k) - correction(n - k))
+    log_last = F.when(k <= EXACT_STEPS, few).otherwise(many)
     start = F.struct(F.lit(1.0).alias("term"), F.lit(1.0).alias("sum"))
 
     def earlier(a: Column, j: Column) -> Column:
@@ -108,6 +124,7 @@ def binomial_tail(k: Column, n: Column, rate: float) -> Column:
         term = a["term"] * i / (n - i + 1) * F.lit((1 - rate) / rate)
         return F.struct(term.alias("term"), (a["sum"] + term).alias("sum"))
 
+    steps = up_to(F.least(k, F.ceil(5 * F.sqrt(n)) + 1))
     return F.when(k < n * rate, F.exp(log_last) * F.aggregate(steps, start, earlier)["sum"]
                   ).otherwise(F.lit(1.0))
 
