@@ -75,6 +75,14 @@ def landing_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Stream a landing table, which is one Parquet file or a folder of them.
+
+    The file source takes a plain path for a folder, so the path is given as a pattern.
+    """
+    return landing_stream(spark, f"{base_dir.rstrip('/')}/{name}.parque[t]", "*")
+
+
 def await_all(queries: list[StreamingQuery]) -> None:
     """Wait for every query of a job (use with ``available_now=True``)."""
     for q in queries:
@@ -326,8 +334,7 @@ def _run(spark: SparkSession, base_dir: str, table: str, name: str, start) -> St
     from linetally.session import scratch_path
 
     paths = StreamPaths(scratch_path(spark, name))
-    lines = landing_stream(spark, base_dir, f"{table}.parquet")
-    await_all(start(lines, paths))
+    await_all(start(table_stream(spark, base_dir, table), paths))
     return paths
 
 

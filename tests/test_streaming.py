@@ -285,3 +285,26 @@ def test_only_touched_ranges_of_seen_ids_are_read(spark):
     assert rows(fresh) == [(42_000_001, "new")]
     plan = fresh._jdf.queryExecution().executedPlan().toString()
     assert "(id_range#" in plan.split("PartitionFilters")[1] and ">= 3" in plan and "<= 4" in plan
+
+
+# Made-up lines for the tests, by table.
+LINES = {
+    "call_lines": ["1|2|2026-03-01 10:00:00|2026-03-01 11:30:00|1", "1|3|2026-03-01 10:04:00|2026-03-01 10:05:00|0"],
+}
+AT_TEN = dt.datetime(2026, 3, 1, 10)
+
+
+@pytest.mark.parametrize("layout", ["file", "folder"])
+@pytest.mark.parametrize("table, job, expected", [
+    ("call_lines", streaming.run_streaming_call_bursts, [("1", AT_TEN, AT_TEN + dt.timedelta(minutes=4), 2, 2)]),
+])
+def test_tables_are_streamed_from_one_file_or_a_folder_of_files(spark, table, job, expected, layout):
+    base = fresh_dir()
+    landed = pa.table({"line_id": [1, 2], "line": LINES[table],
+                       "arrived_at": pa.array([AT_TEN + dt.timedelta(hours=1)] * 2, pa.timestamp("us", tz="UTC"))})
+    if layout == "file":
+        pq.write_table(landed, f"{base}/{table}.parquet")
+    else:
+        os.mkdir(f"{base}/{table}.parquet")
+        land_files(f"{base}/{table}.parquet", landed, "line_id", 2)
+    assert rows(job(spark, base)) == expected
