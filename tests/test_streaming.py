@@ -299,6 +299,7 @@ AT_TEN = dt.datetime(2026, 3, 1, 10)
 @pytest.mark.parametrize("table, job, expected", [
     ("call_lines", streaming.run_streaming_call_bursts, [("1", AT_TEN, AT_TEN + dt.timedelta(minutes=4), 2, 2)]),
     ("patient_lines", lambda s, d: streaming.run_streaming_deidentify_patients(s, d, KEY).select("line_id"), [(1,), (2,)]),
+    ("call_lines", streaming.run_streaming_heavy_callers, [("1", 90)]),
 ])
 def test_tables_are_streamed_from_one_file_or_a_folder_of_files(spark, table, job, expected, layout):
     base = fresh_dir()
