@@ -302,6 +302,7 @@ AT_TEN = dt.datetime(2026, 3, 1, 10)
     ("patient_lines", lambda s, d: streaming.run_streaming_deidentify_patients(s, d, KEY).select("line_id"), [(1,), (2,)]),
     ("call_lines", streaming.run_streaming_heavy_callers, [("1", 90)]),
     ("station_lines", streaming.run_streaming_hot_cold_days, [("20160410", "Hot Day"), ("20160411", "Cold Day")]),
+    ("call_lines", streaming.run_streaming_hourly_std_minutes, [("1", AT_TEN, 1, 90)]),
 ])
 def test_tables_are_streamed_from_one_file_or_a_folder_of_files(spark, table, job, expected, layout):
     base = fresh_dir()
