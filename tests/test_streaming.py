@@ -293,6 +293,7 @@ LINES = {
     "patient_lines": ["1,Ann,,,,,F,Flu,60", "2,Bob,,,,,M,Flu,70"],
     "station_lines": ["WS1 20160410 0 0 0 0 41.8 30.0", "WS1 20160411 0 0 0 0 20.0 9.5"],
     "listen_lines": ["7|20|1|0|1", "7|21|0|1|0"],
+    "text_lines": ["a b", "b"],
 }
 AT_TEN = dt.datetime(2026, 3, 1, 10)
 
@@ -305,6 +306,7 @@ AT_TEN = dt.datetime(2026, 3, 1, 10)
     ("station_lines", streaming.run_streaming_hot_cold_days, [("20160410", "Hot Day"), ("20160411", "Cold Day")]),
     ("call_lines", streaming.run_streaming_hourly_std_minutes, [("1", AT_TEN, 1, 90)]),
     ("listen_lines", streaming.run_streaming_listener_activity, [(7, 1, 1, 2, 1)]),
+    ("text_lines", streaming.run_streaming_word_count, [("a", 1), ("b", 2)]),
 ])
 def test_tables_are_streamed_from_one_file_or_a_folder_of_files(spark, table, job, expected, layout):
     base = fresh_dir()
