@@ -37,6 +37,10 @@ def one_edit_pairs(values: DataFrame, group: str, value: str) -> DataFrame:
             .distinct())
 
 
+# Members of one set that a task handles together.
+SET_PART = 100_000
+
+
 def similar_sets(members: DataFrame, owner: str, member: str, min_members: int,
                  min_similarity: float, bands: int = 80) -> DataFrame:
     """Pairs of sets that share ``min_similarity`` of the members of either.
@@ -54,17 +58,20 @@ def similar_sets(members: DataFrame, owner: str, member: str, min_members: int,
     order = F.xxhash64("_band", member)
     first = [F.min(F.when(F.pmod(order, F.lit(2)) == half, order)).alias(f"_{half}") for half in (0, 1)]
     sizes = (members.groupBy(owner).agg(F.count(F.lit(1)).alias("size")).where(F.col("size") >= min_members))
-    buckets = (members.select(owner, member, F.explode(F.sequence(F.lit(1), F.lit(bands))).alias("_band"))
-               .groupBy(owner, "_band").agg(*first).where("_0 is not null and _1 is not null")
-               .join(sizes, owner))
-    keys = ["_band", "_0", "_1"]
-    smaller, larger = (buckets.select(*keys, F.col(owner).alias(o), F.col("size").alias(s))
+    # Sets are dealt to the tasks whole, or in large parts, before each member is listed for
+    # every band. So hardly more than one row for each set and band travels.
+    part = F.pmod(F.xxhash64(member), F.ceil(F.col("size") / F.lit(SET_PART)))
+    dealt = join_hubs(members, sizes, owner).withColumn("_part", part).repartition(owner, "_part")
+    buckets = (dealt.select(owner, "size", member, F.explode(F.sequence(F.lit(1), F.lit(bands))).alias("_band"))
+               .groupBy(owner, "size", "_band").agg(*first).where("_0 is not null and _1 is not null")
+               .select(owner, "size", F.xxhash64("_band", "_0", "_1").alias("_bucket")))
+    smaller, larger = (buckets.select("_bucket", F.col(owner).alias(o), F.col("size").alias(s))
                        for o, s in (("_small", "_small_size"), ("_large", "_large_size")))
     # The smaller set's members are looked up in the larger; sizes too far apart rule a pair out.
-    pairs = (smaller.join(larger, keys)
+    pairs = (smaller.join(larger, "_bucket")
              .where((F.struct("_small_size", "_small") < F.struct("_large_size", "_large"))
                     & (F.col("_small_size") >= F.lit(min_similarity) * F.col("_large_size")))
-             .drop(*keys).distinct())
+             .drop("_bucket").distinct())
     listed = members.select(F.col(owner).alias("_small"), F.col(member).alias("_member"))
     held = members.select(F.col(owner).alias("_large"), F.col(member).alias("_member"))
     shared = (pairs.join(listed, "_small").join(held, ["_large", "_member"])

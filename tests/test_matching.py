@@ -97,6 +97,13 @@ def test_similar_sets_find_nearly_all_pairs(spark):
     assert len(got) >= 0.97 * len(want) > 100
 
 
+def test_sets_are_dealt_out_before_they_are_listed_for_every_band(spark):
+    df = spark.range(100).select((F.col("id") % 9).alias("o"), F.col("id").alias("m"))
+    plan = similar_sets(df, "o", "m", 3, 0.3)._jdf.queryExecution().executedPlan().toString()
+    below = plan.split("Generate explode(")[1]
+    assert "REPARTITION_BY_COL" in next(line for line in below.splitlines() if "Exchange" in line)
+
+
 @pytest.fixture(scope="module")
 def some_calls():
     rng = random.Random(4)
