@@ -149,6 +149,11 @@ def test_call_volume_subtotals(spark, some_calls):
     assert calls.call_volume_subtotals(spark.createDataFrame([], CALLS)).count() == 0
 
 
+def test_subtotals_do_not_multiply_the_calls(spark, some_calls):
+    plan = calls.call_volume_subtotals(spark.createDataFrame(some_calls, CALLS))._jdf.queryExecution()
+    assert "Expand" not in plan.executedPlan().toString()
+
+
 def test_caller_clustering(spark):
     rng = random.Random(5)
     pairs = [(f"n{rng.randrange(40)}", f"n{rng.randrange(40)}") for _ in range(150)]
