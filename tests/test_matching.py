@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from collections import defaultdict
 from itertools import combinations
 
@@ -11,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from linetally.operators import graph
 from linetally.operators.rank import latest_within
 from linetally.operators.similar import one_edit_pairs, similar_sets
 from linetally.plans import call_graph, calls, linkage, weather
@@ -104,6 +106,25 @@ def test_sets_are_dealt_out_before_they_are_listed_for_every_band(spark):
     assert "REPARTITION_BY_COL" in next(line for line in below.splitlines() if "Exchange" in line)
 
 
+def test_ranks_deal_and_sort_the_edges_only_once(spark, monkeypatch):
+    plans, next_round = [], graph._next_round
+
+    def noted(df, **metrics):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return next_round(df, **metrics)
+
+    monkeypatch.setattr(graph, "_next_round", noted)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        edges = spark.createDataFrame([("a", "b", 1), ("b", "c", 2), ("c", "a", 1)], "src string, dst string, weight long")
+        assert graph.pagerank(edges.select(F.col("src").alias("node")), edges).count() == 3
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # Only the ranks' copies are dealt and sorted to meet the edges, which lie there in order.
+    assert len(re.findall(r"Exchange hashpartitioning\(node#\d+, part#", plans[-1])) == 1
+    assert len(re.findall(r"Sort \[node#\d+ ASC NULLS FIRST, part#", plans[-1])) == 1
+
+
 @pytest.fixture(scope="module")
 def some_calls():
     rng = random.Random(4)
