@@ -303,7 +303,7 @@ AT_TEN = dt.datetime(2026, 3, 1, 10)
     ("call_lines", streaming.run_streaming_call_bursts, [("1", AT_TEN, AT_TEN + dt.timedelta(minutes=4), 2, 2)]),
     ("patient_lines", lambda s, d: streaming.run_streaming_deidentify_patients(s, d, KEY).select("line_id"), [(1,), (2,)]),
     ("call_lines", streaming.run_streaming_heavy_callers, [("1", 90)]),
-    ("station_lines", streaming.run_streaming_hot_cold_days, [("20160410", "Hot Day"), ("20160411", "Cold Day")]),
+    ("station_lines", streaming.run_streaming_hot_cold_days, [("04-10-2016", "Hot Day"), ("04-11-2016", "Cold Day")]),
     ("call_lines", streaming.run_streaming_hourly_std_minutes, [("1", AT_TEN, 1, 90)]),
     ("listen_lines", streaming.run_streaming_listener_activity, [(7, 1, 1, 2, 1)]),
     ("text_lines", streaming.run_streaming_word_count, [("a", 1), ("b", 2)]),
