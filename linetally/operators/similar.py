@@ -2,39 +2,59 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linetally.operators.joins import join_hubs
 
 
+def one_edit_groups(texts: DataFrame, group: str, text: str) -> DataFrame:
+    """Sets of texts of a group, any two of which one edit turns into each other: ``text`` and ``token``.
+
+    An edit inserts, deletes or replaces one character or swaps two neighbours. Any two such
+    texts share a token. ``texts`` has no repeats; the result names a text by
+    ``xxhash64(group, text)``. A text has four tokens for each character at most, however many
+    others are like it: all that differ in the same character, and the text without it, have
+    one token, as have two that a swap turns into each other.
+    """
+    length = F.length(text)
+    at = F.explode(F.sequence(F.lit(0), length)).alias("_at")  # 0: nothing is taken
+    rest = F.when(F.col("_at") == 0, F.col(text)).otherwise(
+        F.concat(F.left(text, F.col("_at") - 1), F.substring(F.col(text), F.col("_at") + 1, length)))
+    listed = texts.select(group, text, at).select(
+        F.xxhash64(group, text).alias("text"), F.xxhash64(group, rest).alias("_rest"), "_at",
+        F.when(F.col("_at") > 0, F.ascii(F.substring(F.col(text), F.col("_at"), F.lit(1)))).alias("_gone"))
+
+    def shared(rows: DataFrame, *keys: str) -> DataFrame:
+        same = Window.partitionBy(*keys)
+        return (rows.withColumn("_low", F.min("text").over(same)).withColumn("_high", F.max("text").over(same))
+                .where("_low != _high").drop("_low", "_high"))
+
+    # Few texts become the same one without a character, so these sets are small.
+    places = F.array_remove(F.collect_set("_at").over(Window.partitionBy("_rest")), 0)
+    tokens = F.when(F.col("_at") == 0, F.transform("_places", lambda place: F.xxhash64("_rest", place))).otherwise(
+        F.array(F.xxhash64("_rest", "_at"), F.xxhash64("_rest", "_at", "_gone"),
+                F.xxhash64("_rest", F.col("_at") - 1, "_gone")))
+    found = shared(listed, "_rest").withColumn("_places", places).select("text", "_rest", F.explode(tokens).alias("token"))
+    return shared(found, "_rest", "token").select("text", "token")
+
+
 def one_edit_pairs(values: DataFrame, group: str, value: str) -> DataFrame:
     """Pairs of different texts of a group that one edit turns into each other: ``a`` < ``b``.
 
-    An edit inserts, deletes or replaces one character or swaps two neighbours. Two such
-    texts become equal when one character at most is taken from each. So every text is
-    listed under itself and under each text it becomes without one character, and only
-    texts under the same entry are compared. An entry has few of them, whatever the input:
-    the texts that one more character can make of it. ``values`` has no repeats.
+    ``values`` has no repeats. In a dense domain a text has many such partners; see ``one_edit_groups``.
     """
-    length = F.length(value)
-    at = F.explode(F.sequence(F.lit(0), length)).alias("_at")  # 0: nothing is taken
-    rest = F.when(F.col("_at") == 0, F.col(value)).otherwise(
-        F.concat(F.left(value, F.col("_at") - 1), F.substring(F.col(value), F.col("_at") + 1, length)))
-    listed = values.select(group, value, at).select(
-        group, value, "_at", rest.alias("_rest"), F.substring(F.col(value), F.col("_at"), F.lit(1)).alias("_gone"))
-    one, other = listed.alias("one"), listed.alias("other")
-
-    def same(name: str) -> Column:
-        return F.col(f"one.{name}") == F.col(f"other.{name}")
-
-    # Equal lengths: one character replaced, or one moved past its neighbour.
-    near = same("_at") | ((F.abs(F.col("one._at") - F.col("other._at")) == 1) & same("_gone"))
-    whole = (F.col("one._at") == 0) | (F.col("other._at") == 0)
-    return (one.join(other, same(group) & same("_rest") & (F.col(f"one.{value}") < F.col(f"other.{value}")))
-            .where(whole | near)
-            .select(f"one.{group}", F.col(f"one.{value}").alias("a"), F.col(f"other.{value}").alias("b"))
-            .distinct())
+    named = values.withColumn("text", F.xxhash64(group, value)).join(one_edit_groups(values, group, value), "text")
+    one, other = (named.select(group, "token", F.col(value).alias(end)) for end in ("a", "b"))
+    return one.join(other, [group, "token"]).where("a < b").select(group, "a", "b").distinct()
+
+
+def one_edit_apart(a: Column, b: Column) -> Column:
+    """Whether two texts are equal or one edit turns one into the other; false if one is null."""
+    distance = F.levenshtein(a, b, 2)
+    swapped = F.exists(F.sequence(F.lit(1), F.length(a) - 1), lambda i: b == F.concat(
+        F.left(a, i - 1), F.substring(a, i + 1, F.lit(1)), F.substring(a, i, F.lit(1)), F.substring(a, i + 2, F.length(a))))
+    return F.coalesce(distance.between(0, 1) | ((distance == 2) & (F.length(a) == F.length(b)) & swapped), F.lit(False))
 
 
 # Members of one set that a task handles together.

@@ -1,11 +1,11 @@
 """Find the records of one person among those that many clinics send.
 
 Two records match if they have the same patient id or if three of five fields (name,
-birth date, phone, email, SSN) are alike, which allows one typing error in each. Pairs of
-records are never compared. Instead, values that one edit turns into each other are
-found once among the distinct values of a field, and each such pair gets a token, as each
-value does. Records alike in a field share a token of it, so records alike in three share
-a token in each of the three, and all records that share these tokens match each other.
+birth date, phone, email, SSN) are alike, which allows one typing error in each. Texts
+alike in a field share a token, and every three fields include the name, the email or the
+SSN. So records are gathered by the tokens of these, and the few that share one are compared.
+Where many share one, they are gathered by a token of a second field too, and then of a
+third. All that share three match each other, so not even then are all pairs compared.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from linetally.operators.graph import component_links
 from linetally.operators.joins import join_hubs
-from linetally.operators.similar import group_links, one_edit_pairs
+from linetally.operators.similar import group_links, one_edit_apart, one_edit_groups
 from linetally.session import checkpoint_dir, scratch_path
 from linetally.sinks.text import write_table
 from linetally.sources.landing import read_table
@@ -25,10 +25,10 @@ from linetally.sources.parsers import patient_rows
 
 COMPARED = ("name", "dob", "phone", "email", "ssn")
 MIN_ALIKE = 3
-# Every three fields include one of these pairs. Records must share it with another one
-# before a third field is looked at. Birth dates and phones, which have frequent values,
-# are not paired with each other.
-_PAIRS = (("dob", "email"), ("name", "phone"), ("name", "ssn"), ("phone", "ssn"))
+# Every three fields include one of these, which have few frequent values.
+_FIRST = ("name", "email", "ssn")
+# Records that share a token are compared with each other up to this number.
+MOST_COMPARED = 30
 
 
 def compared_value(field: str) -> Column:
@@ -40,41 +40,48 @@ def compared_value(field: str) -> Column:
     return F.when(~missing, value)
 
 
-def _tokens(records: DataFrame) -> DataFrame:
-    """``node`` and, for each compared field, the tokens of its value (null if missing)."""
-    fields = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("value")) for f in COMPARED])
-    values = records.select("node", F.inline(fields)).where(F.col("value").isNotNull())
-    pairs = one_edit_pairs(values.select("field", "value").distinct(), "field", "value")
-    both = pairs.select("field", F.explode(F.array("a", "b")).alias("value"),
-                        F.xxhash64("field", "a", "b").alias("token"))
-    # A value has few others at one edit.
-    alike = both.groupBy("field", "value").agg(F.collect_list("token").alias("tokens"))
-    own = F.array(F.xxhash64("field", "value"))
-    return (values.join(alike, ["field", "value"], "left")
-            .withColumn("tokens", F.concat(own, F.coalesce("tokens", F.array().cast("array<long>"))))
-            .groupBy("node").agg(*[F.first(F.when(F.col("field") == f, F.col("tokens")), ignorenulls=True)
-                                   .alias(f) for f in COMPARED]).checkpoint())
+def _tokens(records: DataFrame, fields: tuple[str, ...]) -> DataFrame:
+    """``node``, ``field`` and ``token``: one for the value itself and those shared with values alike."""
+    listed = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("value")) for f in fields])
+    values = records.select("node", F.inline(listed)).where(F.col("value").isNotNull())
+    alike = one_edit_groups(values.select("field", "value").distinct(), "field", "value")
+    own = values.select("node", "field", F.xxhash64("field", "value").alias("text"))
+    return own.union(own.join(alike, "text").select("node", "field", "token")).toDF("node", "field", "token")
+
+
+def _gathered(members: DataFrame) -> DataFrame:
+    """``members`` whose ``token`` another one has too, and ``many``: whether too many have it to be compared."""
+    sizes = members.groupBy("token").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    return join_hubs(members, sizes.select("token", (F.col("size") > MOST_COMPARED).alias("many")), "token").checkpoint()
+
+
+def _compared(members: DataFrame, records: DataFrame) -> DataFrame:
+    """Links between ``members`` with the same ``token`` that are alike in ``MIN_ALIKE`` fields."""
+    full = members.select("node", "token").join(records.select("node", *COMPARED), "node")
+    one, other = full.alias("one"), full.alias("other")
+    alike = reduce(lambda a, b: a + b, (one_edit_apart(F.col(f"one.{f}"), F.col(f"other.{f}")).cast("int")
+                                        for f in COMPARED))
+    return (one.join(other, (F.col("one.token") == F.col("other.token")) & (F.col("one.node") < F.col("other.node"))
+                     & (alike >= MIN_ALIKE))
+            .select(F.col("other.node").alias("src"), F.col("one.node").alias("dst")))
 
 
 def _alike_links(records: DataFrame) -> DataFrame:
     """Links that join all records alike in ``MIN_ALIKE`` fields."""
-    tokens = _tokens(records)
-
-    def shared(one: str, other: str) -> DataFrame:
-        fields = F.lit(f"{one} {other}")
-        return (tokens.select("node", F.explode(one).alias("_one"), other)
-                .select("node", "_one", F.explode(other).alias("_other"))
-                .select("node", fields.alias("fields"), F.xxhash64(fields, "_one", "_other").alias("pair")))
-
-    pairs = reduce(DataFrame.union, (shared(*p) for p in _PAIRS))
-    repeated = (pairs.groupBy("pair").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-                .where("low != high").select("pair"))
-    # Any of the other fields can be the third.
-    third = F.explode(F.flatten(F.array(*[
-        F.when(~F.contains("fields", F.lit(f)), F.coalesce(f, F.array().cast("array<long>")))
-        .otherwise(F.array().cast("array<long>")) for f in COMPARED]))).alias("third")
-    threes = join_hubs(pairs, repeated, "pair").join(tokens, "node").select("node", "pair", third)
-    return group_links(threes, "node", "pair", "third")
+    first = _gathered(_tokens(records, _FIRST).withColumnRenamed("field", "fields"))
+    frequent = first.where("many")
+    tokens = _tokens(records.join(frequent.select("node").distinct(), "node", "left_semi"), COMPARED).checkpoint()
+
+    def narrowed(members: DataFrame, by: DataFrame) -> DataFrame:
+        """``members`` gathered by a token of one more field."""
+        return (members.join(by.withColumnRenamed("token", "next"), "node").where(~F.contains("fields", "field"))
+                .select("node", F.concat_ws(" ", "fields", "field").alias("fields"),
+                        F.xxhash64("token", "next").alias("token")))
+
+    # Two more fields are not both the birth date, which has the most frequent values.
+    second = _gathered(narrowed(frequent, tokens.where("field != 'dob'")))
+    return (_compared(first.where("not many"), records).union(_compared(second.where("not many"), records))
+            .union(group_links(narrowed(second.where("many"), tokens), "node", "token")))
 
 
 def link_records(rows: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from linetally.operators import graph
 from linetally.operators.rank import latest_within
-from linetally.operators.similar import one_edit_pairs, similar_sets
+from linetally.operators.similar import one_edit_groups, one_edit_pairs, similar_sets
 from linetally.plans import call_graph, calls, linkage, weather
 from linetally.sources.parsers import PATIENT_FIELDS
 
@@ -42,6 +42,15 @@ def test_one_edit_pairs(spark):
     assert got == {(a, b) for a, b in combinations(texts, 2) if one_edit(a, b)}
 
 
+def test_one_edit_groups_stay_few_in_a_dense_domain(spark):
+    """Each of 1,000 numbers has 27 others with one digit changed, but three tokens for these."""
+    numbers = spark.range(1000).select(F.lit("n").alias("g"), F.format_string("%03d", "id").alias("v"))
+    tokens = one_edit_groups(numbers, "g", "v").groupBy("text").agg(F.count(F.lit(1)).alias("n"))
+    assert tokens.count() == 1000
+    # Two neighbours that differ can be swapped, which adds two tokens.
+    assert {r["n"] for r in tokens.select("n").distinct().collect()} == {3, 5, 7}
+
+
 def expected_persons(rows):
     found = []
     for line_id, patient_id, *fields in rows:
@@ -58,8 +67,10 @@ def expected_persons(rows):
     return [(i, patient_id, person[i], sizes.count(person[i])) for i, patient_id, _ in found]
 
 
-def test_patient_record_linkage(spark):
+@pytest.mark.parametrize("most_compared", [linkage.MOST_COMPARED, 3, 1])
+def test_patient_record_linkage(spark, monkeypatch, most_compared):
     """Made-up patients, sent again with typing errors, missing fields and other ids."""
+    monkeypatch.setattr(linkage, "MOST_COMPARED", most_compared)
     rng = random.Random(2)
     def word():
         return "".join(rng.choice("abcdeéñ") for _ in range(6))
