caller_clustering: send lists of neighbours, not pairs of them

Symptom: caller_clustering shuffled more than ten times the size of its input, most of it to find triangles.
Evidence: over call_lines at ten times the sf0.1 sample, 361 MB were shuffled for 30 MB read. 171 MB were one row of three phone numbers for every pair of a number's contacts, and the links were joined with their degrees a second time to check those pairs.
Fix: nodes get ids in the order of their number of neighbours. Each node sends the list of its higher neighbours to each of them, which intersects it with its own list; a list is never longer than the square root of twice the number of links.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1271 -> 643 s, shuffle 4.62 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 495 -> 336 MB; at 6 GB of input CPU 5615 -> 2723 s, shuffle 29.03 -> 13.26 GB, spill 0.07 -> 0.02 GB, read 1.38 -> 1.38 GB, longest task 30 -> 21 s, peak JVM execution memory of a task 889 -> 472 MB; with hot keys, at 1 GB of input CPU 1323 -> 617 s, shuffle 4.61 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 495 -> 336 MB.

@@ -203,26 +203,29 @@ def triangles_by_node(links: DataFrame) -> DataFrame:
     """Each node's ``neighbours`` and ``links``, the pairs of them that are linked themselves.
 
     ``links`` has ``src`` and ``dst`` and is read as undirected; repeats and links of a node
-    to itself change nothing. Each link is directed from the end with fewer neighbours. Then
-    no node has more outgoing links than the square root of twice their number, however
-    many neighbours it has, and every triangle is found once, from its lowest corner.
+    to itself change nothing. Nodes get ids in the order of their number of neighbours, and
+    each link is kept at its lower end. Then no node keeps more links than the square root of
+    twice their number, however many neighbours it has, and every triangle is found once, at
+    its lowest corner: the node sends its list of higher neighbours to each of them, which
+    looks for its own among them. So links travel in lists of ids, not as pairs of names.
     """
     checkpoint_dir(links.sparkSession)
     edges = (links.where(F.col("src") != F.col("dst"))
              .select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
              .distinct().checkpoint())
-    degrees = (edges.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node")
-               .agg(F.count(F.lit(1)).alias("neighbours")).checkpoint())
+    # Ordered by name as well, so that many nodes with equally many neighbours span many tasks.
+    nodes = (edges.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node")
+             .agg(F.count(F.lit(1)).alias("neighbours")).orderBy("neighbours", "node")
+             .withColumn("id", F.monotonically_increasing_id()).checkpoint())
     for end in ("a", "b"):
-        edges = join_hubs(edges, degrees.select(F.col("node").alias(end), F.col("neighbours").alias(f"n_{end}")),
-                          end)
-    one, other = F.struct(F.col("n_a").alias("n"), F.col("a").alias("node")), F.struct(
-        F.col("n_b").alias("n"), F.col("b").alias("node"))
-    directed = edges.select(F.least(one, other)["node"].alias("low"),
-                            F.greatest(one, other)["node"].alias("high")).checkpoint()
-    second = directed.withColumnRenamed("high", "other")
-    corners = (directed.join(second, "low").where(F.col("high") < F.col("other"))
-               .join(edges.select(F.col("a").alias("high"), F.col("b").alias("other")), ["high", "other"]))
-    found = (corners.select(F.explode(F.array("low", "high", "other")).alias("node"))
-             .groupBy("node").agg(F.count(F.lit(1)).alias("links")))
-    return degrees.join(found, "node", "left").fillna(0, ["links"])
+        edges = join_hubs(edges, nodes.select(F.col("node").alias(end), F.col("id").alias(f"id_{end}")), end)
+    higher = (edges.select(F.least("id_a", "id_b").alias("low"), F.greatest("id_a", "id_b").alias("high"))
+              .groupBy("low").agg(F.array_sort(F.collect_list("high")).alias("higher")).checkpoint())
+    sent = (higher.select("low", "higher", F.posexplode("higher").alias("place", "middle"))
+            .where(F.col("place") + 1 < F.size("higher"))
+            .select("low", "middle", F.slice("higher", F.col("place") + 2, F.size("higher")).alias("others")))
+    corners = (sent.join(higher.select(F.col("low").alias("middle"), "higher"), "middle")
+               .select("low", "middle", F.explode(F.array_intersect("others", "higher")).alias("high")))
+    found = (corners.select(F.explode(F.array("low", "middle", "high")).alias("id"))
+             .groupBy("id").agg(F.count(F.lit(1)).alias("links")))
+    return nodes.join(found, "id", "left").drop("id").fillna(0, ["links"])

@@ -203,6 +203,23 @@ def test_caller_clustering(spark):
     assert spark_rows(got) == normalized(want)
 
 
+def test_links_without_two_different_ends_make_no_triangle(spark):
+    links = [("a", "b"), ("b", "a"), ("b", "c"), ("c", "a"), ("c", "a"), ("", "a"), ("d", "d"), (None, "a"),
+             ("b", None), (None, None)]
+    found = graph.triangles_by_node(spark.createDataFrame(links, "src string, dst string"))
+    assert sorted(map(tuple, found.collect())) == [("", 1, 0), ("a", 3, 1), ("b", 2, 1), ("c", 2, 1)]
+    assert graph.triangles_by_node(spark.createDataFrame([], "src string, dst string")).count() == 0
+
+
+def test_triangles_are_found_with_few_shuffles(spark):
+    """Thirty nodes that are all linked; the last step reads no link a second time."""
+    some = spark.range(30)
+    found = graph.triangles_by_node(some.selectExpr("id as src").join(some.selectExpr("id as dst")).where("src < dst"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") <= 4
+    assert {tuple(r)[1:] for r in found.collect()} == {(29, 29 * 28 // 2)}
+
+
 def plain_breaks(values, start=0):
     n, best = len(values), (25.0, None, None)
     mean = sum(values) / n if n else 0
