@@ -56,8 +56,11 @@ def not_seen(lines: DataFrame, seen: DataFrame) -> DataFrame:
     """``lines`` whose ``line_id`` is not in ``seen``, which is partitioned by ``id_range``.
 
     The smallest and largest id are looked up first, so that only the files of the ranges
-    between them are read.
+    between them are read. While nothing is in ``seen``, as when a job takes in all that has
+    landed so far, the lines are neither looked through nor joined.
     """
+    if seen.isEmpty():
+        return lines
     low, high = lines.agg(F.min(id_range()), F.max(id_range())).first()
     if low is None:
         return lines

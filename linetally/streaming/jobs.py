@@ -108,7 +108,7 @@ def _parsed_stream(lines: DataFrame, paths: StreamPaths, available_now: bool,
     """Parse each batch once; write its ``results`` and its malformed lines.
 
     ``redelivered`` tells that lines can come again: then only those with a new
-    ``line_id`` are taken.
+    ``line_id`` are taken. ``results`` may persist a table that it makes others of.
     """
     def take(batch: DataFrame, batch_id: int, tables: BatchTables) -> None:
         if redelivered:
@@ -116,13 +116,15 @@ def _parsed_stream(lines: DataFrame, paths: StreamPaths, available_now: bool,
             batch = not_seen(batch, seen)
         parsed = parse(batch)
         parsed.lines.persist()
+        written = {}
         try:
             written = {**results(parsed, tables), "quarantine": parsed.rejects}
             if redelivered:
                 written["seen"] = parsed.lines.select("line_id", id_range())
             tables.add(batch_id, written, sums, {"seen": ("id_range",)})
         finally:
-            parsed.lines.unpersist()
+            for rows in (*written.values(), parsed.lines):
+                rows.unpersist()
 
     return _start(lines, paths, available_now, take)
 
@@ -238,7 +240,8 @@ def hourly_std_minutes_stream(lines: DataFrame, paths: StreamPaths,
         changes = (calls.where(~late)
                    .groupBy("caller", "window_start",
                             _day(F.unix_micros("window_start")).alias("day"))
-                   .agg(F.count(F.lit(1)).alias("calls"), F.sum("minutes").alias("minutes")))
+                   .agg(F.count(F.lit(1)).alias("calls"), F.sum("minutes").alias("minutes"))
+                   .persist())
         written = {"changes": changes, "late": calls.where(late).select(
             "line_id", "caller", "window_start", "arrived_at", "minutes")}
         before = tables.rows("horizons", "horizon long").agg(F.max("horizon")).first()[0]

@@ -287,6 +287,27 @@ def test_only_touched_ranges_of_seen_ids_are_read(spark):
     assert "(id_range#" in plan.split("PartitionFilters")[1] and ">= 3" in plan and "<= 4" in plan
 
 
+def test_a_first_batch_is_not_searched_for_seen_lines(spark):
+    lines = spark.createDataFrame([(1, "a"), (1, "a"), (2, None)], "line_id long, line string")
+    assert batch_tables.not_seen(lines, spark.createDataFrame([], "line_id long, id_range long")) is lines
+
+
+def test_hourly_sums_of_a_batch_are_kept_until_it_is_written(spark, monkeypatch):
+    """They go to two tables."""
+    landing, out, sums = fresh_dir(), streaming.StreamPaths(fresh_dir()), []
+    table = pq.read_table(os.path.join(sf_dir("sf0.001"), "call_lines.parquet"))
+    land_files(landing, table, "arrived_at", 2)
+    add = batch_tables.BatchTables.add
+
+    def watched_add(self, batch_id, tables, *rest):
+        sums.append((tables["changes"], tables["changes"].storageLevel.useMemory))
+        add(self, batch_id, tables, *rest)
+
+    monkeypatch.setattr(batch_tables.BatchTables, "add", watched_add)
+    run(spark, landing, out, lambda s, p: streaming.hourly_std_minutes_stream(s, p, available_now=True))
+    assert [(kept, df.storageLevel.useMemory) for df, kept in sums] == [(True, False)] * 2
+
+
 # Made-up lines for the tests, by table.
 LINES = {
     "call_lines": ["1|2|2026-03-01 10:00:00|2026-03-01 11:30:00|1", "1|3|2026-03-01 10:04:00|2026-03-01 10:05:00|0"],
