streaming_call_bursts: count the held calls once, deal them to tasks once

Symptom: streaming_call_bursts summed up the same calls three times for each batch and shuffled far more than it read.
Evidence: over call_lines at ten times the sf0.1 sample, 431 MB were shuffled for 30 MB read. The search for bursts and the join with its result each made the counted calls anew, the join itself ran twice to find where each burst ends, and the second pass over the moments dealt them to the tasks again.
Fix: the counted calls and their bursts are stored once each. A burst stays open if any of its calls is recent, so only calls since the first open burst are joined for the next batch. latest_within can go on with the slices that previous_within made.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1632 -> 1021 s, shuffle 5.33 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 33.44 -> 23.57 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 537 -> 405 MB; at 6 GB of input CPU 6447 -> 4278 s, shuffle 31.51 -> 15.13 GB, spill 14.40 -> 3.66 GB, read 141.98 -> 94.25 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 1107 -> 956 MB; with hot keys, at 1 GB of input CPU 1548 -> 1142 s, shuffle 5.33 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 33.44 -> 23.57 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 537 -> 405 MB.

@@ -82,7 +82,8 @@ def running_total_within(df: DataFrame, key: str, order: str, weight: str,
             .drop("_part", "_local", "_offset"))
 
 
-def previous_within(df: DataFrame, key: str, order: str, name: str = "previous") -> DataFrame:
+def previous_within(df: DataFrame, key: str, order: str, name: str = "previous",
+                    keep_part: bool = False) -> DataFrame:
     """Add the previous ``order`` value within each ``key`` (null for the first row).
 
     As in ``running_total_within``, rows are range-partitioned on
@@ -90,7 +91,8 @@ def previous_within(df: DataFrame, key: str, order: str, name: str = "previous")
     many tasks. Each partition takes the previous value inside its own slice
     of a key; the first row of a slice gets the last value of the key's
     preceding slice from a table with one row per (partition, key). Equal
-    ``order`` values are fine: their gap is zero whichever comes first.
+    ``order`` values are fine: their gap is zero whichever comes first. ``keep_part`` keeps
+    the column ``_part`` that names a row's slice, for ``latest_within``.
     """
     checkpoint_dir(df.sparkSession)
     tagged = (df.repartitionByRange(key, order).sortWithinPartitions(key, order)
@@ -103,19 +105,21 @@ def previous_within(df: DataFrame, key: str, order: str, name: str = "previous")
         Window.partitionBy(key).orderBy("_part")))
     return (local.join(carried.select("_part", key, "_carried"), ["_part", key])
             .withColumn(name, F.coalesce("_local", "_carried"))
-            .drop("_part", "_local", "_carried"))
+            .drop("_local", "_carried", *([] if keep_part else ["_part"])))
 
 
-def latest_within(df: DataFrame, key: str, order: Sequence[str], value: str, name: str = "latest"
-                  ) -> DataFrame:
+def latest_within(df: DataFrame, key: str, order: Sequence[str], value: str, name: str = "latest",
+                  has_part: bool = False) -> DataFrame:
     """Add the last ``value`` that is not null among a ``key``'s rows up to each one, in ``order``.
 
-    Rows are spread like those of ``previous_within``, so a key may span many tasks.
+    Rows are spread like those of ``previous_within``, so a key may span many tasks. With
+    ``has_part`` they still are, from a call of it with the same ``key`` and ``order``, and
+    don't move again.
     """
     checkpoint_dir(df.sparkSession)
-    tagged = (df.repartitionByRange(key, *order).sortWithinPartitions(key, *order)
-              .withColumn("_part", F.spark_partition_id())
-              .checkpoint(eager=True))
+    tagged = df if has_part else (
+        df.repartitionByRange(key, *order).sortWithinPartitions(key, *order)
+        .withColumn("_part", F.spark_partition_id()).checkpoint(eager=True))
     local = tagged.withColumn("_local", F.last(value, ignorenulls=True).over(
         Window.partitionBy("_part", key).orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)))

@@ -328,10 +328,11 @@ def with_bursts(starts: DataFrame, gap_seconds: int = BURST_GAP_SECONDS) -> Data
     Neighbours of a caller that are at most ``gap_seconds`` apart belong to the same burst.
     A busy caller spans many tasks.
     """
-    moments = previous_within(starts.select("caller", "at").distinct(), "caller", "at", "_previous")
+    moments = previous_within(starts.select("caller", "at").distinct(), "caller", "at", "_previous",
+                              keep_part=True)
     begins = F.col("_previous").isNull() | (F.col("at") - F.col("_previous") > gap_seconds)
     begun = latest_within(moments.withColumn("_first", F.when(begins, F.col("at"))), "caller", ["at"],
-                          "_first", "burst")
+                          "_first", "burst", has_part=True)
     return starts.join(begun.select("caller", "at", "burst"), ["caller", "at"])
 
 

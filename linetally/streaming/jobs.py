@@ -29,6 +29,7 @@ from linetally.operators.joins import join_hubs
 from linetally.plans import weather
 from linetally.plans.calls import BURST_GAP_SECONDS, CALL_RECORDS_SQL, MIN_MINUTES, with_bursts
 from linetally.plans.patients import deidentify
+from linetally.session import checkpoint_dir
 from linetally.sources import parsers
 from linetally.streaming.batch_tables import BatchTables, Sums, id_range, not_seen
 
@@ -294,21 +295,27 @@ def call_bursts_stream(lines: DataFrame, paths: StreamPaths, available_now: bool
     def results(parsed: parsers.Parsed, tables: BatchTables) -> dict[str, DataFrame]:
         calls = parsed.rows.where(F.col("start_ts").isNotNull())
         late = F.unix_micros("arrived_at") >= F.unix_micros("start_ts") + ALLOWED_LATENESS_SECONDS * 1_000_000
-        new = calls.where(~late).groupBy("caller", "callee", F.unix_seconds("start_ts").alias("at")).agg(
-            F.count(F.lit(1)).alias("n"))
+        new = calls.where(~late).select("caller", "callee", F.unix_seconds("start_ts").alias("at"),
+                                        F.lit(1).cast("long").alias("n"))
+        # Stored, since bursts are found from the moments of these calls and then joined with them.
+        checkpoint_dir(tables.spark)
         held = (tables.newest("open", OPEN_CALLS).unionByName(new)
-                .groupBy("caller", "callee", "at").agg(F.sum("n").alias("n")))
-        marked = with_bursts(held, gap_seconds)
-        ends = marked.groupBy("caller", "burst").agg(F.max("at").alias("last"))
-        marked = join_hubs(marked.withColumn("_burst", F.struct("caller", "burst")),
-                           ends.select(F.struct("caller", "burst").alias("_burst"), "last"), "_burst")
-        marked = marked.drop("_burst").checkpoint()
+                .groupBy("caller", "callee", "at").agg(F.sum("n").alias("n")).checkpoint())
+        marked = with_bursts(held, gap_seconds).checkpoint()
         before = tables.rows("horizons", "horizon long").agg(F.max("horizon")).first()[0]
         latest = parsed.lines.agg(F.max(F.unix_micros("arrived_at"))).first()[0]
         horizon = max((h for h in (before, latest) if h is not None), default=0)
-        over = (F.col("last") + gap_seconds + ALLOWED_LATENESS_SECONDS) * 1_000_000 <= horizon
-        return {"bursts": _bursts(marked.where(over)),
-                "open": marked.where(~over).select("caller", "callee", "at", "n"),
+
+        def over(last: Column) -> Column:
+            return (last + gap_seconds + ALLOWED_LATENESS_SECONDS) * 1_000_000 <= horizon
+
+        # A burst can go on if any of its calls is that recent; the first of these began at ``since``.
+        burst = F.struct("caller", "burst").alias("_burst")
+        going = marked.where(~over(F.col("at"))).select(burst).distinct()
+        since = going.agg(F.min("_burst.burst")).first()[0]
+        still_open = join_hubs(marked.where(F.col("burst") >= F.lit(since)).select("*", burst), going, "_burst")
+        return {"bursts": _bursts(marked).where(over(F.unix_seconds("burst_end"))),
+                "open": still_open.select("caller", "callee", "at", "n"),
                 "late": calls.where(late).select("line_id", "caller", "callee", "start_ts", "arrived_at"),
                 "horizons": tables.spark.range(1).select(F.lit(horizon).cast("long").alias("horizon"))}
 

@@ -169,6 +169,17 @@ def test_latest_within_a_key_that_spans_partitions(spark):
     assert got == {(k, at): (at - 5) // 900 * 900 + 5 if k == "k" and at >= 5 else None for k, at, _ in rows}
 
 
+def test_bursts_of_a_caller_that_spans_partitions(spark):
+    """Gaps of at most five minutes join calls, also those to several numbers in one second."""
+    rng = random.Random(8)
+    starts = [("busy", f"n{rng.randrange(9)}", i * 200 + i // 40 * 1000) for i in range(4000)]
+    starts += [("busy", "n1", 0), ("busy", "n2", 0), ("calm", "n1", 5), (None, "n1", 5), ("calm", "n1", None)]
+    got = calls.with_bursts(spark.createDataFrame(starts, "caller string, callee string, at long").repartition(5))
+    assert spark_rows(got.select("caller", "callee", "at", "burst")) == normalized(
+        (caller, callee, at, at if caller == "calm" else at // 9000 * 9000)
+        for caller, callee, at in starts if caller and at is not None)
+
+
 def test_call_volume_subtotals(spark, some_calls):
     groups = defaultdict(list)
     for _, caller, callee, start, _, std in some_calls:

@@ -275,6 +275,29 @@ def test_call_bursts_are_written_once_they_are_over(spark, parts):
     assert 0.9 * len(want) < over <= len(want)
 
 
+def test_calls_are_counted_once_before_bursts_are_sought(spark, monkeypatch):
+    """The search reads them more than once, so it gets stored rows. The second burst goes on over two batches."""
+    at = dt.datetime(2026, 3, 1, 10)
+    minutes = {1: 0, 2: 4, 3: 200, 4: 200, 5: 204, 6: 209, 7: 213}
+    arrived = pa.array([at + dt.timedelta(minutes=m + 1) for m in minutes.values()], pa.timestamp("us", tz="UTC"))
+    landed = pa.table({"line_id": list(minutes), "arrived_at": arrived,
+                       "line": [f"x|{i % 3}|{at + dt.timedelta(minutes=m)}||0" for i, m in minutes.items()]})
+    landing, out, plans = fresh_dir(), streaming.StreamPaths(fresh_dir()), []
+    land_files(landing, landed, "line_id", 2)
+
+    def watched(starts, *rest):
+        plans.append(starts._jdf.queryExecution().executedPlan().toString())
+        return calls.with_bursts(starts, *rest)
+
+    monkeypatch.setattr(streaming, "with_bursts", watched)
+    run(spark, landing, out, lambda s, p: streaming.call_bursts_stream(s, p, available_now=True))
+    assert len(plans) == 2 and not any("Aggregate" in plan for plan in plans)
+    first = ("x", at, at + dt.timedelta(minutes=4), 2, 2)
+    assert rows(streaming.read_call_bursts(spark, out, with_open=False)) == [first]
+    assert rows(streaming.read_call_bursts(spark, out)) == [
+        first, ("x", at + dt.timedelta(minutes=200), at + dt.timedelta(minutes=213), 5, 3)]
+
+
 def test_only_touched_ranges_of_seen_ids_are_read(spark):
     folder = fresh_dir() + "/seen"
     ids = spark.range(0, 100_000_000, 5_000_000).select(F.col("id").alias("line_id"))
